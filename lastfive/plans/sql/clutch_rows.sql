@@ -1,0 +1,2 @@
+-- The labelled clutch plays.
+SELECT * FROM $labelled_late_rows WHERE is_clutch

@@ -1,0 +1 @@
+SELECT * FROM $clutch_scores

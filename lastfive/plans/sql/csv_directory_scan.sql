@@ -1,0 +1 @@
+SELECT * FROM $play_columns

@@ -1,0 +1,2 @@
+-- Every play once.
+SELECT DISTINCT * FROM $play_columns

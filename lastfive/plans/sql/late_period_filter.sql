@@ -1,0 +1 @@
+SELECT game_id, eventnum, period FROM plays WHERE period >= 4

@@ -1,0 +1 @@
+SELECT game_id, eventnum, scoremargin, margin FROM $parsed_plays

@@ -1,0 +1 @@
+SELECT * FROM $credit_ledger WHERE player_name = 'Orvik Teldrane'

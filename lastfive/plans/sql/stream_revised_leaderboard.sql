@@ -1,0 +1 @@
+SELECT * FROM $clutch_leaderboard(play_revisions_merge)
