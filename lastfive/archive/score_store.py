@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastfive.archive.touched_games import touched_games
+from lastfive.archive.touched_games import append_and_recall
 from lastfive.functions.common import any_of
 from lastfive.functions.weights import units_as_wins
 from lastfive.rules import STANDARD, Rules
@@ -17,7 +17,7 @@ from lastfive.scoring.leaderboards import PLAYER_PHASE
 from lastfive.scoring.ledger import player_credits
 from lastfive.scoring.situations import is_late_period
 from lastfive.sources.batch_tables import BatchTable, RowFilter, all_rows
-from lastfive.sources.schemas import PLAY_COLUMNS, PLAY_KEY
+from lastfive.sources.schemas import PLAY_COLUMNS
 
 _AMOUNTS = ("credit_count", "weight_milli", "score_units")
 _TOTAL_COLUMNS = {
@@ -91,9 +91,7 @@ class IncrementalScorer:
         if self.scores.versions.has(batch):
             return
         late = plays.where(is_late_period(self.scores.rules))
-        self.late_plays.write(batch, late.sortWithinPartitions(*PLAY_KEY))
-        touched = touched_games(self.late_plays.read_batch(batch))
-        self.scores.rescore(batch, touched(self.late_plays.read(batch)), touched)
+        self.scores.rescore(batch, *append_and_recall(self.late_plays, batch, late))
 
     def load_by_year(self, plays: DataFrame) -> None:
         """Take in one load per calendar year of `received_at`, oldest first, numbered by year."""

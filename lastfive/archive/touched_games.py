@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from lastfive.sources.batch_tables import RowFilter
+from lastfive.sources.batch_tables import BatchTable, RowFilter
+from lastfive.sources.schemas import PLAY_KEY
 from lastfive.workspace import checkpoint
 
 MAX_LISTED_GAMES = 2_000
@@ -22,3 +23,10 @@ def touched_games(rows: DataFrame, max_listed: int = MAX_LISTED_GAMES) -> RowFil
         return lambda table: table.join(games, "game_id", "left_semi").select(*table.columns)
     ids = ", ".join(f"{game.game_id}L" for game in listed)
     return lambda table: table.where(f"game_id IN ({ids})" if listed else "false")
+
+
+def append_and_recall(table: BatchTable, batch: int, rows: DataFrame) -> tuple[DataFrame, RowFilter]:
+    """Store a batch of plays. Returns all stored rows of its games so far, and their filter."""
+    table.write(batch, rows.sortWithinPartitions(*PLAY_KEY))
+    touched = touched_games(table.read_batch(batch))
+    return touched(table.read(batch)), touched

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lastfive import play_types
 from lastfive.functions.common import any_of, holds
+from lastfive.functions.parsing import MICROS_PER_SECOND, micros_between
 
 DESCRIPTIONS = ("homedescription", "visitordescription")
 SLOTS = (1, 2, 3)
@@ -36,8 +37,8 @@ def is_somebody(participant_id: str) -> Column:
 
 def is_late_arrival() -> Column:
     """Whether the play was received over a minute after it happened; null if that is unknown."""
-    due = F.timestamp_add("SECOND", F.lit(LATE_AFTER_SECONDS), "logged_at")
-    return F.col("received_at") > due
+    delay = micros_between(F.col("logged_at"), F.col("received_at"))
+    return delay > LATE_AFTER_SECONDS * MICROS_PER_SECOND
 
 
 def shot_value() -> Column:

@@ -48,12 +48,20 @@ def season_type(week: Column, rules: Rules = STANDARD) -> Column:
     return F.coalesce(*matches, F.lit(UNKNOWN_PHASE))
 
 
-def epoch_micros(wall_time: Column) -> Column:
-    """Microseconds since 1970 for a zoneless UTC timestamp, whatever the session's time zone."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, wall_time)
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one zoneless timestamp to another.
+
+    `timestamp_diff` would read both in the session's time zone, and gain or lose an hour where
+    daylight saving time changes.
+    """
+    return F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     """The floor of the seconds from one zoneless timestamp to another; may be negative."""
-    return F.floor(F.timestamp_diff("MICROSECOND", start, end) / MICROS_PER_SECOND)
+    return F.floor(micros_between(start, end) / MICROS_PER_SECOND)
+
+
+def epoch_micros(wall_time: Column) -> Column:
+    """Microseconds since 1970 for a zoneless UTC timestamp."""
+    return micros_between(F.lit("1970-01-01").cast("timestamp_ntz"), wall_time)

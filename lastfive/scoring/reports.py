@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from lastfive.rules import STANDARD, Rules
 from lastfive.scoring import leaderboards, ledger
 from lastfive.scoring.situations import clutch_plays, is_late_period
-from lastfive.sources.csv_files import read_plays_csv
+from lastfive.sources.csv_files import plain_header_errors, read_plays_csv
 from lastfive.workspace import checkpoint
 
 
 class Reports(NamedTuple):
-    """The three reports of one run."""
+    """The three reports of one run, and all the phase scores behind the leaderboards."""
 
     player: DataFrame
     phase: DataFrame
     overall: DataFrame
+    scores: DataFrame
 
     def stacked(self) -> DataFrame:
         """All three as one table, told apart by `report`. Columns a report lacks are null."""
@@ -70,10 +71,12 @@ def run_reports(
         player=ledger.drilldown_head(ledger.player_drilldown(clutch, player_name, rules)),
         phase=leaderboards.phase_leaderboard(totals),
         overall=leaderboards.overall_leaderboard(totals),
+        scores=leaderboards.phase_scores(totals),
     )
 
 
 def _read_clutch_plays(spark: SparkSession, path: str, rules: Rules, options: dict) -> DataFrame:
     # Measuring the games would parse the text a second time, so keep the late periods.
     late = read_plays_csv(spark, path, **options).where(is_late_period(rules))
-    return clutch_plays(checkpoint(late), rules)
+    with plain_header_errors():
+        return clutch_plays(checkpoint(late), rules)

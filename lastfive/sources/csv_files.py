@@ -1,5 +1,10 @@
 """Plays and scores as trusted CSV files. For files that may be broken, see `delivery`."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +50,18 @@ def read_plays_csv(
     return conform_plays(raw)
 
 
+@contextmanager
+def plain_header_errors() -> Iterator[None]:
+    """Around an action on `read_plays_csv`: report disagreeing headers as a short ValueError."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        mismatch = re.search(r"CSV header.*?CSV file: \S+", str(error), re.DOTALL)
+        if mismatch:
+            raise ValueError(f"The files' headers disagree. {mismatch[0]}") from None
+        raise
+
+
 def conform_plays(raw: DataFrame) -> DataFrame:
     """Pick the 16 play columns by name, in any letter case, and bring them to their types."""
     found = {name.lower(): (name, data_type) for name, data_type in raw.dtypes}

@@ -1,7 +1,7 @@
 """Convert between a folder of text files and a table of (file_name, line_no, line_text)."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -9,11 +9,10 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from lastfive.sources.files import make_folder
+from lastfive.sources.files import escape_glob, make_folder
 from lastfive.workspace import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -21,24 +20,23 @@ ship_with_tasks(__name__)
 _BLOCK = ["file_name", "block_start"]
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of a folder's '*.csv' files, as a batch or a stream, ready for `number_lines`."""
-    text = reader.option("pathGlobFilter", "*.csv").text(folder, lineSep="\n")
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read '*.csv' files, or folders of them, as a delivery of lines numbered from 1.
+
+    A large file stays split over many tasks. Row ids are consecutive within a block of a file, so
+    only the sizes of the blocks need a shuffle.
+    """
+    text = spark.read.text([*map(escape_glob, paths)], lineSep="\n", pathGlobFilter="*.csv")
     # Spark reports names as parts of a URI, in which a plus sign stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(
-        name.alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+    rows = checkpoint(
+        text.select(
+            name.alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        )
     )
-
-
-def number_lines(text: DataFrame) -> DataFrame:
-    """Number each file's lines from 1, while a large file stays split over many tasks.
-
-    Row ids are consecutive within a block of a file, so only the blocks' sizes need a shuffle.
-    """
-    rows = checkpoint(text.withColumn("row_id", F.monotonically_increasing_id()))
     so_far = Window.partitionBy("file_name").orderBy("block_start")
     shifts = (
         rows.groupBy(*_BLOCK)
@@ -50,11 +48,6 @@ def number_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's '*.csv' files as a delivery of numbered lines."""
-    return number_lines(scan_text(spark.read, folder))
-
-
 def write_files(lines: DataFrame, folder: str) -> int:
     """Restore a delivery as files under their own names. Returns how many end in '.csv'.
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lastfive.archive.touched_games import touched_games
+from lastfive.archive.touched_games import append_and_recall
 from lastfive.functions.events import game_time
 from lastfive.games.flow import clutch_spells
 from lastfive.rules import STANDARD, Rules
 from lastfive.scoring.situations import SITUATION_COLUMNS, is_late_period, with_clock_and_margin
 from lastfive.sources.batch_tables import BatchTable, KeyedTable, RowFilter, all_rows
-from lastfive.sources.schemas import PLAY_COLUMNS, PLAY_KEY
+from lastfive.sources.schemas import PLAY_COLUMNS
 from lastfive.streaming.sinks import start_query, table_sink
 
 _SCOREBOARD_COLUMNS = {
@@ -89,10 +89,9 @@ class ClutchSpellAlerts:
         return self.announcements.current(upto, only).where("NOT is_withdrawn").drop("is_withdrawn")
 
     def _take_batch(self, plays: DataFrame, batch: int) -> None:
-        self.late_plays.write(batch, plays.sortWithinPartitions(*PLAY_KEY))
-        touched = touched_games(self.late_plays.read_batch(batch))
+        history, touched = append_and_recall(self.late_plays, batch, plays)
         facts = F.struct(*_SPELL_FACTS)
-        found = clutch_spells(touched(self.late_plays.read(batch)), self.rules)
+        found = clutch_spells(history, self.rules)
         announced = self.spells(batch - 1, touched).select(*_SPELL_KEY, facts.alias("before"))
         changes = (
             found.select(*_SPELL_KEY, facts.alias("now"))

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lastfive.archive.touched_games import touched_games
 from lastfive.functions.events import is_late_arrival
-from lastfive.sources import delivery_files
 from lastfive.sources.batch_tables import BatchTable
 from lastfive.sources.delivery import DeliveryTables
+from lastfive.sources.delivery_files import read_lines
 from lastfive.sources.schemas import PLAY_COLUMNS, PLAY_KEY
 from lastfive.streaming.sinks import start_query
 
@@ -48,15 +48,22 @@ class DeliveryWatcher:
         self.path = path
         self.tables = DeliveryTables(spark, f"{path}/tables")
 
-    def start(
-        self, folder: str, files_per_batch: int | None = None, **trigger: Any
-    ) -> StreamingQuery:
-        """Watch a folder. Files count as new by their names, whatever their modification times."""
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        text = delivery_files.scan_text(reader, folder)
-        return start_query(text, self._take_batch, self.path, trigger)
-
-    def _take_batch(self, text: DataFrame, batch: int) -> None:
-        self.tables.load(batch, delivery_files.number_lines(text))
+    def start(self, folder: str, files_per_batch: int = 10_000, **trigger: Any) -> StreamingQuery:
+        """Watch a folder. Files count as new by their names, whatever their modification times.
+
+        The stream carries only the paths of new files. A text stream would read a whole batch
+        twice if one name in it had a bracket or an asterisk.
+        """
+        arrivals = (
+            self.spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+            .load(folder)
+            .select("path")
+        )
+        return start_query(arrivals, self._take_batch, self.path, trigger)
+
+    def _take_batch(self, arrivals: DataFrame, batch: int) -> None:
+        files = sorted({arrival.path for arrival in arrivals.collect()})
+        if files:
+            self.tables.load(batch, read_lines(self.spark, files))

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lastfive.archive.touched_games import append_and_recall
 from lastfive.functions import parsing
 from lastfive.functions.events import is_late_arrival
 from lastfive.sources.batch_tables import BatchTable, KeyedTable
-from lastfive.sources.schemas import PLAY_KEY
+from lastfive.sources.schemas import PLAY_COLUMNS, PLAY_KEY
 from lastfive.streaming.sinks import start_query, table_sink
 
+_MICROS_PER_DAY = 24 * 60 * 60 * parsing.MICROS_PER_SECOND
+
 _WINDOW_COLUMNS = {
     "window_start": "timestamp_ntz",
     "league_id": "bigint",
@@ -27,6 +30,12 @@ COMPARED_COLUMNS = {
     "clock_changed": "pctimestring",
     "margin_changed": "scoremargin",
 }
+_SEEN_COLUMNS = {
+    **{name: PLAY_COLUMNS[name] for name in (*PLAY_KEY, *COMPARED_COLUMNS.values())},
+    "moment": "timestamp_ntz",
+    "revision_id": "bigint",
+    "is_delete": "boolean",
+}
 _MATCH_COLUMNS = {
     "revision_id": "bigint",
     "game_id": "bigint",
@@ -77,57 +86,55 @@ class FeedMonitor:
 class RevisionMatcher:
     """Pairs each correction with the play it amends, if the two came within a day of each other.
 
-    Both streams must be in time order to within `max_disorder`. State is then released as soon as
-    the slower stream has moved on by a day, so it does not matter which stream is ahead.
+    A join with watermarks would drop corrections that are stored late. So a few columns of both
+    streams are kept in a table, and a match is appended in the batch that brings its second half.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_disorder: str = "1 day") -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self.max_disorder = max_disorder
+        self.seen = BatchTable(spark, f"{path}/seen", _SEEN_COLUMNS)
         self.table = BatchTable(spark, f"{path}/matches", _MATCH_COLUMNS)
 
     def start(self, plays: DataFrame, revisions: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Follow a stream of plays by `received_at` and one of corrections by `revised_at`."""
+        """Follow a stream of plays and one of corrections, each in any order."""
         shared = [*PLAY_KEY, *COMPARED_COLUMNS.values()]
-        old = self._once(plays.select(*shared, "received_at"), "received_at", *PLAY_KEY)
-        new = self._once(
-            revisions.select(*shared, "revised_at", "revision_id", "is_delete"),
-            "revised_at",
-            *PLAY_KEY,
-            "revision_id",
-        )
-        amends = F.expr(
-            "new.game_id = old.game_id AND new.eventnum = old.eventnum AND new.moment "
-            "BETWEEN old.moment - INTERVAL 24 HOURS AND old.moment + INTERVAL 24 HOURS"
+        old = plays.select(*shared, F.col("received_at").alias("moment"))
+        new = revisions.select(
+            *shared, F.col("revised_at").alias("moment"), "revision_id", "is_delete"
         )
+        both = new.unionByName(old, allowMissingColumns=True)
+        return start_query(both, self._take_batch, self.path, trigger)
+
+    def matches(self) -> DataFrame:
+        """One row per matched correction."""
+        return self.table.current()
+
+    def _take_batch(self, rows: DataFrame, batch: int) -> None:
+        history, _ = append_and_recall(self.seen, batch, rows)
+
+        def first_seen(side: DataFrame) -> DataFrame:
+            return side.groupBy(*_SEEN_COLUMNS).agg(F.min("batch").alias("batch"))
 
         def changed(column: str) -> Column:
-            return ~F.col("is_delete") & ~F.col(f"new.{column}").eqNullSafe(F.col(f"old.{column}"))
+            same = F.col(f"new.{column}").eqNullSafe(F.col(f"old.{column}"))
+            return ~F.col("new.is_delete") & ~same
 
-        lag = parsing.seconds_between(F.col("received_at"), F.col("revised_at"))
+        key, is_play = list(PLAY_KEY), F.col("revision_id").isNull()
+        revisions = history.where(~is_play)
+        amended = history.where(is_play).join(revisions, key, "left_semi")
+        moments = F.col("old.moment"), F.col("new.moment")
         matches = (
-            new.alias("new")
-            .join(old.alias("old"), amends)
+            first_seen(revisions)
+            .alias("new")
+            .join(first_seen(amended).alias("old"), key)
+            .where(F.greatest("new.batch", "old.batch") == batch)
+            .where(F.abs(parsing.micros_between(*moments)) <= _MICROS_PER_DAY)
             .select(
-                "revision_id",
-                "new.game_id",
-                "new.eventnum",
-                "is_delete",
-                lag.alias("lag_seconds"),
+                "new.revision_id",
+                *key,
+                "new.is_delete",
+                parsing.seconds_between(*moments).alias("lag_seconds"),
                 *(changed(column).alias(flag) for flag, column in COMPARED_COLUMNS.items()),
             )
         )
-        return start_query(matches, table_sink(self.table), self.path, trigger)
-
-    def matches(self) -> DataFrame:
-        """One row per matched correction."""
-        return self.table.current()
-
-    def _once(self, stream: DataFrame, time_column: str, *identity: str) -> DataFrame:
-        """Drop copies. They share their time, so the watermark can expire what was seen."""
-        moment = F.timestamp_micros(parsing.epoch_micros(F.col(time_column)))
-        return (
-            stream.withColumn("moment", moment)
-            .withWatermark("moment", self.max_disorder)
-            .dropDuplicates([*identity, "moment"])
-        )
+        self.table.write(batch, matches)
