@@ -1 +1,5 @@
-"""Column expressions over single plays. All are native Spark functions."""
+"""Column expressions over single plays. All are native Spark functions.
+
+Every operator on a Column is a call into the JVM, and incremental jobs plan the same rules again
+for every batch. The larger expressions are therefore built once per set of rules and cached.
+"""

@@ -7,28 +7,18 @@ sound one. Here a field is either free of double quotes or wholly quoted with in
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field and its comma, matched only where the previous one ended. Possessive quantifiers keep
-# the work linear and the stack flat on very long fields.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
-_INTEGER = r"^[+-]?[0-9]+\z"
+# Possessive quantifiers keep the work linear and the stack flat on very long lines.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
-def raw_fields(line: Column) -> Column:
-    """The line's fields with their quotes, up to the first broken one."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+def split_fields(line: Column) -> Column:
+    """The line's fields without their quoting; null if the quoting is broken."""
+    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_FIELD},"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), F.transform(raw_fields, _unquote)
+    )
 
 
-def is_well_formed(line: Column, fields: Column) -> Column:
-    """Whether the line's `raw_fields` account for all of it."""
-    return F.array_join(fields, ",") == line
-
-
-def field_text(field: Column) -> Column:
-    """A raw field without its quoting; null if it is empty."""
-    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
-
-
-def integer_value(text: Column, data_type: str) -> Column:
-    """The integer for optionally signed ASCII digits that fit the type; otherwise null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+def _unquote(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)

@@ -1,5 +1,7 @@
 """Facts about a play that follow from its type code, as opposed to its keyword labels."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,18 +43,22 @@ def is_late_arrival() -> Column:
     return delay > LATE_AFTER_SECONDS * MICROS_PER_SECOND
 
 
+@cache
 def shot_value() -> Column:
     """What a field goal attempt is worth: 3 if either description says so, else 2."""
-    from_deep = any_of(F.upper(text).contains("3PT") for text in DESCRIPTIONS)
+    # Four substring searches cost less than upper-casing the text.
+    spellings = ("3PT", "3Pt", "3pT", "3pt")
+    from_deep = any_of(F.col(text).contains(mark) for mark in spellings for text in DESCRIPTIONS)
     return F.when(from_deep, 3).otherwise(2)
 
 
 def shot_distance() -> Column:
     """The distance in feet from text such as "Ames 24' Jump Shot"; null if none is given."""
-    found = [F.regexp_extract(text, " ([0-9]{1,2})'", 1).try_cast("int") for text in DESCRIPTIONS]
-    return F.coalesce(*found)
+    digits = F.regexp_extract(F.concat_ws("|", *DESCRIPTIONS), " ([0-9]{1,2})'", 1)
+    return F.nullif(digits, F.lit("")).cast("int")
 
 
+@cache
 def points_scored() -> Column:
     """The points that the play put on the board."""
     missed = any_of(F.upper(text).startswith("MISS ") for text in DESCRIPTIONS)
@@ -69,6 +75,7 @@ def game_time() -> Column:
     return F.when(seconds >= 0, F.col("period").cast("bigint") * _LONGER_THAN_ANY_CLOCK - seconds)
 
 
+@cache
 def participants() -> Column:
     """The play's three (slot, player_id, player_name) entries, empty ones included."""
     entries = [

@@ -4,16 +4,21 @@ Keywords are plain substrings, so chance matches stand: a player named Easton ea
 label on every play. `quality.audits.label_code_agreement` measures how much that matters.
 """
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lastfive.functions.common import any_of, holds
+from lastfive.functions.events import DESCRIPTIONS
 from lastfive.rules import CLUTCH_MARGIN, LAST_TEN, STANDARD, Keywords, Rules
 
 
-def keyword_flags(home: Column, visitor: Column, keywords: Keywords) -> dict[str, Column]:
+@cache
+def keyword_flags(keywords: Keywords) -> Mapping[str, Column]:
     """One flag per kind of play, from the two non-null descriptions in any letter case."""
-    sides = [F.upper(home), F.upper(visitor)]
+    sides = [F.upper(text) for text in DESCRIPTIONS]
     either = F.concat_ws("\n", *sides)
     return {
         "is_three": _mentions(either, keywords.three),
@@ -35,7 +40,8 @@ def in_last_ten(seconds_remaining: Column) -> Column:
     return holds(seconds_remaining.between(1, 10))
 
 
-def label_rules(rules: Rules = STANDARD) -> dict[str, Column]:
+@cache
+def label_rules(rules: Rules = STANDARD) -> Mapping[str, Column]:
     """Each rule's label for a flagged clutch play, or null, in the order that labels are listed."""
     suffix = F.when(F.col("last_ten"), LAST_TEN).otherwise("")
     named = F.coalesce("player1_name", "player2_name", "player3_name").isNotNull()

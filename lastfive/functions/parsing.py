@@ -1,5 +1,7 @@
 """Read clocks, margins, weeks and times. No value makes these fail, in ANSI mode or out of it."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,10 +41,11 @@ def margin_text(margin: Column, data_type: str) -> Column:
     return margin.cast("string")
 
 
-def season_type(week: Column, rules: Rules = STANDARD) -> Column:
-    """The name of the season phase that a week falls in, or 'Unknown'."""
+@cache
+def season_type(week: str, rules: Rules = STANDARD) -> Column:
+    """The name of the season phase that a week column falls in, or 'Unknown'."""
     matches = [
-        F.when(week.between(phase.first_week, phase.last_week), phase.name)
+        F.when(F.col(week).between(phase.first_week, phase.last_week), phase.name)
         for phase in rules.phases
     ]
     return F.coalesce(*matches, F.lit(UNKNOWN_PHASE))

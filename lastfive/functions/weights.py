@@ -4,6 +4,8 @@ Amounts stay integers until they are shown: `weight_milli` columns hold thousand
 phase-weighted `score_units` columns hold ten-thousandths.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,21 +17,24 @@ MILLI_PER_WIN = 1_000
 UNITS_PER_WIN = 10_000
 
 
-def label_weight(label: Column, rules: Rules = STANDARD) -> Column:
-    """A label's weight in thousandths; 0 for a label that the rules do not list."""
-    return F.coalesce(lookup(rules.effective_weights, label), F.lit(0)).cast("bigint")
+@cache
+def label_weight(rules: Rules = STANDARD) -> Column:
+    """The weight of `event_type` in thousandths; 0 for a label that the rules do not list."""
+    return F.zeroifnull(lookup(rules.effective_weights, F.col("event_type"))).cast("bigint")
 
 
-def label_trait(label: Column, trait: str) -> Column:
+@cache
+def label_trait(trait: str, label: str = "event_type") -> Column:
     """One field of the label's `LabelKind`: 'slot', 'family' or 'play_type'. Null for 'Other'."""
     values = {name: getattr(kind, trait) for name, kind in LABEL_KINDS.items()}
-    return lookup(values, base_label(label))
+    return lookup(values, base_label(F.col(label)))
 
 
-def phase_multiplier(season_type: Column, rules: Rules = STANDARD) -> Column:
-    """How much a season phase counts, in tenths."""
+@cache
+def phase_multiplier(rules: Rules = STANDARD) -> Column:
+    """How much the `season_type` counts, in tenths."""
     multipliers = {phase.name: phase.multiplier_tenths for phase in rules.phases}
-    return F.coalesce(lookup(multipliers, season_type), F.lit(NEUTRAL_MULTIPLIER_TENTHS))
+    return F.coalesce(lookup(multipliers, F.col("season_type")), F.lit(NEUTRAL_MULTIPLIER_TENTHS))
 
 
 def milli_as_wins(weight_milli: Column | str) -> Column:

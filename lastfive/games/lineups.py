@@ -182,8 +182,8 @@ def _on_court(state: Sequences, totals: DataFrame, rosters: DataFrame) -> DataFr
         )
     )
     spells = (
-        state.derive(starts.unionByName(substitutions), ["game_id", "player_id"], ["stint_no"])
-        .scan({"next_change": previous(F.col("stint_no"))}, backward=True)
+        state.derive(starts.unionByName(substitutions), ["stint_no"])
+        .scan({"next_change": previous(F.col("stint_no"))}, within=["player_id"], backward=True)
         .rows.where("enters")
     )
     game_ends = totals.groupBy("game_id", "home_team_id", "visitor_team_id").agg(

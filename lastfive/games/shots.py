@@ -79,7 +79,7 @@ def shot_streaks(plays: DataFrame, games: DataFrame) -> DataFrame:
     )
     made, length = F.col("made"), F.col("length")
     streaks = (
-        sequences(checkpoint(clutch_shots), ["player_id"], order)
+        sequences(checkpoint(clutch_shots), "player_id", order)
         .number_runs("streak_no", made)
         .rows.groupBy("player_id", "streak_no", "made")
         .agg(F.count("*").alias("length"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastfive.players.form import season_pairs, season_totals, varies
+from lastfive.functions.common import varies
+from lastfive.players.form import season_pairs, season_totals
 from lastfive.workspace import checkpoint, store
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lastfive.games.lineups import PLAYERS_ON_COURT, REGULATION_SECONDS
 from lastfive.operators.fixed_point import solve_fixed_point
 from lastfive.operators.ridge import fit_ridge
-from lastfive.workspace import store
+from lastfive.workspace import checkpoint, store
 
 # Teams move only this share of the way at once, or two that mostly meet each other would swap.
 _DAMPING = 0.7
@@ -73,22 +73,20 @@ def adjusted_plus_minus(
     effect, to within `tolerance` points.
     """
     # Stints of the same ten players act as one longer stint in a least-squares fit.
-    matchups = store(
+    matchups = checkpoint(
         stints.where(F.col("is_complete") & (F.col("seconds") > 0))
-        .groupBy(F.concat("home_lineup", "visitor_lineup").alias("players"))
+        .groupBy(F.concat("home_lineup", "visitor_lineup").alias("feature"))
         .agg(
             F.count("*").alias("stint_count"),
             F.sum("seconds").alias("weight"),
             (F.sum("net_points") * REGULATION_SECONDS / F.sum("seconds")).alias("target"),
         )
-        .withColumn("row_id", F.monotonically_increasing_id())
     )
-    entries = matchups.select("*", F.posexplode("players").alias("position", "feature")).withColumn(
-        "x", F.when(F.col("position") < PLAYERS_ON_COURT, 1).otherwise(-1)
-    )
-    design = entries.select("row_id", "feature", "x", "weight", "target")
+    signs = F.lit([1] * PLAYERS_ON_COURT + [-1] * PLAYERS_ON_COURT).alias("x")
+    design = matchups.select(F.arrays_zip("feature", signs).alias("cells"), "weight", "target")
     return (
-        entries.groupBy("feature")
+        matchups.withColumn("feature", F.explode("feature"))
+        .groupBy("feature")
         .agg(F.sum("stint_count").alias("stint_count"), F.sum("weight").alias("seconds"))
         .join(fit_ridge(design, penalty, tolerance), "feature")
         .select(

@@ -4,21 +4,21 @@ from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lastfive.functions.common import varies
 from lastfive.operators.neighbours import nearest_neighbours
-from lastfive.players.form import varies
 from lastfive.workspace import checkpoint, store
 
 STATS = ("points", "threes_made", "rebounds", "assists", "steals", "blocks", "turnovers")
 
 
 class Profiles(NamedTuple):
-    """Rows of (player_id, game_count, vector), and each stat's (mean, deviation) behind `vector`."""
+    """Rows of (player_id, game_count, vector), and one row with each stat's mean and deviation."""
 
     rows: DataFrame
-    scaling: dict[str, tuple[float, float]]
+    scaling: DataFrame
 
 
 def profiles(box_scores: DataFrame, min_games: int = 3) -> Profiles:
@@ -29,11 +29,15 @@ def profiles(box_scores: DataFrame, min_games: int = 3) -> Profiles:
         .agg(games.alias("game_count"), *((F.sum(stat) / games).alias(stat) for stat in STATS))
         .where(F.col("game_count") >= min_games)
     )
-    moments = (F.struct(F.avg(stat), F.when(varies(stat), F.stddev_pop(stat))) for stat in STATS)
-    scaling = dict(zip(STATS, map(tuple, means.agg(*moments).first())))
+
+    def moments(stat: str) -> Column:
+        deviation = F.when(varies(stat), F.stddev_pop(stat)).otherwise(0.0)
+        return F.struct(F.avg(stat).alias("mean"), deviation.alias("deviation")).alias(stat)
+
+    scaling = means.agg(*map(moments, STATS))
     standardised = [
         (F.col(stat) - mean) / deviation if deviation else F.lit(0.0)
-        for stat, (mean, deviation) in scaling.items()
+        for stat, (mean, deviation) in zip(STATS, scaling.first())
     ]
     rows = means.select("player_id", "game_count", F.array(*standardised).alias("vector"))
     return Profiles(rows, scaling)
@@ -50,11 +54,7 @@ def archetypes(profiles: Profiles, path: str, clusters: int = 6, seed: int = 1)
 
     Archetypes are numbered from 1 in the order of their least player id.
     """
-    spark = profiles.rows.sparkSession
-    scaling = [(stat, *moments) for stat, moments in profiles.scaling.items()]
-    spark.createDataFrame(scaling, "stat string, mean double, deviation double").write.parquet(
-        f"{path}/scaling"
-    )
+    profiles.scaling.write.parquet(f"{path}/scaling")
 
     members = profiles.rows.withColumn("features", array_to_vector("vector"))
     if members.isEmpty():

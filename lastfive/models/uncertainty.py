@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastfive.functions.weights import units_as_wins
+from lastfive.operators.partitions import shuffle_partitions
 from lastfive.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -43,6 +44,7 @@ def bootstrap_intervals(
     histograms = (
         game_totals.groupBy("player_id", "score_units")
         .count()
+        .repartition(shuffle_partitions(game_totals), "player_id")
         .groupBy("player_id")
         .agg(
             F.sum("count").alias("game_count"),

@@ -4,6 +4,7 @@ A state is the half minute on the clock, the margin up to ten either way, and wh
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,7 +131,7 @@ def endgame_chain(plays: DataFrame) -> DataFrame:
     Margins are taken to move as a Markov chain whose steps are counted from all games. The counts
     form a 21 by 21 matrix whatever the amount of data, and only that matrix is collected.
     """
-    margins = np.arange(-MAX_MARGIN, MAX_MARGIN + 1)
+    margins = np.arange(-MAX_MARGIN, MAX_MARGIN + 1, dtype=np.int32)
     counts = np.zeros((len(margins), len(margins)))
     for move in _margin_moves(plays).collect():
         origin, target = move.margin + MAX_MARGIN, move.next_margin + MAX_MARGIN
@@ -139,12 +140,16 @@ def endgame_chain(plays: DataFrame) -> DataFrame:
     counts += np.diag(counts.sum(axis=1) == 0)
     chain = counts / counts.sum(axis=1, keepdims=True)
 
-    rows, chances = [], (np.sign(margins) + 1) / 2
-    for seconds in range(0, STANDARD.max_seconds + 1, MARK_SECONDS):
-        rows += [(seconds, *cell) for cell in zip(margins.tolist(), chances.tolist())]
-        chances = chain @ chances
-    schema = "seconds_remaining int, margin int, win_probability double"
-    return plays.sparkSession.createDataFrame(rows, schema)
+    marks = np.arange(0, STANDARD.max_seconds + 1, MARK_SECONDS, dtype=np.int32)
+    chances = [(np.sign(margins) + 1) / 2]
+    for _ in marks[1:]:
+        chances.append(chain @ chances[-1])
+    grid = {
+        "seconds_remaining": np.repeat(marks, len(margins)),
+        "margin": np.tile(margins, len(marks)),
+        "win_probability": np.concatenate(chances),
+    }
+    return plays.sparkSession.createDataFrame(pa.table(grid))
 
 
 def _margin_moves(plays: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lastfive.operators.partitions import shuffle_partitions
+
 _CHUNK = 4096
 
 
@@ -18,7 +20,6 @@ def expand_ranges(
         "*", last.alias("_last"), F.explode(F.sequence(first, last, F.lit(_CHUNK))).alias("_from")
     )
     if spread:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        chunks = chunks.repartition(partitions)
+        chunks = chunks.repartition(shuffle_partitions(rows))
     chunk = F.sequence("_from", F.least(F.col("_from") + (_CHUNK - 1), "_last"))
     return chunks.withColumn(name, F.explode(chunk)).drop("_from", "_last")

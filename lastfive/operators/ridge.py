@@ -7,7 +7,7 @@ needs one set of inner products per pass (Chronopoulos and Gear, 1989).
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastfive.workspace import store, store_and_measure
@@ -16,16 +16,13 @@ from lastfive.workspace import store, store_and_measure
 _PRECISION_FLOOR = 1e-13
 
 
-def fit_ridge(
-    entries: DataFrame, penalty: float, tolerance: float, max_passes: int = 1000
-) -> DataFrame:
+def fit_ridge(rows: DataFrame, penalty: float, tolerance: float, max_passes: int = 1000) -> DataFrame:
     """Minimise the sum of `weight * (target - prediction)^2` plus `penalty * coefficient^2`.
 
-    `entries` holds the non-zero cells of the design matrix as (row_id, feature, x), each with its
-    row's `weight` and `target`. A row should have few cells. Returns (feature, coefficient), with
-    every coefficient within `tolerance` of the true minimiser.
+    Each row has a `weight`, a `target` and a short array of `cells` (feature, x) for its non-zero
+    inputs. Returns (feature, coefficient), each within `tolerance` of the true minimiser.
     """
-    entries = store(entries)
+    rows = store(rows.withColumn("row_id", F.monotonically_increasing_id()))
     x, weight = F.col("x"), F.col("weight")
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("direction_image")
     probe = residual / F.col("diagonal")
@@ -35,7 +32,8 @@ def fit_ridge(
         F.sum(probe * F.col("probe_image")).alias("curvature"),
     )
     state = store(
-        entries.groupBy("feature").agg(
+        _per_feature(
+            rows,
             (F.sum(weight * x * x) + penalty).alias("diagonal"),
             F.sum(weight * x * F.col("target")).alias("residual"),
         )
@@ -45,7 +43,7 @@ def fit_ridge(
     enough = tolerance * penalty
     last_slope, last_step = math.inf, 1.0
     for _ in range(max_passes):
-        probed = _apply_normal_matrix(entries, state.withColumn("probe", probe), penalty)
+        probed = _apply_normal_matrix(rows, state.withColumn("probe", probe), penalty)
         state, measured = store_and_measure(probed, *measures)
         residual_norm = math.sqrt(measured["squared_residual"] or 0.0)
         if residual_norm <= enough:
@@ -69,15 +67,20 @@ def fit_ridge(
     raise RuntimeError(f"No convergence to {tolerance} in {max_passes} passes")
 
 
-def _apply_normal_matrix(entries: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
+def _per_feature(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    return rows.selectExpr("*", "inline(cells)").groupBy("feature").agg(*aggregates)
+
+
+def _apply_normal_matrix(rows: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
     """Add `probe_image` = (X'WX + penalty) probe, without ever forming X'WX."""
     x, probe = F.col("x"), F.col("probe")
-    prediction = F.sum(x * probe).over(Window.partitionBy("row_id"))
-    pulls = (
-        entries.join(state.select("feature", "probe"), "feature")
-        .select("feature", (F.col("weight") * x * prediction).alias("pull"))
-        .groupBy("feature")
-        .agg(F.sum("pull").alias("pull"))
+    predictions = (
+        rows.selectExpr("row_id", "inline(cells)")
+        .join(state, "feature")
+        .groupBy("row_id")
+        .agg(F.sum(x * probe).alias("prediction"))
     )
+    pull = F.sum(F.col("weight") * x * F.col("prediction")).alias("pull")
+    pulls = _per_feature(rows.join(predictions, "row_id"), pull)
     probe_image = F.col("pull") + probe * penalty
     return state.join(pulls, "feature").withColumn("probe_image", probe_image).drop("pull", "probe")

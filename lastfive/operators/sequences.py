@@ -2,15 +2,14 @@
 
 A window puts each group in one task. That is the best plan for games of 500 plays, and the worst
 for a star player's career or a feed that stamps one game id on everything. `sequences` therefore
-counts the rows per key first, which reads only the key columns.
+counts the rows per key first, which reads only the key column.
 
-* If every group is short, the rows are shuffled once by key and all scans are plain windows.
-* Otherwise the rows are cut into evenly sized, ordered segments. A scan runs its window inside
-  each segment and then folds in what the group's earlier segments ended with.
-
-Both plans give the same rows.
+* Short groups, normally all of them, are shuffled once by key, and their scans are plain windows.
+* Long groups are cut into evenly sized, ordered segments. A scan runs its window inside each
+  segment and then folds in what the group's earlier segments ended with.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple, Self
@@ -18,13 +17,20 @@ from typing import Any, NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lastfive.operators.partitions import shuffle_partitions
 from lastfive.workspace import checkpoint
 
 MAX_GROUP_ROWS_SETTING = "spark.lastfive.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
+# With more long groups than this, their keys are not collected and all groups count as long.
+_MAX_LISTED_GROUPS = 1_000
+# Segments are hashed to tasks, so it takes several per task to load the tasks evenly.
+_SEGMENTS_PER_PARTITION = 32
 _SEGMENT = "_segment"
 
+_Transform = Callable[[DataFrame], DataFrame]
+
 
 class _Reducer(NamedTuple):
     """An associative way to reduce values, over a window frame and between two partial results."""
@@ -75,33 +81,39 @@ def running_max(value: Column, *, inclusive: bool = True) -> Fold:
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows grouped by `keys` and ordered by `order`, laid out for scans. See `sequences`."""
+    """Rows grouped by `key` and ordered by `order`, laid out for scans. See `sequences`."""
 
-    _rows: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    is_split: bool
+    key: str
+    order: Sequence[str]
+    _short: DataFrame
+    _long: DataFrame | None = None
+
+    @property
+    def is_split(self) -> bool:
+        """Whether any group is cut into segments."""
+        return self._long is not None
 
     @property
     def rows(self) -> DataFrame:
         """The rows as an ordinary DataFrame."""
-        return self._rows.drop(_SEGMENT) if self.is_split else self._rows
+        return self._short.unionByName(self._long.drop(_SEGMENT)) if self.is_split else self._short
 
     def where(self, condition: Column) -> Self:
         """Keep the rows that meet the condition. Later scans no longer see the others."""
-        return replace(self, _rows=self._rows.where(condition))
+        return self._apply(lambda rows: rows.where(condition))
 
     def with_columns(self, columns: Mapping[str, Column]) -> Self:
-        """Add or replace columns other than the keys and the order."""
-        return replace(self, _rows=self._rows.withColumns(dict(columns)))
+        """Add or replace columns other than the key and the order."""
+        return self._apply(lambda rows: rows.withColumns(dict(columns)))
 
     def join(self, per_group: DataFrame, how: str) -> Self:
         """Join a table that has at most one row per key. Segments salt the long groups."""
-        keys = list(self.keys)
-        if not self.is_split:
-            return replace(self, _rows=self._rows.join(per_group, keys, how))
-        per_span = self._rows.select(_SEGMENT, *keys).distinct().join(per_group, keys)
-        return replace(self, _rows=self._rows.join(checkpoint(per_span), [_SEGMENT, *keys], how))
+
+        def salted(rows: DataFrame) -> DataFrame:
+            per_segment = rows.select(_SEGMENT, self.key).distinct().join(per_group, self.key)
+            return rows.join(checkpoint(per_segment), [_SEGMENT, self.key], how)
+
+        return self._apply(lambda rows: rows.join(per_group, self.key, how), salted)
 
     def scan(
         self, folds: Mapping[str, Fold], *, within: Sequence[str] = (), backward: bool = False
@@ -111,29 +123,8 @@ class Sequences:
         `within` names further columns that divide a group for this scan only. A `backward` scan
         runs from the group's end, so that `previous` finds the next value.
         """
-        keys = [*self.keys, *within]
-        direction = F.desc if backward else F.asc
-        span = [_SEGMENT, *keys] if self.is_split else keys
-        window = Window.partitionBy(*span).orderBy(*map(direction, self.order))
-        frames = {f.inclusive: _frame(window, f.inclusive) for f in folds.values()}
-
-        columns = {}
-        for name, fold in folds.items():
-            value = fold.reducer.aggregate(fold.value).over(frames[fold.inclusive])
-            if self.is_split:
-                value = fold.reducer.merge(value, F.col("_carried")[name])
-            if fold.default is not None:
-                value = F.coalesce(value, F.lit(fold.default))
-            columns[name] = value
-
-        if not self.is_split:
-            return self.with_columns(columns)
-        carried = checkpoint(self._carried_values(folds, keys, backward))
-        if not within:
-            # Each cut between segments divides at most one group: fewer rows than partitions.
-            carried = F.broadcast(carried)
-        joined = self._rows.join(carried, F.struct(*span) == F.col("_span"), "left")
-        return replace(self, _rows=joined.withColumns(columns).drop("_span", "_carried"))
+        scan = _Scan(folds, [self.key, *within], self.order, backward)
+        return self._apply(scan.over_groups, scan.over_segments)
 
     def number_runs(self, name: str, value: Column) -> Self:
         """Number each group's unbroken stretches of an equal, non-null value, from 1."""
@@ -141,80 +132,141 @@ class Sequences:
         starts_run = ~F.col(name).eqNullSafe(value)
         return compared.scan({name: running_sum(starts_run.cast("int"))})
 
-    def derive(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
-        """Lay out rows whose groups are no longer than these, without measuring them again."""
-        if self.is_split:
-            return _split(rows, keys, order)
-        return Sequences(rows, tuple(keys), tuple(order), is_split=False)
+    def reordered(self, order: Sequence[str]) -> Self:
+        """The same groups in another order."""
 
-    def _carried_values(
-        self, folds: Mapping[str, Fold], keys: Sequence[str], backward: bool
-    ) -> DataFrame:
-        """For each segment that continues a group, the folds over all of the group before it."""
-        position = F.struct(*self.order)
-        at_end = F.min_by if backward else F.max_by
+        def cut_again(rows: DataFrame) -> DataFrame:
+            return _cut_into_segments(rows, self.key, order, rows.count())
 
-        def whole_segment(fold: Fold) -> Column:
-            if fold.reducer is _LAST:
-                return at_end(fold.value, F.when(fold.value.isNotNull(), position))
-            return fold.reducer.aggregate(fold.value)
+        return replace(self._apply(lambda rows: rows, cut_again), order=order)
 
-        totals = self._rows.groupBy(_SEGMENT, *keys).agg(
-            *(whole_segment(fold).alias(name) for name, fold in folds.items())
-        )
-        direction = F.desc if backward else F.asc
-        earlier = _frame(Window.partitionBy(*keys).orderBy(direction(_SEGMENT)), inclusive=False)
-        carried = [
-            fold.reducer.aggregate(F.col(name)).over(earlier).alias(name)
-            for name, fold in folds.items()
-        ]
-        return (
-            totals.select(
-                F.struct(_SEGMENT, *keys).alias("_span"),
-                F.struct(*carried).alias("_carried"),
-                F.count("*").over(earlier).alias("earlier_segments"),
-            )
-            .where(F.col("earlier_segments") > 0)
-            .drop("earlier_segments")
-        )
+    def derive(self, rows: DataFrame, order: Sequence[str]) -> "Sequences":
+        """Lay out rows that were made from these, measuring them only if a group here is long."""
+        if self.is_split:
+            return sequences(checkpoint(rows), self.key, order)
+        return Sequences(self.key, order, rows)
+
+    def _apply(self, to_short: _Transform, to_long: _Transform | None = None) -> Self:
+        long = (to_long or to_short)(self._long) if self.is_split else None
+        return replace(self, _short=to_short(self._short), _long=long)
 
 
 def sequences(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False
+    rows: DataFrame, key: str, order: Sequence[str], *, distinct: bool = False
 ) -> Sequences:
     """Lay `rows` out for ordered scans per key. Runs one Spark job to measure the groups.
 
-    Rows that are equal in keys and order must be copies; `distinct` keeps one of them.
+    Rows that are equal in key and order must be copies; `distinct` keeps one of them.
     """
-    identity = [*keys, *order]
-    if _has_long_group(rows, keys):
-        return _split(rows.dropDuplicates(identity) if distinct else rows, keys, order)
+    short, long = rows, None
+    if found := _find_long_groups(rows, key):
+        is_long, row_count = found
+        short, long = rows.where(~is_long), rows.where(is_long)
+        long = _cut_into_segments(long.distinct() if distinct else long, key, order, row_count)
     if distinct:
         # Copies are neighbours in the order that the scans need anyway, which saves a shuffle.
-        window = Window.partitionBy(*keys).orderBy(*order)
+        window = Window.partitionBy(key).orderBy(*order)
         is_first = F.row_number().over(window) == F.rank().over(window)
-        rows = rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
-    return Sequences(rows, tuple(keys), tuple(order), is_split=False)
+        short = short.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+    return Sequences(key, order, short, long)
 
 
-def _has_long_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+def _find_long_groups(rows: DataFrame, key: str) -> tuple[Column, int] | None:
+    """A condition that picks the rows of the long groups, and the number of those rows."""
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+    too_long = rows.groupBy(key).count().where(F.col("count") > limit)
+    sizes = dict(too_long.take(_MAX_LISTED_GROUPS + 1))
+    if not sizes:
+        return None
+    if len(sizes) > _MAX_LISTED_GROUPS:
+        return F.lit(True), rows.count()
+    listed, is_null = F.col(key).isin(list(sizes.keys() - {None})), F.col(key).isNull()
+    return (is_null | listed if None in sizes else ~is_null & listed), sum(sizes.values())
 
 
-def _split(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-    """Cut the rows into ordered segments, and checkpoint them so that retries see the same cuts.
+def _cut_into_segments(rows: DataFrame, key: str, order: Sequence[str], row_count: int) -> DataFrame:
+    """Number ordered segments of the rows, and checkpoint them so that retries see the same cuts.
 
     The input partition breaks ties, so that even the copies of one row can span segments.
     """
-    segments = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    segmented = (
+    partitions = shuffle_partitions(rows)
+    segment_rows = math.ceil(max(row_count, 1) / (partitions * _SEGMENTS_PER_PARTITION))
+    return checkpoint(
         rows.withColumn(_SEGMENT, F.spark_partition_id())
-        .repartitionByRange(segments, *keys, *order, _SEGMENT)
-        .withColumn(_SEGMENT, F.spark_partition_id())
+        .repartitionByRange(partitions, key, *order, _SEGMENT)
+        .sortWithinPartitions(key, *order)
+        .withColumn(_SEGMENT, F.expr(f"monotonically_increasing_id() div {segment_rows}"))
     )
-    return Sequences(checkpoint(segmented), tuple(keys), tuple(order), is_split=True)
 
 
-def _frame(window: WindowSpec, inclusive: bool) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+@dataclass(frozen=True)
+class _Scan:
+    """The two ways to run one scan."""
+
+    folds: Mapping[str, Fold]
+    keys: Sequence[str]
+    order: Sequence[str]
+    backward: bool
+
+    def over_groups(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(self._with_defaults(self._windowed(self.keys)))
+
+    def over_segments(self, rows: DataFrame) -> DataFrame:
+        span = [_SEGMENT, *self.keys]
+        carried = checkpoint(self._carried_values(rows))
+        if len(self.keys) == 1:
+            # Each cut divides at most one group, so there are fewer rows than segments.
+            carried = F.broadcast(carried)
+        merged = {
+            name: self.folds[name].reducer.merge(local, F.col("_carried")[name])
+            for name, local in self._windowed(span).items()
+        }
+        return (
+            rows.join(carried, F.struct(*span) == F.col("_span"), "left")
+            .withColumns(self._with_defaults(merged))
+            .drop("_span", "_carried")
+        )
+
+    def _carried_values(self, rows: DataFrame) -> DataFrame:
+        """For each segment that continues a group, the folds over all of the group before it."""
+        at_end = F.min_by if self.backward else F.max_by
+
+        def whole_segment(fold: Fold) -> Column:
+            if fold.reducer is _LAST:
+                return at_end(fold.value, F.when(fold.value.isNotNull(), F.struct(*self.order)))
+            return fold.reducer.aggregate(fold.value)
+
+        earlier = self._frame(self.keys, [_SEGMENT], inclusive=False)
+        carried = [
+            fold.reducer.aggregate(F.col(name)).over(earlier).alias(name)
+            for name, fold in self.folds.items()
+        ]
+        return (
+            rows.groupBy(_SEGMENT, *self.keys)
+            .agg(*(whole_segment(fold).alias(name) for name, fold in self.folds.items()))
+            .select(
+                F.struct(_SEGMENT, *self.keys).alias("_span"),
+                F.when(F.count("*").over(earlier) > 0, F.struct(*carried)).alias("_carried"),
+            )
+            .dropna()
+        )
+
+    def _windowed(self, partition: Sequence[str]) -> dict[str, Column]:
+        frames = {
+            inclusive: self._frame(partition, self.order, inclusive)
+            for inclusive in {fold.inclusive for fold in self.folds.values()}
+        }
+        return {
+            name: fold.reducer.aggregate(fold.value).over(frames[fold.inclusive])
+            for name, fold in self.folds.items()
+        }
+
+    def _with_defaults(self, values: Mapping[str, Column]) -> dict[str, Column]:
+        return {
+            name: F.ifnull(value, F.lit(self.folds[name].default)) for name, value in values.items()
+        }
+
+    def _frame(self, partition: Sequence[str], order: Sequence[str], inclusive: bool) -> WindowSpec:
+        direction = F.desc if self.backward else F.asc
+        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
+        return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)

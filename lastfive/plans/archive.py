@@ -9,7 +9,7 @@ from lastfive.archive.season_archive import SeasonArchive
 from lastfive.plans.inputs import Inputs
 from lastfive.scoring import leaderboards, ledger
 from lastfive.sources import csv_files
-from lastfive.sources.delivery import DeliveryTables, last_delivered
+from lastfive.sources.delivery import ORIGIN, DeliveryTables, last_delivered
 from lastfive.workspace import new_folder
 
 _SECOND_BATCH = FIRST_BATCH + 1
@@ -80,7 +80,7 @@ def incremental_clutch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loaded_delivery(spark: SparkSession, data_dir: str) -> DeliveryTables:
     tables = DeliveryTables(spark, new_folder(spark, "delivery"))
-    tables.load(FIRST_BATCH, Inputs(spark, data_dir).table("play_file_lines"))
+    tables.load(FIRST_BATCH, Inputs(spark, data_dir).spread_table("play_file_lines", *ORIGIN))
     return tables
 
 

@@ -9,6 +9,7 @@ from lastfive.games import lineups
 from lastfive.players import standings
 from lastfive.scoring import leaderboards, ledger, situations
 from lastfive.sources.csv_files import write_plays_csv
+from lastfive.sources.schemas import PLAY_KEY
 from lastfive.sources.tables import read_table
 from lastfive.workspace import new_folder
 
@@ -27,6 +28,11 @@ class Inputs:
         """Any input table by name."""
         return read_table(self.spark, self.data_dir, name)
 
+    def spread_table(self, name: str, *key: str) -> DataFrame:
+        """A table for costly text work. If it is too small to occupy all cores, it is shuffled."""
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() < cores else rows
+
     @cached_property
     def plays(self) -> DataFrame:
         """One row per recorded play, repeats included."""
@@ -40,7 +46,7 @@ class Inputs:
     def export_plays_csv(self) -> str:
         """Export the plays to a new CSV folder with at least one file per core, and return it."""
         folder = new_folder(self.spark, "plays-csv")
-        write_plays_csv(self.plays, folder, min_files=self.spark.sparkContext.defaultParallelism)
+        write_plays_csv(self.spread_table("plays", *PLAY_KEY), folder)
         return folder
 
     def clutch_plays(self) -> DataFrame:

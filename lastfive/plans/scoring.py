@@ -128,7 +128,8 @@ def clutch_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def margin_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known margin at every play of the fourth quarter and overtime."""
     late = situations.late_plays(Inputs(spark, data_dir).plays)
-    return situations.with_filled_margin(late.select(*PLAY_KEY, "period", "margin"))
+    games = situations.by_game(late.select(*PLAY_KEY, "period", "margin"))
+    return situations.with_filled_margin(games)
 
 
 def normalized_plays(spark: SparkSession, data_dir: str) -> DataFrame:

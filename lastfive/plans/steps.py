@@ -49,7 +49,8 @@ def margin_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def close_game_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late-period plays whose carried margin is within six points, whatever their clock."""
     late = situations.late_plays(Inputs(spark, data_dir).plays).select(*PLAY_KEY, "margin")
-    close = situations.with_filled_margin(late).where(situations.is_close("filled_margin"))
+    filled = situations.with_filled_margin(situations.by_game(late))
+    close = filled.where(situations.is_close("filled_margin"))
     return close.select(*PLAY_KEY, F.col("filled_margin").alias("scoremargin"))
 
 
@@ -153,5 +154,5 @@ def player_drilldown_head(
 
 def _labels_of_family(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     labels = ledger.attribute(Inputs(spark, data_dir).weighted_labels())
-    chosen = labels.where(label_trait(F.col("event_type"), "family") == family)
+    chosen = labels.where(label_trait("family") == family)
     return chosen.select(*PLAY_KEY, "event_type", *leaderboards.PLAYER)

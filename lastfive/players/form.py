@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lastfive.functions.common import varies
 from lastfive.functions.weights import units_as_wins
 from lastfive.operators.ranking import distribution, with_rank
 from lastfive.operators.sequences import running_max, running_sum, sequences
@@ -29,7 +30,7 @@ def ranked_game_scores(game_totals: DataFrame) -> DataFrame:
 def rolling_form(game_totals: DataFrame, recent_games: int = 10) -> DataFrame:
     """After each game: the player's recent mean, career total and its fall from the peak."""
     careers = (
-        sequences(checkpoint(game_totals), ["player_id"], ["game_date", "game_id"])
+        sequences(checkpoint(game_totals), "player_id", ["game_date", "game_id"])
         .scan({"game_no": running_sum(F.lit(1)), "career": running_sum(F.col("score_units"))})
         .scan({"peak": running_max(F.col("career"))})
         .rows
@@ -80,11 +81,6 @@ def season_pairs(seasons: DataFrame) -> DataFrame:
     )
 
 
-def varies(value: str) -> Column:
-    """Aggregate: whether a column has two different values. Exact, unlike a variance near 0."""
-    return F.min(value) < F.max(value)
-
-
 def season_persistence(game_totals: DataFrame, min_games: Sequence[int] = (1, 3, 10)) -> DataFrame:
     """Correlate players' mean scores from one season to the next, for each minimum of games."""
     pairs = (

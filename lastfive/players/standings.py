@@ -126,7 +126,7 @@ def label_profile(credits: DataFrame) -> DataFrame:
         for family in families
     ]
     return (
-        credits.withColumn("family", label_trait(F.col("event_type"), "family"))
+        credits.withColumn("family", label_trait("family"))
         .groupBy("player_id")
         .agg(*by_family, units_as_wins(F.sum("score_units")).alias("total_clutchscore"))
     )

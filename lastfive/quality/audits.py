@@ -24,7 +24,7 @@ def play_quality(plays: DataFrame, games: DataFrame) -> DataFrame:
         "bad_margins": F.col("scoremargin").isNotNull() & margin.isNull(),
         "null_periods": F.col("period").isNull(),
         "null_codes": F.col("eventmsgtype").isNull() | F.col("eventmsgactiontype").isNull(),
-        "unknown_weeks": parsing.season_type(F.col("week_of_season")) == UNKNOWN_PHASE,
+        "unknown_weeks": parsing.season_type("week_of_season") == UNKNOWN_PHASE,
     }
     ends_game = events.is_type(play_types.PERIOD_END) & situations.is_late_period() & (margin != 0)
     checked = situations.with_clock_and_margin(plays).select(
@@ -54,9 +54,8 @@ def play_quality(plays: DataFrame, games: DataFrame) -> DataFrame:
 
 def label_code_agreement(labels: DataFrame) -> DataFrame:
     """Set weighted labels against the type codes, to show the credit from chance keyword matches."""
-    label = F.col("base_label")
-    agrees = F.when(label == OTHER, ~events.is_ball_play()).otherwise(
-        F.col("eventmsgtype") == label_trait(label, "play_type")
+    agrees = F.when(F.col("base_label") == OTHER, ~events.is_ball_play()).otherwise(
+        F.col("eventmsgtype") == label_trait("play_type", "base_label")
     )
     return (
         labels.groupBy(base_label(F.col("event_type")).alias("base_label"), "eventmsgtype")

@@ -136,10 +136,11 @@ def _candidates(state: Sequences, seen: DataFrame, stints: DataFrame, squads: Da
 
     here, before, after = F.col("seen_in"), F.col("before"), F.col("after")
     sighting = F.struct("stint_no", "on_court")
+    so_far = {"before": previous(sighting), "on_record": latest(F.col("recorded"), default=False)}
     spells = (
-        state.derive(sightings, _PLAYER, ["stint_no"])
-        .scan({"before": previous(sighting), "on_record": latest(F.col("recorded"), default=False)})
-        .scan({"after": previous(sighting)}, backward=True)
+        state.derive(sightings, ["stint_no"])
+        .scan(so_far, within=["player_id"])
+        .scan({"after": previous(sighting)}, within=["player_id"], backward=True)
         .rows.where("on_court")
         .withColumnRenamed("stint_no", "seen_in")
         .join(sides, _PLAYER)

@@ -28,11 +28,11 @@ def repair_sequences(plays: DataFrame, games: DataFrame) -> DataFrame:
             "time_reached": running_max(events.game_time(), inclusive=False),
         }
     )
-    timed = _mend_clocks(typed.derive(typed.rows, ["game_id"], ["happened_at", "eventnum"]))
-    played = timed.derive(
-        timed.rows.withColumn("game_time", events.game_time()),
-        ["game_id"],
-        ["game_time", "happened_at", "eventnum"],
+    lived_order = ["happened_at", "eventnum"]
+    played = (
+        _mend_clocks(typed.reordered(lived_order))
+        .with_columns({"game_time": events.game_time()})
+        .reordered(["game_time", *lived_order])
     )
     needs_margin = F.col("has_margin_text") | (F.col("points") > 0)
     return _mend_margins(played).rows.select(

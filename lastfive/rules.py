@@ -119,7 +119,7 @@ class Rules:
     max_seconds: int = 300
     phases: tuple[Phase, ...] = STANDARD_PHASES
     keywords: Keywords = Keywords()
-    weights: Mapping[str, int] = field(default_factory=STANDARD_WEIGHTS.copy)
+    weights: Mapping[str, int] = field(default_factory=STANDARD_WEIGHTS.copy, hash=False)
     fix_missed_two_weight: bool = False
     fix_visitor_side: bool = False
 

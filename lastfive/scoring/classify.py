@@ -15,9 +15,8 @@ def with_description_defaults(plays: DataFrame) -> DataFrame:
 
 def with_keyword_flags(plays: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Add the nine `is_...` keyword flags and `last_ten` to plays with `seconds_remaining`."""
-    home, visitor = map(F.col, DESCRIPTIONS)
-    flags = labels.keyword_flags(home, visitor, rules.keywords)
-    flags["last_ten"] = labels.in_last_ten(F.col("seconds_remaining"))
+    last_ten = labels.in_last_ten(F.col("seconds_remaining"))
+    flags = {**labels.keyword_flags(rules.keywords), "last_ten": last_ten}
     return with_description_defaults(plays).withColumns(flags)
 
 
@@ -30,7 +29,7 @@ def classify(clutch: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     fallback = F.when(F.coalesce(*rule_columns).isNull(), OTHER)
     return (
         with_keyword_flags(clutch, rules)
-        .withColumns(rule_columns)
+        .withColumns(dict(rule_columns))
         .withColumn("event_types", F.array_compact(F.array(*rule_columns, fallback)))
     )
 

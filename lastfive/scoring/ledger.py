@@ -13,12 +13,8 @@ from lastfive.scoring.situations import clutch_plays
 
 def weighted_labels(clutch: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """One row per label of each clutch play, with its `weight_milli` and `credited_slot`."""
-    label = F.col("event_type")
     return explode_labels(classify(clutch, rules)).withColumns(
-        {
-            "weight_milli": weights.label_weight(label, rules),
-            "credited_slot": weights.label_trait(label, "slot"),
-        }
+        {"weight_milli": weights.label_weight(rules), "credited_slot": weights.label_trait("slot")}
     )
 
 
@@ -69,7 +65,7 @@ def attribute(labels: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         candidates = F.array(*(f"player{slot}_{field}" for slot in SLOTS))
         return F.try_element_at(candidates, F.col("credited_slot"))
 
-    multiplier = weights.phase_multiplier(F.col("season_type"), rules)
+    multiplier = weights.phase_multiplier(rules)
     return labels.withColumns(
         {
             "player_id": credited("id"),

@@ -1,5 +1,7 @@
 """Find clutch time: the closing minutes of the fourth quarter and overtime in a close game."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,22 +30,19 @@ def is_close(margin: str, rules: Rules = STANDARD) -> Column:
 
 def by_game(plays: DataFrame, *, distinct: bool = False) -> Sequences:
     """Each game's plays in `eventnum` order."""
-    return sequences(plays, ["game_id"], ["eventnum"], distinct=distinct)
+    return sequences(plays, "game_id", ["eventnum"], distinct=distinct)
 
 
 def with_season_type(plays: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Add `season_type`, the phase of the play's week."""
-    return plays.withColumn("season_type", parsing.season_type(F.col("week_of_season"), rules))
+    return plays.withColumn("season_type", parsing.season_type("week_of_season", rules))
 
 
 def with_clock_and_margin(plays: DataFrame) -> DataFrame:
     """Add `seconds_remaining` and the play's own `margin`, whatever types their sources have."""
     types = {name.lower(): data_type for name, data_type in plays.dtypes}
-    clock = parsing.clock_text(F.col("pctimestring"), types["pctimestring"])
-    margin = parsing.margin_text(F.col("scoremargin"), types["scoremargin"])
-    return plays.withColumns(
-        {"seconds_remaining": parsing.clock_seconds(clock), "margin": parsing.margin_value(margin)}
-    )
+    seconds, margin = _readings(types["pctimestring"], types["scoremargin"])
+    return plays.withColumns({"seconds_remaining": seconds, "margin": margin})
 
 
 def late_plays(plays: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -51,9 +50,9 @@ def late_plays(plays: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return with_clock_and_margin(plays.where(is_late_period(rules)))
 
 
-def with_filled_margin(plays: DataFrame) -> DataFrame:
+def with_filled_margin(games: Sequences) -> DataFrame:
     """Add `filled_margin`: the game's latest `margin` among these rows, the row's own included."""
-    return by_game(plays).scan({"filled_margin": latest(F.col("margin"))}).rows
+    return games.scan({"filled_margin": latest(F.col("margin"))}).rows
 
 
 def clutch_plays(plays: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -64,11 +63,18 @@ def clutch_plays(plays: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """
     final_minutes = is_final_minutes(rules)
     # Earlier plays matter only for their margins; the rest need not be shuffled.
-    relevant = late_plays(plays, rules).where(F.col("scoremargin").isNotNull() | final_minutes)
+    relevant = F.col("scoremargin").isNotNull() | final_minutes
     clutch = (
-        with_filled_margin(relevant)
+        with_filled_margin(by_game(late_plays(plays, rules)).where(relevant))
         .where(is_close("filled_margin", rules) & final_minutes)
         .withColumn("scoremargin", F.col("filled_margin"))
         .drop("margin", "filled_margin")
     )
     return with_season_type(clutch, rules)
+
+
+@cache
+def _readings(clock_type: str, margin_type: str) -> tuple[Column, Column]:
+    clock = parsing.clock_text(F.col("pctimestring"), clock_type)
+    margin = parsing.margin_text(F.col("scoremargin"), margin_type)
+    return parsing.clock_seconds(clock), parsing.margin_value(margin)

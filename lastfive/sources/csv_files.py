@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lastfive.functions.parsing import clock_text, margin_text
 from lastfive.sources.files import escape_glob, matching_files
-from lastfive.sources.schemas import PLAY_COLUMNS, PLAY_KEY, ddl
+from lastfive.sources.schemas import PLAY_COLUMNS, ddl
 
 SCORE_COLUMNS = {
     "player_id": "bigint",
@@ -82,14 +82,9 @@ def conform_plays(raw: DataFrame) -> DataFrame:
     return raw.select(*columns)
 
 
-def write_plays_csv(plays: DataFrame, folder: str, *, min_files: int = 1) -> None:
-    """Export plays, with all their columns, to a new folder of CSV files with upper-case headers.
-
-    There is one file per partition. Only input with fewer than `min_files` of them is shuffled.
-    """
+def write_plays_csv(plays: DataFrame, folder: str) -> None:
+    """Export plays to a new folder of CSV files with upper-case headers, one per partition."""
     named = plays.toDF(*(name.upper() for name in plays.columns))
-    if named.rdd.getNumPartitions() < min_files:
-        named = named.repartition(min_files, *PLAY_KEY)
     named.write.options(**_DIALECT).csv(folder, header=True)
 
 

@@ -6,8 +6,8 @@ A delivery is a table of (file_name, line_no, line_text); `delivery_files` makes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastfive.functions import csv_lines
 from lastfive.functions.common import any_of
+from lastfive.functions.csv_lines import split_fields
 from lastfive.operators.ranking import last_per_key
 from lastfive.sources.batch_tables import BatchTable
 from lastfive.sources.schemas import PLAY_COLUMNS, PLAY_KEY, TABLES
@@ -30,37 +30,31 @@ def check_lines(lines: DataFrame) -> DataFrame:
     text, fields, is_header = F.col("line_text"), F.col("fields"), F.col("line_no") == 1
     split = lines.where(
         F.col("file_name").endswith(".csv") & (is_header | ((F.col("line_no") > 1) & (text != "")))
-    ).withColumn("fields", csv_lines.raw_fields(text))
-    well_formed = csv_lines.is_well_formed(text, fields)
+    ).withColumn("fields", split_fields(text))
 
-    names = F.transform(
-        F.slice(fields, 1, len(PLAY_COLUMNS)), lambda field: F.lower(csv_lines.field_text(field))
-    )
-    headers = split.where(is_header).select(
-        "file_name",
-        F.when(well_formed & (names == F.lit(list(PLAY_COLUMNS))), F.size(fields)).alias("width"),
-    )
+    names = F.transform(F.slice(fields, 1, len(PLAY_COLUMNS)), F.lower)
+    width = F.when(names == F.lit(list(PLAY_COLUMNS)), F.size(fields))
+    headers = split.where(is_header).select("file_name", width.alias("width"))
 
-    texts = {
-        name: csv_lines.field_text(F.get(fields, position))
-        for position, name in enumerate(PLAY_COLUMNS)
-    }
+    texts = [f"nullif(get(fields, {index}), '') AS {name}" for index, name in enumerate(PLAY_COLUMNS)]
     integers = {
-        name: csv_lines.integer_value(F.col(name), data_type)
+        name: F.col(name).try_cast(data_type)
         for name, data_type in PLAY_COLUMNS.items()
         if data_type != "string"
     }
-    not_integer = (F.col(name).isNotNull() & value.isNull() for name, value in integers.items())
+    # A cast refuses misplaced signs and overflow, but would let padding through.
+    uncastable = (F.col(name).isNotNull() & value.isNull() for name, value in integers.items())
+    not_integers = F.concat_ws("", *integers).rlike("[^0-9+-]") | any_of(uncastable)
     reason = (
         F.when(F.col("width").isNull(), "header")
         .when(is_header, None)
-        .when(~well_formed | (F.size(fields) != F.col("width")), "shape")
-        .when(any_of(not_integer), "number")
+        .when(~F.array_size(fields).eqNullSafe(F.col("width")), "shape")
+        .when(not_integers, "number")
         .when(any_of(F.col(name).isNull() for name in PLAY_KEY), "key")
     )
     return (
         split.join(headers, "file_name", "left")
-        .withColumns(texts)
+        .selectExpr("*", *texts)
         .withColumns({"reason": reason, **integers})
         .drop("fields", "width")
     )

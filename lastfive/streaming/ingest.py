@@ -36,7 +36,7 @@ class PlayIngest:
 
     def _take_batch(self, plays: DataFrame, batch: int) -> None:
         seen = touched_games(plays)(self.table.read(batch - 1))
-        unseen = plays.dropDuplicates(list(PLAY_KEY)).join(seen, list(PLAY_KEY), "left_anti")
+        unseen = plays.distinct().join(seen, list(PLAY_KEY), "left_anti")
         self.table.write(batch, unseen.sortWithinPartitions(*PLAY_KEY))
 
 

@@ -109,7 +109,6 @@ def test_archetypes(spark, league_dir):
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres, axis=2)
     assert list(found.archetype.unique()) == [1, 2, 3, 4, 5, 6]
     assert list(found.distance) == pytest.approx(distances[range(len(found)), found.archetype - 1])
-    print("MEASURED", np.mean(distances.argmin(axis=1) + 1 == found.archetype), (found.distance**2).sum() / (profiles**2).sum().sum())
     assert np.mean(distances.argmin(axis=1) + 1 == found.archetype) >= 0.95
     assert (found.distance**2).sum() <= 0.55 * (profiles**2).sum().sum()
 

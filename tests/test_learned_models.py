@@ -13,7 +13,6 @@ from tests.odd_archive import odd_tables, write_tables
 def error_ratio(predicted, outcomes):
     """Squared error relative to the best constant prediction."""
     outcomes = outcomes.astype(float)
-    print("MEASURED", np.mean((predicted - outcomes) ** 2) / outcomes.var(ddof=0))
     return np.mean((predicted - outcomes) ** 2) / outcomes.var(ddof=0)
 
 
@@ -32,7 +31,6 @@ def test_shot_difficulty(spark, league_dir):
 def test_play_types(spark, league_dir):
     predicted = models.play_type_classifier(spark, league_dir).toPandas()
     coded = predicted.dropna(subset="eventmsgtype")
-    print("MEASURED", (coded.predicted_type == coded.eventmsgtype).mean())
     assert predicted.predicted_type.notna().all() and len(coded) < len(predicted)
     assert (coded.game_id % 5 == 0).all()
     assert (coded.predicted_type == coded.eventmsgtype).mean() >= 0.97

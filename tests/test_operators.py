@@ -66,13 +66,12 @@ def test_ridge_with_inseparable_features(spark):
     design = dice.choice([-1.0, 0.0, 1.0], size=(40, 6))
     design[:, 5] = design[:, 4]
     weights, targets = dice.uniform(1, 500, 40), dice.normal(0, 30, 40)
-    cells = [
-        (row, feature, float(x), float(weights[row]), float(targets[row]))
-        for (row, feature), x in np.ndenumerate(design)
-        if x
+    rows = [
+        ([(feature, x) for feature, x in enumerate(inputs) if x], weight, target)
+        for inputs, weight, target in zip(design.tolist(), weights.tolist(), targets.tolist())
     ]
-    schema = "row_id long, feature long, x double, weight double, target double"
-    fitted = fit_ridge(spark.createDataFrame(cells, schema), penalty=2.0, tolerance=1e-6)
+    schema = "cells array<struct<feature: long, x: double>>, weight double, target double"
+    fitted = fit_ridge(spark.createDataFrame(rows, schema), penalty=2.0, tolerance=1e-6)
 
     weighted = design.T * weights
     expected = np.linalg.solve(weighted @ design + 2.0 * np.eye(6), weighted @ targets)

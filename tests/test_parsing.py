@@ -37,7 +37,7 @@ def test_season_phase(spark):
         **dict.fromkeys([31, 33], "Finals"),
         **dict.fromkeys([0, 34, None], "Unknown"),
     }
-    assert evaluate(spark, parsing.season_type, cases, "int") == cases
+    assert evaluate(spark, lambda _: parsing.season_type("value"), cases, "int") == cases
 
 
 @pytest.mark.parametrize("clock_type", ["TIMESTAMP", "TIMESTAMP_NTZ"])

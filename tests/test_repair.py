@@ -89,7 +89,6 @@ def test_hidden_clocks_and_flipped_margins_come_back(spark, league_dir):
         )
         .first()
     )
-    print("MEASURED", seconds_off, margins_right)
     assert seconds_off < 3
     assert margins_right > 0.95
 
@@ -109,7 +108,6 @@ def test_lineups_come_back_without_some_starters_and_substitutions(spark, league
     truth = fives(lineups.published_stints(inputs.stints().where("is_complete")))
     unrepaired = fives(lineups.published_stints(lineups.stints(plays, inputs.games, rosters)))
     repaired = fives(repair_lineups(plays, inputs.games, rosters))
-    print("MEASURED", len(truth & unrepaired) / len(truth), len(truth & repaired) / len(truth))
     assert {stint[:2] for stint in repaired} == {stint[:2] for stint in unrepaired}
     assert len(truth & unrepaired) < 0.3 * len(truth)
     assert len(truth & repaired) > 0.85 * len(truth)

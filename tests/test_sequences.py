@@ -18,10 +18,9 @@ from lastfive.operators.sequences import (
 from tests.comparing import assert_same_rows, rows_of
 
 
-@pytest.fixture(params=["whole", "split"])
-def layout(request, set_conf):
-    set_conf(MAX_GROUP_ROWS_SETTING, 1 if request.param == "split" else 10_000)
-    set_conf("spark.sql.shuffle.partitions", 12)
+@pytest.fixture(params=[1, 150, 10_000], ids=["all split", "longest split", "none split"])
+def max_group_rows(request, set_conf):
+    set_conf(MAX_GROUP_ROWS_SETTING, request.param)
     return request.param
 
 
@@ -40,10 +39,10 @@ def sparse_rows():
 
 
 @pytest.mark.parametrize(("backward", "within"), [(False, []), (True, []), (True, ["part"])])
-def test_folds(spark, layout, backward, within):
+def test_folds(spark, max_group_rows, backward, within):
     rows, value = sparse_rows(), F.col("value")
     table = spark.createDataFrame(rows + rows[:40], "key int, position long, part string, value int")
-    ordered = sequences(table, ["key"], ["position"], distinct=True)
+    ordered = sequences(table, "key", ["position"], distinct=True)
     folds = {
         "latest": latest(value),
         "previous": previous(value, default=99),
@@ -61,17 +60,17 @@ def test_folds(spark, layout, backward, within):
         folded = [None, *so_far][-1], [99, *before][-1], sum(so_far)
         expected.append((*row, *folded, min(before, default=None), max(so_far, default=None)))
 
-    assert ordered.is_split == (layout == "split")
+    assert ordered.is_split == (max_group_rows < len(rows))
     assert_same_rows(rows_of(ordered.scan(folds, within=within, backward=backward).rows), expected)
 
 
-@pytest.mark.usefixtures("layout")
+@pytest.mark.usefixtures("max_group_rows")
 def test_runs_and_joined_columns(spark):
     letters = "".join(random.Random(2).choices("aaaaab", k=200))
     rows = [(key, *entry) for key in (1, 2) for entry in enumerate(letters)]
     table = spark.createDataFrame(rows, "key int, position int, letter string")
     numbered = (
-        sequences(table, ["key"], ["position"])
+        sequences(table, "key", ["position"])
         .join(spark.createDataFrame([(1, "one")], "key int, name string"), "inner")
         .number_runs("run", F.col("letter"))
     )
@@ -81,12 +80,19 @@ def test_runs_and_joined_columns(spark):
     ]
 
 
+@pytest.mark.usefixtures("split_groups")
+def test_more_long_groups_than_can_be_listed(spark):
+    table = spark.range(6_000).selectExpr("id div 3 AS key", "id % 3 AS position")
+    counted = sequences(table, "key", ["position"]).scan({"number": running_sum(F.lit(1))})
+    assert rows_of(counted.rows) == [(row // 3, row % 3, row % 3 + 1) for row in range(6_000)]
+
+
 @pytest.mark.parametrize("position", ["id", "0"], ids=["distinct rows", "copies of one row"])
 def test_one_huge_group_is_spread_over_tasks(spark, set_conf, position):
     set_conf("spark.sql.shuffle.partitions", 32)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     table = spark.range(0, 120_000, numPartitions=32).selectExpr("7 AS key", f"{position} AS position")
-    counted = sequences(table, ["key"], ["position"]).scan({"number": running_sum(F.lit(1))}).rows
+    counted = sequences(table, "key", ["position"]).scan({"number": running_sum(F.lit(1))}).rows
     tasks = counted.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("number")).collect()
     assert max(rows for _, rows, _ in tasks) < 120_000 / 5
     assert sum(total for _, _, total in tasks) == sum(range(120_001))
