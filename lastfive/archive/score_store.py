@@ -16,7 +16,7 @@ from lastfive.rules import STANDARD, Rules
 from lastfive.scoring.leaderboards import PLAYER_PHASE
 from lastfive.scoring.ledger import player_credits
 from lastfive.scoring.situations import is_late_period
-from lastfive.sources.batch_tables import BatchTable, RowFilter, all_rows
+from lastfive.sources.batch_tables import BatchTable, RowFilter, VersionedTable, all_rows
 from lastfive.sources.schemas import PLAY_COLUMNS
 
 _AMOUNTS = ("credit_count", "weight_milli", "score_units")
@@ -33,7 +33,7 @@ class ScoreStore:
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD) -> None:
         self.rules = rules
-        self.versions = BatchTable(spark, f"{path}/versions", _TOTAL_COLUMNS)
+        self.versions = VersionedTable(spark, f"{path}/versions", _TOTAL_COLUMNS)
         self.adjustments = BatchTable(
             spark, f"{path}/adjustments", {"game_id": "bigint", **_TOTAL_COLUMNS}
         )
@@ -60,7 +60,7 @@ class ScoreStore:
 
     def totals(self, upto: int | None = None) -> DataFrame:
         """The newest phase totals, or the newest up to a batch."""
-        return self.versions.read_batch(upto)
+        return self.versions.current(upto)
 
     def differences(self, old_batch: int, new_batch: int) -> DataFrame:
         """The phase scores that differ between two versions or are in only one of them."""
@@ -111,5 +111,5 @@ def _add(
 
 
 def _new_year(year: int) -> Column:
-    """A constant, so that Parquet can skip the other years, which `year(...) = n` would not allow."""
+    """A constant bound lets Parquet skip the other years, as `year(...) = n` would not."""
     return F.make_date(F.lit(year), F.lit(1), F.lit(1)).cast("timestamp_ntz")

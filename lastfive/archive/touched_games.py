@@ -25,7 +25,9 @@ def touched_games(rows: DataFrame, max_listed: int = MAX_LISTED_GAMES) -> RowFil
     return lambda table: table.where(f"game_id IN ({ids})" if listed else "false")
 
 
-def append_and_recall(table: BatchTable, batch: int, rows: DataFrame) -> tuple[DataFrame, RowFilter]:
+def append_and_recall(
+    table: BatchTable, batch: int, rows: DataFrame
+) -> tuple[DataFrame, RowFilter]:
     """Store a batch of plays. Returns all stored rows of its games so far, and their filter."""
     table.write(batch, rows.sortWithinPartitions(*PLAY_KEY))
     touched = touched_games(table.read_batch(batch))

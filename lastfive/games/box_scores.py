@@ -10,7 +10,7 @@ from lastfive.games.timeline import timeline
 
 
 def player_box_scores(plays: DataFrame, players: DataFrame) -> DataFrame:
-    """Each registered player's counts per game, with one row for clutch time and one for the rest."""
+    """Each registered player's counts per game, in one row for clutch time and one for the rest."""
     counted = F.col("eventmsgtype").between(play_types.MADE_SHOT, play_types.FOUL)
     state = timeline(plays, "player2_id", "player3_id", only=counted)
     ids = F.array(*(f"player{slot}_id" for slot in SLOTS))

@@ -85,7 +85,7 @@ def shot_streaks(plays: DataFrame, games: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("length"))
     )
 
-    # Inside a streak a shot follows its like; the first shot of a later streak follows the opposite.
+    # Inside a streak a shot follows its like. A later streak starts after the opposite outcome.
     def repeats(outcome: Column) -> Column:
         return F.sum(F.when(outcome, length - 1).otherwise(0))
 

@@ -60,7 +60,7 @@ def timeline(
 
 
 def with_sides(state: Sequences, games: DataFrame, *, listed_only: bool = True) -> Sequences:
-    """Add the game's columns and `side`: whether the acting team is at home, visiting or neither."""
+    """Add the game's columns and the acting team's `side`: 'home', 'visitor' or null."""
     team = F.col("player1_team_id")
     side = F.when(team == F.col("home_team_id"), HOME).when(
         team == F.col("visitor_team_id"), VISITOR

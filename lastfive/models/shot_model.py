@@ -9,6 +9,8 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastfive.functions.common import sum_where
+from lastfive.functions.events import is_somebody
 from lastfive.models import logistic
 
 _INPUTS = ("eventmsgactiontype", "shot_value", "distance_ft")
@@ -18,11 +20,15 @@ _DISTANCE_BAND_FEET = 4
 _SHOOTER_PRECISION = 40.0
 
 
-def train(shots: DataFrame, path: str) -> None:
-    """Fit to `shot_details` with `eventmsgactiontype`, and save the model to a new path."""
+def train_difficulty(shots: DataFrame, path: str) -> None:
+    """Fit only the difficulty of `shot_details` with `eventmsgactiontype`, and save it."""
     cells = shots.groupBy(*_INPUTS, F.col("made").alias("outcome")).count()
     logistic.fit(_with_features(cells), _FEATURE_COUNT, f"{path}/difficulty")
 
+
+def train(shots: DataFrame, path: str) -> None:
+    """Fit the difficulty and the shooters' shifts, and save both under a new path."""
+    train_difficulty(shots, path)
     chance = F.col("average_chance")
     surplus = F.sum(F.col("made").cast("int") - chance)
     shift = surplus / (F.sum(chance * (1 - chance)) + _SHOOTER_PRECISION)
@@ -31,7 +37,7 @@ def train(shots: DataFrame, path: str) -> None:
 
 
 def with_average_chance(shots: DataFrame, path: str) -> DataFrame:
-    """Add `average_chance`: how often the saved model expects an average shooter to make the shot."""
+    """Add `average_chance`: the saved model's chance that an average shooter makes the shot."""
     scored = logistic.predict(_with_features(shots), f"{path}/difficulty")
     return scored.select(*shots.columns, F.col("chance").alias("average_chance"))
 
@@ -48,6 +54,27 @@ def predict(shots: DataFrame, path: str) -> DataFrame:
     )
 
 
+def shot_making(shots: DataFrame, path: str) -> DataFrame:
+    """Per shooter, the points from these shots beside what an average shooter would get from them.
+
+    `z_score` is that surplus in standard deviations of pure luck.
+    """
+    chance, value = F.col("average_chance"), F.col("shot_value")
+    points, expected = sum_where(F.col("made"), "shot_value"), F.sum(chance * value)
+    luck = F.sqrt(F.sum(chance * (1 - chance) * value * value))
+    return (
+        with_average_chance(shots.where(is_somebody("player_id")), path)
+        .groupBy("player_id")
+        .agg(
+            F.count("*").alias("shots"),
+            points.alias("points"),
+            expected.alias("expected_points"),
+            (points - expected).alias("points_above_expected"),
+            F.try_divide(points - expected, luck).alias("z_score"),
+        )
+    )
+
+
 def _with_features(shots: DataFrame) -> DataFrame:
     band = F.floor(F.col("distance_ft") / _DISTANCE_BAND_FEET)
     categories = {

@@ -22,7 +22,10 @@ _PRECISION_FLOOR = 1e-26
 
 
 def solve_fixed_point(
-    start: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float, max_passes: int = 300
+    start: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    tolerance: float,
+    max_passes: int = 300,
 ) -> DataFrame:
     """Iterate from the rows' `value` until no row's `error` is above the tolerance.
 

@@ -25,7 +25,7 @@ _BLOCK = 1 << 20
 
 
 class CellTree(NamedTuple):
-    """Per node: the axis and value it cuts at, and its first child. Leaves, the cells, have none."""
+    """Per node: the axis and value it cuts at, and its first child. Cells are nodes without one."""
 
     axis: np.ndarray
     cut: np.ndarray
@@ -33,18 +33,21 @@ class CellTree(NamedTuple):
 
     @classmethod
     def fit(cls, sample: np.ndarray, per_cell: int) -> "CellTree":
-        """Halve the sample, along its widest axis if possible, while halves keep `per_cell` points."""
+        """Keep halving the sample on the widest axis that leaves `per_cell` points each side."""
         parts, nodes = [sample], []
         while len(nodes) < len(parts):
             part = parts[len(nodes)]
             medians = np.median(part, axis=0)
-            above = part > medians
+            # Points on a median go to whichever side is smaller without them.
+            go_up = (part > medians).sum(axis=0) < (part < medians).sum(axis=0)
+            cuts = np.where(go_up, np.nextafter(medians, -np.inf), medians)
+            above = part > cuts
             smaller_half = np.minimum(above.sum(axis=0), (~above).sum(axis=0))
             axis = np.argmax(np.where(smaller_half >= per_cell, part.std(axis=0), -1))
             if smaller_half[axis] < per_cell:
                 nodes.append((0, 0.0, 0))
             else:
-                nodes.append((axis, medians[axis], len(parts)))
+                nodes.append((axis, cuts[axis], len(parts)))
                 parts += [part[~above[:, axis]], part[above[:, axis]]]
         return cls(*map(np.array, zip(*nodes)))
 
@@ -84,16 +87,17 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 512) -> DataF
     # A point finds itself too. Among equal vectors, only the lowest ids can ever be chosen.
     wanted = k + 1
     candidates = checkpoint(top_per_group(points, ["vector"], ["id"], wanted))
-    tree = points.sparkSession.sparkContext.broadcast(_fit_tree(candidates, wanted, cell_size))
+    # The bounded sample bounds the tree. It travels as plain arrays, which any executor can load.
+    tree = points.sparkSession.sparkContext.broadcast([*_fit_tree(candidates, wanted, cell_size)])
 
     @F.pandas_udf("bigint")
     def cell_of(vectors: pd.Series) -> pd.Series:
-        return pd.Series(tree.value.cell_of(np.stack(vectors)))
+        return pd.Series(CellTree(*tree.value).cell_of(np.stack(vectors)))
 
     def plan_visits(residents: pd.DataFrame) -> pd.DataFrame:
         seekers = residents[residents["place"] == 1]
         _, distances = _closest(seekers, residents, wanted)
-        visits = tree.value.cells_within(np.stack(seekers["vector"]), distances[:, -1])
+        visits = CellTree(*tree.value).cells_within(np.stack(seekers["vector"]), distances[:, -1])
         visitors = seekers.iloc[visits[:, 0]].assign(cell=visits[:, 1], is_visitor=True)
         return pd.concat([residents, visitors])
 

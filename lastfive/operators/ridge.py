@@ -16,7 +16,9 @@ from lastfive.workspace import store, store_and_measure
 _PRECISION_FLOOR = 1e-13
 
 
-def fit_ridge(rows: DataFrame, penalty: float, tolerance: float, max_passes: int = 1000) -> DataFrame:
+def fit_ridge(
+    rows: DataFrame, penalty: float, tolerance: float, max_passes: int = 1000
+) -> DataFrame:
     """Minimise the sum of `weight * (target - prediction)^2` plus `penalty * coefficient^2`.
 
     Each row has a `weight`, a `target` and a short array of `cells` (feature, x) for its non-zero

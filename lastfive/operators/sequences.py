@@ -184,7 +184,9 @@ def _find_long_groups(rows: DataFrame, key: str) -> tuple[Column, int] | None:
     return (is_null | listed if None in sizes else ~is_null & listed), sum(sizes.values())
 
 
-def _cut_into_segments(rows: DataFrame, key: str, order: Sequence[str], row_count: int) -> DataFrame:
+def _cut_into_segments(
+    rows: DataFrame, key: str, order: Sequence[str], row_count: int
+) -> DataFrame:
     """Number ordered segments of the rows, and checkpoint them so that retries see the same cuts.
 
     The input partition breaks ties, so that even the copies of one row can span segments.

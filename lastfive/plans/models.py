@@ -108,10 +108,18 @@ def shot_make_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clutch_shot_making(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's clutch points above what an average shooter gets from shots as difficult."""
+    attempts = checkpoint(shots.shot_details(Inputs(spark, data_dir).plays, "eventmsgactiontype"))
+    path = new_folder(spark, "shot-model")
+    shot_model.train_difficulty(attempts.where(~F.col("is_clutch")), path)
+    return shot_model.shot_making(attempts.where("is_clutch"), path)
+
+
 def play_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type codes learned from text, for plays without one and for a held-out fifth of the games."""
-    plays = Inputs(spark, data_dir).plays
-    distinct = checkpoint(plays.select(*PLAY_KEY, "eventmsgtype", *play_type_model.TEXTS).distinct())
+    plays = Inputs(spark, data_dir).plays.select(*PLAY_KEY, "eventmsgtype", *play_type_model.TEXTS)
+    distinct = checkpoint(plays.distinct())
     held_out = F.col("game_id") % 5 == 0
     asked = distinct.where(held_out | F.col("eventmsgtype").isNull())
     path = new_folder(spark, "play-type-model")

@@ -24,6 +24,11 @@ def label_code_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.label_code_agreement(Inputs(spark, data_dir).weighted_labels())
 
 
+def chance_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each player's score rests on labels that do not fit the play's type code."""
+    return audits.chance_match_scores(Inputs(spark, data_dir).credits())
+
+
 def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings that split one player on the leaderboards, and names that players share."""
     return audits.name_variants(Inputs(spark, data_dir).plays)

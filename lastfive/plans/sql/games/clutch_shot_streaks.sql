@@ -1,5 +1,6 @@
 WITH ordered AS (
-    SELECT player_id, made, lag(made) OVER career AS made_before, row_number() OVER career AS shot_no
+    SELECT
+        player_id, made, lag(made) OVER career AS made_before, row_number() OVER career AS shot_no
     FROM $shot_details JOIN games USING (game_id)
     WHERE is_clutch AND player_id <> 0
     WINDOW career AS (PARTITION BY player_id ORDER BY game_date, game_id, eventnum)

@@ -7,8 +7,8 @@ WITH stretches AS (
     FROM (
         SELECT
             *,
-            min(if(margin IS NULL, NULL, eventnum)) OVER (PARTITION BY game_id ORDER BY eventnum DESC)
-                AS next_marked
+            min(if(margin IS NULL, NULL, eventnum))
+                OVER (PARTITION BY game_id ORDER BY eventnum DESC) AS next_marked
         FROM $timeline_rows
         WHERE season IS NOT NULL
     )

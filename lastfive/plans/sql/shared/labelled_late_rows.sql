@@ -26,7 +26,8 @@ WITH shots AS (
             ELSE 'Made ' || n || '-Point Shot' || timed
         END AS shot_label,
         CASE
-            WHEN coded AND is_free_throw THEN if(is_miss, 'Missed', 'Made') || ' Free Throw' || timed
+            WHEN coded AND is_free_throw
+                THEN if(is_miss, 'Missed', 'Made') || ' Free Throw' || timed
         END AS free_throw_label
     FROM shots
 )

@@ -1,20 +1,25 @@
 """The jobs' results stated in plain DuckDB SQL, for tests and for readers who think in SQL.
 
-The statements in the `sql` folder favour plainness over speed and share no code with the jobs. In
-them `$name` stands for the statement in `name.sql`, and `$plays` for the table of plays.
-`$name(other)` is that statement applied to the rows of `other.sql` in place of the plays.
+The `sql` folder has one sub-folder per job module, and `shared` for relations that several use.
+Statements favour plainness over speed and share no code with the jobs. In them `$name` stands for
+the statement in `name.sql`, and `$plays` for the table of plays. `$name(other)` is that statement
+applied to the rows of `other.sql` in place of the plays.
 """
 
 import re
 from importlib.resources import files
 
-_FOLDER = files(__package__) / "sql"
+_FILES = {
+    file.name.removesuffix(".sql"): file
+    for folder in (files(__package__) / "sql").iterdir()
+    for file in folder.iterdir()
+}
 _MENTION = re.compile(r"\$(\w+)(?:\((\w+)\))?")
 
 
 def has_statement(name: str) -> bool:
     """Whether a job's result can be stated exactly. Estimates and fitted models cannot."""
-    return (_FOLDER / f"{name}.sql").is_file()
+    return name in _FILES
 
 
 def statement(name: str, plays: str = "plays") -> str:
@@ -24,6 +29,7 @@ def statement(name: str, plays: str = "plays") -> str:
         relation, other_plays = mention.groups()
         if relation == "plays":
             return plays
-        return f"({statement(relation, f'({statement(other_plays)})' if other_plays else plays)})"
+        source = f"({statement(other_plays)})" if other_plays else plays
+        return f"({statement(relation, source)})"
 
-    return _MENTION.sub(expand, (_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+    return _MENTION.sub(expand, _FILES[name].read_text(encoding="utf-8"))

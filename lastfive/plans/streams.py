@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastfive.plans.inputs import Inputs
 from lastfive.scoring.situations import SITUATION_COLUMNS
-from lastfive.sources.delivery_files import write_files
+from lastfive.sources.delivery_files import percent_decoded, write_files
 from lastfive.sources.schemas import PLAY_COLUMNS, PLAY_KEY
 from lastfive.streaming.games import ClutchSpellAlerts, LiveScoreboard
 from lastfive.streaming.ingest import DeliveryWatcher, PlayIngest
@@ -71,14 +71,14 @@ def stream_revision_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_delivery_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file of a watched delivery folder: its header check, and its accepted and refused lines."""
+    """Per file of a watched delivery folder: its header check and its good and bad lines."""
     folder = new_folder(spark, "delivered-files")
     files = write_files(Inputs(spark, data_dir).table("play_file_lines"), folder)
     # The largest even share that still leaves a file for the last batch.
     share = min(math.ceil(files / REPLAY_BATCHES), (files - 1) // (REPLAY_BATCHES - 1))
     job = DeliveryWatcher(spark, new_folder(spark, "delivery"))
     job.start(folder, files_per_batch=max(share, 1), availableNow=True).awaitTermination()
-    return job.tables.file_summary()
+    return job.tables.file_summary().withColumn("file_name", percent_decoded("file_name"))
 
 
 def _play_feed(spark: SparkSession, data_dir: str, *columns: str) -> Feed:

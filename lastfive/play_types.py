@@ -1,4 +1,4 @@
-"""The codes found in a play's `eventmsgtype`."""
+"""The codes in a play's `eventmsgtype` that jobs tell apart."""
 
 MADE_SHOT = 1
 MISSED_SHOT = 2
@@ -6,9 +6,6 @@ FREE_THROW = 3
 REBOUND = 4
 TURNOVER = 5
 FOUL = 6
-VIOLATION = 7
 SUBSTITUTION = 8
 TIMEOUT = 9
-JUMP_BALL = 10
-PERIOD_START = 12
 PERIOD_END = 13

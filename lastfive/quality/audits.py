@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from lastfive import play_types
 from lastfive.functions import events, parsing
-from lastfive.functions.common import holds
+from lastfive.functions.common import holds, sum_where
 from lastfive.functions.labels import base_label
-from lastfive.functions.weights import label_trait, milli_as_wins
+from lastfive.functions.weights import label_trait, milli_as_wins, units_as_wins
 from lastfive.games.timeline import side_sign, timeline, with_sides
 from lastfive.operators.sequences import previous, running_sum
 from lastfive.rules import OTHER, UNKNOWN_PHASE
@@ -53,7 +53,7 @@ def play_quality(plays: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def label_code_agreement(labels: DataFrame) -> DataFrame:
-    """Set weighted labels against the type codes, to show the credit from chance keyword matches."""
+    """Set weighted labels against the type codes, to show what chance keyword matches earn."""
     agrees = F.when(F.col("base_label") == OTHER, ~events.is_ball_play()).otherwise(
         F.col("eventmsgtype") == label_trait("play_type", "base_label")
     )
@@ -67,6 +67,25 @@ def label_code_agreement(labels: DataFrame) -> DataFrame:
     )
 
 
+def chance_match_scores(credits: DataFrame) -> DataFrame:
+    """Each named player's score with and without the credits that do not fit the type code.
+
+    A keyword inside a surname labels every play of that player, so its effect on a score grows
+    with playing time instead of averaging out.
+    """
+    by_chance = F.col("eventmsgtype") != label_trait("play_type")
+    return (
+        credits.where(F.col("player_name").isNotNull())
+        .groupBy("player_id", "player_name")
+        .agg(
+            F.count_if(by_chance).alias("chance_credits"),
+            units_as_wins(F.sum("score_units")).alias("total_clutchscore"),
+            units_as_wins(sum_where(by_chance, "score_units")).alias("chance_score"),
+            units_as_wins(sum_where(~by_chance, "score_units")).alias("confirmed_score"),
+        )
+    )
+
+
 def name_variants(plays: DataFrame) -> DataFrame:
     """Every id and spelling seen together, with how many spellings and ids each side has."""
     slots = [f"player{slot}_{field}" for slot in events.SLOTS for field in ("id", "name")]

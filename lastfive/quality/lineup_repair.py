@@ -111,8 +111,10 @@ def _squads(rosters: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(state: Sequences, seen: DataFrame, stints: DataFrame, squads: DataFrame) -> DataFrame:
-    """One row per stint and player who may have been on court in it, with the `doubt` about that."""
+def _candidates(
+    state: Sequences, seen: DataFrame, stints: DataFrame, squads: DataFrame
+) -> DataFrame:
+    """One row per stint and player who may have been on court, with the `doubt` about that."""
     in_plays = seen.where(F.col("player_id").isNotNull())
     sides = (
         in_plays.groupBy(*_PLAYER)

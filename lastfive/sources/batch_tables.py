@@ -12,7 +12,6 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lastfive.functions.common import all_of
 from lastfive.operators.ranking import last_per_key
@@ -60,12 +59,11 @@ class BatchTable:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store a batch unless it is finished. Columns that the rows lack are null."""
-        if self.has(batch):
-            return
-        newest = max(self.finished_batches(), default=batch)
-        if batch < newest:
+        newest = max(self.finished_batches(), default=None)
+        if newest is None or batch > newest:
+            self._save(batch, rows, "rows")
+        elif not self.has(batch):
             raise ValueError(f"Batch {batch} cannot follow batch {newest} in {self.path}")
-        self._save(batch, rows, "rows")
 
     def write_snapshot(self, batch: int, rows: DataFrame) -> None:
         """Store the whole table as of a batch, unless that is done. It stands in for all before."""
@@ -76,9 +74,10 @@ class BatchTable:
         """The rows of all finished batches, or of those up to and including a number."""
         return self._load([write.folder for write in self._live_writes(upto)])
 
-    def read_batch(self, upto: int | None = None) -> DataFrame:
-        """The rows of only the newest finished batch, or the newest up to a number."""
-        return self._load([write.folder for write in self._live_writes(upto)[-1:]]).drop("batch")
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one batch added."""
+        own = [write for write in self._writes() if write.batch == batch and not write.is_snapshot]
+        return self._load([write.folder for write in own]).drop("batch")
 
     def current(self) -> DataFrame:
         """The table's present content."""
@@ -136,6 +135,14 @@ class BatchTable:
         )
 
 
+class VersionedTable(BatchTable):
+    """A table in which each batch is a complete new version."""
+
+    def current(self, upto: int | None = None) -> DataFrame:
+        """The newest version, or the newest up to a batch."""
+        return self._load([write.folder for write in self._live_writes(upto)[-1:]]).drop("batch")
+
+
 class KeyedTable(BatchTable):
     """A table in which a batch's rows replace earlier rows with the same key.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastfive.functions.parsing import clock_text, margin_text
-from lastfive.sources.files import escape_glob, matching_files
+from lastfive.sources.files import escape_glob, matching_files, names_in
 from lastfive.sources.schemas import PLAY_COLUMNS, ddl
 
 SCORE_COLUMNS = {
@@ -20,6 +20,9 @@ SCORE_COLUMNS = {
     "adjusted_ewpa": "double",
 }
 
+# What Spark's CSV writer and its commit protocols leave in a folder.
+_EXPORTED_FILE = re.compile(r"\.?(part-\d+-.+\.csv|_SUCCESS|_temporary)(\.crc)?")
+
 # Inner quotes are doubled, and outer spaces are part of a value.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -41,10 +44,13 @@ def read_plays_csv(
     Raises FileNotFoundError if no file matches and ValueError if a column is missing. A file whose
     header disagrees with the others fails the scan instead of being read by position.
     """
-    pattern = path if path.endswith(".csv") else f"{escape_glob(path)}/*.csv"
-    files = [escape_glob(file) for file in matching_files(spark, pattern)]
-    if not files:
-        raise FileNotFoundError(f"No CSV file matches {pattern}")
+    if path.endswith(".csv"):
+        found = matching_files(spark, escape_glob(path)) or matching_files(spark, path)
+    else:
+        found = matching_files(spark, f"{escape_glob(path)}/*.csv")
+    if not found:
+        raise FileNotFoundError(f"No CSV file at {path}")
+    files = [escape_glob(file) for file in found]
     reader = spark.read.options(**{**_DIALECT, **options})
     raw = reader.csv(files, header=True, inferSchema=infer_types, enforceSchema=False)
     return conform_plays(raw)
@@ -89,7 +95,13 @@ def write_plays_csv(plays: DataFrame, folder: str) -> None:
 
 
 def write_scores_csv(scores: DataFrame, folder: str) -> None:
-    """Export phase scores as CSV files without a header, in place of the previous export."""
+    """Export phase scores as CSV files without a header, in place of the previous export.
+
+    Raises FileExistsError, and changes nothing, if the folder holds anything but an export.
+    """
+    for name in names_in(scores.sparkSession, folder):
+        if not _EXPORTED_FILE.fullmatch(name):
+            raise FileExistsError(f"{folder} is not an export, as it holds {name}")
     scores.select(*SCORE_COLUMNS).write.options(**_DIALECT).csv(folder, mode="overwrite")
 
 

@@ -15,12 +15,13 @@ from lastfive.sources.schemas import PLAY_COLUMNS, PLAY_KEY, TABLES
 ORIGIN = ("file_name", "line_no")
 
 _PLAYS, _QUARANTINE, _HEADERS = "plays", "quarantine", "headers"
+_COLUMNS = {**TABLES["play_file_lines"], "reason": "string", **PLAY_COLUMNS, "part": "string"}
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Judge the header and every non-empty line of the '*.csv' files.
 
-    Adds the 16 typed play columns and a `reason`, which is null for a sound line, else the first of:
+    Adds the 16 typed play columns and a `reason`: null for a sound line, else the first of these.
 
     * 'header': line 1 is missing, malformed or does not start with the play columns in order.
     * 'shape': the quoting is broken, or the number of fields is not the header's.
@@ -36,7 +37,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
     width = F.when(names == F.lit(list(PLAY_COLUMNS)), F.size(fields))
     headers = split.where(is_header).select("file_name", width.alias("width"))
 
-    texts = [f"nullif(get(fields, {index}), '') AS {name}" for index, name in enumerate(PLAY_COLUMNS)]
+    texts = [
+        f"nullif(get(fields, {index}), '') AS {name}" for index, name in enumerate(PLAY_COLUMNS)
+    ]
     integers = {
         name: F.col(name).try_cast(data_type)
         for name, data_type in PLAY_COLUMNS.items()
@@ -73,8 +76,7 @@ class DeliveryTables:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        columns = {**TABLES["play_file_lines"], "reason": "string", **PLAY_COLUMNS, "part": "string"}
-        self._stored = BatchTable(spark, path, columns, partition_by=["part"])
+        self._stored = BatchTable(spark, path, _COLUMNS, partition_by=["part"])
 
     def load(self, batch: int, lines: DataFrame) -> None:
         """Check a delivery of whole files and store it, unless this batch is finished."""

@@ -1,5 +1,6 @@
 """Convert between a folder of text files and a table of (file_name, line_no, line_text)."""
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -9,15 +10,22 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lastfive.sources.files import escape_glob, make_folder
+from lastfive.sources.files import escape_glob, make_folder, names_in
 from lastfive.workspace import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _BLOCK = ["file_name", "block_start"]
+# What would hide a file from Spark, lead out of its folder or be mistaken for an escape.
+_UNSAFE_IN_NAME = re.compile(r"^[._]|[/:%\x00]")
+
+
+def percent_decoded(name: str) -> Column:
+    """A file name with its %XX escapes undone. A plus sign stands for itself."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -27,11 +35,9 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     only the sizes of the blocks need a shuffle.
     """
     text = spark.read.text([*map(escape_glob, paths)], lineSep="\n", pathGlobFilter="*.csv")
-    # Spark reports names as parts of a URI, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     rows = checkpoint(
         text.select(
-            name.alias("file_name"),
+            percent_decoded("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row_id"),
             F.regexp_replace("value", r"\r\z", "").alias("line_text"),
@@ -49,11 +55,14 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def write_files(lines: DataFrame, folder: str) -> int:
-    """Restore a delivery as files under their own names. Returns how many end in '.csv'.
+    """Restore a delivery as files in a new folder. Returns how many end in '.csv'.
 
-    Spark's writers choose their own file names, so tasks stream the lines out through Arrow. A
-    file gets its name only when it is whole, and a retried task writes the same file again.
+    Files keep their names, with %XX escapes for unsafe characters. Spark's writers choose their own
+    names, so tasks stream the lines out through Arrow. A file gets its name only when it is whole,
+    and a retried task writes the same file again.
     """
+    if names_in(lines.sparkSession, folder):
+        raise FileExistsError(f"{folder} is not empty")
     target = make_folder(lines.sparkSession, folder)
     written = (
         lines.repartition("file_name")
@@ -68,8 +77,7 @@ def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator
     file_system, root = FileSystem.from_uri(quote(folder.replace("s3a:", "s3:", 1), safe=":/@"))
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for name, file_rows in groupby(rows, key=itemgetter(0)):
-        if "/" in name or name.startswith((".", "_")):
-            raise ValueError(f"A file named {name!r} would be hidden or outside the folder")
+        safe_name = _UNSAFE_IN_NAME.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name) or "%"
         unfinished = f"{root}/.{uuid.uuid4().hex}"
         with file_system.open_output_stream(unfinished, buffer_size=1 << 20) as file:
             for position, (_, line_no, text) in enumerate(file_rows):
@@ -77,5 +85,5 @@ def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator
                     # A lost first line stays lost; the next line must not pass for the header.
                     file.write(b"\r\n")
                 file.write(f"{text}\r\n".encode())
-        file_system.move(unfinished, f"{root}/{name}")
+        file_system.move(unfinished, f"{root}/{safe_name}")
         yield pa.record_batch({"file_name": [name]})

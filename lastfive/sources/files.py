@@ -20,6 +20,13 @@ def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
     return _matching(spark, pattern, folders=True)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all that is in a folder, of the path itself if it is a file, or none."""
+    file_system, path = _resolve(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder if it is missing, and return its path with the file system's scheme."""
     file_system, path = _resolve(spark, folder)

@@ -57,8 +57,8 @@ class DeliveryWatcher:
         arrivals = (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-            .load(folder)
+            .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+            .load(folder, pathGlobFilter="*.csv")
             .select("path")
         )
         return start_query(arrivals, self._take_batch, self.path, trigger)

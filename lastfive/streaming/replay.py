@@ -43,6 +43,6 @@ class Feed:
 
 
 def replay(start: Callable[..., StreamingQuery], *feeds: Feed) -> None:
-    """Run a job over the feeds to their end. It stops after every batch and resumes for the next."""
+    """Run a job to the end of the feeds. It stops after each batch and resumes for the next."""
     while sum(feed.release() for feed in feeds):
         start(*(feed.stream() for feed in feeds), availableNow=True).awaitTermination()

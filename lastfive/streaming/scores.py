@@ -14,7 +14,7 @@ from lastfive.archive.play_archive import FIRST_BATCH, PlayArchive
 from lastfive.archive.score_store import IncrementalScorer, ScoreStore
 from lastfive.rules import STANDARD, Rules
 from lastfive.scoring.leaderboards import overall_leaderboard, phase_scores
-from lastfive.sources.batch_tables import BatchTable, RowFilter, all_rows
+from lastfive.sources.batch_tables import RowFilter, VersionedTable, all_rows
 from lastfive.streaming.sinks import start_query
 
 _LEADERBOARD_COLUMNS = {
@@ -54,7 +54,7 @@ class RevisedLeaderboard:
         self.limit = limit
         self.archive = PlayArchive(spark, f"{path}/plays")
         self.scores = ScoreStore(spark, f"{path}/scores", rules)
-        self.published = BatchTable(spark, f"{path}/leaderboards", _LEADERBOARD_COLUMNS)
+        self.published = VersionedTable(spark, f"{path}/leaderboards", _LEADERBOARD_COLUMNS)
 
     def create(self, plays: DataFrame) -> None:
         """Store and score the starting plays, unless that is done."""
@@ -69,7 +69,7 @@ class RevisedLeaderboard:
 
     def leaderboard(self) -> DataFrame:
         """The newest published leaderboard."""
-        return self.published.read_batch()
+        return self.published.current()
 
     def _take_batch(self, revisions: DataFrame, stream_batch: int) -> None:
         batch = FIRST_BATCH + 1 + stream_batch

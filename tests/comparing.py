@@ -47,7 +47,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with database(data_dir) as connection:
         expected = connection.sql(sql)
         types = [str(data_type).lower() for data_type in expected.types]
-        wanted = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
+        wanted = list(zip(expected.columns, (_SPARK_TYPES.get(kind, kind) for kind in types)))
         assert result.dtypes == wanted, f"{result.dtypes} is not {wanted}"
         assert_same_rows(rows_of(result), expected.fetchall())
 

@@ -1,5 +1,6 @@
 """The Spark session and the data folders that the tests share."""
 
+import contextlib
 import os
 from collections.abc import Callable, Iterator
 
@@ -10,19 +11,21 @@ from lastfive.operators.sequences import MAX_GROUP_ROWS_SETTING
 from lastfive.session import build_session
 from tests.odd_archive import odd_tables, write_tables
 
+SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "4g",
+    "spark.log.level": "ERROR",
+    "spark.sql.shuffle.partitions": "4",
+    # No result may depend on the time zone, so use one with daylight saving time.
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    return build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.log.level": "ERROR",
-            "spark.sql.shuffle.partitions": "4",
-            # No result may depend on the time zone, so use one with daylight saving time.
-            "spark.sql.session.timeZone": "America/New_York",
-        }
-    )
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    # Started elsewhere, Python workers cannot import this package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        return build_session(SETTINGS)
 
 
 @pytest.fixture

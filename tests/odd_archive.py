@@ -47,8 +47,10 @@ _TEXTS = {
     5: ["Bad Pass Turnover", "Turnover: Shot Clock"],
     6: ["Blocking Foul"],
 }
-_OTHER_TEXTS = ["", " ", "STEAL", "BLOCK", "3PT", "FREE", "THROW", 'a, "b"\nc\\', " 9' " + "x" * 9000]
-_CLOCKS = ["04:35:00", " 0:05 ", "0:07.3", "4:75", "24:00", "--:--", "", "0:5", "0:03\n", "٤:٣٥", None]
+_LONG_NOTE = " 9' " + "x" * 9000
+_OTHER_TEXTS = ["", " ", "STEAL", "BLOCK", "3PT", "FREE", "THROW", 'a, "b"\nc\\', _LONG_NOTE]
+_CLOCKS = ["04:35:00", " 0:05 ", "0:07.3", "4:75", "24:00", "--", "", "0:5", "0:03\n", "٤:٣٥", None]
+_BAD_FIELDS = ["", '""', "+7", " 7", "7.0", "٧", "2147483648", "9" * 20, 'a"b', '"a"b', '"', '""""']
 _MARGINS = ["+2", " 3 ", "tie", "TIE ", "", "2.0", "1\n", "-2147483648", "2147483648", "007", "1?"]
 _DELAYS = [0.5, -0.5, 60, 60.000001, 86_400, 40_000_000]
 
@@ -57,7 +59,8 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write rows as a data folder. Tables that are not given are empty, and columns null."""
     for name, columns in TABLES.items():
         schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns.items()])
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -66,12 +69,13 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     dice = random.Random(seed)
     games = [_game(dice, game_id) for game_id in [-5, 0, *range(1, 17), 2**62]]
     plays = [play for game in games[:-2] + games[-1:] for play in _plays(dice, game)]
+    rosters = [row for game in games[1:] for row in _roster(dice, game)]
     return {
         "plays": _with_copies(dice, plays),
         "play_revisions": _with_copies(dice, _revisions(dice, plays)),
         "play_file_lines": _file_lines(dice, plays),
         "games": games[:3] + games[4:],
-        "game_rosters": _with_copies(dice, [row for game in games[1:] for row in _roster(dice, game)]),
+        "game_rosters": _with_copies(dice, rosters),
         "players": [
             {
                 "player_id": player_id,
@@ -196,7 +200,7 @@ def _file_lines(dice: random.Random, plays: list[dict]) -> list[dict]:
     header = ",".join(PLAY_COLUMNS)
     first_lines = {
         "a.csv": header.upper(),
-        "a_v2.csv": header,
+        "_late/at 12:30.csv": header,
         "b c+d%20[é].csv": ",".join(f'"{name}"' for name in PLAY_COLUMNS),
         "wide.csv": header + ",extra",
         "narrow.csv": header.rpartition(",")[0],
@@ -227,8 +231,7 @@ def _line(dice: random.Random, play: dict, header: str) -> str:
     shifted = {**play, "eventnum": play["eventnum"] + dice.choice([0, 0, 0, 500])}
     fields = [field(shifted[name]) for name in PLAY_COLUMNS]
     if dice.random() < 0.3:
-        damage = ["", '""', "+7", " 7", "7.0", "٧", "2147483648", "9" * 20, 'a"b', '"a"b', '"', '""""']
-        fields[dice.choice([0, 1, 2, 8, 10, 15])] = dice.choice(damage)
+        fields[dice.choice([0, 1, 2, 8, 10, 15])] = dice.choice([*_BAD_FIELDS, "-", "1-2", "+-1"])
     line = ",".join(fields)
     return dice.choice([line] * 14 + ["", " ", header, line + ",", line + ",x", line[:25]])
 

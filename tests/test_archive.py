@@ -60,7 +60,8 @@ def test_a_late_margin_rescores_only_its_game_and_a_stopped_load_resumes(
     spark, tmp_path, monkeypatch
 ):
     schema = ddl(PLAY_COLUMNS)
-    first = spark.createDataFrame([dunk(1, 1, "2", 7), dunk(1, 3, None, 8), dunk(2, 1, "1", 9)], schema)
+    close = [dunk(1, 1, "2", 7), dunk(1, 3, None, 8), dunk(2, 1, "1", 9)]
+    first = spark.createDataFrame(close, schema)
     blowout = spark.createDataFrame([dunk(1, 2, "20", 7)], schema)
     stopped = IncrementalScorer(spark, str(tmp_path))
     stopped.load(1, first)

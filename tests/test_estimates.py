@@ -116,10 +116,11 @@ def test_archetypes(spark, league_dir):
 def test_participation_counts(spark, data_dir):
     clutch = stated(data_dir, "clutch_rows", "JOIN games USING (game_id)")
     found = players.approx_clutch_participation(spark, data_dir).collect()
-    assert len(found) == clutch.groupby(["season", "season_type"]).ngroups + clutch.season.nunique() + 1
+    keys = {"phase": ["season", "season_type"], "season": ["season"], "all": []}
+    assert len(found) == clutch.groupby(keys["phase"]).ngroups + clutch.season.nunique() + 1
     for row in found:
         group = clutch
-        for column in {"phase": ["season", "season_type"], "season": ["season"], "all": []}[row.grain]:
+        for column in keys[row.grain]:
             group = group[group[column] == row[column]]
         ids = set(group[["player1_id", "player2_id", "player3_id"]].stack()) - {0}
         assert row.row_count == len(group)
@@ -134,13 +135,14 @@ def test_score_quantiles(spark, data_dir):
     for season, percent, row_count, score in found:
         scores = games.game_score[games.season == season]
         assert row_count == len(scores) and score in set(scores)
-        assert 100 * (scores < score).mean() - 0.5 <= percent <= 100 * (scores <= score).mean() + 0.5
+        assert 100 * (scores < score).mean() <= percent + 0.5
+        assert 100 * (scores <= score).mean() >= percent - 0.5
 
 
 def test_bootstrap_intervals(spark):
     careers = {-1: [220, -140, 900], 2: [5, 5, 5], 3: [0, 0, 0, 10, 450, -300], 4: [1, 2]}
-    long_career = [0, 1_000] * 20_000
-    rows = [(player, score) for player, scores in {**careers, 5: long_career}.items() for score in scores]
+    careers[5] = [0, 1_000] * 20_000
+    rows = [(player, score) for player, scores in careers.items() for score in scores]
     totals = spark.createDataFrame(rows, "player_id long, score_units long")
     found = by_id(uncertainty.bootstrap_intervals(totals))
     assert list(found.index) == [-1, 2, 3, 5]
@@ -152,7 +154,7 @@ def test_bootstrap_intervals(spark):
         bounds = np.quantile(means, [0.02, 0.08, 0.92, 0.98], method="inverted_cdf")
         assert bounds[0] <= found.low_score[player] <= bounds[1]
         assert bounds[2] <= found.high_score[player] <= bounds[3]
-    standard_error = 0.05 / math.sqrt(len(long_career))
+    standard_error = 0.05 / math.sqrt(len(careers[5]))
     assert (found.high_score[5] - 0.05) / standard_error == pytest.approx(1.645, abs=0.24)
 
 
@@ -161,8 +163,9 @@ def exact_tail(drawn, observed, others, other_makes):
         return math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
 
     shots, makes = drawn + others, observed + other_makes
+    all_draws = log_choose(shots, drawn)
     return sum(
-        math.exp(log_choose(makes, k) + log_choose(shots - makes, drawn - k) - log_choose(shots, drawn))
+        math.exp(log_choose(makes, k) + log_choose(shots - makes, drawn - k) - all_draws)
         for k in range(observed, min(drawn, makes) + 1)
     )
 

@@ -80,7 +80,9 @@ def test_own_keywords(spark):
     assert labels_of(spark, cases, rules) == cases
 
 
-@pytest.mark.parametrize("fine", [{"weights": {"Assist": 0.5}}, {"phases": (Phase("A", 1, 9, 1.5),)}])
+@pytest.mark.parametrize(
+    "fine", [{"weights": {"Assist": 0.5}}, {"phases": (Phase("A", 1, 9, 1.5),)}]
+)
 def test_amounts_that_cannot_be_summed_exactly_are_refused(fine):
     with pytest.raises(ValueError, match="whole"):
         Rules(**fine)

@@ -28,6 +28,32 @@ def test_shot_difficulty(spark, league_dir):
     assert error_ratio(held_out.make_probability, held_out.made) <= 0.975
 
 
+def test_shot_making_allows_for_difficulty(spark, tmp_path):
+    # Made up for the test: outside clutch time nine dunks in ten go in, and three threes in ten.
+    dunk, three = (7, "Ames 1' Dunk"), (1, "Bell 25' 3PT Jump Shot")
+    usual = [(1, 3, dunk, n % 10 < 9) for n in range(500)]
+    usual += [(1, 3, three, n % 10 < 3) for n in range(500)]
+    clutch = [(4, 1, dunk, True)] * 3 + [(4, 2, three, True)] * 2 + [(4, None, three, False)]
+    plays = [
+        {
+            "game_id": 1,
+            "eventnum": eventnum,
+            "period": period,
+            "pctimestring": "1:00",
+            "scoremargin": "TIE",
+            "eventmsgtype": 1 if made else 2,
+            "eventmsgactiontype": action,
+            "homedescription": text,
+            "player1_id": player_id,
+        }
+        for eventnum, (period, player_id, (action, text), made) in enumerate(usual + clutch)
+    ]
+    found = models.clutch_shot_making(spark, write_tables(tmp_path, {"plays": plays + plays[-3:]}))
+    dunker, shooter = rows_of(found)
+    assert dunker == pytest.approx((1, 3, 6, 5.4, 0.6, 0.58), abs=0.05)
+    assert shooter == pytest.approx((2, 2, 6, 1.8, 4.2, 2.16), abs=0.05)
+
+
 def test_play_types(spark, league_dir):
     predicted = models.play_type_classifier(spark, league_dir).toPandas()
     coded = predicted.dropna(subset="eventmsgtype")

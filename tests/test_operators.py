@@ -51,7 +51,7 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
 def test_neighbours_are_exact_with_many_equal_points(spark, count):
     vectors = np.random.default_rng(5).normal(size=(count, 4)) * [4, 1, 1, 0]
     vectors[: count // 3] = vectors[0]
-    points = spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, vector array<double>")
+    points = spark.createDataFrame(enumerate(vectors.tolist()), "id long, vector array<double>")
 
     expected = []
     for own, vector in enumerate(vectors):

@@ -80,6 +80,14 @@ def test_an_export_replaces_the_previous_one(spark, tmp_path):
     assert rows_of(read_scores_csv(spark, folder)) == PHASE_SCORES[3:5]
 
 
+@pytest.mark.parametrize("target", [".", "plays.csv"])
+def test_an_export_replaces_nothing_else(spark, one_file, tmp_path, target):
+    scores = spark.createDataFrame(PHASE_SCORES, ddl(SCORE_COLUMNS))
+    with pytest.raises(FileExistsError, match="plays.csv"):
+        write_scores_csv(scores, str(tmp_path / target))
+    assert read_plays_csv(spark, one_file).count() == len(LINES)
+
+
 @pytest.fixture
 def command_line(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)

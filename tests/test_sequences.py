@@ -41,7 +41,8 @@ def sparse_rows():
 @pytest.mark.parametrize(("backward", "within"), [(False, []), (True, []), (True, ["part"])])
 def test_folds(spark, max_group_rows, backward, within):
     rows, value = sparse_rows(), F.col("value")
-    table = spark.createDataFrame(rows + rows[:40], "key int, position long, part string, value int")
+    schema = "key int, position long, part string, value int"
+    table = spark.createDataFrame(rows + rows[:40], schema)
     ordered = sequences(table, "key", ["position"], distinct=True)
     folds = {
         "latest": latest(value),
@@ -91,7 +92,8 @@ def test_more_long_groups_than_can_be_listed(spark):
 def test_one_huge_group_is_spread_over_tasks(spark, set_conf, position):
     set_conf("spark.sql.shuffle.partitions", 32)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
-    table = spark.range(0, 120_000, numPartitions=32).selectExpr("7 AS key", f"{position} AS position")
+    numbers = spark.range(0, 120_000, numPartitions=32)
+    table = numbers.selectExpr("7 AS key", f"{position} AS position")
     counted = sequences(table, "key", ["position"]).scan({"number": running_sum(F.lit(1))}).rows
     tasks = counted.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("number")).collect()
     assert max(rows for _, rows, _ in tasks) < 120_000 / 5
