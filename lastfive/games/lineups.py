@@ -18,7 +18,7 @@ from lastfive.games.timeline import (
     with_sides,
     with_step_seconds,
 )
-from lastfive.operators.ranges import expand_ranges
+from lastfive.operators.ranges import CHUNK, expand_ranges
 from lastfive.operators.ranking import top_per_group
 from lastfive.operators.sequences import Sequences, previous, running_sum
 from lastfive.workspace import checkpoint
@@ -56,14 +56,14 @@ def stints(plays: DataFrame, games: DataFrame, rosters: DataFrame) -> DataFrame:
 
 
 def lineups_of(on_court: DataFrame, *more_aggregates: Column) -> DataFrame:
-    """Gather rows of (game_id, stint_no, player_id, is_home, is_visitor) into the two lineups."""
+    """Gather players' expanded stint ranges, marked `is_home` or `is_visitor`, into lineups."""
 
     def lineup(side: str) -> Column:
         member = F.when(F.col(f"is_{side}"), F.col("player_id"))
         return F.sort_array(F.collect_list(member)).alias(f"{side}_lineup")
 
-    per_stint = on_court.groupBy("game_id", "stint_no")
-    return per_stint.agg(lineup(HOME), lineup(VISITOR), *more_aggregates)
+    per_stint = on_court.groupBy("game_id", CHUNK, "stint_no")
+    return per_stint.agg(lineup(HOME), lineup(VISITOR), *more_aggregates).drop(CHUNK)
 
 
 def is_complete() -> Column:
@@ -201,4 +201,4 @@ def _on_court(state: Sequences, totals: DataFrame, rosters: DataFrame) -> DataFr
             F.coalesce(F.col("next_change") - 1, "final_stint").alias("last"),
         )
     )
-    return expand_ranges(ranges, "stint_no", F.col("first"), F.col("last"), spread=state.is_split)
+    return expand_ranges(ranges, "game_id", "stint_no", F.col("first"), F.col("last"))

@@ -63,6 +63,7 @@ def archetypes(profiles: Profiles, path: str, clusters: int = 6, seed: int = 1)
         k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster")
         members = k_means.fit(members).transform(members)
 
+    # The centres are one row per cluster, so numbering and broadcasting them is safe.
     axes = range(len(STATS))
     mean_profile = F.array(*(F.avg(F.col("vector")[axis]) for axis in axes))
     centres = store(

@@ -71,6 +71,7 @@ def win_table(states: DataFrame) -> DataFrame:
         .withColumn("margin", F.explode(F.sequence(F.lit(-MAX_MARGIN), F.lit(MAX_MARGIN))))
         .withColumn("home_ball", F.explode(F.lit([False, True])))
     )
+    # Both sides have at most one row per state.
     return (
         every_state.join(F.broadcast(reached), _STATE, "left")
         .fillna(0)
@@ -81,6 +82,7 @@ def win_table(states: DataFrame) -> DataFrame:
 def swings(states: DataFrame) -> DataFrame:
     """For each clutch ball play of a known side, the `swing` in that side's chance of winning."""
     states = checkpoint(states)
+    # The table has 462 rows whatever the amount of data.
     chances = F.broadcast(win_table(states).select(*_STATE, "win_probability"))
     state_before = ["time_bucket", "margin_before", "home_ball_before"]
     swing = F.col("swing_sign") * (F.col("chance_after") - F.col("chance_before"))

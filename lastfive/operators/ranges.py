@@ -5,21 +5,23 @@ from pyspark.sql import functions as F
 
 from lastfive.operators.partitions import shuffle_partitions
 
-_CHUNK = 4096
+CHUNK = "chunk"
 
+_CHUNK_BITS = 10
 
-def expand_ranges(
-    rows: DataFrame, name: str, first: Column, last: Column, *, spread: bool = False
-) -> DataFrame:
+
+def expand_ranges(rows: DataFrame, key: str, name: str, first: Column, last: Column) -> DataFrame:
     """Repeat each row for every integer from `first` to `last`. Empty ranges give no rows.
 
-    Ranges are cut into chunks first, so no long range becomes one array. `spread` shuffles the
-    chunks, so that it does not become one task's work either.
+    Ranges are first cut into chunks of 1,024 integers and shuffled by key and `chunk`. So a long
+    range is never one task's work, and grouping the result by both needs no further shuffle.
     """
-    chunks = rows.where(first <= last).select(
-        "*", last.alias("_last"), F.explode(F.sequence(first, last, F.lit(_CHUNK))).alias("_from")
+    chunks = F.sequence(F.shiftright(first, _CHUNK_BITS), F.shiftright(last, _CHUNK_BITS))
+    start = F.shiftleft(CHUNK, _CHUNK_BITS)
+    numbers = F.sequence(F.greatest(first, start), F.least(last, start + (2**_CHUNK_BITS - 1)))
+    return (
+        rows.where(first <= last)
+        .withColumn(CHUNK, F.explode(chunks))
+        .repartition(shuffle_partitions(rows), key, CHUNK)
+        .withColumn(name, F.explode(numbers))
     )
-    if spread:
-        chunks = chunks.repartition(shuffle_partitions(rows))
-    chunk = F.sequence("_from", F.least(F.col("_from") + (_CHUNK - 1), "_last"))
-    return chunks.withColumn(name, F.explode(chunk)).drop("_from", "_last")

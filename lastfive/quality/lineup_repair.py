@@ -14,7 +14,7 @@ from lastfive.functions.common import holds
 from lastfive.functions.events import game_time, is_somebody, is_type
 from lastfive.games import lineups
 from lastfive.games.timeline import side_sign
-from lastfive.operators.ranges import expand_ranges
+from lastfive.operators.ranges import CHUNK, expand_ranges
 from lastfive.operators.ranking import top_per_group
 from lastfive.operators.sequences import Sequences, latest, previous, running_max
 from lastfive.workspace import checkpoint
@@ -37,7 +37,7 @@ def repair_lineups(plays: DataFrame, games: DataFrame, rosters: DataFrame) -> Da
 
     candidates = _candidates(state, seen, stints, _squads(rosters, games))
     on_court = top_per_group(
-        candidates, [*_STINT, "is_home"], ["doubt", "player_id"], lineups.PLAYERS_ON_COURT
+        candidates, [*_STINT, CHUNK, "is_home"], ["doubt", "player_id"], lineups.PLAYERS_ON_COURT
     ).withColumn("is_visitor", ~F.col("is_home"))
     fielded = lineups.lineups_of(on_court, F.count_if("is_inferred").alias("inferred_players"))
     return stints.join(fielded, _STINT, "left").select(
@@ -154,8 +154,9 @@ def _candidates(
     far_end_on_court = F.when(F.col("stint_no") < here, before).otherwise(after)["on_court"]
     weight = F.when(far_end_on_court, 0).when(~far_end_on_court, _CONTRADICTION_WEIGHT).otherwise(1)
     on_record = F.col("is_rostered") & F.col("on_record") & (F.col("stint_no") >= here)
-    return expand_ranges(spells, "stint_no", first, last, spread=state.is_split).select(
+    return expand_ranges(spells, "game_id", "stint_no", first, last).select(
         *_STINT,
+        CHUNK,
         "player_id",
         "is_home",
         (F.abs(F.col("stint_no") - here) * weight).alias("doubt"),

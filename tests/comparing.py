@@ -1,6 +1,7 @@
 """Compare job results with their plain SQL statements, and with each other."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable
 
 import duckdb
@@ -21,7 +22,7 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def rows_of(result: DataFrame) -> list[tuple]:
     """A result as tuples in a fixed order."""
-    return in_order(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+    return in_order(_tuples(result))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
@@ -36,10 +37,11 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows as often, in any order. Doubles may differ by floating-point noise."""
-    actual, expected = in_order(actual), in_order(expected)
-    for got, wanted in zip(actual, expected):
-        assert got == wanted or all(map(_same_value, got, wanted)), f"{got} is not {wanted}"
-    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
+    actual, expected = Counter(actual), Counter(expected)
+    extra, missing = (in_order(rows.elements()) for rows in (actual - expected, expected - actual))
+    assert len(extra) == len(missing), f"extra {extra[:3]}, missing {missing[:3]}"
+    for got, wanted in zip(extra, missing):
+        assert all(map(_same_value, got, wanted)), f"{got} is not {wanted}"
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
@@ -49,7 +51,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         types = [str(data_type).lower() for data_type in expected.types]
         wanted = list(zip(expected.columns, (_SPARK_TYPES.get(kind, kind) for kind in types)))
         assert result.dtypes == wanted, f"{result.dtypes} is not {wanted}"
-        assert_same_rows(rows_of(result), expected.fetchall())
+        assert_same_rows(_tuples(result), expected.fetchall())
+
+
+def _tuples(result: DataFrame) -> Iterable[tuple]:
+    return zip(*(column.to_pylist() for column in result.toArrow().columns))
 
 
 def _same_value(got: object, wanted: object) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lastfive.operators.components import connected_components
 from lastfive.operators.fixed_point import solve_fixed_point
 from lastfive.operators.neighbours import nearest_neighbours
-from lastfive.operators.ranges import expand_ranges
+from lastfive.operators.ranges import CHUNK, expand_ranges
 from lastfive.operators.ranking import with_rank
 from lastfive.operators.ridge import fit_ridge
 from tests.comparing import assert_same_rows, rows_of
@@ -29,7 +29,7 @@ def test_ranks_across_bands_and_ties(spark):
 def test_long_single_and_empty_ranges(spark):
     ranges = [(-3, 9_000), (5, 5), (7, 6)]
     table = spark.createDataFrame(ranges, "first long, last long")
-    expanded = expand_ranges(table, "number", F.col("first"), F.col("last"), spread=True)
+    expanded = expand_ranges(table, "first", "number", F.col("first"), F.col("last")).drop(CHUNK)
     assert rows_of(expanded) == [(a, b, n) for a, b in ranges for n in range(a, b + 1)]
 
 
