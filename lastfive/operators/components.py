@@ -7,7 +7,7 @@ neighbours with a minimum and a join, so neither long chains nor hubs are a prob
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastfive.workspace import store
+from lastfive.operators.passes import PassTables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,13 +15,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The least node of each component, and nodes without edges, have no row.
     """
-    links = store(
+    tables = PassTables()
+    links = tables.store(
         edges.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .distinct()
     )
     while not _is_forest_of_stars(links):
-        links = store(_small_star(store(_large_star(links))))
+        links = tables.store(_small_star(tables.store(_large_star(links))))
     return links.toDF("node", "component")
 
 

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastfive.workspace import store_and_measure
+from lastfive.operators.passes import PassTables
 
 _MEMORY = 8
 # A blend is given up if its squared residual is this many times that of the guess before it.
@@ -38,36 +38,35 @@ def solve_fixed_point(
         "_images": F.slice(F.array_prepend("_images", F.col("image")), 1, _MEMORY),
         "_residuals": F.slice(F.array_prepend("_residuals", residual), 1, _MEMORY),
     }
-    measures = [
-        F.max("error").alias("error"),
-        *(F.sum(residual * F.get("_residuals", age)).alias(str(age)) for age in range(_MEMORY)),
-    ]
+    overlaps = [F.sum(residual * F.get("_residuals", age)) for age in range(_MEMORY)]
 
+    tables = PassTables()
     guess = accepted = start.withColumns({"_images": no_history, "_residuals": no_history})
-    products = np.zeros((0, 0))
+    products, noise = np.zeros((0, 0)), 0.0
     for _ in range(max_passes):
-        result, measured = store_and_measure(step(guess).withColumns(remember), *measures)
-        if measured["error"] is None or measured["error"] <= tolerance:
-            return result.select(*start.columns)
-        if not len(products):
-            floor = measured["0"] * _PRECISION_FLOOR
-        if measured["0"] <= floor:
+        stepped = step(guess).withColumns(remember)
+        result, (error, *newest) = tables.store_and_measure(stepped, F.max("error"), *overlaps)
+        squared_residual = newest[0]
+        if error is None or error <= tolerance or squared_residual <= noise:
             return result.select(*start.columns)
+        noise = noise or squared_residual * _PRECISION_FLOOR
 
-        if len(products) > 1 and not measured["0"] <= _TOLERATED_GROWTH * products[0, 0]:
-            products = products[:1, :1]
+        was_blended = len(products) > 1
+        if not was_blended or squared_residual <= _TOLERATED_GROWTH * products[0, 0]:
+            accepted, products = result, _with_newest(products, newest)
         else:
-            accepted, products = result, _with_newest(products, measured)
+            # Forget the history, so that the next guess is a plain step from the last good one.
+            products = products[:1, :1]
         guess = accepted.withColumn("value", _blend(products)).drop("image", "error")
     raise RuntimeError(f"No convergence to {tolerance} in {max_passes} passes")
 
 
-def _with_newest(products: np.ndarray, measured: dict[str, float]) -> np.ndarray:
+def _with_newest(products: np.ndarray, newest: list[float]) -> np.ndarray:
     """Put the newest residual first in the matrix of inner products, and forget the oldest."""
     size = min(len(products) + 1, _MEMORY)
     extended = np.empty((size, size))
     extended[1:, 1:] = products[: size - 1, : size - 1]
-    extended[0, :] = extended[:, 0] = [measured[str(age)] for age in range(size)]
+    extended[0, :] = extended[:, 0] = newest[:size]
     return extended
 
 

@@ -3,6 +3,10 @@
 Spark ML keeps the coefficient vector in one process, which limits it to a few million features.
 Here the coefficients are a table, fitted by preconditioned conjugate gradients in the form that
 needs one set of inner products per pass (Chronopoulos and Gear, 1989).
+
+The table has one row per feature. Beside its `coefficient` and `residual` it holds the search
+`direction` and the `probe`, which is the residual over the matrix's `diagonal`. The image of a
+vector is its product with the matrix X'WX + penalty.
 """
 
 import math
@@ -10,7 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastfive.workspace import store, store_and_measure
+from lastfive.operators.passes import PassTables
+from lastfive.workspace import store
 
 # Below this share of the first residual, doubles cannot do better.
 _PRECISION_FLOOR = 1e-13
@@ -26,13 +31,8 @@ def fit_ridge(
     """
     rows = store(rows.withColumn("row_id", F.monotonically_increasing_id()))
     x, weight = F.col("x"), F.col("weight")
-    residual, direction, image = F.col("residual"), F.col("direction"), F.col("direction_image")
-    probe = residual / F.col("diagonal")
-    measures = (
-        F.sum(residual * residual).alias("squared_residual"),
-        F.sum(probe * residual).alias("slope"),
-        F.sum(probe * F.col("probe_image")).alias("curvature"),
-    )
+    residual, probe = F.col("residual"), F.col("probe")
+    products = [F.sum(residual**2), F.sum(probe * residual), F.sum(probe * F.col("probe_image"))]
     state = store(
         _per_feature(
             rows,
@@ -43,29 +43,19 @@ def fit_ridge(
 
     # No eigenvalue is below the penalty, so this residual bounds the error by the tolerance.
     enough = tolerance * penalty
+    tables = PassTables()
     last_slope, last_step = math.inf, 1.0
     for _ in range(max_passes):
-        probed = _apply_normal_matrix(rows, state.withColumn("probe", probe), penalty)
-        state, measured = store_and_measure(probed, *measures)
-        residual_norm = math.sqrt(measured["squared_residual"] or 0.0)
+        probed = _with_probe_image(state, rows, penalty)
+        state, (squared_residual, slope, curvature) = tables.store_and_measure(probed, *products)
+        residual_norm = math.sqrt(squared_residual or 0.0)
         if residual_norm <= enough:
             return state.select("feature", "coefficient")
         enough = max(enough, residual_norm * _PRECISION_FLOOR)
 
-        slope = measured["slope"]
         momentum = slope / last_slope
-        step = slope / (measured["curvature"] - momentum * slope / last_step)
-        last_slope, last_step = slope, step
-        new_direction = probe + direction * momentum
-        new_image = F.col("probe_image") + image * momentum
-        state = state.select(
-            "feature",
-            "diagonal",
-            (residual - new_image * step).alias("residual"),
-            (F.col("coefficient") + new_direction * step).alias("coefficient"),
-            new_direction.alias("direction"),
-            new_image.alias("direction_image"),
-        )
+        step = slope / (curvature - momentum * slope / last_step)
+        state, last_slope, last_step = _advance(state, momentum, step), slope, step
     raise RuntimeError(f"No convergence to {tolerance} in {max_passes} passes")
 
 
@@ -73,8 +63,9 @@ def _per_feature(rows: DataFrame, *aggregates: Column) -> DataFrame:
     return rows.selectExpr("*", "inline(cells)").groupBy("feature").agg(*aggregates)
 
 
-def _apply_normal_matrix(rows: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
-    """Add `probe_image` = (X'WX + penalty) probe, without ever forming X'WX."""
+def _with_probe_image(state: DataFrame, rows: DataFrame, penalty: float) -> DataFrame:
+    """Add `probe` and `probe_image`, going through the rows so that X'WX is never formed."""
+    state = state.withColumn("probe", F.col("residual") / F.col("diagonal"))
     x, probe = F.col("x"), F.col("probe")
     predictions = (
         rows.selectExpr("row_id", "inline(cells)")
@@ -85,4 +76,18 @@ def _apply_normal_matrix(rows: DataFrame, state: DataFrame, penalty: float) -> D
     pull = F.sum(F.col("weight") * x * F.col("prediction")).alias("pull")
     pulls = _per_feature(rows.join(predictions, "row_id"), pull)
     probe_image = F.col("pull") + probe * penalty
-    return state.join(pulls, "feature").withColumn("probe_image", probe_image).drop("pull", "probe")
+    return state.join(pulls, "feature").withColumn("probe_image", probe_image).drop("pull")
+
+
+def _advance(state: DataFrame, momentum: float, step: float) -> DataFrame:
+    """Turn the direction towards the probe, and move the coefficients along it."""
+    direction = F.col("probe") + F.col("direction") * momentum
+    image = F.col("probe_image") + F.col("direction_image") * momentum
+    return state.select(
+        "feature",
+        "diagonal",
+        (F.col("residual") - image * step).alias("residual"),
+        (F.col("coefficient") + direction * step).alias("coefficient"),
+        direction.alias("direction"),
+        image.alias("direction_image"),
+    )

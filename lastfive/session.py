@@ -12,6 +12,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Incremental jobs repeat many distinct stages per load; keep their generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

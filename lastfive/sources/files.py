@@ -2,9 +2,16 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a location; PySpark has no wrapper for them."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def escape_glob(path: str) -> str:
     """The path as a pattern that matches only itself."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
@@ -22,33 +29,27 @@ def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of all that is in a folder, of the path itself if it is a file, or none."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = hadoop_path(spark, folder)
     entries = file_system.listStatus(path) if file_system.exists(path) else []
     return [entry.getPath().getName() for entry in entries]
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder if it is missing, and return its path with the file system's scheme."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
     return file_system.makeQualified(path).toString()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that does not exist yet."""
-    file_system, source_path = _resolve(spark, source)
-    _, target_path = _resolve(spark, target)
+    file_system, source_path = hadoop_path(spark, source)
+    _, target_path = hadoop_path(spark, target)
     if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
         raise OSError(f"Could not move {source} to {target}")
 
 
 def _matching(spark: SparkSession, pattern: str, folders: bool) -> list[str]:
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = hadoop_path(spark, pattern)
     found = file_system.globStatus(path) or []
     return sorted(entry.getPath().toString() for entry in found if entry.isDirectory() == folders)
-
-
-def _resolve(spark: SparkSession, location: str):
-    """Hadoop's file system and path objects for a location; PySpark has no wrapper for them."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

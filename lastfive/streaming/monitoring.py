@@ -6,21 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lastfive.archive.touched_games import append_and_recall
+from lastfive.archive.touched_games import append_and_recall, touched_games
 from lastfive.functions import parsing
 from lastfive.functions.events import is_late_arrival
 from lastfive.sources.batch_tables import BatchTable, KeyedTable
 from lastfive.sources.schemas import PLAY_COLUMNS, PLAY_KEY
-from lastfive.streaming.sinks import start_query, table_sink
+from lastfive.streaming.sinks import start_query
+from lastfive.workspace import checkpoint
 
 _MICROS_PER_DAY = 24 * 60 * 60 * parsing.MICROS_PER_SECOND
 
+_WINDOW_KEY = ("window_start", "league_id")
+_WINDOW_COUNTS = ("row_count", "late_rows", "bad_clocks")
 _WINDOW_COLUMNS = {
     "window_start": "timestamp_ntz",
     "league_id": "bigint",
-    "row_count": "bigint",
-    "late_rows": "bigint",
-    "bad_clocks": "bigint",
+    **dict.fromkeys(_WINDOW_COUNTS, "bigint"),
     "max_delay_seconds": "bigint",
 }
 
@@ -49,15 +50,13 @@ _MATCH_COLUMNS = {
 class FeedMonitor:
     """Volume, lateness and unreadable clocks per league and quarter hour of play.
 
-    There is no watermark, because very late rows are what this job is meant to show. The state is
-    four numbers per league and quarter hour.
+    Very late rows are what this job is meant to show, so no window is ever closed. Each batch is
+    totalled per game and window, and then added to the stored windows that it falls in.
     """
 
     def __init__(self, spark: SparkSession, path: str, games: DataFrame, teams: DataFrame) -> None:
         self.path = path
-        self.table = KeyedTable(
-            spark, f"{path}/windows", _WINDOW_COLUMNS, ["window_start", "league_id"]
-        )
+        self.table = KeyedTable(spark, f"{path}/windows", _WINDOW_COLUMNS, _WINDOW_KEY)
         home_teams = games.select("game_id", F.col("home_team_id").alias("team_id"))
         self._leagues = home_teams.join(teams, "team_id").select("game_id", "league_id")
 
@@ -65,23 +64,31 @@ class FeedMonitor:
         """Follow a stream of plays. Those without a `logged_at` fall in no window."""
         unreadable = parsing.clock_seconds(F.col("pctimestring")) == parsing.UNREADABLE_CLOCK
         delay = parsing.seconds_between(F.col("logged_at"), F.col("received_at"))
-        windows = (
-            plays.join(self._leagues, "game_id", "left")
-            .groupBy(F.window("logged_at", "15 minutes"), "league_id")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(is_late_arrival()).alias("late_rows"),
-                F.count_if(unreadable).alias("bad_clocks"),
-                F.max(delay).alias("max_delay_seconds"),
-            )
-            .withColumn("window_start", F.col("window.start"))
+        measured = plays.select(
+            "game_id",
+            F.window("logged_at", "15 minutes")["start"].alias("window_start"),
+            F.lit(1).alias("row_count"),
+            is_late_arrival().cast("int").alias("late_rows"),
+            unreadable.cast("int").alias("bad_clocks"),
+            delay.alias("max_delay_seconds"),
         )
-        return start_query(windows, table_sink(self.table), self.path, trigger, "update")
+        return start_query(measured, self._take_batch, self.path, trigger)
 
     def windows(self) -> DataFrame:
         """One row per quarter hour and league."""
         return self.table.current()
 
+    def _take_batch(self, measured: DataFrame, batch: int) -> None:
+        totals = [F.sum(count).alias(count) for count in _WINDOW_COUNTS]
+        totals.append(F.max("max_delay_seconds").alias("max_delay_seconds"))
+        per_game = checkpoint(measured.groupBy("game_id", "window_start").agg(*totals))
+
+        added = per_game.join(touched_games(per_game)(self._leagues), "game_id", "left")
+        starts = per_game.select("window_start").distinct()
+        stored = self.table.current(batch - 1, lambda rows: rows.join(starts, "window_start"))
+        merged = added.drop("game_id").unionByName(stored).groupBy(*_WINDOW_KEY).agg(*totals)
+        self.table.write(batch, merged)
+
 
 class RevisionMatcher:
     """Pairs each correction with the play it amends, if the two came within a day of each other.

@@ -5,10 +5,9 @@ import shutil
 import sys
 import tempfile
 import uuid
-from typing import Any
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,23 +43,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write `rows` as a new Parquet table, by default in the shared folder, and read it back.
-
-    Loops of joins use this in place of `checkpoint`. A checkpoint inherits the size estimate of
-    its plan, which such a loop squares at every step, whereas a table has its true size.
-    """
+    """Write `rows` as a new Parquet table, by default in the shared folder, and read it back."""
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "table")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def store_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`store` the rows, and compute some named aggregates over them in the same pass."""
-    observation = Observation()
-    return store(rows.observe(observation, *aggregates)), observation.get
-
-
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that run them.
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from lastfive.operators.passes import PassTables
 from lastfive.plans.catalog import jobs
 from lastfive.workspace import new_folder, shared_folder
 
@@ -39,6 +40,16 @@ def test_top_lists_are_cut_before_their_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of("season_leaderboards"))
 
 
+def test_a_loop_removes_its_own_old_tables_and_nothing_else(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lastfive.workspace.shared_folder", lambda _: str(tmp_path))
+    (tmp_path / "pass-of-another-run").mkdir()
+    tables, rows = PassTables(), spark.range(1)
+    for _ in range(5):
+        rows = tables.store(rows.selectExpr("id + 1 AS id"))
+    assert rows.first().id == 5
+    assert len(list(tmp_path.iterdir())) == 4 and (tmp_path / "pass-of-another-run").exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

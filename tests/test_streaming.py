@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lastfive.plans.inputs import Inputs
 from lastfive.plans.statements import statement
-from lastfive.streaming.games import ClutchSpellAlerts
+from lastfive.streaming.games import ClutchSpellAlerts, LiveScoreboard
 from lastfive.streaming.ingest import DeliveryWatcher, PlayIngest
 from lastfive.streaming.monitoring import FeedMonitor, RevisionMatcher
 from lastfive.streaming.replay import Feed, replay
@@ -40,6 +40,7 @@ def run_with_a_stop(job, path, *feeds):
     ("kind", "result", "name"),
     [
         (LiveScores, LiveScores.scores, "stream_clutch_scores"),
+        (LiveScoreboard, LiveScoreboard.scoreboard, "stream_live_scoreboard"),
         (PlayIngest, PlayIngest.plays, "stream_play_ingest"),
         (ClutchSpellAlerts, ClutchSpellAlerts.spells, "stream_clutch_spells"),
     ],
@@ -50,7 +51,7 @@ def test_play_streams_in_any_order(spark, odd_dir, tmp_path, kind, result, name)
     assert_matches_sql(result(job), statement(name), odd_dir)
 
 
-def test_streaming_state_survives_a_replayed_batch(spark, odd_dir, tmp_path):
+def test_a_replayed_batch_is_not_added_to_its_windows_again(spark, odd_dir, tmp_path):
     inputs = Inputs(spark, odd_dir)
     job = FeedMonitor(spark, str(tmp_path), inputs.games, inputs.table("teams"))
     run_with_a_stop(job, tmp_path, shuffled_feed(inputs.plays))
