@@ -18,6 +18,7 @@ from lastfive.games.timeline import (
     with_sides,
     with_step_seconds,
 )
+from lastfive.operators.partitions import splittable
 from lastfive.operators.ranges import CHUNK, expand_ranges
 from lastfive.operators.ranking import top_per_group
 from lastfive.operators.sequences import Sequences, previous, running_sum
@@ -189,16 +190,13 @@ def _on_court(state: Sequences, totals: DataFrame, rosters: DataFrame) -> DataFr
     game_ends = totals.groupBy("game_id", "home_team_id", "visitor_team_id").agg(
         F.max("stint_no").alias("final_stint")
     )
-    ranges = (
-        spells.join(squad, ["game_id", "player_id"])
-        .join(game_ends, "game_id")
-        .select(
-            "game_id",
-            "player_id",
-            (F.col("team_id") == F.col("home_team_id")).alias("is_home"),
-            (F.col("team_id") == F.col("visitor_team_id")).alias("is_visitor"),
-            F.col("stint_no").alias("first"),
-            F.coalesce(F.col("next_change") - 1, "final_stint").alias("last"),
-        )
+    rostered = squad.join(splittable(game_ends), "game_id")
+    ranges = spells.join(rostered, ["game_id", "player_id"]).select(
+        "game_id",
+        "player_id",
+        (F.col("team_id") == F.col("home_team_id")).alias("is_home"),
+        (F.col("team_id") == F.col("visitor_team_id")).alias("is_visitor"),
+        F.col("stint_no").alias("first"),
+        F.coalesce(F.col("next_change") - 1, "final_stint").alias("last"),
     )
     return expand_ranges(ranges, "game_id", "stint_no", F.col("first"), F.col("last"))

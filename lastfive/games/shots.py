@@ -8,6 +8,7 @@ from lastfive.functions import events
 from lastfive.functions.common import sum_where
 from lastfive.functions.events import is_somebody, is_type
 from lastfive.games.timeline import timeline
+from lastfive.operators.partitions import splittable
 from lastfive.operators.sequences import sequences
 from lastfive.scoring.situations import is_late_period
 from lastfive.workspace import checkpoint
@@ -116,7 +117,7 @@ def is_assisted_basket() -> Column:
 def with_share_of_scorer(pairs: DataFrame) -> DataFrame:
     """Add the share of the scorer's assisted baskets that each passer set up."""
     per_scorer = pairs.groupBy("scorer_id").agg(F.sum("assists").alias("received"))
-    return pairs.join(per_scorer, "scorer_id").select(
+    return pairs.join(splittable(per_scorer), "scorer_id").select(
         *pairs.columns, (F.col("assists") / F.col("received")).alias("share_of_scorer")
     )
 

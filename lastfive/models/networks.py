@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lastfive.operators.components import connected_components
 from lastfive.operators.fixed_point import solve_fixed_point
+from lastfive.operators.partitions import splittable
 from lastfive.workspace import store
 
 
@@ -47,7 +48,7 @@ def teammate_groups(rosters: DataFrame) -> DataFrame:
     """
     squad = ["game_id", "team_id"]
     anchors = rosters.groupBy(*squad).agg(F.min("player_id").alias("b"))
-    edges = rosters.join(anchors, squad).select(F.col("player_id").alias("a"), "b")
+    edges = rosters.join(splittable(anchors), squad).select(F.col("player_id").alias("a"), "b")
     linked = connected_components(edges).toDF("player_id", "group_id")
     sizes = linked.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     return (
@@ -55,6 +56,6 @@ def teammate_groups(rosters: DataFrame) -> DataFrame:
         .distinct()
         .join(linked, "player_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "player_id"))
-        .join(sizes, "group_id", "left")
+        .join(splittable(sizes), "group_id", "left")
         .select("player_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
     )

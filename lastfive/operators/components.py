@@ -7,6 +7,7 @@ neighbours with a minimum and a join, so neither long chains nor hubs are a prob
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastfive.operators.partitions import splittable
 from lastfive.operators.passes import PassTables
 
 
@@ -32,13 +33,13 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
-    least = links.groupBy("high").agg(F.min("low")).toDF("low", "least")
+    least = splittable(links.groupBy("high").agg(F.min("low")).toDF("low", "least"))
     return links.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    least = splittable(links.groupBy("high").agg(F.min("low").alias("least")))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return links.join(least, "high").select(moved, "least").toDF("high", "low").distinct()
 

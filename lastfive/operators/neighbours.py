@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastfive.operators.partitions import splittable
 from lastfive.operators.ranking import top_per_group
 from lastfive.workspace import checkpoint, ship_with_tasks
 
@@ -115,7 +116,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 512) -> DataF
     nearest = found.groupBy("vector").agg(F.slice(merged, 1, wanted).alias("nearest"))
     others = F.slice(F.filter("nearest", lambda entry: entry["neighbour_id"] != F.col("id")), 1, k)
     return (
-        points.join(nearest, "vector")
+        points.join(splittable(nearest), "vector")
         .select("id", F.posexplode(others))
         .select("id", (F.col("pos") + 1).alias("place"), "col.neighbour_id", "col.distance")
     )

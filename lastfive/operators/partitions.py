@@ -1,4 +1,4 @@
-"""Partition counts for steps whose work is much larger than their input."""
+"""Help Spark's adaptive execution to keep tasks evenly loaded."""
 
 from pyspark.sql import DataFrame
 
@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's number of shuffle partitions.
 
-    Naming it in a `repartition` keeps Spark from merging partitions just because they are small.
+    Naming it in a `repartition` keeps Spark from merging small partitions that hold much work.
     """
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def splittable(totals: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join, on its own keys, with rows in which one key may be hot.
+
+    Spark splits the hot key of a join only if both sides come straight from a shuffle. Left alone,
+    it would join an aggregate where it was computed, and give all of that key's rows to one task.
+    """
+    return totals.hint("rebalance")

@@ -9,6 +9,7 @@ from lastfive.functions.common import holds, sum_where
 from lastfive.functions.labels import base_label
 from lastfive.functions.weights import label_trait, milli_as_wins, units_as_wins
 from lastfive.games.timeline import side_sign, timeline, with_sides
+from lastfive.operators.partitions import splittable
 from lastfive.operators.sequences import previous, running_sum
 from lastfive.rules import OTHER, UNKNOWN_PHASE
 from lastfive.scoring import situations
@@ -103,8 +104,8 @@ def name_variants(plays: DataFrame) -> DataFrame:
     )
     per_name = mentions.groupBy("player_name").agg(F.count("*").alias("ids_with_name"))
     return (
-        mentions.join(per_id, "player_id")
-        .join(per_name, "player_name")
+        mentions.join(splittable(per_id), "player_id")
+        .join(splittable(per_name), "player_name")
         .select(
             "player_id",
             "player_name",

@@ -14,6 +14,7 @@ from lastfive.functions.common import holds
 from lastfive.functions.events import game_time, is_somebody, is_type
 from lastfive.games import lineups
 from lastfive.games.timeline import side_sign
+from lastfive.operators.partitions import splittable
 from lastfive.operators.ranges import CHUNK, expand_ranges
 from lastfive.operators.ranking import top_per_group
 from lastfive.operators.sequences import Sequences, latest, previous, running_max
@@ -136,6 +137,7 @@ def _candidates(
     )
     sightings = in_plays.select(*starters.columns).unionByName(starters)
 
+    game_ends = stints.groupBy("game_id").agg(F.max("stint_no").alias("final_stint"))
     here, before, after = F.col("seen_in"), F.col("before"), F.col("after")
     sighting = F.struct("stint_no", "on_court")
     so_far = {"before": previous(sighting), "on_record": latest(F.col("recorded"), default=False)}
@@ -145,8 +147,7 @@ def _candidates(
         .scan({"after": previous(sighting)}, within=["player_id"], backward=True)
         .rows.where("on_court")
         .withColumnRenamed("stint_no", "seen_in")
-        .join(sides, _PLAYER)
-        .join(stints.groupBy("game_id").agg(F.max("stint_no").alias("final_stint")), "game_id")
+        .join(sides.join(splittable(game_ends), "game_id"), _PLAYER)
     )
     # A sighting covers the stints up to the next one, and those since a sighting off court.
     first = F.when(before["on_court"], here).otherwise(F.coalesce(before["stint_no"] + 1, F.lit(0)))

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from lastfive.operators.partitions import splittable
 from lastfive.operators.passes import PassTables
 from lastfive.plans.catalog import jobs
 from lastfive.workspace import new_folder, shared_folder
@@ -40,6 +41,18 @@ def test_top_lists_are_cut_before_their_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of("season_leaderboards"))
 
 
+@pytest.mark.parametrize(("prepare", "is_split"), [(splittable, True), (lambda rows: rows, False)])
+def test_joining_totals_back_splits_a_hot_key(spark, set_conf, capsys, prepare, is_split):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 10_000)
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", 10_000)
+    rows = spark.range(50_000).selectExpr("id", "if(id % 20 = 0, id, 0) AS key")
+    joined = rows.join(prepare(rows.groupBy("key").count()), "key")
+    assert len(joined.collect()) == 50_000
+    joined.explain()
+    assert ("skew=true" in capsys.readouterr().out) == is_split
+
+
 def test_a_loop_removes_its_own_old_tables_and_nothing_else(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("lastfive.workspace.shared_folder", lambda _: str(tmp_path))
     (tmp_path / "pass-of-another-run").mkdir()
