@@ -68,5 +68,4 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in jobs().items():
-        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:30}{inspect.getdoc(job)}" for name, job in jobs().items()))

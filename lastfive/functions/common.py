@@ -42,5 +42,7 @@ def clamp(value: Column, limit: int) -> Column:
 
 def lookup(mapping: Mapping, key: Column) -> Column:
     """The value that a small Python mapping holds for `key`, or null."""
+    if not mapping:
+        return F.lit(None)
     table = F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))
     return F.try_element_at(table, key)

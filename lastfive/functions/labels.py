@@ -71,7 +71,7 @@ def base_label(label: Column) -> Column:
 
 
 def _mentions(text: Column, words: tuple[str, ...]) -> Column:
-    return any_of(text.contains(word) for word in words)
+    return any_of(text.contains(word.upper()) for word in words)
 
 
 def _field_goal_label(value: int, time_suffix: Column, rules: Rules) -> Column:

@@ -60,7 +60,10 @@ def archetypes(profiles: Profiles, path: str, clusters: int = 6, seed: int = 1)
     if members.isEmpty():
         members = members.withColumn("cluster", F.lit(0))
     else:
-        k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster")
+        # The default solver fails when there are fewer distinct profiles than clusters.
+        k_means = KMeans(
+            k=clusters, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="cluster"
+        )
         members = k_means.fit(members).transform(members)
 
     # The centres are one row per cluster, so numbering and broadcasting them is safe.

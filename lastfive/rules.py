@@ -89,7 +89,7 @@ STANDARD_PHASES = (
 
 @dataclass(frozen=True)
 class Keywords:
-    """Upper-case substrings that mark a kind of play; any one of a kind's words is enough."""
+    """Substrings, in any letter case, that mark a kind of play. One match is enough."""
 
     three: tuple[str, ...] = ("3PT",)
     two: tuple[str, ...] = ("DUNK", "LAYUP", "SHOT")

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastfive.functions.parsing import clock_text, margin_text
@@ -74,18 +74,7 @@ def conform_plays(raw: DataFrame) -> DataFrame:
     missing = [name for name in PLAY_COLUMNS if name not in found]
     if missing:
         raise ValueError(f"Missing play columns: {', '.join(missing)}")
-
-    as_text = {"pctimestring": clock_text, "scoremargin": margin_text}
-    columns = []
-    for name, wanted_type in PLAY_COLUMNS.items():
-        raw_name, raw_type = found[name]
-        column = F.col(raw_name)
-        if raw_type != wanted_type and name in as_text:
-            column = as_text[name](column, raw_type)
-        elif raw_type != wanted_type:
-            column = column.try_cast(wanted_type)
-        columns.append(column.alias(name))
-    return raw.select(*columns)
+    return raw.select(*(_conform(name, *found[name]).alias(name) for name in PLAY_COLUMNS))
 
 
 def write_plays_csv(plays: DataFrame, folder: str) -> None:
@@ -108,3 +97,17 @@ def write_scores_csv(scores: DataFrame, folder: str) -> None:
 def read_scores_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read back an export of `write_scores_csv`."""
     return spark.read.schema(ddl(SCORE_COLUMNS)).options(**_DIALECT, **LOSSLESS).csv(folder)
+
+
+def _conform(name: str, raw_name: str, raw_type: str) -> Column:
+    column, wanted_type = F.col(raw_name), PLAY_COLUMNS[name]
+    if raw_type == wanted_type:
+        return column
+    if name == "pctimestring":
+        return clock_text(column, raw_type)
+    if name == "scoremargin":
+        return margin_text(column, raw_type)
+    if raw_type == "string":
+        # Data-frame tools write a column of integers with gaps as '12.0'.
+        column = F.substring_index(column, ".", 1)
+    return column.try_cast(wanted_type)

@@ -3,5 +3,5 @@
 Each job is a class that keeps its tables and its stream checkpoint under one path. `start` takes
 streaming DataFrames from any source and returns the running query; its keyword arguments are
 those of `DataStreamWriter.trigger`. Starting again on the same path resumes after a stop without
-losing or doubling input.
+losing or doubling input. Tables and checkpoint share their batch numbers, so keep them together.
 """

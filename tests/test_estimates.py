@@ -5,8 +5,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from lastfive.models import ratings, uncertainty
+from lastfive.models import ratings, styles, uncertainty
 from lastfive.models.styles import STATS
 from lastfive.plans import models, players
 from lastfive.plans.statements import statement
@@ -113,6 +114,18 @@ def test_archetypes(spark, league_dir):
     assert (found.distance**2).sum() <= 0.55 * (profiles**2).sum().sum()
 
 
+def test_players_with_equal_profiles_share_one_archetype(spark, tmp_path):
+    box_scores = spark.range(12).select(
+        (F.col("id") % 4).alias("player_id"),
+        F.col("id").alias("game_id"),
+        *(F.lit(1).alias(stat) for stat in STATS),
+    )
+    found = styles.archetypes(styles.profiles(box_scores), str(tmp_path))
+    assert rows_of(found) == [(player, 3, 1, 0.0) for player in range(4)]
+    assert spark.read.parquet(str(tmp_path / "centres")).first().centre == [0.0] * len(STATS)
+    assert spark.read.parquet(str(tmp_path / "scaling")).first().points == (1.0, 0.0)
+
+
 def test_participation_counts(spark, data_dir):
     clutch = stated(data_dir, "clutch_rows", "JOIN games USING (game_id)")
     found = players.approx_clutch_participation(spark, data_dir).collect()

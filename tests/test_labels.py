@@ -72,7 +72,7 @@ def test_visitor_fix_judges_from_the_shooting_side(spark):
 
 
 def test_own_keywords(spark):
-    rules = Rules(keywords=Keywords(two=("JUMPER",), assist=(" AST)",), block=()))
+    rules = Rules(keywords=Keywords(two=("jumper",), assist=(" AST)",), block=()))
     cases = {
         play("Easton Fadeaway Jumper"): "Made 2-Point Shot",
         play("Jumper (Bell 2 AST)", "BLOCK"): "Assist; Made 2-Point Shot",

@@ -62,6 +62,16 @@ def test_play_types(spark, league_dir):
     assert (coded.predicted_type == coded.eventmsgtype).mean() >= 0.97
 
 
+@pytest.mark.parametrize(("training_code", "predicted"), [(-7, -7), (None, None)])
+def test_play_types_with_one_code_or_none_to_learn(spark, tmp_path, training_code, predicted):
+    plays = [
+        {"game_id": 1, "eventnum": 1, "eventmsgtype": training_code},
+        {"game_id": 5, "eventnum": 1, "eventmsgtype": 1, "homedescription": "Dunk"},
+    ]
+    found = models.play_type_classifier(spark, write_tables(tmp_path, {"plays": plays}))
+    assert rows_of(found)[-1] == (5, 1, 1, predicted)
+
+
 def test_held_out_results_do_not_reach_the_predictions(spark, odd_dir, tmp_path):
     tables = odd_tables()
     for game in tables["games"]:

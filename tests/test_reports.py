@@ -44,6 +44,12 @@ def test_each_fix_is_its_own_switch(spark, one_file, rules, changed):
     assert scores == {**dict(row[2:] for row in LEADERBOARD), **changed}
 
 
+def test_own_limits_and_weights_without_phases(spark, one_file):
+    rules = Rules(max_margin=7, max_seconds=210, phases=(), weights={"Made 2-Point Shot": 1000})
+    leaderboard = rows_of(run_leaderboard(spark, one_file, rules))
+    assert leaderboard == [(1, 1, "Ames", 2.0), (2, 2, "Bell", 1.0)]
+
+
 def test_a_folder_counts_only_its_own_csv_files(spark, tmp_path):
     folder = tmp_path / "season [1]"
     (folder / "nested.csv").mkdir(parents=True)
@@ -54,6 +60,12 @@ def test_a_folder_counts_only_its_own_csv_files(spark, tmp_path):
     assert rows_of(run_leaderboard(spark, str(folder))) == LEADERBOARD
 
 
+@pytest.mark.parametrize("infer_types", [False, True])
+def test_ids_written_as_decimals(spark, tmp_path, infer_types):
+    (tmp_path / "a.csv").write_text(csv_text(LINES).replace(",1,Ames,", ",1.0,Ames,"))
+    assert rows_of(run_leaderboard(spark, str(tmp_path), infer_types=infer_types)) == LEADERBOARD
+
+
 def test_no_matching_file(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No CSV file"):
         read_plays_csv(spark, str(tmp_path))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lastfive.functions.parsing import epoch_micros
 from lastfive.plans.inputs import Inputs
 from lastfive.plans.statements import statement
 from lastfive.streaming.games import ClutchSpellAlerts, LiveScoreboard
@@ -10,6 +11,7 @@ from lastfive.streaming.ingest import DeliveryWatcher, PlayIngest
 from lastfive.streaming.monitoring import FeedMonitor, RevisionMatcher
 from lastfive.streaming.replay import Feed, replay
 from lastfive.streaming.scores import LiveScores, RevisedLeaderboard
+from lastfive.streaming.sinks import start_query
 from tests.comparing import assert_matches_sql, rows_of
 from tests.hand_scored import LINES, csv_text
 
@@ -75,6 +77,22 @@ def test_matches_whichever_side_comes_first(spark, odd_dir, tmp_path):
     assert_matches_sql(job.matches(), statement("stream_revision_match"), odd_dir)
 
 
+def test_a_feed_releases_all_rows_in_time_order(spark, odd_dir, tmp_path):
+    plays, spans = Inputs(spark, odd_dir).plays, []
+
+    def note(batch, _):
+        moment = epoch_micros(F.col("received_at"))
+        spans.append(batch.agg(F.min(moment), F.max(moment), F.count("*")).first())
+
+    def start(stream, **trigger):
+        return start_query(stream, note, str(tmp_path), trigger)
+
+    replay(start, Feed(plays, "received_at", batches=3))
+    bounds = [moment for first, last, _ in spans for moment in (first, last)]
+    assert len(spans) == 3 and bounds == sorted(bounds)
+    assert sum(rows for _, _, rows in spans) == plays.count()
+
+
 def test_each_delivered_file_is_loaded_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
