@@ -87,14 +87,23 @@ class IncrementalScorer:
         self.scores = ScoreStore(spark, path, rules)
 
     def load(self, batch: int, plays: DataFrame) -> None:
-        """Take in one load. A load that is finished is skipped, and a stopped one is completed."""
+        """Take in one load. A load that is finished is skipped, and a stopped one is completed.
+
+        Raises ValueError if an earlier load was stopped and has not been run again.
+        """
         if self.scores.versions.has(batch):
             return
+        started = max(self.late_plays.finished_batches(), default=batch)
+        if started < batch and not self.scores.versions.has(started):
+            raise ValueError(f"Load {started} is unfinished; run it again before load {batch}")
         late = plays.where(is_late_period(self.scores.rules))
         self.scores.rescore(batch, *append_and_recall(self.late_plays, batch, late))
 
     def load_by_year(self, plays: DataFrame) -> None:
-        """Take in one load per calendar year of `received_at`, oldest first, numbered by year."""
+        """Take in one load per calendar year of `received_at`, oldest first, numbered by year.
+
+        A year is loaded once, so pass only years that are over.
+        """
         received = F.col("received_at")
         years = plays.select(F.year(received)).distinct().collect()
         for (year,) in sorted(years):

@@ -39,12 +39,20 @@ def stint_timeline(plays: DataFrame, games: DataFrame, *extra: str) -> Sequences
     return with_sides(numbered, games)
 
 
-def stints(plays: DataFrame, games: DataFrame, rosters: DataFrame) -> DataFrame:
-    """One row per stint: both teams, their lineups as sorted id arrays, its time and its points."""
+def stints(
+    plays: DataFrame, games: DataFrame, rosters: DataFrame, *, clutch_only: bool = False
+) -> DataFrame:
+    """One row per stint: both teams, their lineups as sorted id arrays, its time and its points.
+
+    `clutch_only` keeps the stints with clutch seconds or points, and builds no earlier lineups.
+    """
     state = with_step_seconds(stint_timeline(plays, games))
-    totals = checkpoint(_stint_totals(state))
-    lineups = lineups_of(_on_court(state, totals, rosters))
-    return totals.join(lineups, ["game_id", "stint_no"], "left").select(
+    totals = wanted = checkpoint(_stint_totals(state))
+    if clutch_only:
+        wanted = totals.where((F.col("clutch_seconds") > 0) | (F.col("clutch_net_points") != 0))
+    squads = rosters.dropDuplicates(["game_id", "player_id"])
+    lineups = lineups_of(_on_court(_spells(state, totals, squads), squads, wanted))
+    return wanted.join(lineups, ["game_id", "stint_no"], "left").select(
         "game_id",
         "stint_no",
         "home_team_id",
@@ -130,7 +138,6 @@ def closing_lineups(stints: DataFrame, limit: int = 3) -> DataFrame:
     """The five-player units that each team keeps on court longest in clutch time."""
     units = (
         team_stints(stints.where("is_complete"))
-        .where((F.col("clutch_seconds") > 0) | (F.col("clutch_net_points") != 0))
         .groupBy("team_id", lineup_text("lineup"))
         .agg(
             F.count_distinct(F.when(F.col("clutch_seconds") > 0, F.col("game_id"))).alias(
@@ -163,14 +170,10 @@ def _stint_totals(state: Sequences) -> DataFrame:
     )
 
 
-def _on_court(state: Sequences, totals: DataFrame, rosters: DataFrame) -> DataFrame:
-    """One row per stint and rostered player on court.
-
-    A start or an entry puts a player on court until the next substitution that names them.
-    """
-    squad = rosters.dropDuplicates(["game_id", "player_id"])
+def _spells(state: Sequences, totals: DataFrame, squads: DataFrame) -> DataFrame:
+    """Each start or entry of a player, with the stint of the next substitution that names them."""
     player = F.col("player_id")
-    starts = squad.where("is_starter").select(
+    starts = squads.where("is_starter").select(
         "game_id", "player_id", F.lit(0).alias("stint_no"), F.lit(True).alias("enters")
     )
     substitutions = (
@@ -182,21 +185,25 @@ def _on_court(state: Sequences, totals: DataFrame, rosters: DataFrame) -> DataFr
             "game_id", "player_id", "stint_no", (player == F.col("entering_id")).alias("enters")
         )
     )
-    spells = (
+    return (
         state.derive(starts.unionByName(substitutions), ["stint_no"])
         .scan({"next_change": previous(F.col("stint_no"))}, within=["player_id"], backward=True)
         .rows.where("enters")
     )
-    game_ends = totals.groupBy("game_id", "home_team_id", "visitor_team_id").agg(
-        F.max("stint_no").alias("final_stint")
+
+
+def _on_court(spells: DataFrame, squads: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row per rostered player on court, from each game's first wanted stint to its last."""
+    spans = wanted.groupBy("game_id", "home_team_id", "visitor_team_id").agg(
+        F.min("stint_no").alias("first_wanted"), F.max("stint_no").alias("last_wanted")
     )
-    rostered = squad.join(splittable(game_ends), "game_id")
+    rostered = squads.join(splittable(spans), "game_id")
     ranges = spells.join(rostered, ["game_id", "player_id"]).select(
         "game_id",
         "player_id",
         (F.col("team_id") == F.col("home_team_id")).alias("is_home"),
         (F.col("team_id") == F.col("visitor_team_id")).alias("is_visitor"),
-        F.col("stint_no").alias("first"),
-        F.coalesce(F.col("next_change") - 1, "final_stint").alias("last"),
+        F.greatest("stint_no", "first_wanted").alias("first"),
+        F.least(F.col("next_change") - 1, "last_wanted").alias("last"),
     )
     return expand_ranges(ranges, "game_id", "stint_no", F.col("first"), F.col("last"))

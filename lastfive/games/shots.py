@@ -11,6 +11,7 @@ from lastfive.games.timeline import timeline
 from lastfive.operators.partitions import splittable
 from lastfive.operators.sequences import sequences
 from lastfive.scoring.situations import is_late_period
+from lastfive.sources.schemas import PLAY_KEY
 from lastfive.workspace import checkpoint
 
 
@@ -104,8 +105,23 @@ def shot_streaks(plays: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
-def is_assisted_basket() -> Column:
-    """A made shot that names a scorer and a different passer."""
+def assist_pairs(plays: DataFrame) -> DataFrame:
+    """Assists and points per passer and scorer, overall and in clutch time."""
+    return _per_pair(
+        timeline(plays, "player2_id", only=_is_assisted_basket()).rows,
+        F.sum("points").alias("points"),
+        F.count_if("is_clutch").alias("clutch_assists"),
+        sum_where(F.col("is_clutch"), "points").alias("clutch_points"),
+    )
+
+
+def assist_network(plays: DataFrame) -> DataFrame:
+    """Only the counts and shares of `assist_pairs`, which need no text, clock or margin."""
+    baskets = plays.where(_is_assisted_basket()).select(*PLAY_KEY, "player1_id", "player2_id")
+    return _per_pair(baskets.distinct())
+
+
+def _is_assisted_basket() -> Column:
     return (
         is_type(play_types.MADE_SHOT)
         & is_somebody("player1_id")
@@ -114,23 +130,13 @@ def is_assisted_basket() -> Column:
     )
 
 
-def with_share_of_scorer(pairs: DataFrame) -> DataFrame:
-    """Add the share of the scorer's assisted baskets that each passer set up."""
+def _per_pair(baskets: DataFrame, *more_totals: Column) -> DataFrame:
+    """Count baskets per passer and scorer, and add each passer's share of the scorer's baskets."""
+    passer, scorer = F.col("player2_id").alias("passer_id"), F.col("player1_id").alias("scorer_id")
+    pairs = checkpoint(
+        baskets.groupBy(passer, scorer).agg(F.count("*").alias("assists"), *more_totals)
+    )
     per_scorer = pairs.groupBy("scorer_id").agg(F.sum("assists").alias("received"))
     return pairs.join(splittable(per_scorer), "scorer_id").select(
         *pairs.columns, (F.col("assists") / F.col("received")).alias("share_of_scorer")
     )
-
-
-def assist_pairs(plays: DataFrame) -> DataFrame:
-    """Assists and points per passer and scorer, overall and in clutch time."""
-    baskets = timeline(plays, "player2_id", only=is_assisted_basket()).rows
-    pairs = baskets.groupBy(
-        F.col("player2_id").alias("passer_id"), F.col("player1_id").alias("scorer_id")
-    ).agg(
-        F.count("*").alias("assists"),
-        F.sum("points").alias("points"),
-        F.count_if("is_clutch").alias("clutch_assists"),
-        sum_where(F.col("is_clutch"), "points").alias("clutch_points"),
-    )
-    return with_share_of_scorer(checkpoint(pairs))

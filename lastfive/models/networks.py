@@ -10,7 +10,7 @@ from lastfive.workspace import store
 
 
 def assist_pagerank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
-    """PageRank over `assist_pairs`, in which each scorer passes its score on to its passers.
+    """PageRank over `assist_network`, in which each scorer passes its score on to its passers.
 
     Every score is within the relative `tolerance` of its true value. Ids that never score off an
     assist spread their score evenly. That only rescales all scores, so it is left to the end.

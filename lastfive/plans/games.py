@@ -97,4 +97,4 @@ def clutch_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closing_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three units that each team relies on most in clutch time, and how they fare."""
-    return lineups.closing_lineups(Inputs(spark, data_dir).stints())
+    return lineups.closing_lineups(Inputs(spark, data_dir).stints(clutch_only=True))

@@ -69,6 +69,7 @@ class Inputs:
         """The credits per registered player and listed game."""
         return standings.game_totals(self.credits(), self.games, self.table("players"))
 
-    def stints(self) -> DataFrame:
+    def stints(self, *, clutch_only: bool = False) -> DataFrame:
         """The stretches between substitutions, with their lineups."""
-        return lineups.stints(self.plays, self.games, self.table("game_rosters"))
+        rosters = self.table("game_rosters")
+        return lineups.stints(self.plays, self.games, rosters, clutch_only=clutch_only)

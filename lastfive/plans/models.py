@@ -23,7 +23,7 @@ from lastfive.workspace import checkpoint, new_folder
 
 def assist_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playmakers by their centrality in the network of assists."""
-    return networks.assist_pagerank(shots.assist_pairs(Inputs(spark, data_dir).plays))
+    return networks.assist_pagerank(shots.assist_network(Inputs(spark, data_dir).plays))
 
 
 def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,11 +119,10 @@ def clutch_shot_making(spark: SparkSession, data_dir: str) -> DataFrame:
 def play_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type codes learned from text, for plays without one and for a held-out fifth of the games."""
     plays = Inputs(spark, data_dir).plays.select(*PLAY_KEY, "eventmsgtype", *play_type_model.TEXTS)
-    distinct = checkpoint(plays.distinct())
     held_out = F.col("game_id") % 5 == 0
-    asked = distinct.where(held_out | F.col("eventmsgtype").isNull())
+    asked = plays.where(held_out | F.col("eventmsgtype").isNull()).distinct()
     path = new_folder(spark, "play-type-model")
-    if play_type_model.train(distinct.where(~held_out), path):
+    if play_type_model.train(plays.where(~held_out).distinct(), path):
         answered = play_type_model.predict(asked, path)
     else:
         answered = asked.withColumn("predicted_type", F.lit(None).cast("int"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastfive.plans.inputs import Inputs
 from lastfive.scoring.situations import SITUATION_COLUMNS
-from lastfive.sources.delivery_files import percent_decoded, write_files
+from lastfive.sources.delivery_files import delivered_name, write_files
 from lastfive.sources.schemas import PLAY_COLUMNS, PLAY_KEY
 from lastfive.streaming.games import ClutchSpellAlerts, LiveScoreboard
 from lastfive.streaming.ingest import DeliveryWatcher, PlayIngest
@@ -78,7 +78,7 @@ def stream_delivery_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     share = min(math.ceil(files / REPLAY_BATCHES), (files - 1) // (REPLAY_BATCHES - 1))
     job = DeliveryWatcher(spark, new_folder(spark, "delivery"))
     job.start(folder, files_per_batch=max(share, 1), availableNow=True).awaitTermination()
-    return job.tables.file_summary().withColumn("file_name", percent_decoded("file_name"))
+    return job.tables.file_summary().withColumn("file_name", delivered_name("file_name"))
 
 
 def _play_feed(spark: SparkSession, data_dir: str, *columns: str) -> Feed:

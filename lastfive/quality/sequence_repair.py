@@ -58,10 +58,10 @@ def repaired_plays(plays: DataFrame, repairs: DataFrame) -> DataFrame:
     }
     return (
         plays.drop("period", "pctimestring", "scoremargin")
-        .dropDuplicates(list(PLAY_KEY))
         .join(repairs, list(PLAY_KEY))
         .withColumns(mended)
         .select(*plays.columns)
+        .distinct()
     )
 
 

@@ -19,13 +19,10 @@ from lastfive.workspace import checkpoint, ship_with_tasks
 ship_with_tasks(__name__)
 
 _BLOCK = ["file_name", "block_start"]
-# What would hide a file from Spark, lead out of its folder or be mistaken for an escape.
-_UNSAFE_IN_NAME = re.compile(r"^[._]|[/:%\x00]")
-
-
-def percent_decoded(name: str) -> Column:
-    """A file name with its %XX escapes undone. A plus sign stands for itself."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+# A restored file's name gets a %XX escape for each character that a path cannot hold, and a leading
+# tilde if it would be empty or hidden from Spark.
+_NEEDS_ESCAPE = re.compile(r"[/:%\x00]")
+_NEEDS_TILDE = re.compile(r"^(?=[._~]|\Z)")
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -37,7 +34,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     text = spark.read.text([*map(escape_glob, paths)], lineSep="\n", pathGlobFilter="*.csv")
     rows = checkpoint(
         text.select(
-            percent_decoded("_metadata.file_name").alias("file_name"),
+            _percent_decoded(F.col("_metadata.file_name")).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row_id"),
             F.regexp_replace("value", r"\r\z", "").alias("line_text"),
@@ -57,9 +54,9 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def write_files(lines: DataFrame, folder: str) -> int:
     """Restore a delivery as files in a new folder. Returns how many end in '.csv'.
 
-    Files keep their names, with %XX escapes for unsafe characters. Spark's writers choose their own
-    names, so tasks stream the lines out through Arrow. A file gets its name only when it is whole,
-    and a retried task writes the same file again.
+    Files keep their names unless these are unsafe; see `delivered_name`. Spark's writers choose
+    their own names, so tasks stream the lines out through Arrow. A file gets its name only when it
+    is whole, and a retried task writes the same file again.
     """
     if names_in(lines.sparkSession, folder):
         raise FileExistsError(f"{folder} is not empty")
@@ -73,11 +70,23 @@ def write_files(lines: DataFrame, folder: str) -> int:
     return written.agg(F.count_if(F.col("file_name").endswith(".csv"))).first()[0]
 
 
+def delivered_name(file_name: str) -> Column:
+    """The name in the delivery of a file that `write_files` wrote."""
+    return _percent_decoded(F.regexp_replace(file_name, "^~", ""))
+
+
+def _safe_name(name: str) -> str:
+    return _NEEDS_TILDE.sub("~", _NEEDS_ESCAPE.sub(lambda found: quote(found[0], safe=""), name))
+
+
+def _percent_decoded(name: Column) -> Column:
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = FileSystem.from_uri(quote(folder.replace("s3a:", "s3:", 1), safe=":/@"))
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for name, file_rows in groupby(rows, key=itemgetter(0)):
-        safe_name = _UNSAFE_IN_NAME.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name) or "%"
         unfinished = f"{root}/.{uuid.uuid4().hex}"
         with file_system.open_output_stream(unfinished, buffer_size=1 << 20) as file:
             for position, (_, line_no, text) in enumerate(file_rows):
@@ -85,5 +94,5 @@ def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator
                     # A lost first line stays lost; the next line must not pass for the header.
                     file.write(b"\r\n")
                 file.write(f"{text}\r\n".encode())
-        file_system.move(unfinished, f"{root}/{safe_name}")
+        file_system.move(unfinished, f"{root}/{_safe_name(name)}")
         yield pa.record_batch({"file_name": [name]})

@@ -205,7 +205,7 @@ def _file_lines(dice: random.Random, plays: list[dict]) -> list[dict]:
         "wide.csv": header + ",extra",
         "narrow.csv": header.rpartition(",")[0],
         "broken.csv": header + ',"open',
-        "blank.csv": "",
+        ".csv": "",
         "headless.csv": None,
         "upper.CSV": header,
         "a.csv.bak": header,

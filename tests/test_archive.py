@@ -70,6 +70,8 @@ def test_a_late_margin_rescores_only_its_game_and_a_stopped_load_resumes(
 
     resumed = IncrementalScorer(spark, str(tmp_path))
     assert resumed.scores.versions.finished_batches() == [1]
+    with pytest.raises(ValueError, match="Load 2 is unfinished"):
+        resumed.load(3, first)
     for batch, plays in [(1, first), (2, blowout), (2, blowout)]:
         resumed.load(batch, plays)
 
