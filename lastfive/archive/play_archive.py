@@ -7,7 +7,7 @@ from lastfive.archive.touched_games import touched_games
 from lastfive.functions.common import all_of, holds
 from lastfive.operators.ranking import last_per_key
 from lastfive.scoring.situations import by_game
-from lastfive.sources.batch_tables import KeyedTable, RowFilter, all_rows
+from lastfive.sources.batch_tables import ALL_ROWS, KeyedTable, RowFilter
 from lastfive.sources.delivery import last_delivered
 from lastfive.sources.schemas import PLAY_COLUMNS, PLAY_KEY, TABLES
 
@@ -25,7 +25,7 @@ class PlayArchive:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         columns = {**TABLES["play_revisions"], "origin": "string"}
-        self.table = KeyedTable(spark, path, columns, PLAY_KEY)
+        self.table = KeyedTable(spark, path, columns, PLAY_KEY, bucket_by="game_id")
 
     def create(self, plays: DataFrame) -> None:
         """Store the distinct plays as the starting archive, unless that is done."""
@@ -51,7 +51,7 @@ class PlayArchive:
     def merge_revisions(self, batch: int, revisions: DataFrame) -> RowFilter:
         """Apply corrections that are newer than the stored ones. Returns their games' filter."""
         touched = touched_games(revisions)
-        stored = touched(self.table.read(batch - 1)).where(F.col("revision_id").isNotNull())
+        stored = self.table.read(batch - 1, touched).where(F.col("revision_id").isNotNull())
         newest = last_per_key(revisions, PLAY_KEY, _REVISION_ORDER)
         stored_stamp, new_stamp = (
             F.struct(*(side[column] for column in _REVISION_ORDER)) for side in (stored, newest)
@@ -62,7 +62,7 @@ class PlayArchive:
         self.table.write(batch, changes.sortWithinPartitions(*PLAY_KEY))
         return touched
 
-    def plays(self, upto: int | None = None, only: RowFilter = all_rows) -> DataFrame:
+    def plays(self, upto: int | None = None, only: RowFilter = ALL_ROWS) -> DataFrame:
         """The plays as of a merge, each with its `origin` and the `revision_id` that set it."""
         remaining = self.table.current(upto, only).where(~holds(F.col("is_delete")))
         return remaining.select(*PLAY_COLUMNS, "origin", "revision_id")

@@ -16,7 +16,7 @@ from lastfive.rules import STANDARD, Rules
 from lastfive.scoring.leaderboards import PLAYER_PHASE
 from lastfive.scoring.ledger import player_credits
 from lastfive.scoring.situations import is_late_period
-from lastfive.sources.batch_tables import BatchTable, RowFilter, VersionedTable, all_rows
+from lastfive.sources.batch_tables import ALL_ROWS, BatchTable, RowFilter, VersionedTable
 from lastfive.sources.schemas import PLAY_COLUMNS
 
 _AMOUNTS = ("credit_count", "weight_milli", "score_units")
@@ -34,11 +34,10 @@ class ScoreStore:
     def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD) -> None:
         self.rules = rules
         self.versions = VersionedTable(spark, f"{path}/versions", _TOTAL_COLUMNS)
-        self.adjustments = BatchTable(
-            spark, f"{path}/adjustments", {"game_id": "bigint", **_TOTAL_COLUMNS}
-        )
+        per_game = {"game_id": "bigint", **_TOTAL_COLUMNS}
+        self.adjustments = BatchTable(spark, f"{path}/adjustments", per_game, bucket_by="game_id")
 
-    def rescore(self, batch: int, plays: DataFrame, touched: RowFilter = all_rows) -> None:
+    def rescore(self, batch: int, plays: DataFrame, touched: RowFilter = ALL_ROWS) -> None:
         """Store a new version, given all present plays of the touched games.
 
         A game's adjustment is what its credits are now, less all that was booked for it before.
@@ -48,7 +47,7 @@ class ScoreStore:
             return
         per_game = ("game_id", *PLAYER_PHASE)
         earned = player_credits(plays, self.rules).withColumn("credit_count", F.lit(1))
-        reversed_bookings = touched(self.adjustments.read(batch - 1)).withColumns(
+        reversed_bookings = self.adjustments.read(batch - 1, touched).withColumns(
             {amount: -F.col(amount) for amount in _AMOUNTS}
         )
         changed = any_of(F.col(amount) != 0 for amount in _AMOUNTS)
@@ -83,7 +82,7 @@ class IncrementalScorer:
     """Keeps scores current over successive loads of plays, however late or out of order."""
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD) -> None:
-        self.late_plays = BatchTable(spark, f"{path}/late_plays", PLAY_COLUMNS)
+        self.late_plays = BatchTable(spark, f"{path}/late_plays", PLAY_COLUMNS, bucket_by="game_id")
         self.scores = ScoreStore(spark, path, rules)
 
     def load(self, batch: int, plays: DataFrame) -> None:

@@ -14,7 +14,8 @@ class SeasonArchive:
     """A load replaces the seasons it contains, all at once, and leaves the others untouched."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = PartitionedTable(spark, path, {**TABLES["plays"], **_LAYOUT}, list(_LAYOUT))
+        columns = {**TABLES["plays"], **_LAYOUT}
+        self.table = PartitionedTable(spark, path, columns, partition_by=list(_LAYOUT))
 
     def load(self, batch: int, plays: DataFrame, games: DataFrame) -> None:
         """Store the distinct plays. Those of unlisted games go under a null season."""

@@ -1,6 +1,7 @@
 """Limit the work of an update to the games that it touches."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lastfive.sources.batch_tables import BatchTable, RowFilter
 from lastfive.sources.schemas import PLAY_KEY
@@ -12,17 +13,18 @@ MAX_LISTED_GAMES = 2_000
 def touched_games(rows: DataFrame, max_listed: int = MAX_LISTED_GAMES) -> RowFilter:
     """A filter that keeps, of any table with a `game_id`, the games that occur in `rows`.
 
-    A live batch touches few games. Their ids become a predicate that Parquet checks against its
-    statistics, which skips most of a table that is sorted by game. More ids than `max_listed` stay
-    on the executors, and the filter is a semi join.
+    A live batch touches few games. Their ids pick the buckets to open, and become a predicate that
+    Parquet checks against its statistics. More ids than `max_listed` stay on the executors, and the
+    filter is a semi join.
     """
     games = rows.select("game_id").distinct()
-    listed = games.take(max_listed + 1)
-    if len(listed) > max_listed:
+    hashes = dict(games.select("game_id", F.hash("game_id")).take(max_listed + 1))
+    if len(hashes) > max_listed:
         games = checkpoint(games)
-        return lambda table: table.join(games, "game_id", "left_semi").select(*table.columns)
-    ids = ", ".join(f"{game.game_id}L" for game in listed)
-    return lambda table: table.where(f"game_id IN ({ids})" if listed else "false")
+        return RowFilter(lambda table: table.join(games, "game_id", "semi").select(*table.columns))
+    ids = ", ".join(f"{game_id}L" for game_id in hashes)
+    listed = f"game_id IN ({ids})" if ids else "false"
+    return RowFilter(lambda table: table.where(listed), set(hashes.values()))
 
 
 def append_and_recall(
@@ -31,4 +33,4 @@ def append_and_recall(
     """Store a batch of plays. Returns all stored rows of its games so far, and their filter."""
     table.write(batch, rows.sortWithinPartitions(*PLAY_KEY))
     touched = touched_games(table.read_batch(batch))
-    return touched(table.read(batch)), touched
+    return table.read(batch, touched), touched

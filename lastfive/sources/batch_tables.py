@@ -4,29 +4,45 @@ Each write goes to a folder of its own, `batch=<number>/attempt=<random>`, and c
 Spark has put its `_SUCCESS` marker there. Readers never see half a batch, a stopped write leaves
 nothing to undo, and writing a finished batch again does nothing. Nothing is renamed or deleted,
 so this also holds on object stores. A table has one writer at a time.
+
+The bulk of a table lies in its snapshot. If the table has a `bucket_by` column, the snapshot is
+partitioned by that column's hash, and a read of a few values opens only their partitions.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import KW_ONLY, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lastfive.functions.common import all_of
+from lastfive.operators.partitions import shuffle_partitions
 from lastfive.operators.ranking import last_per_key
 from lastfive.sources.files import escape_glob, matching_files, matching_folders
 from lastfive.sources.schemas import Columns, ddl
 
-RowFilter = Callable[[DataFrame], DataFrame]
-
 _SNAPSHOT = "snapshot"
 _MARKER = re.compile(r"(?P<folder>.*/batch=(?P<batch>-?\d+)/attempt=(?P<kind>\w+)-\w+)/_SUCCESS")
 
 
-def all_rows(rows: DataFrame) -> DataFrame:
-    """The filter that keeps everything."""
-    return rows
+@dataclass(frozen=True)
+class RowFilter:
+    """Keeps the rows that have certain values in one column.
+
+    `hashes` are Spark's `hash` of those values, if they are few enough to list.
+    """
+
+    keep: Callable[[DataFrame], DataFrame]
+    hashes: Collection[int] | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return self.keep(rows)
+
+
+ALL_ROWS = RowFilter(lambda rows: rows)
 
 
 class _Write(NamedTuple):
@@ -35,16 +51,16 @@ class _Write(NamedTuple):
     folder: str
 
 
+@dataclass
 class BatchTable:
     """An append-only table. Rows are read back with the number of their `batch`."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, columns: Columns, partition_by: Sequence[str] = ()
-    ) -> None:
-        self.spark = spark
-        self.path = path
-        self.columns = columns
-        self.partition_by = partition_by
+    spark: SparkSession
+    path: str
+    columns: Columns
+    _: KW_ONLY
+    partition_by: Sequence[str] = ()
+    bucket_by: str | None = None
 
     def finished_batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
@@ -61,18 +77,34 @@ class BatchTable:
         """Store a batch unless it is finished. Columns that the rows lack are null."""
         newest = max(self.finished_batches(), default=None)
         if newest is None or batch > newest:
-            self._save(batch, rows, "rows")
+            self._save(batch, "rows", self._typed(rows), self.partition_by)
         elif not self.has(batch):
             raise ValueError(f"Batch {batch} cannot follow batch {newest} in {self.path}")
 
     def write_snapshot(self, batch: int, rows: DataFrame) -> None:
-        """Store the whole table as of a batch, unless that is done. It stands in for all before."""
-        if not any(write.batch == batch and write.is_snapshot for write in self._writes()):
-            self._save(batch, rows, _SNAPSHOT)
+        """Store the whole table as of a batch, unless that is done. It stands in for all before.
 
-    def read(self, upto: int | None = None) -> DataFrame:
-        """The rows of all finished batches, or of those up to and including a number."""
-        return self._load([write.folder for write in self._live_writes(upto)])
+        Rows should come shuffled by `bucket_by`, so that each task writes one bucket.
+        """
+        if any(write.batch == batch and write.is_snapshot for write in self._writes()):
+            return
+        rows, layout = self._typed(rows), self.partition_by
+        if self.bucket_by:
+            buckets = shuffle_partitions(rows)
+            bucket = F.concat(F.pmod(F.hash(self.bucket_by), buckets), F.lit(f"of{buckets}"))
+            layout = ["bucket", *layout]
+            rows = rows.withColumn("bucket", bucket).sortWithinPartitions(*layout, self.bucket_by)
+        self._save(batch, _SNAPSHOT, rows, layout)
+
+    def read(self, upto: int | None = None, only: RowFilter = ALL_ROWS) -> DataFrame:
+        """The rows of all finished batches, or of those up to and including a number.
+
+        In a table with buckets, `only` must filter by the `bucket_by` column.
+        """
+        snapshot, batches = self._live_folders(upto, only)
+        if snapshot and batches:
+            return only(self._load(snapshot).union(self._load(batches)))
+        return only(self._load(snapshot or batches))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch added."""
@@ -90,7 +122,9 @@ class BatchTable:
         to the owner of the table.
         """
         for batch in self.finished_batches()[-1:]:
-            self.write_snapshot(batch, self.current())
+            rows = self.current()
+            clustered = rows.hint("rebalance", self.bucket_by) if self.bucket_by else rows
+            self.write_snapshot(batch, clustered)
         live = self._live_writes(None)
         return [write.folder for write in self._writes() if write not in live]
 
@@ -110,16 +144,28 @@ class BatchTable:
         snapshots = [position for position, write in enumerate(writes) if write.is_snapshot]
         return writes[max(snapshots, default=0) :]
 
-    def _save(self, batch: int, rows: DataFrame, kind: str) -> None:
+    def _live_folders(self, upto: int | None, only: RowFilter) -> tuple[list[str], list[str]]:
+        """The folders that a filtered read needs from the snapshot, and from later batches."""
+        writes = self._live_writes(upto)
+        snapshot = [write.folder for write in writes if write.is_snapshot]
+        if snapshot and self.bucket_by and only.hashes is not None:
+            buckets = matching_folders(self.spark, f"{escape_glob(snapshot[0])}/bucket=*")
+            snapshot = [folder for folder in buckets if _holds_any(folder, only.hashes)]
+        return snapshot, [write.folder for write in writes if not write.is_snapshot]
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
-        typed = [
-            f"CAST({name if name in present else 'NULL'} AS {data_type}) AS {name}"
-            for name, data_type in self.columns.items()
-        ]
+        return rows.selectExpr(
+            *(
+                f"CAST({name if name in present else 'NULL'} AS {data_type}) AS {name}"
+                for name, data_type in self.columns.items()
+            )
+        )
+
+    def _save(self, batch: int, kind: str, rows: DataFrame, layout: Sequence[str]) -> None:
         (
-            rows.selectExpr(*typed)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .partitionBy(*layout)
             .parquet(f"{self.path}/batch={batch}/attempt={kind}-{uuid.uuid4().hex}")
         )
 
@@ -143,6 +189,7 @@ class VersionedTable(BatchTable):
         return self._load([write.folder for write in self._live_writes(upto)[-1:]]).drop("batch")
 
 
+@dataclass
 class KeyedTable(BatchTable):
     """A table in which a batch's rows replace earlier rows with the same key.
 
@@ -150,17 +197,11 @@ class KeyedTable(BatchTable):
     while the changes are few.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, columns: Columns, key: Sequence[str]
-    ) -> None:
-        super().__init__(spark, path, columns)
-        self.key = key
+    key: Sequence[str]
 
-    def current(self, upto: int | None = None, only: RowFilter = all_rows) -> DataFrame:
-        """The newest row per key, as of a batch. `only` must decide by key columns alone."""
-        writes = self._live_writes(upto)
-        snapshot = [write.folder for write in writes if write.is_snapshot]
-        batches = [write.folder for write in writes if not write.is_snapshot]
+    def current(self, upto: int | None = None, only: RowFilter = ALL_ROWS) -> DataFrame:
+        """The newest row per key, as of a batch. `only` must filter by a key column."""
+        snapshot, batches = self._live_folders(upto, only)
         if not batches:
             return only(self._load(snapshot)).drop("batch")
 
@@ -184,3 +225,9 @@ class PartitionedTable(BatchTable):
             for folder in matching_folders(self.spark, pattern):
                 newest[folder.rpartition("/")[2]] = folder
         return self._load(list(newest.values())).drop("batch")
+
+
+def _holds_any(bucket_folder: str, hashes: Collection[int]) -> bool:
+    """Whether a folder such as '.../bucket=3of200' is the bucket of any of the hashes."""
+    bucket, buckets = map(int, bucket_folder.rpartition("=")[2].split("of"))
+    return any(value % buckets == bucket for value in hashes)

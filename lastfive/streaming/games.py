@@ -11,7 +11,7 @@ from lastfive.functions.events import game_time
 from lastfive.games.flow import clutch_spells
 from lastfive.rules import STANDARD, Rules
 from lastfive.scoring.situations import SITUATION_COLUMNS, is_late_period, with_clock_and_margin
-from lastfive.sources.batch_tables import BatchTable, KeyedTable, RowFilter, all_rows
+from lastfive.sources.batch_tables import ALL_ROWS, BatchTable, KeyedTable, RowFilter
 from lastfive.sources.schemas import PLAY_COLUMNS
 from lastfive.streaming.sinks import start_query, table_sink
 
@@ -73,18 +73,19 @@ class ClutchSpellAlerts:
     def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD) -> None:
         self.path = path
         self.rules = rules
-        self.late_plays = BatchTable(
-            spark, f"{path}/late_plays", {name: PLAY_COLUMNS[name] for name in SITUATION_COLUMNS}
+        situation = {name: PLAY_COLUMNS[name] for name in SITUATION_COLUMNS}
+        self.late_plays = BatchTable(spark, f"{path}/late_plays", situation, bucket_by="game_id")
+        spell = {**_SPELL_KEY, **_SPELL_FACTS, "is_withdrawn": "boolean"}
+        self.announcements = KeyedTable(
+            spark, f"{path}/spells", spell, list(_SPELL_KEY), bucket_by="game_id"
         )
-        columns = {**_SPELL_KEY, **_SPELL_FACTS, "is_withdrawn": "boolean"}
-        self.announcements = KeyedTable(spark, f"{path}/spells", columns, list(_SPELL_KEY))
 
     def start(self, plays: DataFrame, **trigger: Any) -> StreamingQuery:
         """Follow a stream of plays."""
         late = plays.where(is_late_period(self.rules)).select(*SITUATION_COLUMNS)
         return start_query(late, self._take_batch, self.path, trigger)
 
-    def spells(self, upto: int | None = None, only: RowFilter = all_rows) -> DataFrame:
+    def spells(self, upto: int | None = None, only: RowFilter = ALL_ROWS) -> DataFrame:
         """The spells that stand, now or as of a batch."""
         return self.announcements.current(upto, only).where("NOT is_withdrawn").drop("is_withdrawn")
 

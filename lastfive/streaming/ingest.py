@@ -23,7 +23,8 @@ class PlayIngest:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self.table = BatchTable(spark, f"{path}/plays", {**PLAY_COLUMNS, "is_late": "boolean"})
+        columns = {**PLAY_COLUMNS, "is_late": "boolean"}
+        self.table = BatchTable(spark, f"{path}/plays", columns, bucket_by="game_id")
 
     def start(self, plays: DataFrame, **trigger: Any) -> StreamingQuery:
         """Follow a stream of plays."""
@@ -35,7 +36,7 @@ class PlayIngest:
         return self.table.current()
 
     def _take_batch(self, plays: DataFrame, batch: int) -> None:
-        seen = touched_games(plays)(self.table.read(batch - 1))
+        seen = self.table.read(batch - 1, touched_games(plays))
         unseen = plays.distinct().join(seen, list(PLAY_KEY), "left_anti")
         self.table.write(batch, unseen.sortWithinPartitions(*PLAY_KEY))
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lastfive.archive.touched_games import append_and_recall, touched_games
 from lastfive.functions import parsing
 from lastfive.functions.events import is_late_arrival
-from lastfive.sources.batch_tables import BatchTable, KeyedTable
+from lastfive.sources.batch_tables import BatchTable, KeyedTable, RowFilter
 from lastfive.sources.schemas import PLAY_COLUMNS, PLAY_KEY
 from lastfive.streaming.sinks import start_query
 from lastfive.workspace import checkpoint
@@ -85,7 +85,8 @@ class FeedMonitor:
 
         added = per_game.join(touched_games(per_game)(self._leagues), "game_id", "left")
         starts = per_game.select("window_start").distinct()
-        stored = self.table.current(batch - 1, lambda rows: rows.join(starts, "window_start"))
+        touched_windows = RowFilter(lambda windows: windows.join(starts, "window_start"))
+        stored = self.table.current(batch - 1, touched_windows)
         merged = added.drop("game_id").unionByName(stored).groupBy(*_WINDOW_KEY).agg(*totals)
         self.table.write(batch, merged)
 
@@ -99,7 +100,7 @@ class RevisionMatcher:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self.seen = BatchTable(spark, f"{path}/seen", _SEEN_COLUMNS)
+        self.seen = BatchTable(spark, f"{path}/seen", _SEEN_COLUMNS, bucket_by="game_id")
         self.table = BatchTable(spark, f"{path}/matches", _MATCH_COLUMNS)
 
     def start(self, plays: DataFrame, revisions: DataFrame, **trigger: Any) -> StreamingQuery:

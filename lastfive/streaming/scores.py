@@ -14,7 +14,7 @@ from lastfive.archive.play_archive import FIRST_BATCH, PlayArchive
 from lastfive.archive.score_store import IncrementalScorer, ScoreStore
 from lastfive.rules import STANDARD, Rules
 from lastfive.scoring.leaderboards import overall_leaderboard, phase_scores
-from lastfive.sources.batch_tables import RowFilter, VersionedTable, all_rows
+from lastfive.sources.batch_tables import ALL_ROWS, RowFilter, VersionedTable
 from lastfive.streaming.sinks import start_query
 
 _LEADERBOARD_COLUMNS = {
@@ -59,7 +59,7 @@ class RevisedLeaderboard:
     def create(self, plays: DataFrame) -> None:
         """Store and score the starting plays, unless that is done."""
         self.archive.create(plays)
-        self._publish(FIRST_BATCH, all_rows)
+        self._publish(FIRST_BATCH, ALL_ROWS)
 
     def start(self, revisions: DataFrame, **trigger: Any) -> StreamingQuery:
         """Follow a stream of corrections, which may come in any order."""

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lastfive.archive.touched_games import touched_games
 from lastfive.sources.batch_tables import BatchTable, KeyedTable, PartitionedTable
 from tests.comparing import rows_of
 
@@ -51,8 +52,24 @@ def test_upserts_before_and_after_compaction(spark, tmp_path, rows):
     assert rows_of(table.current(upto=1)) == [(1, None), (2, "a"), (None, "a")]
 
 
+def test_reading_few_games_opens_only_their_buckets(spark, tmp_path, set_conf):
+    def games(*bounds):
+        return spark.range(*bounds).toDF("game_id")
+
+    set_conf("spark.sql.shuffle.partitions", 16)
+    table = BatchTable(spark, str(tmp_path), {"game_id": "bigint"}, bucket_by="game_id")
+    table.write(0, games(-200, 200))
+    table.compact()
+    table.write(1, games(5, 6).coalesce(1))
+
+    set_conf("spark.sql.shuffle.partitions", 3)
+    found = table.read(only=touched_games(games(-7, 6, 12)))
+    assert rows_of(found) == [(-7, 0), (5, 0), (5, 1)]
+    assert len(found.inputFiles()) <= 3 < 16 < len(table.read().inputFiles())
+
+
 def test_a_batch_replaces_whole_partitions(spark, tmp_path, rows):
-    table = PartitionedTable(spark, str(tmp_path), COLUMNS, ["key"])
+    table = PartitionedTable(spark, str(tmp_path), COLUMNS, partition_by=["key"])
     table.write(0, rows((1, "a"), (1, "b"), (2, "a"), (None, "a")))
     table.write(1, rows((1, "c")))
     assert rows_of(table.current()) == [(1, "c"), (2, "a"), (None, "a")]
