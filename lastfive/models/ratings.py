@@ -75,7 +75,7 @@ def adjusted_plus_minus(
     # Stints of the same ten players act as one longer stint in a least-squares fit.
     matchups = checkpoint(
         stints.where(F.col("is_complete") & (F.col("seconds") > 0))
-        .groupBy(F.concat("home_lineup", "visitor_lineup").alias("feature"))
+        .groupBy(F.concat("home_lineup", "visitor_lineup").alias("players"))
         .agg(
             F.count("*").alias("stint_count"),
             F.sum("seconds").alias("weight"),
@@ -83,9 +83,10 @@ def adjusted_plus_minus(
         )
     )
     signs = F.lit([1] * PLAYERS_ON_COURT + [-1] * PLAYERS_ON_COURT).alias("x")
-    design = matchups.select(F.arrays_zip("feature", signs).alias("cells"), "weight", "target")
+    cells = F.arrays_zip(F.col("players").alias("feature"), signs)
+    design = matchups.select(cells.alias("cells"), "weight", "target")
     return (
-        matchups.withColumn("feature", F.explode("feature"))
+        matchups.withColumn("feature", F.explode("players"))
         .groupBy("feature")
         .agg(F.sum("stint_count").alias("stint_count"), F.sum("weight").alias("seconds"))
         .join(fit_ridge(design, penalty, tolerance), "feature")

@@ -36,7 +36,9 @@ def repair_lineups(plays: DataFrame, games: DataFrame, rosters: DataFrame) -> Da
     seen = checkpoint(_sightings_in_plays(state))
     stints = seen.where("has_plays").select(*_STINT).distinct()
 
-    candidates = _candidates(state, seen, stints, _squads(rosters, games))
+    in_plays, squads = seen.where(F.col("player_id").isNotNull()), _squads(rosters, games)
+    sightings = state.derive(_with_starters(in_plays, squads), ["stint_no"])
+    candidates = _candidates(sightings, _sides(in_plays, squads), stints)
     on_court = top_per_group(
         candidates, [*_STINT, CHUNK, "is_home"], ["doubt", "player_id"], lineups.PLAYERS_ON_COURT
     ).withColumn("is_visitor", ~F.col("is_home"))
@@ -112,12 +114,9 @@ def _squads(rosters: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(
-    state: Sequences, seen: DataFrame, stints: DataFrame, squads: DataFrame
-) -> DataFrame:
-    """One row per stint and player who may have been on court, with the `doubt` about that."""
-    in_plays = seen.where(F.col("player_id").isNotNull())
-    sides = (
+def _sides(in_plays: DataFrame, squads: DataFrame) -> DataFrame:
+    """Each player's side in a game: by the roster, or else by the majority of their plays."""
+    return (
         in_plays.groupBy(*_PLAYER)
         .agg(F.nullif(F.sum("home_votes"), F.lit(0)).alias("home_votes"))
         .join(squads, _PLAYER, "full")
@@ -128,22 +127,27 @@ def _candidates(
         )
         .where(F.col("is_home").isNotNull())
     )
-    # Starter flags describe the moment before the first stint.
+
+
+def _with_starters(in_plays: DataFrame, squads: DataFrame) -> DataFrame:
+    """All sightings. Starter flags describe the moment before the first stint."""
     starters = squads.where(F.col("is_starter").isNotNull()).select(
         *_PLAYER,
         F.lit(-1).alias("stint_no"),
         F.col("is_starter").alias("on_court"),
         F.col("is_starter").alias("recorded"),
     )
-    sightings = in_plays.select(*starters.columns).unionByName(starters)
+    return in_plays.select(*starters.columns).unionByName(starters)
+
 
+def _candidates(sightings: Sequences, sides: DataFrame, stints: DataFrame) -> DataFrame:
+    """One row per stint and player who may have been on court, with the `doubt` about that."""
     game_ends = stints.groupBy("game_id").agg(F.max("stint_no").alias("final_stint"))
     here, before, after = F.col("seen_in"), F.col("before"), F.col("after")
     sighting = F.struct("stint_no", "on_court")
     so_far = {"before": previous(sighting), "on_record": latest(F.col("recorded"), default=False)}
     spells = (
-        state.derive(sightings, ["stint_no"])
-        .scan(so_far, within=["player_id"])
+        sightings.scan(so_far, within=["player_id"])
         .scan({"after": previous(sighting)}, within=["player_id"], backward=True)
         .rows.where("on_court")
         .withColumnRenamed("stint_no", "seen_in")

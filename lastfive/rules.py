@@ -106,8 +106,8 @@ class Keywords:
 class Rules:
     """One complete set of scoring rules.
 
-    The defaults keep two known flaws so that scores stay comparable with published ones. Each has
-    a switch of its own:
+    The defaults keep two known flaws so that scores stay comparable with earlier ones. Each has a
+    switch of its own:
 
     * `fix_missed_two_weight`: a missed two with the game on the line costs 0.060, not nothing.
     * `fix_visitor_side`: a visitor's late basket is judged from the visitor's side of the margin,
