@@ -223,8 +223,10 @@ class _Scan:
             name: self.folds[name].reducer.merge(local, F.col("_carried")[name])
             for name, local in self._windowed(span).items()
         }
+        # Copies compress so well that Spark would otherwise merge their segments into one task.
         return (
-            rows.join(carried, F.struct(*span) == F.col("_span"), "left")
+            rows.repartition(shuffle_partitions(rows), _SEGMENT)
+            .join(carried, F.struct(*span) == F.col("_span"), "left")
             .withColumns(self._with_defaults(merged))
             .drop("_span", "_carried")
         )

@@ -91,7 +91,6 @@ def test_more_long_groups_than_can_be_listed(spark):
 @pytest.mark.parametrize("position", ["id", "0"], ids=["distinct rows", "copies of one row"])
 def test_one_huge_group_is_spread_over_tasks(spark, set_conf, position):
     set_conf("spark.sql.shuffle.partitions", 32)
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     numbers = spark.range(0, 120_000, numPartitions=32)
     table = numbers.selectExpr("7 AS key", f"{position} AS position")
     counted = sequences(table, "key", ["position"]).scan({"number": running_sum(F.lit(1))}).rows
