@@ -9,15 +9,14 @@ from lastfive.workspace import new_folder, store
 
 
 class PassTables:
-    """Stores the result of each pass in the shared folder. Only the last three stay readable.
+    """Stores the result of each pass in the shared folder. Only the last `kept` stay readable.
 
     Loops use tables and not checkpoints. A checkpoint inherits the size estimate of its plan, which
     a loop of joins squares at every pass, whereas Spark knows a table's true size.
     """
 
-    _KEPT = 3
-
-    def __init__(self) -> None:
+    def __init__(self, kept: int = 3) -> None:
+        self._kept = kept
         self._own_folders: deque[str] = deque()
 
     def store(self, rows: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ class PassTables:
         spark = rows.sparkSession
         self._own_folders.append(new_folder(spark, "pass"))
         stored = store(rows, self._own_folders[-1])
-        if len(self._own_folders) > self._KEPT:
+        if len(self._own_folders) > self._kept:
             file_system, oldest = hadoop_path(spark, self._own_folders.popleft())
             file_system.delete(oldest, True)
         return stored

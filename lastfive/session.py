@@ -1,6 +1,7 @@
 """A Spark session for the command line. Library functions work with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. `settings` override the defaults."""
     merged = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("lastfive").config(map=merged).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the length of the block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

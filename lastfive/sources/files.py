@@ -34,11 +34,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute path with its file system's scheme, which means the same on every machine."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
-    """Create a folder if it is missing, and return its path with the file system's scheme."""
+    """Create a folder if it is missing, and return its qualified path."""
     file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
-    return file_system.makeQualified(path).toString()
+    return qualified(spark, folder)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -1,16 +1,26 @@
 """Working storage that every executor can reach and that outlives the loss of any of them."""
 
 import atexit
+import pickle
 import shutil
 import sys
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from lastfive.session import setting
+from lastfive.sources.files import hadoop_path
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLE_FILES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -43,16 +53,53 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write `rows` as a new Parquet table, by default in the shared folder, and read it back."""
+    """Write `rows` as a new Parquet table, by default in the shared folder, and read it back.
+
+    Nothing needs the shuffle files behind a written table, so they are freed at once.
+    """
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "table")
-    rows.write.parquet(folder)
+    with setting(spark, _FREE_SHUFFLE_FILES_SETTING, "true"):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder that is removed after the block. Store what must outlast it elsewhere."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, path = hadoop_path(spark, folder)
+        file_system.delete(path, True)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like `store` whose tables are removed after the block."""
+    with scratch_folder(spark, "scratch") as folder:
+        yield lambda rows: store(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that run them.
 
     Executors then need only numpy, pandas and pyarrow, not an installed copy of this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size, and its class too if `ship_with_tasks` covers it."""
+    return spark.sparkContext.broadcast(_Shipped(model))
+
+
+class _Shipped:
+    """Unpickles as the wrapped object. Broadcasts use plain pickle, which only names a class."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)

@@ -52,9 +52,16 @@ def split_groups(set_conf: Callable[[str, object], None]) -> None:
 
 
 @pytest.fixture(scope="session")
-def league_dir() -> str:
+def data_root() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def league_dir(data_root: str) -> str:
     """Three seasons of about 90 realistic games."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
