@@ -11,10 +11,6 @@ from lastfive.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# From this standard deviation on, the normal curve is within 0.56 / 100 of the true tail by the
-# Berry-Esseen theorem. Below it the exact sum has at most about 1,200 terms.
-_NORMAL_FROM_DEVIATION = 100
-
 
 def bootstrap_intervals(
     game_totals: DataFrame,
@@ -96,10 +92,6 @@ def _hypergeometric_tail(shots: Column, makes: Column, drawn: Column, observed:
         return sums(term * ratio, so_far["total"] + term, so_far["tail"] + in_tail)
 
     start = sums(F.lit(1.0), F.lit(0.0), F.lit(0.0))
-    exact = F.aggregate(
+    return F.aggregate(
         F.sequence(lowest, highest), start, add, lambda done: done["tail"] / done["total"]
     )
-    # A logistic curve in a cubic of z, which is within 0.0002 of the normal distribution.
-    z = (observed - 0.5 - mean) / deviation
-    normal = 1 / (1 + F.exp(z * 1.5976 + z**3 * 0.070566))
-    return F.when(deviation < _NORMAL_FROM_DEVIATION, exact).otherwise(normal)

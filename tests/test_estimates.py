@@ -199,5 +199,5 @@ def test_shooting_significance_from_two_shots_to_millions(spark):
         "player_id long, clutch_shots long, clutch_made long, other_shots long, other_made long",
     )
     found = list(by_id(uncertainty.shooting_significance(splits)).p_value)
-    assert found == pytest.approx([exact_tail(*record) for record in records], abs=1e-3)
+    assert found == pytest.approx([exact_tail(*record) for record in records], abs=1e-6)
     assert found[1] == 1
