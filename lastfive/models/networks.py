@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastfive.operators.components import connected_components
+from lastfive.operators.edges import join_nodes, laid_out, salt_count, salted
 from lastfive.operators.fixed_point import solve_fixed_point
 from lastfive.operators.partitions import splittable
 from lastfive.workspace import store
@@ -21,7 +22,11 @@ def assist_pagerank(pairs: DataFrame, damping: float = 0.85, tolerance: float =
         .union(pairs.select("scorer_id", "scorer_id", F.lit(0.0), F.lit(0)).distinct())
         .toDF("sender", "player_id", "share", "assists")
     )
-    start = edges.groupBy("player_id").agg(F.sum("assists").alias("assists_given"))
+    salts = edges.groupBy(F.col("sender").alias("player_id")).agg(salt_count())
+    given = edges.groupBy("player_id").agg(F.sum("assists").alias("assists_given"))
+    players = given.join(salts, "player_id", "left").fillna({"salts": 1})
+    start = store(players.withColumn("value", F.lit(1.0)))
+    links = laid_out(store(salted(edges, "sender", start.select("player_id", "salts"))), "sender")
 
     received = F.sum(F.col("share") * F.col("value"))
     image = (received * damping + (1 - damping)).alias("image")
@@ -30,11 +35,11 @@ def assist_pagerank(pairs: DataFrame, damping: float = 0.85, tolerance: float =
     error = F.abs(F.col("image") - F.col("value")) * (2 / (1 - damping))
 
     def step(nodes: DataFrame) -> DataFrame:
-        senders = nodes.selectExpr("player_id AS sender", "value")
-        images = edges.join(senders, "sender").groupBy("player_id").agg(image)
+        senders = nodes.selectExpr("player_id AS sender", "salts", "value")
+        images = join_nodes(links, senders, "sender").groupBy("player_id").agg(image)
         return nodes.join(images, "player_id").withColumn("error", error)
 
-    scores = solve_fixed_point(store(start.withColumn("value", F.lit(1.0))), step, tolerance)
+    scores = solve_fixed_point(start, step, tolerance)
     total = scores.agg(F.sum("value")).scalar()
     return scores.select(
         "player_id", "assists_given", (F.col("value") / total).alias("playmaker_score")

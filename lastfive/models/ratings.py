@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastfive.games.lineups import PLAYERS_ON_COURT, REGULATION_SECONDS
+from lastfive.operators.edges import join_nodes, laid_out, salt_count, salted
 from lastfive.operators.fixed_point import solve_fixed_point
 from lastfive.operators.ridge import fit_ridge
 from lastfive.workspace import checkpoint, store
@@ -31,9 +32,12 @@ def team_strengths(games: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     )
     teams = store(
         records.groupBy("team_id").agg(
-            F.sum("game_count").alias("game_count"), F.sum("wins").alias("wins")
+            F.sum("game_count").alias("game_count"), F.sum("wins").alias("wins"), salt_count()
         )
     )
+    salts = teams.select("team_id", "salts")
+    meetings = store(salted(salted(records, "team_id", salts), "opponent_id", salts))
+    meetings = laid_out(meetings, "opponent_id")
 
     # At the solution, a team's wins are as surprising in sum as its losses.
     value, wins = F.col("value"), F.col("wins")
@@ -51,13 +55,10 @@ def team_strengths(games: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     }
 
     def step(nodes: DataFrame) -> DataFrame:
-        opponents = nodes.selectExpr("team_id AS opponent_id", "value AS opponent_value")
-        sums = (
-            records.join(opponents, "opponent_id")
-            .join(nodes.select("team_id", "value"), "team_id")
-            .groupBy("team_id")
-            .agg(*surprises)
-        )
+        opponents = nodes.selectExpr("team_id AS opponent_id", "salts", "value AS opponent_value")
+        faced = join_nodes(meetings, opponents, "opponent_id")
+        rated = join_nodes(faced, nodes.select("team_id", "salts", "value"), "team_id")
+        sums = rated.groupBy("team_id").agg(*surprises)
         return nodes.join(sums, "team_id").withColumns(update).drop("by_wins", "by_losses")
 
     solved = solve_fixed_point(teams.withColumn("value", F.lit(0.0)), step, tolerance)

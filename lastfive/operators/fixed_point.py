@@ -30,7 +30,8 @@ def solve_fixed_point(
     """Iterate from the rows' `value` until no row's `error` is above the tolerance.
 
     `step` returns the rows it is given, with each one's next value as `image` and a bound on how
-    wrong its present value is as `error`. Raises RuntimeError if the passes run out.
+    wrong its present value is as `error`. Raises RuntimeError if the passes or the precision run
+    out first.
     """
     no_history = F.array().cast("array<double>")
     residual = F.col("image") - F.col("value")
@@ -47,8 +48,10 @@ def solve_fixed_point(
         stepped = step(guess).withColumns(remember)
         result, (error, *newest) = tables.store_and_measure(stepped, F.max("error"), *overlaps)
         squared_residual = newest[0]
-        if error is None or error <= tolerance or squared_residual <= noise:
+        if error is None or error <= tolerance:
             return result.select(*start.columns)
+        if squared_residual <= noise:
+            raise RuntimeError(f"No convergence to {tolerance}: doubles get no closer than {error}")
         noise = noise or squared_residual * _PRECISION_FLOOR
 
         was_blended = len(products) > 1

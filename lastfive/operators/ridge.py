@@ -6,19 +6,17 @@ needs one set of inner products per pass (Chronopoulos and Gear, 1989).
 
 The table has one row per feature. Beside its `coefficient` and `residual` it holds the search
 `direction` and the `probe`, which is the residual over the matrix's `diagonal`. The image of a
-vector is its product with the matrix X'WX + penalty.
+vector is its product with the matrix X'WX + penalty. X'WX is formed once, as a table of edges.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastfive.operators.edges import join_nodes, laid_out, salt_count, salted
 from lastfive.operators.passes import PassTables
-from lastfive.workspace import store
-
-# Below this share of the first residual, doubles cannot do better.
-_PRECISION_FLOOR = 1e-13
+from lastfive.workspace import scratch_tables, store
 
 
 def fit_ridge(
@@ -27,31 +25,25 @@ def fit_ridge(
     """Minimise the sum of `weight * (target - prediction)^2` plus `penalty * coefficient^2`.
 
     Each row has a `weight`, a `target` and a short array of `cells` (feature, x) for its non-zero
-    inputs. Returns (feature, coefficient), each within `tolerance` of the true minimiser.
+    inputs. Returns (feature, coefficient), each within `tolerance` of the true minimiser. Raises
+    RuntimeError if the passes run out first.
     """
-    rows = store(rows.withColumn("row_id", F.monotonically_increasing_id()))
-    x, weight = F.col("x"), F.col("weight")
     residual, probe = F.col("residual"), F.col("probe")
     products = [F.sum(residual**2), F.sum(probe * residual), F.sum(probe * F.col("probe_image"))]
-    state = store(
-        _per_feature(
-            rows,
-            (F.sum(weight * x * x) + penalty).alias("diagonal"),
-            F.sum(weight * x * F.col("target")).alias("residual"),
-        )
-    ).withColumns(dict.fromkeys(["coefficient", "direction", "direction_image"], F.lit(0.0)))
+    state, matrix = _normal_equations(rows, penalty)
+    zeros = dict.fromkeys(["coefficient", "direction", "direction_image"], F.lit(0.0))
+    state = state.withColumns(zeros)
 
     # No eigenvalue is below the penalty, so this residual bounds the error by the tolerance.
     enough = tolerance * penalty
     tables = PassTables()
     last_slope, last_step = math.inf, 1.0
     for _ in range(max_passes):
-        probed = _with_probe_image(state, rows, penalty)
+        probed = _with_probe_image(state, matrix, penalty)
         state, (squared_residual, slope, curvature) = tables.store_and_measure(probed, *products)
         residual_norm = math.sqrt(squared_residual or 0.0)
         if residual_norm <= enough:
             return state.select("feature", "coefficient")
-        enough = max(enough, residual_norm * _PRECISION_FLOOR)
 
         momentum = slope / last_slope
         step = slope / (curvature - momentum * slope / last_step)
@@ -59,24 +51,38 @@ def fit_ridge(
     raise RuntimeError(f"No convergence to {tolerance} in {max_passes} passes")
 
 
-def _per_feature(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    return rows.selectExpr("*", "inline(cells)").groupBy("feature").agg(*aggregates)
+def _normal_equations(rows: DataFrame, penalty: float) -> tuple[DataFrame, DataFrame]:
+    """Each feature's diagonal, first residual and salts, and X'WX as (feature, other, entry)."""
+    weighted_x, is_diagonal = F.col("weight") * F.col("x"), F.col("feature") == F.col("other")
+    with scratch_tables(rows.sparkSession) as scratch:
+        entries = scratch(
+            rows.selectExpr("*", "inline(cells)")
+            .select("*", F.inline("cells").alias("other", "other_x"))
+            .groupBy("feature", "other")
+            .agg(
+                F.sum(weighted_x * F.col("other_x")).cast("double").alias("entry"),
+                F.sum(F.when(is_diagonal, weighted_x * F.col("target"))).alias("residual"),
+            )
+        )
+        diagonal = (F.sum(F.when(is_diagonal, F.col("entry"))) + penalty).alias("diagonal")
+        residual = F.sum("residual").alias("residual")
+        features = store(entries.groupBy("feature").agg(diagonal, residual, salt_count()))
+        edges = salted(entries.drop("residual"), "other", features.select("feature", "salts"))
+        return features, laid_out(scratch(edges), "other")
 
 
-def _with_probe_image(state: DataFrame, rows: DataFrame, penalty: float) -> DataFrame:
-    """Add `probe` and `probe_image`, going through the rows so that X'WX is never formed."""
+def _with_probe_image(state: DataFrame, matrix: DataFrame, penalty: float) -> DataFrame:
+    """Add `probe` and `probe_image`. The state rides along in the sum, which saves a join."""
     state = state.withColumn("probe", F.col("residual") / F.col("diagonal"))
-    x, probe = F.col("x"), F.col("probe")
-    predictions = (
-        rows.selectExpr("row_id", "inline(cells)")
-        .join(state, "feature")
-        .groupBy("row_id")
-        .agg(F.sum(x * probe).alias("prediction"))
+    probes = state.selectExpr("feature AS other", "salts", "probe")
+    pulls = join_nodes(matrix, probes, "other").selectExpr("feature", "entry * probe AS pull")
+    carried = [F.max(name).alias(name) for name in state.columns if name != "feature"]
+    return (
+        state.withColumn("pull", F.col("probe") * penalty)
+        .unionByName(pulls, allowMissingColumns=True)
+        .groupBy("feature")
+        .agg(*carried, F.sum("pull").alias("probe_image"))
     )
-    pull = F.sum(F.col("weight") * x * F.col("prediction")).alias("pull")
-    pulls = _per_feature(rows.join(predictions, "row_id"), pull)
-    probe_image = F.col("pull") + probe * penalty
-    return state.join(pulls, "feature").withColumn("probe_image", probe_image).drop("pull")
 
 
 def _advance(state: DataFrame, momentum: float, step: float) -> DataFrame:
@@ -86,6 +92,7 @@ def _advance(state: DataFrame, momentum: float, step: float) -> DataFrame:
     return state.select(
         "feature",
         "diagonal",
+        "salts",
         (F.col("residual") - image * step).alias("residual"),
         (F.col("coefficient") + direction * step).alias("coefficient"),
         direction.alias("direction"),

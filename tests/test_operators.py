@@ -84,3 +84,11 @@ def test_a_fixed_point_that_is_not_reached_is_an_error(spark):
 
     with pytest.raises(RuntimeError, match="No convergence"):
         solve_fixed_point(spark.range(3).withColumn("value", F.lit(0.0)), drift, 0.1, max_passes=3)
+
+
+def test_an_iteration_that_stalls_short_of_its_tolerance_raises(spark):
+    def stall(rows):
+        return rows.withColumns({"image": F.col("value"), "error": F.lit(1.0)})
+
+    with pytest.raises(RuntimeError, match="no closer"):
+        solve_fixed_point(spark.range(3).withColumn("value", F.lit(0.0)), stall, 0.1)
