@@ -18,11 +18,16 @@ from lastfive.games.timeline import (
     with_sides,
     with_step_seconds,
 )
-from lastfive.operators.partitions import splittable
 from lastfive.operators.ranges import CHUNK, expand_ranges
 from lastfive.operators.ranking import top_per_group
-from lastfive.operators.sequences import Sequences, previous, running_sum
-from lastfive.workspace import checkpoint
+from lastfive.operators.sequences import (
+    Sequences,
+    latest,
+    previous,
+    running_max,
+    running_min,
+    running_sum,
+)
 
 PLAYERS_ON_COURT = 5
 REGULATION_SECONDS = 48 * 60
@@ -47,20 +52,32 @@ def stints(
     `clutch_only` keeps the stints with clutch seconds or points, and builds no earlier lineups.
     """
     state = with_step_seconds(stint_timeline(plays, games))
-    totals = wanted = checkpoint(_stint_totals(state))
-    if clutch_only:
-        wanted = totals.where((F.col("clutch_seconds") > 0) | (F.col("clutch_net_points") != 0))
-    squads = rosters.dropDuplicates(["game_id", "player_id"])
-    lineups = lineups_of(_on_court(_spells(state, totals, squads), squads, wanted))
-    return wanted.join(lineups, ["game_id", "stint_no"], "left").select(
-        "game_id",
-        "stint_no",
-        "home_team_id",
-        "visitor_team_id",
-        "home_lineup",
-        "visitor_lineup",
-        is_complete().alias("is_complete"),
-        *_STINT_TOTALS,
+    is_wanted = F.lit(not clutch_only) | F.expr("clutch_seconds > 0 OR clutch_net_points != 0")
+    records = _records(_stint_totals(state), rosters, is_wanted)
+    ordered = state.derive(records, ["stint_no", "is_stint", "player_id"])
+    ranges, first, last = _ranges(ordered), F.col("first"), F.col("last")
+    if ordered.is_split:
+        expanded = expand_ranges(ranges, "game_id", "stint_no", first, last)
+        per_stint = expanded.groupBy("game_id", CHUNK, "stint_no")
+    else:
+        expanded = ranges.withColumn("stint_no", F.explode(F.sequence(first, last)))
+        per_stint = expanded.groupBy("game_id", "stint_no")
+
+    def lineup(side: str) -> Column:
+        team = F.col(f"stint.{side}_team_id")
+        return F.sort_array(F.filter("on_court", lambda one: one.team_id == team).player_id)
+
+    on_court = F.collect_list(F.struct("team_id", "player_id")).alias("on_court")
+    return (
+        per_stint.agg(F.first("stint", ignorenulls=True).alias("stint"), on_court)
+        .where(F.col("stint").isNotNull())
+        .select(
+            "game_id",
+            "stint_no",
+            "stint.*",
+            *(lineup(side).alias(f"{side}_lineup") for side in (HOME, VISITOR)),
+        )
+        .withColumn("is_complete", is_complete())
     )
 
 
@@ -170,40 +187,43 @@ def _stint_totals(state: Sequences) -> DataFrame:
     )
 
 
-def _spells(state: Sequences, totals: DataFrame, squads: DataFrame) -> DataFrame:
-    """Each start or entry of a player, with the stint of the next substitution that names them."""
+def _records(totals: DataFrame, rosters: DataFrame, is_wanted: Column) -> DataFrame:
+    """Roster entries, players leaving or entering, and wanted stints, as one table.
+
+    So a single shuffle by game brings together all that its lineups depend on.
+    """
     player = F.col("player_id")
-    starts = squads.where("is_starter").select(
-        "game_id", "player_id", F.lit(0).alias("stint_no"), F.lit(True).alias("enters")
+    squads = rosters.dropDuplicates(["game_id", "player_id"]).select(
+        "game_id", "player_id", "team_id", F.col("is_starter").alias("enters")
     )
-    substitutions = (
-        totals.withColumn(
-            "player_id", F.explode(F.array_distinct(F.array("leaving_id", "entering_id")))
-        )
-        .where(player.isNotNull())
+    # The row without a player stands for the stint itself.
+    subjects = F.array_distinct(F.array("leaving_id", "entering_id", F.lit(None)))
+    facts = F.struct("home_team_id", "visitor_team_id", *_STINT_TOTALS)
+    events = (
+        totals.withColumn("player_id", F.explode(subjects))
+        .where(player.isNotNull() | is_wanted)
         .select(
-            "game_id", "player_id", "stint_no", (player == F.col("entering_id")).alias("enters")
+            "game_id",
+            "stint_no",
+            "player_id",
+            (player == F.col("entering_id")).alias("enters"),
+            F.when(player.isNull(), facts).alias("stint"),
         )
     )
-    return (
-        state.derive(starts.unionByName(substitutions), ["stint_no"])
-        .scan({"next_change": previous(F.col("stint_no"))}, within=["player_id"], backward=True)
-        .rows.where("enters")
-    )
+    both = events.unionByName(squads.withColumn("stint_no", F.lit(0)), allowMissingColumns=True)
+    return both.withColumn("is_stint", player.isNull())
 
 
-def _on_court(spells: DataFrame, squads: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row per rostered player on court, from each game's first wanted stint to its last."""
-    spans = wanted.groupBy("game_id", "home_team_id", "visitor_team_id").agg(
-        F.min("stint_no").alias("first_wanted"), F.max("stint_no").alias("last_wanted")
-    )
-    rostered = squads.join(splittable(spans), "game_id")
-    ranges = spells.join(rostered, ["game_id", "player_id"]).select(
-        "game_id",
-        "player_id",
-        (F.col("team_id") == F.col("home_team_id")).alias("is_home"),
-        (F.col("team_id") == F.col("visitor_team_id")).alias("is_visitor"),
-        F.greatest("stint_no", "first_wanted").alias("first"),
-        F.least(F.col("next_change") - 1, "last_wanted").alias("last"),
+def _ranges(records: Sequences) -> DataFrame:
+    """The `first` and `last` wanted stint of each spell on court. A stint spans only itself."""
+    number, is_stint = F.col("stint_no"), F.col("is_stint")
+    wanted = F.when(is_stint, number)
+    spell_end = F.least(F.col("next_change") - 1, "last_wanted")
+    wanted_from_here = {"first": running_min(wanted), "last_wanted": running_max(wanted)}
+    return (
+        records.scan(wanted_from_here, backward=True)
+        .scan({"team_id": latest(F.col("team_id"))}, within=["player_id"])
+        .scan({"next_change": previous(number)}, within=["player_id"], backward=True)
+        .rows.withColumn("last", F.when(is_stint, number).otherwise(spell_end))
+        .where((is_stint | F.col("enters")) & (F.col("first") <= F.col("last")))
     )
-    return expand_ranges(ranges, "game_id", "stint_no", F.col("first"), F.col("last"))

@@ -18,13 +18,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lastfive.operators.partitions import shuffle_partitions
-from lastfive.workspace import checkpoint
+from lastfive.workspace import checkpoint, store
 
 MAX_GROUP_ROWS_SETTING = "spark.lastfive.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
-# With more long groups than this, their keys are not collected and all groups count as long.
-_MAX_LISTED_GROUPS = 1_000
 # Segments are hashed to tasks, so it takes several per task to load the tasks evenly.
 _SEGMENTS_PER_PARTITION = 32
 _SEGMENT = "_segment"
@@ -152,16 +150,23 @@ class Sequences:
 
 
 def sequences(
-    rows: DataFrame, key: str, order: Sequence[str], *, distinct: bool = False
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    *,
+    distinct: bool = False,
+    source: DataFrame | None = None,
 ) -> Sequences:
     """Lay `rows` out for ordered scans per key. Runs one Spark job to measure the groups.
 
-    Rows that are equal in key and order must be copies; `distinct` keeps one of them.
+    Rows that are equal in key and order must be copies; `distinct` keeps one of them. If the rows
+    are costly to compute, name a `source` to measure instead, with at least as many rows per key.
     """
     short, long = rows, None
-    if found := _find_long_groups(rows, key):
-        is_long, row_count = found
-        short, long = rows.where(~is_long), rows.where(is_long)
+    if found := _find_long_groups(rows if source is None else source, key):
+        long_keys, row_count = found
+        is_long = F.col(key).eqNullSafe(F.col("_long_key"))
+        short, long = rows.join(long_keys, is_long, "anti"), rows.join(long_keys, is_long, "semi")
         long = _cut_into_segments(long.distinct() if distinct else long, key, order, row_count)
     if distinct:
         # Copies are neighbours in the order that the scans need anyway, which saves a shuffle.
@@ -171,17 +176,14 @@ def sequences(
     return Sequences(key, order, short, long)
 
 
-def _find_long_groups(rows: DataFrame, key: str) -> tuple[Column, int] | None:
-    """A condition that picks the rows of the long groups, and the number of those rows."""
+def _find_long_groups(rows: DataFrame, key: str) -> tuple[DataFrame, int] | None:
+    """A stored table of the long groups' keys, and the number of their rows."""
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    too_long = rows.groupBy(key).count().where(F.col("count") > limit)
-    sizes = dict(too_long.take(_MAX_LISTED_GROUPS + 1))
-    if not sizes:
+    sizes = rows.groupBy(F.col(key).alias("_long_key")).count().where(F.col("count") > limit)
+    if sizes.isEmpty():
         return None
-    if len(sizes) > _MAX_LISTED_GROUPS:
-        return F.lit(True), rows.count()
-    listed, is_null = F.col(key).isin(list(sizes.keys() - {None})), F.col(key).isNull()
-    return (is_null | listed if None in sizes else ~is_null & listed), sum(sizes.values())
+    sizes = store(sizes)
+    return sizes.select("_long_key"), sizes.agg(F.sum("count")).first()[0]
 
 
 def _cut_into_segments(

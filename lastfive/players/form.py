@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lastfive.functions.common import varies
 from lastfive.functions.weights import units_as_wins
-from lastfive.operators.ranking import distribution, with_rank
-from lastfive.operators.sequences import running_max, running_sum, sequences
+from lastfive.operators.ranking import distribution
+from lastfive.operators.sequences import previous, running_max, running_sum, sequences
 from lastfive.workspace import checkpoint
 
 POSITION_GROUPS = ("G", "F", "C")
@@ -16,7 +16,14 @@ POSITION_GROUPS = ("G", "F", "C")
 
 def ranked_game_scores(game_totals: DataFrame) -> DataFrame:
     """Each player's score in each game, and its rank within the game."""
-    return with_rank(game_totals, "score_units", "game_rank", ["game_id"]).select(
+    score = F.col("score_units")
+    leads_tie = ~score.eqNullSafe(F.col("next_better"))
+    ranked = (
+        sequences(checkpoint(game_totals), "game_id", ["score_units", "player_id"])
+        .scan({"place": running_sum(F.lit(1)), "next_better": previous(score)}, backward=True)
+        .scan({"game_rank": running_max(F.when(leads_tie, F.col("place")))}, backward=True)
+    )
+    return ranked.rows.select(
         "game_id",
         "player_id",
         "season",

@@ -82,6 +82,8 @@ def clutch_credits(clutch: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return attributed.where(F.col("player_id").isNotNull() & (F.col("weight_milli") != 0))
 
 
-def player_credits(plays: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def player_credits(
+    plays: DataFrame, rules: Rules = STANDARD, source: DataFrame | None = None
+) -> DataFrame:
     """From raw plays to the credits that count. Id 0, team ids and null names stay."""
-    return clutch_credits(clutch_plays(plays, rules), rules)
+    return clutch_credits(clutch_plays(plays, rules, source), rules)

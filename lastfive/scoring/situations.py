@@ -23,14 +23,21 @@ def is_final_minutes(rules: Rules = STANDARD) -> Column:
     return F.col("seconds_remaining").between(0, rules.max_seconds)
 
 
+def can_matter(rules: Rules = STANDARD) -> Column:
+    """Whether a late play may be clutch, or supply the margin of one that is."""
+    return F.col("scoremargin").isNotNull() | is_final_minutes(rules)
+
+
 def is_close(margin: str, rules: Rules = STANDARD) -> Column:
     """Whether a margin column is within reach for either side."""
     return F.col(margin).between(-rules.max_margin, rules.max_margin)
 
 
-def by_game(plays: DataFrame, *, distinct: bool = False) -> Sequences:
-    """Each game's plays in `eventnum` order."""
-    return sequences(plays, "game_id", ["eventnum"], distinct=distinct)
+def by_game(
+    plays: DataFrame, *, distinct: bool = False, source: DataFrame | None = None
+) -> Sequences:
+    """Each game's plays in `eventnum` order. See `sequences` for the options."""
+    return sequences(plays, "game_id", ["eventnum"], distinct=distinct, source=source)
 
 
 def with_season_type(plays: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -55,18 +62,19 @@ def with_filled_margin(games: Sequences) -> DataFrame:
     return games.scan({"filled_margin": latest(F.col("margin"))}).rows
 
 
-def clutch_plays(plays: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def clutch_plays(
+    plays: DataFrame, rules: Rules = STANDARD, source: DataFrame | None = None
+) -> DataFrame:
     """Keep the clutch plays, repeats included. `scoremargin` becomes the carried integer margin.
 
     The margin is carried after the period filter and before the clock filter. So a basket at 5:01
-    of the fourth quarter can supply it, and one in the third quarter cannot.
+    of the fourth quarter can supply it, and one in the third quarter cannot. See `sequences` for
+    `source`.
     """
-    final_minutes = is_final_minutes(rules)
-    # Earlier plays matter only for their margins; the rest need not be shuffled.
-    relevant = F.col("scoremargin").isNotNull() | final_minutes
+    games = by_game(late_plays(plays, rules), source=source)
     clutch = (
-        with_filled_margin(by_game(late_plays(plays, rules)).where(relevant))
-        .where(is_close("filled_margin", rules) & final_minutes)
+        with_filled_margin(games.where(can_matter(rules)))
+        .where(is_close("filled_margin", rules) & is_final_minutes(rules))
         .withColumn("scoremargin", F.col("filled_margin"))
         .drop("margin", "filled_margin")
     )

@@ -5,10 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from lastfive.operators import edges
 from lastfive.operators.partitions import splittable
 from lastfive.operators.passes import PassTables
 from lastfive.plans.catalog import jobs
-from lastfive.workspace import new_folder, shared_folder
+from lastfive.workspace import new_folder, scratch_tables, shared_folder, store
 
 
 @pytest.fixture
@@ -37,6 +38,30 @@ def test_per_game_jobs_shuffle_each_table_once(plan_of, name):
     assert "Broadcast" not in plan
 
 
+@pytest.mark.parametrize(("name", "shuffles"), [("lineup_stints", 4), ("player_game_scores", 1)])
+def test_per_game_results_need_few_shuffles(plan_of, name, shuffles):
+    assert plan_of(name).count("Exchange") == shuffles
+
+
+def test_a_pass_moves_only_the_nodes_and_a_hub_is_split(spark, monkeypatch, capsys):
+    monkeypatch.setattr(edges, "MAX_EDGES_PER_SALT", 10)
+    links = spark.range(100).selectExpr("if(id < 90, 0, id) AS node", "id AS target")
+    nodes = store(links.groupBy("node").agg(edges.salt_count()))
+    fixed = edges.laid_out(store(edges.salted(links, "node", nodes)), "node")
+    joined = edges.join_nodes(fixed, nodes, "node")
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    rows = joined.collect()
+    assert len(rows) == 100 and len({row.node_salt for row in rows}) == 9
+
+
+def test_scratch_tables_are_removed_after_their_block(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lastfive.workspace.shared_folder", lambda _: str(tmp_path))
+    with scratch_tables(spark) as scratch:
+        result = store(scratch(spark.range(3)))
+    assert result.count() == 3 and len(list(tmp_path.iterdir())) == 1
+
+
 def test_top_lists_are_cut_before_their_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of("season_leaderboards"))
 
