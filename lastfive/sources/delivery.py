@@ -1,6 +1,7 @@
 """Validate raw deliveries of CSV lines. A bad line or file is set aside and never stops a run.
 
 A delivery is a table of (file_name, line_no, line_text); `delivery_files` makes one from a folder.
+If several files can have one name, it also has their `file_path`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     names = F.transform(F.slice(fields, 1, len(PLAY_COLUMNS)), F.lower)
     width = F.when(names == F.lit(list(PLAY_COLUMNS)), F.size(fields))
-    headers = split.where(is_header).select("file_name", width.alias("width"))
+    file = "file_path" if "file_path" in lines.columns else "file_name"
+    headers = split.where(is_header).select(file, width.alias("width"))
 
     texts = [
         f"nullif(get(fields, {index}), '') AS {name}" for index, name in enumerate(PLAY_COLUMNS)
@@ -56,7 +58,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(any_of(F.col(name).isNull() for name in PLAY_KEY), "key")
     )
     return (
-        split.join(headers, "file_name", "left")
+        split.join(headers, file, "left")
         .selectExpr("*", *texts)
         .withColumns({"reason": reason, **integers})
         .drop("fields", "width")

@@ -4,21 +4,22 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastfive.sources.files import escape_glob, make_folder, names_in
-from lastfive.workspace import checkpoint, ship_with_tasks
+from lastfive.workspace import ship_with_tasks, store
 
 ship_with_tasks(__name__)
 
-_BLOCK = ["file_name", "block_start"]
+_BLOCK = ["file_path", "block_start"]
 # A restored file's name gets a %XX escape for each character that a path cannot hold, and a leading
 # tilde if it would be empty or hidden from Spark.
 _NEEDS_ESCAPE = re.compile(r"[/:%\x00]")
@@ -29,25 +30,38 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read '*.csv' files, or folders of them, as a delivery of lines numbered from 1.
 
     A large file stays split over many tasks. Row ids are consecutive within a block of a file, so
-    only the sizes of the blocks need a shuffle.
+    only the sizes of the blocks need a shuffle. The extra column `file_path` tells files of the
+    same name apart.
     """
     text = spark.read.text([*map(escape_glob, paths)], lineSep="\n", pathGlobFilter="*.csv")
-    rows = checkpoint(
+    rows = store(
         text.select(
+            "_metadata.file_path",
+            "_metadata.file_size",
             _percent_decoded(F.col("_metadata.file_name")).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row_id"),
-            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+            "value",
         )
     )
-    so_far = Window.partitionBy("file_name").orderBy("block_start")
-    shifts = (
-        rows.groupBy(*_BLOCK)
-        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
-        .select(*_BLOCK, (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"))
+    whole_file = Window.partitionBy("file_path")
+    shift = F.sum("lines").over(whole_file.orderBy("block_start")) - F.col("last_id")
+    # The text reader swallows a byte-order mark, which then shows as bytes that no line holds.
+    had_mark = F.sum("bytes").over(whole_file) < F.col("file_size")
+    blocks = (
+        rows.groupBy(*_BLOCK, "file_size")
+        .agg(
+            F.count("*").alias("lines"),
+            F.max("row_id").alias("last_id"),
+            F.sum(F.octet_length("value") + 1).alias("bytes"),
+        )
+        .select(*_BLOCK, shift.alias("shift"), had_mark.alias("had_mark"))
     )
-    return rows.join(shifts, _BLOCK).select(
-        "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
+    line_no = F.col("row_id") + F.col("shift")
+    mark = F.when(F.col("had_mark") & (line_no == 1), "\N{BYTE ORDER MARK}")
+    line_text = F.concat_ws("", mark, F.regexp_replace("value", r"\r\z", ""))
+    return rows.join(blocks, _BLOCK).select(
+        "file_name", line_no.alias("line_no"), line_text.alias("line_text"), "file_path"
     )
 
 
@@ -64,7 +78,7 @@ def write_files(lines: DataFrame, folder: str) -> int:
     written = (
         lines.repartition("file_name")
         .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line_no", "line_text")
+        .select("file_name", "line_no", F.concat("line_text", F.lit("\r\n")).alias("line"))
         .mapInArrow(partial(_write_partition, target), "file_name string")
     )
     return written.agg(F.count_if(F.col("file_name").endswith(".csv"))).first()[0]
@@ -85,14 +99,22 @@ def _percent_decoded(name: Column) -> Column:
 
 def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = FileSystem.from_uri(quote(folder.replace("s3a:", "s3:", 1), safe=":/@"))
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for name, file_rows in groupby(rows, key=itemgetter(0)):
+    for name, runs in groupby(_runs_of_one_file(batches), key=itemgetter(0)):
         unfinished = f"{root}/.{uuid.uuid4().hex}"
-        with file_system.open_output_stream(unfinished, buffer_size=1 << 20) as file:
-            for position, (_, line_no, text) in enumerate(file_rows):
-                if position == 0 and line_no > 1:
+        with file_system.open_output_stream(unfinished) as file:
+            for position, (_, run) in enumerate(runs):
+                if position == 0 and run["line_no"][0].as_py() > 1:
                     # A lost first line stays lost; the next line must not pass for the header.
                     file.write(b"\r\n")
-                file.write(f"{text}\r\n".encode())
+                lines = pa.ListArray.from_arrays([0, len(run)], run["line"])
+                file.write(pc.binary_join(lines, "")[0].as_buffer())
         file_system.move(unfinished, f"{root}/{_safe_name(name)}")
         yield pa.record_batch({"file_name": [name]})
+
+
+def _runs_of_one_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file_name"])
+        bounds = pairwise([0, *runs.run_ends.to_pylist()])
+        for name, (start, end) in zip(runs.values.to_pylist(), bounds):
+            yield name, batch.slice(start, end - start)
