@@ -31,7 +31,8 @@ class PlayArchive:
         """Store the distinct plays as the starting archive, unless that is done."""
         if not self.table.has(FIRST_BATCH):
             distinct = by_game(plays.select(*PLAY_COLUMNS), distinct=True).rows
-            self.table.write_snapshot(FIRST_BATCH, distinct.withColumn("origin", F.lit("kept")))
+            kept = distinct.withColumn("origin", F.lit("kept"))
+            self.table.write_snapshot(FIRST_BATCH, kept, is_shuffled=True)
 
     def merge_delivery(self, batch: int, accepted: DataFrame) -> RowFilter:
         """Upsert accepted delivery lines. Returns the filter for the games that they touch."""
@@ -45,7 +46,7 @@ class PlayArchive:
             .where(F.col("revision_id").isNull())
             .fillna({"origin": "added"})
         )
-        self.table.write(batch, changes.sortWithinPartitions(*PLAY_KEY))
+        self.table.write(batch, changes)
         return touched
 
     def merge_revisions(self, batch: int, revisions: DataFrame) -> RowFilter:
@@ -59,7 +60,7 @@ class PlayArchive:
         same_play = all_of(stored[column] == newest[column] for column in PLAY_KEY)
         changes = newest.join(stored, same_play & (stored_stamp >= new_stamp), "left_anti")
         changes = changes.withColumn("origin", F.lit("revised"))
-        self.table.write(batch, changes.sortWithinPartitions(*PLAY_KEY))
+        self.table.write(batch, changes)
         return touched
 
     def plays(self, upto: int | None = None, only: RowFilter = ALL_ROWS) -> DataFrame:

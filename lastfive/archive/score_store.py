@@ -5,18 +5,19 @@ game. So the game is the unit of rescoring.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastfive.archive.touched_games import append_and_recall
+from lastfive.archive.touched_games import append_and_recall, touched_values
 from lastfive.functions.common import any_of
 from lastfive.functions.weights import units_as_wins
 from lastfive.rules import STANDARD, Rules
 from lastfive.scoring.leaderboards import PLAYER_PHASE
 from lastfive.scoring.ledger import player_credits
 from lastfive.scoring.situations import is_late_period
-from lastfive.sources.batch_tables import ALL_ROWS, BatchTable, RowFilter, VersionedTable
+from lastfive.sources.batch_tables import ALL_ROWS, BatchTable, KeyedTable, RowFilter
 from lastfive.sources.schemas import PLAY_COLUMNS
 
 _AMOUNTS = ("credit_count", "weight_milli", "score_units")
@@ -33,33 +34,57 @@ class ScoreStore:
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD) -> None:
         self.rules = rules
-        self.versions = VersionedTable(spark, f"{path}/versions", _TOTAL_COLUMNS)
+        self.versions = KeyedTable(
+            spark,
+            f"{path}/versions",
+            _TOTAL_COLUMNS,
+            PLAYER_PHASE,
+            bucket_by="player_id",
+            keeps_versions=True,
+        )
         per_game = {"game_id": "bigint", **_TOTAL_COLUMNS}
         self.adjustments = BatchTable(spark, f"{path}/adjustments", per_game, bucket_by="game_id")
 
-    def rescore(self, batch: int, plays: DataFrame, touched: RowFilter = ALL_ROWS) -> None:
+    def rescore(
+        self,
+        batch: int,
+        plays: DataFrame,
+        touched: RowFilter = ALL_ROWS,
+        source: DataFrame | None = None,
+    ) -> None:
         """Store a new version, given all present plays of the touched games.
 
         A game's adjustment is what its credits are now, less all that was booked for it before.
-        The version is written last, so it also records that the batch is finished.
+        A version stores only the totals of the players with an adjustment. It is written last, so
+        it also records that the batch is finished. See `sequences` for `source`.
         """
         if self.versions.has(batch):
             return
         per_game = ("game_id", *PLAYER_PHASE)
-        earned = player_credits(plays, self.rules).withColumn("credit_count", F.lit(1))
+        earned = player_credits(plays, self.rules, source).withColumn("credit_count", F.lit(1))
         reversed_bookings = self.adjustments.read(batch - 1, touched).withColumns(
             {amount: -F.col(amount) for amount in _AMOUNTS}
         )
         changed = any_of(F.col(amount) != 0 for amount in _AMOUNTS)
         adjustments = _add(earned, reversed_bookings, per_game).where(changed)
-        self.adjustments.write(batch, adjustments.sortWithinPartitions("game_id"))
+        self.adjustments.write(batch, adjustments)
 
-        totals = _add(self.totals(batch - 1), self.adjustments.read_batch(batch), PLAYER_PHASE)
-        self.versions.write(batch, totals.where(F.col("credit_count") > 0))
+        booked = self.adjustments.read_batch(batch)
+        before = self.versions.current(batch - 1, touched_values(booked, "player_id"))
+        self.versions.write(batch, _add(before, booked, PLAYER_PHASE))
 
     def totals(self, upto: int | None = None) -> DataFrame:
         """The newest phase totals, or the newest up to a batch."""
-        return self.versions.current(upto)
+        return self.versions.current(upto).where(F.col("credit_count") > 0)
+
+    def history(self) -> DataFrame:
+        """The complete phase totals as of each finished `batch`."""
+        none = self.versions.read().limit(0)
+        versions = (
+            self.totals(batch).withColumn("batch", F.lit(batch))
+            for batch in self.versions.finished_batches()
+        )
+        return reduce(lambda earlier, version: earlier.unionByName(version), versions, none)
 
     def differences(self, old_batch: int, new_batch: int) -> DataFrame:
         """The phase scores that differ between two versions or are in only one of them."""
@@ -92,8 +117,8 @@ class IncrementalScorer:
         """
         if self.scores.versions.has(batch):
             return
-        started = max(self.late_plays.finished_batches(), default=batch)
-        if started < batch and not self.scores.versions.has(started):
+        started = self.late_plays.newest_batch()
+        if started is not None and started < batch and not self.scores.versions.has(started):
             raise ValueError(f"Load {started} is unfinished; run it again before load {batch}")
         late = plays.where(is_late_period(self.scores.rules))
         self.scores.rescore(batch, *append_and_recall(self.late_plays, batch, late))

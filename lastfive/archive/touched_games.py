@@ -4,26 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastfive.sources.batch_tables import BatchTable, RowFilter
-from lastfive.sources.schemas import PLAY_KEY
 from lastfive.workspace import checkpoint
 
-MAX_LISTED_GAMES = 2_000
+MAX_LISTED_VALUES = 2_000
 
 
-def touched_games(rows: DataFrame, max_listed: int = MAX_LISTED_GAMES) -> RowFilter:
-    """A filter that keeps, of any table with a `game_id`, the games that occur in `rows`.
+def touched_games(rows: DataFrame, max_listed: int = MAX_LISTED_VALUES) -> RowFilter:
+    """A filter that keeps, of any table with a `game_id`, the games that occur in `rows`."""
+    return touched_values(rows, "game_id", max_listed)
 
-    A live batch touches few games. Their ids pick the buckets to open, and become a predicate that
-    Parquet checks against its statistics. More ids than `max_listed` stay on the executors, and the
-    filter is a semi join.
+
+def touched_values(rows: DataFrame, column: str, max_listed: int = MAX_LISTED_VALUES) -> RowFilter:
+    """A filter that keeps the values, ids or times, that a column without nulls has in `rows`.
+
+    A live batch touches few values. They pick the buckets to open, and become a predicate that
+    Parquet checks against its statistics. More values than `max_listed` stay on the executors, and
+    the filter is a semi join.
     """
-    games = rows.select("game_id").distinct()
-    hashes = dict(games.select("game_id", F.hash("game_id")).take(max_listed + 1))
+    values = rows.select(column).distinct()
+    hashes = dict(values.select(F.col(column).cast("string"), F.hash(column)).take(max_listed + 1))
     if len(hashes) > max_listed:
-        games = checkpoint(games)
-        return RowFilter(lambda table: table.join(games, "game_id", "semi").select(*table.columns))
-    ids = ", ".join(f"{game_id}L" for game_id in hashes)
-    listed = f"game_id IN ({ids})" if ids else "false"
+        values = checkpoint(values)
+        return RowFilter(lambda table: table.join(values, column, "semi").select(*table.columns))
+    literals = ", ".join(f"CAST('{value}' AS {values.dtypes[0][1]})" for value in hashes)
+    listed = f"{column} IN ({literals})" if hashes else "false"
     return RowFilter(lambda table: table.where(listed), set(hashes.values()))
 
 
@@ -31,6 +35,6 @@ def append_and_recall(
     table: BatchTable, batch: int, rows: DataFrame
 ) -> tuple[DataFrame, RowFilter]:
     """Store a batch of plays. Returns all stored rows of its games so far, and their filter."""
-    table.write(batch, rows.sortWithinPartitions(*PLAY_KEY))
+    table.write(batch, rows)
     touched = touched_games(table.read_batch(batch))
     return table.read(batch, touched), touched

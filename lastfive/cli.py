@@ -10,6 +10,13 @@ from lastfive.scoring.reports import run_reports
 from lastfive.session import build_session
 from lastfive.sources.csv_files import write_scores_csv
 
+_CSV_SWITCHES = {
+    "infer_types": "let Spark infer the types of number columns",
+    "multi_line": "allow line breaks in quoted values; each file is then one task",
+    "backslash_escapes": "inner quotes follow a backslash instead of being doubled",
+    "decimal_margins": "read a margin such as 5.0 as 5",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run the chosen command."""
@@ -18,9 +25,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     report = commands.add_parser("report", help="print the three reports for CSV files of plays")
     report.add_argument("path", help="a .csv file, or a folder of them")
-    report.add_argument("--player", required=True, help="the exact name to drill down on")
+    report.add_argument("--player", help="the exact name to drill down on")
     report.add_argument("--export", metavar="FOLDER", help="replace this folder with all scores")
-    report.add_argument("--infer-types", action="store_true", help="let Spark infer column types")
+    for name, meaning in _CSV_SWITCHES.items():
+        report.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=meaning)
     report.add_argument("--fix-missed-two-weight", action="store_true", help="see lastfive.Rules")
     report.add_argument("--fix-visitor-side", action="store_true", help="see lastfive.Rules")
     report.set_defaults(command=_report)
@@ -45,16 +53,18 @@ def _report(options: argparse.Namespace) -> None:
         fix_missed_two_weight=options.fix_missed_two_weight,
         fix_visitor_side=options.fix_visitor_side,
     )
-    reports = run_reports(
-        build_session(), options.path, options.player, rules, infer_types=options.infer_types
-    )
+    switches = {name: getattr(options, name) for name in _CSV_SWITCHES}
+    reports = run_reports(build_session(), options.path, options.player, rules, **switches)
+    drilldown = [(f"Clutch plays of {options.player}", reports.player)] if options.player else []
     for title, report in [
-        (f"Clutch plays of {options.player}", reports.player),
+        *drilldown,
         ("Best scores within a season phase", reports.phase),
         ("Best players overall", reports.overall),
     ]:
         print(title)
         report.show(100, truncate=False)
+    if unreadable := reports.unreadable_margins.count():
+        print(f"Ignored {unreadable} unreadable margins. For ones like 5.0, use --decimal-margins.")
     if options.export:
         write_scores_csv(reports.scores, options.export)
 

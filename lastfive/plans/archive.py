@@ -27,8 +27,9 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_files_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the raw delivery, score its plays and publish the phase scores as CSV."""
-    plays = last_delivered(_loaded_delivery(spark, data_dir).plays())
-    totals = leaderboards.phase_totals(ledger.player_credits(plays))
+    accepted = _loaded_delivery(spark, data_dir).plays()
+    credits = ledger.player_credits(last_delivered(accepted), source=accepted)
+    totals = leaderboards.phase_totals(credits)
     folder = new_folder(spark, "scores-csv")
     csv_files.write_scores_csv(leaderboards.phase_scores(totals), folder)
     return csv_files.read_scores_csv(spark, folder)
@@ -66,7 +67,8 @@ def rescore_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     scores.rescore(FIRST_BATCH, archive.plays())
     revisions = Inputs(spark, data_dir).table("play_revisions")
     touched = archive.merge_revisions(_SECOND_BATCH, revisions)
-    scores.rescore(_SECOND_BATCH, archive.plays(only=touched), touched)
+    unmerged = archive.table.read(only=touched)
+    scores.rescore(_SECOND_BATCH, archive.plays(only=touched), touched, unmerged)
     return scores.differences(FIRST_BATCH, _SECOND_BATCH)
 
 
@@ -74,7 +76,7 @@ def incremental_clutch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the plays year by year as they were received, and return each year's score table."""
     scorer = IncrementalScorer(spark, new_folder(spark, "scores"))
     scorer.load_by_year(Inputs(spark, data_dir).plays)
-    versions = scorer.scores.versions.read().withColumn("load_year", F.col("batch").cast("int"))
+    versions = scorer.scores.history().withColumn("load_year", F.col("batch").cast("int"))
     return leaderboards.phase_scores(versions, "load_year")
 
 

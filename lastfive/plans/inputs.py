@@ -11,7 +11,6 @@ from lastfive.scoring import leaderboards, ledger, situations
 from lastfive.sources.csv_files import write_plays_csv
 from lastfive.sources.schemas import PLAY_KEY
 from lastfive.sources.tables import read_table
-from lastfive.workspace import new_folder
 
 # Whose plays the drill-down jobs show unless another name is given.
 FEATURED_PLAYER = "Orvik Teldrane"
@@ -43,11 +42,9 @@ class Inputs:
         """The schedule."""
         return self.table("games")
 
-    def export_plays_csv(self) -> str:
-        """Export the plays to a new CSV folder with at least one file per core, and return it."""
-        folder = new_folder(self.spark, "plays-csv")
-        write_plays_csv(self.spread_table("plays", *PLAY_KEY), folder)
-        return folder
+    def export_plays_csv(self, folder: str) -> dict[str, bool]:
+        """Export the plays as CSV, a file per core at least. Returns the options to read them."""
+        return {"multi_line": write_plays_csv(self.spread_table("plays", *PLAY_KEY), folder)}
 
     def clutch_plays(self) -> DataFrame:
         """The plays of clutch time."""

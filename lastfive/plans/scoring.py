@@ -8,21 +8,23 @@ from lastfive.plans.inputs import FEATURED_PLAYER, Inputs
 from lastfive.scoring import classify, leaderboards, ledger, reports, situations, what_if
 from lastfive.sources import csv_files
 from lastfive.sources.schemas import PLAY_KEY
-from lastfive.workspace import new_folder, store
+from lastfive.workspace import new_folder, scratch_folder, store
 
 
 def clutch_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: the 100 best players overall, scored from a CSV export of the plays."""
-    folder = Inputs(spark, data_dir).export_plays_csv()
-    return reports.run_leaderboard(spark, folder, **csv_files.LOSSLESS)
+    with scratch_folder(spark, "plays-csv") as folder:
+        options = Inputs(spark, data_dir).export_plays_csv(folder)
+        return reports.run_leaderboard(spark, folder, **options)
 
 
 def clutch_report_run(
     spark: SparkSession, data_dir: str, player_name: str = FEATURED_PLAYER
 ) -> DataFrame:
     """One player's drill-down and both leaderboards, from one run on a CSV export of the plays."""
-    folder = Inputs(spark, data_dir).export_plays_csv()
-    return reports.run_reports(spark, folder, player_name, **csv_files.LOSSLESS).stacked()
+    with scratch_folder(spark, "plays-csv") as folder:
+        options = Inputs(spark, data_dir).export_plays_csv(folder)
+        return reports.run_reports(spark, folder, player_name, **options).stacked()
 
 
 def top_overall_scores(spark: SparkSession, data_dir: str) -> DataFrame:

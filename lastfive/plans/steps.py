@@ -8,19 +8,22 @@ from lastfive.functions.labels import in_last_ten
 from lastfive.functions.weights import label_trait, milli_as_wins, units_as_wins
 from lastfive.plans.inputs import FEATURED_PLAYER, Inputs
 from lastfive.scoring import classify, leaderboards, ledger, situations
-from lastfive.sources.csv_files import LOSSLESS, read_plays_csv
+from lastfive.sources.csv_files import read_plays_csv
 from lastfive.sources.schemas import PLAY_KEY
+from lastfive.workspace import new_folder
 
 
 def csv_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays read back from a CSV export by a '.csv' file pattern, with inferred types."""
-    folder = Inputs(spark, data_dir).export_plays_csv()
-    return read_plays_csv(spark, f"{folder}/part-*.csv", infer_types=True, **LOSSLESS)
+    folder = new_folder(spark, "plays-csv")
+    options = Inputs(spark, data_dir).export_plays_csv(folder)
+    return read_plays_csv(spark, folder, pattern="part-*.csv", infer_types=True, **options)
 
 
 def csv_directory_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays read back from a CSV export by its folder, with declared types."""
-    return read_plays_csv(spark, Inputs(spark, data_dir).export_plays_csv(), **LOSSLESS)
+    folder = new_folder(spark, "plays-csv")
+    return read_plays_csv(spark, folder, **Inputs(spark, data_dir).export_plays_csv(folder))
 
 
 def season_phase(spark: SparkSession, data_dir: str) -> DataFrame:

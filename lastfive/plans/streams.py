@@ -13,7 +13,7 @@ from lastfive.streaming.ingest import DeliveryWatcher, PlayIngest
 from lastfive.streaming.monitoring import COMPARED_COLUMNS, FeedMonitor, RevisionMatcher
 from lastfive.streaming.replay import Feed, replay
 from lastfive.streaming.scores import LiveScores, RevisedLeaderboard
-from lastfive.workspace import new_folder
+from lastfive.workspace import new_folder, scratch_folder
 
 REPLAY_BATCHES = 3
 
@@ -72,12 +72,12 @@ def stream_revision_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_delivery_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file of a watched delivery folder: its header check and its good and bad lines."""
-    folder = new_folder(spark, "delivered-files")
-    files = write_files(Inputs(spark, data_dir).table("play_file_lines"), folder)
-    # The largest even share that still leaves a file for the last batch.
-    share = min(math.ceil(files / REPLAY_BATCHES), (files - 1) // (REPLAY_BATCHES - 1))
     job = DeliveryWatcher(spark, new_folder(spark, "delivery"))
-    job.start(folder, files_per_batch=max(share, 1), availableNow=True).awaitTermination()
+    with scratch_folder(spark, "delivered-files") as folder:
+        files = write_files(Inputs(spark, data_dir).table("play_file_lines"), folder)
+        # The largest even share that still leaves a file for the last batch.
+        share = min(math.ceil(files / REPLAY_BATCHES), (files - 1) // (REPLAY_BATCHES - 1))
+        job.start(folder, files_per_batch=max(share, 1), availableNow=True).awaitTermination()
     return job.tables.file_summary().withColumn("file_name", delivered_name("file_name"))
 
 

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from lastfive.rules import STANDARD, Rules
 from lastfive.scoring import leaderboards, ledger
-from lastfive.scoring.situations import clutch_plays, is_late_period
-from lastfive.sources.csv_files import plain_header_errors, read_plays_csv
-from lastfive.workspace import checkpoint
+from lastfive.scoring.situations import can_matter, clutch_plays, late_plays
+from lastfive.sources.csv_files import plain_scan_errors, read_plays_csv
+from lastfive.workspace import checkpoint, store
 
 
 class Reports(NamedTuple):
-    """The three reports of one run, and all the phase scores behind the leaderboards."""
+    """The three reports of one run, all phase scores, and late plays with unreadable margins."""
 
     player: DataFrame
     phase: DataFrame
     overall: DataFrame
     scores: DataFrame
+    unreadable_margins: DataFrame
 
     def stacked(self) -> DataFrame:
         """All three as one table, told apart by `report`. Columns a report lacks are null."""
@@ -50,33 +51,35 @@ def run_leaderboard(
     **csv_options: str | bool,
 ) -> DataFrame:
     """The best players overall in a CSV file or folder. See `read_plays_csv` for the options."""
-    clutch = _read_clutch_plays(spark, path, rules, csv_options)
+    clutch = clutch_plays(_read_late_plays(spark, path, rules, csv_options), rules)
     return leaderboards.overall_leaderboard(ledger.clutch_credits(clutch, rules), limit)
 
 
 def run_reports(
     spark: SparkSession,
     path: str,
-    player_name: str,
+    player_name: str | None = None,
     rules: Rules = STANDARD,
     **csv_options: str | bool,
 ) -> Reports:
-    """One player's drill-down and both leaderboards from a CSV file or folder.
+    """One player's drill-down, empty without a name, and both leaderboards from CSV files.
 
     The files are parsed once, before this returns, so bad input fails ahead of any report.
     """
-    clutch = checkpoint(_read_clutch_plays(spark, path, rules, csv_options))
+    late = _read_late_plays(spark, path, rules, csv_options)
+    clutch = checkpoint(clutch_plays(late, rules))
     totals = checkpoint(leaderboards.phase_totals(ledger.clutch_credits(clutch, rules)))
     return Reports(
         player=ledger.drilldown_head(ledger.player_drilldown(clutch, player_name, rules)),
         phase=leaderboards.phase_leaderboard(totals),
         overall=leaderboards.overall_leaderboard(totals),
         scores=leaderboards.phase_scores(totals),
+        unreadable_margins=late.where("scoremargin IS NOT NULL AND margin IS NULL"),
     )
 
 
-def _read_clutch_plays(spark: SparkSession, path: str, rules: Rules, options: dict) -> DataFrame:
-    # Measuring the games would parse the text a second time, so keep the late periods.
-    late = read_plays_csv(spark, path, **options).where(is_late_period(rules))
-    with plain_header_errors():
-        return clutch_plays(checkpoint(late), rules)
+def _read_late_plays(spark: SparkSession, path: str, rules: Rules, options: dict) -> DataFrame:
+    """Store the few plays that can matter, so that measuring the games parses no text again."""
+    late = late_plays(read_plays_csv(spark, path, **options), rules)
+    with plain_scan_errors():
+        return store(late.where(can_matter(rules)))

@@ -5,14 +5,19 @@ Spark has put its `_SUCCESS` marker there. Readers never see half a batch, a sto
 nothing to undo, and writing a finished batch again does nothing. Nothing is renamed or deleted,
 so this also holds on object stores. A table has one writer at a time.
 
-The bulk of a table lies in its snapshot. If the table has a `bucket_by` column, the snapshot is
-partitioned by that column's hash, and a read of a few values opens only their partitions.
+Two things keep the cost of a batch from growing with the table's history. If the table has a
+`bucket_by` column, every write is partitioned by that column's hash, and a read of a few values
+opens only their partitions. And before a batch is written, the latest writes are merged whenever
+four of a size have gathered, so a read combines only about 3 * log4(batches) of them at most.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import KW_ONLY, dataclass
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +26,13 @@ from pyspark.sql import functions as F
 from lastfive.functions.common import all_of
 from lastfive.operators.partitions import shuffle_partitions
 from lastfive.operators.ranking import last_per_key
-from lastfive.sources.files import escape_glob, matching_files, matching_folders
+from lastfive.sources.files import escape_glob, matching, names_in
 from lastfive.sources.schemas import Columns, ddl
 
-_SNAPSHOT = "snapshot"
-_MARKER = re.compile(r"(?P<folder>.*/batch=(?P<batch>-?\d+)/attempt=(?P<kind>\w+)-\w+)/_SUCCESS")
+# A write holds one batch's rows, all batches since an earlier one, or the whole table.
+_ROWS, _SINCE, _SNAPSHOT = "rows", "since", "snapshot"
+_MARKER = re.compile(r"(.*/batch=(-?\d+)/attempt=([a-z]+)(-?\d+)?-\w{32})/_SUCCESS")
+_MERGED_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -46,14 +53,24 @@ ALL_ROWS = RowFilter(lambda rows: rows)
 
 
 class _Write(NamedTuple):
+    """A finished write that stands for the batches from `first` to `batch`."""
+
+    first: float
     batch: int
-    is_snapshot: bool
     folder: str
 
+    @property
+    def is_snapshot(self) -> bool:
+        return self.first == -math.inf
+
 
 @dataclass
 class BatchTable:
-    """An append-only table. Rows are read back with the number of their `batch`."""
+    """An append-only table.
+
+    Rows are read back with the number of their `batch`, or of the last batch merged with it. A
+    table that `keeps_versions` stays readable as of every batch, even after `compact`.
+    """
 
     spark: SparkSession
     path: str
@@ -61,97 +78,117 @@ class BatchTable:
     _: KW_ONLY
     partition_by: Sequence[str] = ()
     bucket_by: str | None = None
+    keeps_versions: bool = False
 
     def finished_batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        return sorted({write.batch for write in self._writes()})
+        return sorted({write.batch for write in self._writes_of("*")})
+
+    def newest_batch(self) -> int | None:
+        """The number of the last finished batch, if there is one."""
+        return next((write.batch for write in self._live_writes()), None)
 
     def has(self, batch: int) -> bool:
         """Whether the batch is finished, on its own or as part of a snapshot."""
-        return any(
-            write.batch == batch or (write.is_snapshot and write.batch > batch)
-            for write in self._writes()
+        return bool(self._writes_of(batch)) or any(
+            write.is_snapshot and write.batch > batch for write in self._live_writes()
         )
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store a batch unless it is finished. Columns that the rows lack are null."""
-        newest = max(self.finished_batches(), default=None)
+        newest = self.newest_batch()
         if newest is None or batch > newest:
-            self._save(batch, "rows", self._typed(rows), self.partition_by)
+            if self._merges_writes():
+                self._merge_latest_writes()
+            self._save(batch, _ROWS, rows)
         elif not self.has(batch):
             raise ValueError(f"Batch {batch} cannot follow batch {newest} in {self.path}")
 
-    def write_snapshot(self, batch: int, rows: DataFrame) -> None:
+    def write_snapshot(self, batch: int, rows: DataFrame, *, is_shuffled: bool = False) -> None:
         """Store the whole table as of a batch, unless that is done. It stands in for all before.
 
-        Rows should come shuffled by `bucket_by`, so that each task writes one bucket.
+        `is_shuffled` says that the rows come shuffled by `bucket_by` already.
         """
-        if any(write.batch == batch and write.is_snapshot for write in self._writes()):
-            return
-        rows, layout = self._typed(rows), self.partition_by
-        if self.bucket_by:
-            buckets = shuffle_partitions(rows)
-            bucket = F.concat(F.pmod(F.hash(self.bucket_by), buckets), F.lit(f"of{buckets}"))
-            layout = ["bucket", *layout]
-            rows = rows.withColumn("bucket", bucket).sortWithinPartitions(*layout, self.bucket_by)
-        self._save(batch, _SNAPSHOT, rows, layout)
+        if not any(write.is_snapshot for write in self._writes_of(batch)):
+            self._save(batch, _SNAPSHOT, rows, is_shuffled)
 
     def read(self, upto: int | None = None, only: RowFilter = ALL_ROWS) -> DataFrame:
         """The rows of all finished batches, or of those up to and including a number.
 
         In a table with buckets, `only` must filter by the `bucket_by` column.
         """
-        snapshot, batches = self._live_folders(upto, only)
-        if snapshot and batches:
-            return only(self._load(snapshot).union(self._load(batches)))
-        return only(self._load(snapshot or batches))
+        return self._rows(list(self._live_writes(upto)), only)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch added."""
-        own = [write for write in self._writes() if write.batch == batch and not write.is_snapshot]
-        return self._load([write.folder for write in own]).drop("batch")
+        own = [write for write in self._writes_of(batch) if write.first == batch]
+        return self._rows(own[:1]).drop("batch")
 
-    def current(self) -> DataFrame:
-        """The table's present content."""
-        return self.read().drop("batch")
+    def current(self, upto: int | None = None, only: RowFilter = ALL_ROWS) -> DataFrame:
+        """The table's content, now or as of a batch."""
+        return self._content(list(self._live_writes(upto)), only).drop("batch")
 
     def compact(self) -> list[str]:
-        """Rewrite the present content as one snapshot, so that reads stay fast after many batches.
+        """Rewrite the present content as one snapshot, to reclaim the space of the other writes.
 
-        Run it between batches. Returns the folders that are no longer read; removing them is up
+        Run it between batches. Returns the folders that are no longer needed; removing them is up
         to the owner of the table.
         """
-        for batch in self.finished_batches()[-1:]:
-            rows = self.current()
-            clustered = rows.hint("rebalance", self.bucket_by) if self.bucket_by else rows
-            self.write_snapshot(batch, clustered)
-        live = self._live_writes(None)
-        return [write.folder for write in self._writes() if write not in live]
-
-    def _writes(self) -> list[_Write]:
-        """One finished attempt per batch and kind, oldest first."""
-        pattern = f"{escape_glob(self.path)}/batch=*/attempt=*/_SUCCESS"
-        folders = {}
-        for marker in map(_MARKER.fullmatch, matching_files(self.spark, pattern)):
-            if marker:
-                identity = (int(marker["batch"]), marker["kind"] == _SNAPSHOT)
-                folders.setdefault(identity, marker["folder"])
-        return sorted(_Write(*identity, folder) for identity, folder in folders.items())
-
-    def _live_writes(self, upto: int | None) -> list[_Write]:
-        """The newest snapshot, if any, and the batches after it."""
-        writes = [write for write in self._writes() if upto is None or write.batch <= upto]
-        snapshots = [position for position, write in enumerate(writes) if write.is_snapshot]
-        return writes[max(snapshots, default=0) :]
-
-    def _live_folders(self, upto: int | None, only: RowFilter) -> tuple[list[str], list[str]]:
-        """The folders that a filtered read needs from the snapshot, and from later batches."""
-        writes = self._live_writes(upto)
-        snapshot = [write.folder for write in writes if write.is_snapshot]
-        if snapshot and self.bucket_by and only.hashes is not None:
-            buckets = matching_folders(self.spark, f"{escape_glob(snapshot[0])}/bucket=*")
-            snapshot = [folder for folder in buckets if _holds_any(folder, only.hashes)]
-        return snapshot, [write.folder for write in writes if not write.is_snapshot]
+        if (batch := self.newest_batch()) is not None:
+            self.write_snapshot(batch, self.current())
+        live = list(self._live_writes())
+        replaced = [write.folder for write in self._writes_of("*") if write not in live]
+        return [] if self.keeps_versions else replaced
+
+    def _content(self, writes: Sequence[_Write], only: RowFilter = ALL_ROWS) -> DataFrame:
+        """What some writes, newest first, amount to."""
+        return self._rows(writes, only)
+
+    def _merges_writes(self) -> bool:
+        """Merging pays only for a table that is searched, not merely appended to."""
+        return self.bucket_by is not None
+
+    def _merge_latest_writes(self) -> None:
+        """Merge the longest tail of writes whose oldest holds at most a quarter of its batches."""
+        writes = [write for write in self._live_writes() if not write.is_snapshot]
+        if len(writes) < _MERGED_AT_ONCE:
+            return
+        begun = self._begun_batches()
+        sizes = [bisect_right(begun, one.batch) - bisect_left(begun, one.first) for one in writes]
+        while writes and sizes[-1] * _MERGED_AT_ONCE > sum(sizes):
+            del writes[-1], sizes[-1]
+        if writes:
+            self._save(writes[0].batch, f"{_SINCE}{writes[-1].first}", self._content(writes))
+
+    def _begun_batches(self) -> list[int]:
+        names = (name.partition("=") for name in names_in(self.spark, self.path))
+        return sorted(int(number) for kind, _, number in names if kind == "batch")
+
+    def _writes_of(self, batch: int | str) -> list[_Write]:
+        """The finished writes that end with a batch, or with any for '*', the widest first."""
+        pattern = f"{escape_glob(self.path)}/batch={batch}/attempt=*/_SUCCESS"
+        writes = []
+        for marker in filter(None, map(_MARKER.fullmatch, matching(self.spark, pattern))):
+            folder, last, kind, since = marker.groups()
+            first = -math.inf if kind == _SNAPSHOT else int(since or last)
+            writes.append(_Write(first, int(last), folder))
+        return sorted(writes)
+
+    def _live_writes(self, upto: int | None = None) -> Iterator[_Write]:
+        """The few writes that cover all batches, newest first. Merged batches are not listed."""
+        limit = math.inf if upto is None else upto
+        for batch in reversed(self._begun_batches()):
+            if batch <= limit and (writes := self._writes_of(batch)):
+                yield writes[0]
+                limit = writes[0].first - 1
+
+    def _rows(self, writes: Sequence[_Write], only: RowFilter = ALL_ROWS) -> DataFrame:
+        folders = [write.folder for write in writes]
+        if self.bucket_by and only.hashes is not None:
+            patterns = (f"{escape_glob(folder)}/bucket=*" for folder in folders)
+            buckets = (bucket for pattern in patterns for bucket in matching(self.spark, pattern))
+            folders = [bucket for bucket in buckets if _holds_any(bucket, only.hashes)]
+        return only(self._load(folders))
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
@@ -162,7 +199,14 @@ class BatchTable:
             )
         )
 
-    def _save(self, batch: int, kind: str, rows: DataFrame, layout: Sequence[str]) -> None:
+    def _save(self, batch: int, kind: str, rows: DataFrame, is_shuffled: bool = False) -> None:
+        rows, layout = self._typed(rows), self.partition_by
+        if self.bucket_by:
+            buckets, layout = shuffle_partitions(rows), ["bucket", *layout]
+            bucket = F.concat(F.pmod(F.hash(self.bucket_by), buckets), F.lit(f"of{buckets}"))
+            rows = rows.withColumn("bucket", bucket)
+            rows = rows if is_shuffled else rows.hint("rebalance", "bucket")
+            rows = rows.sortWithinPartitions(*layout, self.bucket_by)
         (
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*layout)
@@ -184,9 +228,13 @@ class BatchTable:
 class VersionedTable(BatchTable):
     """A table in which each batch is a complete new version."""
 
-    def current(self, upto: int | None = None) -> DataFrame:
+    def current(self, upto: int | None = None, only: RowFilter = ALL_ROWS) -> DataFrame:
         """The newest version, or the newest up to a batch."""
-        return self._load([write.folder for write in self._live_writes(upto)[-1:]]).drop("batch")
+        return self._rows(list(islice(self._live_writes(upto), 1)), only).drop("batch")
+
+    def compact(self) -> list[str]:
+        """Versions are never rewritten."""
+        return []
 
 
 @dataclass
@@ -194,37 +242,38 @@ class KeyedTable(BatchTable):
     """A table in which a batch's rows replace earlier rows with the same key.
 
     An upsert writes only the changed rows. Reads lay them over the snapshot, which is not shuffled
-    while the changes are few.
+    while the changes are few. A `RowFilter` must filter by a key column.
     """
 
     key: Sequence[str]
 
-    def current(self, upto: int | None = None, only: RowFilter = ALL_ROWS) -> DataFrame:
-        """The newest row per key, as of a batch. `only` must filter by a key column."""
-        snapshot, batches = self._live_folders(upto, only)
-        if not batches:
-            return only(self._load(snapshot)).drop("batch")
-
-        changes = only(self._load(batches))
-        newest = last_per_key(changes, self.key, ["batch"]) if len(batches) > 1 else changes
-        if not snapshot:
-            return newest.drop("batch")
-        base = only(self._load(snapshot))
+    def _content(self, writes: Sequence[_Write], only: RowFilter = ALL_ROWS) -> DataFrame:
+        if len(writes) < 2:
+            return self._rows(writes, only)
+        upserts = [write for write in writes if not write.is_snapshot]
+        changes = self._rows(upserts, only)
+        newest = last_per_key(changes, self.key, ["batch"]) if len(upserts) > 1 else changes
+        if not writes[-1].is_snapshot:
+            return newest
+        base = self._rows(writes[-1:], only)
         same_key = all_of(base[column].eqNullSafe(changes[column]) for column in self.key)
-        return base.join(changes, same_key, "left_anti").unionByName(newest).drop("batch")
+        return base.join(changes, same_key, "left_anti").unionByName(newest)
+
+    def _merges_writes(self) -> bool:
+        return True
 
 
 class PartitionedTable(BatchTable):
     """A table in which a batch replaces whole values of the first partition column."""
 
-    def current(self) -> DataFrame:
+    def _content(self, writes: Sequence[_Write], only: RowFilter = ALL_ROWS) -> DataFrame:
         """Each partition from the newest batch that has it. Older copies are not opened."""
         newest = {}
-        for write in self._live_writes(None):
+        for write in writes:
             pattern = f"{escape_glob(write.folder)}/{self.partition_by[0]}=*"
-            for folder in matching_folders(self.spark, pattern):
-                newest[folder.rpartition("/")[2]] = folder
-        return self._load(list(newest.values())).drop("batch")
+            for folder in matching(self.spark, pattern):
+                newest.setdefault(folder.rpartition("/")[2], folder)
+        return only(self._load(list(newest.values())))
 
 
 def _holds_any(bucket_folder: str, hashes: Collection[int]) -> bool:

@@ -5,11 +5,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lastfive.functions.parsing import clock_text, margin_text
-from lastfive.sources.files import escape_glob, matching_files, names_in
+from lastfive.sources.files import escape_glob, matching, names_in, qualified
 from lastfive.sources.schemas import PLAY_COLUMNS, ddl
 
 SCORE_COLUMNS = {
@@ -26,61 +28,101 @@ _EXPORTED_FILE = re.compile(r"\.?(part-\d+-.+\.csv|_SUCCESS|_temporary)(\.crc)?"
 # Inner quotes are doubled, and outer spaces are part of a value.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Reader options that bring back exactly what the writers here wrote: values may span lines, and a
-# quoted empty value stays empty text, because only bare empty fields stand for the null marker.
-# Files read this way cannot be split, so they should be many.
-LOSSLESS = {"multiLine": True, "nullValue": "\x00null\x00"}
+# Only bare empty fields stand for this marker, so that a quoted empty value stays empty text.
+_NULL_MARKER = "\x00null\x00"
+_TEXT_COLUMNS = [name for name, data_type in PLAY_COLUMNS.items() if data_type == "string"]
 
 
 def read_plays_csv(
-    spark: SparkSession, path: str, *, infer_types: bool = False, **options: str | bool
+    spark: SparkSession,
+    path: str,
+    *,
+    pattern: str = "*.csv",
+    infer_types: bool = False,
+    multi_line: bool = False,
+    backslash_escapes: bool = False,
+    decimal_margins: bool = False,
 ) -> DataFrame:
     """Read the 16 play columns from CSV files with headers.
 
-    A path ending in '.csv' names the file, or a pattern of files. Any other path is a folder,
-    whose own '*.csv' files form one table. `infer_types` costs an extra pass over the files.
-    `options` go to Spark's CSV reader.
+    A path ending in '.csv' names one file. Any other path is a folder, whose own files that match
+    `pattern` form one table.
 
-    Raises FileNotFoundError if no file matches and ValueError if a column is missing. A file whose
-    header disagrees with the others fails the scan instead of being read by position.
+    * `infer_types` lets Spark infer the types of the number columns, in an extra pass.
+    * `multi_line` allows line breaks in quoted values. Files can then not be split over tasks.
+    * `backslash_escapes` reads inner quotes that follow a backslash instead of being doubled.
+    * `decimal_margins` reads a margin such as '5.0', as data-frame tools write it, as 5.
+
+    Raises FileNotFoundError if no file matches and ValueError if a column is missing. A header that
+    disagrees with the others, or a record with too few or too many fields, fails the scan.
     """
-    if path.endswith(".csv"):
-        found = matching_files(spark, escape_glob(path)) or matching_files(spark, path)
-    else:
-        found = matching_files(spark, f"{escape_glob(path)}/*.csv")
-    if not found:
-        raise FileNotFoundError(f"No CSV file at {path}")
-    files = [escape_glob(file) for file in found]
-    reader = spark.read.options(**{**_DIALECT, **options})
-    raw = reader.csv(files, header=True, inferSchema=infer_types, enforceSchema=False)
-    return conform_plays(raw)
+    location, is_file = qualified(spark, path), path.endswith(".csv")
+    files = escape_glob(location)
+    if matching(spark, f"{files}/*=*"):
+        # Given the folder, Spark would take such subfolders for partitions and read only them.
+        files = f"{files}/{pattern}"
+    reader = spark.read.options(**_DIALECT).options(
+        pathGlobFilter=pattern,
+        header=True,
+        enforceSchema=False,
+        inferSchema=infer_types,
+        multiLine=multi_line,
+        escape="\\" if backslash_escapes else '"',
+        nullValue=_NULL_MARKER,
+        mode="FAILFAST",
+        # With pruning, the parser would not notice that a record lacks fields.
+        columnPruning=False,
+    )
+    try:
+        raw = reader.csv(files)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise FileNotFoundError(f"No CSV file at {path}") from None
+        raise
+    if infer_types:
+        raw = reader.schema(StructType([*map(_text_kept_as_text, raw.schema)])).csv(files)
+    # A glob also matches a subfolder with such a name, whose files lie one level too deep.
+    depth = len([name for name in location.split("/") if name]) + (not is_file)
+    own = raw.where(F.regexp_count("_metadata.file_path", F.lit("[^/]+")) == depth)
+    return conform_plays(own, decimal_margins=decimal_margins)
 
 
 @contextmanager
-def plain_header_errors() -> Iterator[None]:
-    """Around an action on `read_plays_csv`: report disagreeing headers as a short ValueError."""
+def plain_scan_errors() -> Iterator[None]:
+    """Around an action on `read_plays_csv`: report a bad header or record as a ValueError."""
     try:
         yield
     except Py4JJavaError as error:
-        mismatch = re.search(r"CSV header.*?CSV file: \S+", str(error), re.DOTALL)
-        if mismatch:
+        if mismatch := re.search(r"CSV header.*?CSV file: \S+", str(error), re.DOTALL):
             raise ValueError(f"The files' headers disagree. {mismatch[0]}") from None
+        if record := re.search(r"Malformed CSV record: .{0,200}", str(error)):
+            raise ValueError(f"{record[0]} (do values span lines, or use backslashes?)") from None
         raise
 
 
-def conform_plays(raw: DataFrame) -> DataFrame:
+def conform_plays(raw: DataFrame, *, decimal_margins: bool = False) -> DataFrame:
     """Pick the 16 play columns by name, in any letter case, and bring them to their types."""
     found = {name.lower(): (name, data_type) for name, data_type in raw.dtypes}
     missing = [name for name in PLAY_COLUMNS if name not in found]
     if missing:
         raise ValueError(f"Missing play columns: {', '.join(missing)}")
-    return raw.select(*(_conform(name, *found[name]).alias(name) for name in PLAY_COLUMNS))
+    plays = {name: _conform(name, *found[name]) for name in PLAY_COLUMNS}
+    if decimal_margins:
+        plays["scoremargin"] = F.regexp_replace(plays["scoremargin"], r"(?<=[0-9])\.0* *\z", "")
+    return raw.select(*(column.alias(name) for name, column in plays.items()))
+
 
+def write_plays_csv(plays: DataFrame, folder: str) -> bool:
+    """Export plays to a new folder of CSV files with upper-case headers, one per partition.
 
-def write_plays_csv(plays: DataFrame, folder: str) -> None:
-    """Export plays to a new folder of CSV files with upper-case headers, one per partition."""
-    named = plays.toDF(*(name.upper() for name in plays.columns))
+    Returns whether any value spans lines, in which case readers need `multi_line`.
+    """
+    texts = F.concat_ws("", *(name for name, data_type in plays.dtypes if data_type == "string"))
+    seen, spans_lines = Observation(), texts.contains("\n") | texts.contains("\r")
+    watched = plays.observe(seen, F.count_if(spans_lines).alias("rows"))
+    named = watched.toDF(*(name.upper() for name in plays.columns))
     named.write.options(**_DIALECT).csv(folder, header=True)
+    return bool(seen.get.get("rows"))
 
 
 def write_scores_csv(scores: DataFrame, folder: str) -> None:
@@ -96,7 +138,13 @@ def write_scores_csv(scores: DataFrame, folder: str) -> None:
 
 def read_scores_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read back an export of `write_scores_csv`."""
-    return spark.read.schema(ddl(SCORE_COLUMNS)).options(**_DIALECT, **LOSSLESS).csv(folder)
+    reader = spark.read.schema(ddl(SCORE_COLUMNS)).options(**_DIALECT)
+    return reader.csv(folder, multiLine=True, nullValue=_NULL_MARKER)
+
+
+def _text_kept_as_text(field: StructField) -> StructField:
+    """Inference would take clocks for times and margins for doubles, which changes their values."""
+    return StructField(field.name, StringType()) if field.name.lower() in _TEXT_COLUMNS else field
 
 
 def _conform(name: str, raw_name: str, raw_type: str) -> Column:
@@ -107,7 +155,10 @@ def _conform(name: str, raw_name: str, raw_type: str) -> Column:
         return clock_text(column, raw_type)
     if name == "scoremargin":
         return margin_text(column, raw_type)
-    if raw_type == "string":
-        # Data-frame tools write a column of integers with gaps as '12.0'.
-        column = F.substring_index(column, ".", 1)
-    return column.try_cast(wanted_type)
+    text = column.cast("string")
+    if wanted_type == "string":
+        return text
+    # Data-frame tools write a column of integers with gaps as '12.0' or '1.610612737E9'.
+    number = text.try_cast("decimal(38, 18)")
+    whole = F.when(number == F.floor(number), number.try_cast(wanted_type))
+    return F.coalesce(text.try_cast(wanted_type), whole)

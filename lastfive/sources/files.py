@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for a location; PySpark has no wrapper for them."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -17,21 +17,17 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def matching_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths of the files that match a glob pattern."""
-    return _matching(spark, pattern, folders=False)
-
-
-def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths of the folders that match a glob pattern."""
-    return _matching(spark, pattern, folders=True)
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    file_system, path = hadoop_path(spark, pattern)
+    return _paths(spark, file_system.globStatus(path))
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of all that is in a folder, of the path itself if it is a file, or none."""
     file_system, path = hadoop_path(spark, folder)
-    entries = file_system.listStatus(path) if file_system.exists(path) else []
-    return [entry.getPath().getName() for entry in entries]
+    entries = file_system.listStatus(path) if file_system.exists(path) else None
+    return [entry.rpartition("/")[2] for entry in _paths(spark, entries)]
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -55,7 +51,10 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def _matching(spark: SparkSession, pattern: str, folders: bool) -> list[str]:
-    file_system, path = hadoop_path(spark, pattern)
-    found = file_system.globStatus(path) or []
-    return sorted(entry.getPath().toString() for entry in found if entry.isDirectory() == folders)
+def _paths(spark: SparkSession, entries: JavaObject | None) -> list[str]:
+    """The sorted paths of a listing, fetched in one call however many there are."""
+    if not entries:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(joined.split("\0"))

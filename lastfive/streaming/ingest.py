@@ -38,7 +38,7 @@ class PlayIngest:
     def _take_batch(self, plays: DataFrame, batch: int) -> None:
         seen = self.table.read(batch - 1, touched_games(plays))
         unseen = plays.distinct().join(seen, list(PLAY_KEY), "left_anti")
-        self.table.write(batch, unseen.sortWithinPartitions(*PLAY_KEY))
+        self.table.write(batch, unseen)
 
 
 class DeliveryWatcher:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lastfive.archive.touched_games import append_and_recall, touched_games
+from lastfive.archive.touched_games import append_and_recall, touched_games, touched_values
 from lastfive.functions import parsing
 from lastfive.functions.events import is_late_arrival
-from lastfive.sources.batch_tables import BatchTable, KeyedTable, RowFilter
+from lastfive.sources.batch_tables import BatchTable, KeyedTable
 from lastfive.sources.schemas import PLAY_COLUMNS, PLAY_KEY
 from lastfive.streaming.sinks import start_query
 from lastfive.workspace import checkpoint
@@ -56,7 +56,9 @@ class FeedMonitor:
 
     def __init__(self, spark: SparkSession, path: str, games: DataFrame, teams: DataFrame) -> None:
         self.path = path
-        self.table = KeyedTable(spark, f"{path}/windows", _WINDOW_COLUMNS, _WINDOW_KEY)
+        self.table = KeyedTable(
+            spark, f"{path}/windows", _WINDOW_COLUMNS, _WINDOW_KEY, bucket_by="window_start"
+        )
         home_teams = games.select("game_id", F.col("home_team_id").alias("team_id"))
         self._leagues = home_teams.join(teams, "team_id").select("game_id", "league_id")
 
@@ -84,9 +86,7 @@ class FeedMonitor:
         per_game = checkpoint(measured.groupBy("game_id", "window_start").agg(*totals))
 
         added = per_game.join(touched_games(per_game)(self._leagues), "game_id", "left")
-        starts = per_game.select("window_start").distinct()
-        touched_windows = RowFilter(lambda windows: windows.join(starts, "window_start"))
-        stored = self.table.current(batch - 1, touched_windows)
+        stored = self.table.current(batch - 1, touched_values(per_game, "window_start"))
         merged = added.drop("game_id").unionByName(stored).groupBy(*_WINDOW_KEY).agg(*totals)
         self.table.write(batch, merged)
 

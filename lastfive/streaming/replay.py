@@ -7,26 +7,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lastfive.functions.parsing import epoch_micros
-from lastfive.sources.files import escape_glob, make_folder, matching_folders, move
+from lastfive.sources.files import escape_glob, hadoop_path, make_folder, matching, move
 from lastfive.workspace import new_folder
 
 
 class Feed:
-    """A table cut into evenly sized batches in time order, released one by one to a file stream."""
+    """A table cut into evenly sized batches in time order, released one by one to a file stream.
+
+    A moment with enough rows to fill several batches is dealt out to them by a hash of each row.
+    """
 
     def __init__(self, rows: DataFrame, time_column: str, batches: int = 3) -> None:
         self._spark = rows.sparkSession
         self._schema = rows.schema
-        folder = new_folder(self._spark, "feed")
+        self._folder = folder = new_folder(self._spark, "feed")
         self._arrived = make_folder(self._spark, f"{folder}/arrived")
 
         moment = epoch_micros(F.col(time_column))
         shares = [number / batches for number in range(1, batches + 1)]
         cuts = rows.agg(F.percentile_approx(moment, shares, 100 * batches)).first()[0] or []
-        step = sum(((moment > cut).cast("int") for cut in cuts), F.lit(0))
+        passed = sum(((moment > cut).cast("int") for cut in cuts), F.lit(0))
+        shared = sum(((moment == cut).cast("int") for cut in cuts), F.lit(0))
+        step = passed + F.when(shared > 1, F.pmod(F.hash(*rows.columns), shared)).otherwise(0)
         labelled = rows.withColumn("step", F.lpad(step.cast("string"), len(str(batches)), "0"))
         labelled.write.partitionBy("step").parquet(f"{folder}/waiting")
-        self._waiting = matching_folders(self._spark, f"{escape_glob(folder)}/waiting/step=*")
+        self._waiting = matching(self._spark, f"{escape_glob(folder)}/waiting/step=*")
 
     def stream(self) -> DataFrame:
         """The released rows as a stream with the table's schema."""
@@ -41,8 +46,15 @@ class Feed:
         move(self._spark, batch, f"{self._arrived}/{batch.rpartition('=')[2]}")
         return True
 
+    def discard(self) -> None:
+        """Remove this feed's own copy of the table."""
+        file_system, folder = hadoop_path(self._spark, self._folder)
+        file_system.delete(folder, True)
+
 
 def replay(start: Callable[..., StreamingQuery], *feeds: Feed) -> None:
-    """Run a job to the end of the feeds. It stops after each batch and resumes for the next."""
+    """Run a job to the end of the feeds, then discard them. It stops and resumes at each batch."""
     while sum(feed.release() for feed in feeds):
         start(*(feed.stream() for feed in feeds), availableNow=True).awaitTermination()
+    for feed in feeds:
+        feed.discard()

@@ -76,5 +76,6 @@ class RevisedLeaderboard:
         self._publish(batch, self.archive.merge_revisions(batch, revisions))
 
     def _publish(self, batch: int, touched: RowFilter) -> None:
-        self.scores.rescore(batch, self.archive.plays(batch, touched), touched)
+        unmerged = self.archive.table.read(batch, touched)
+        self.scores.rescore(batch, self.archive.plays(batch, touched), touched, unmerged)
         self.published.write(batch, overall_leaderboard(self.scores.totals(batch), self.limit))

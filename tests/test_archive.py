@@ -14,7 +14,7 @@ from lastfive.sources.delivery import DeliveryTables
 from lastfive.sources.delivery_files import read_lines
 from lastfive.sources.schemas import PLAY_COLUMNS, TABLES, ddl
 from tests.comparing import assert_matches_sql, rows_of
-from tests.hand_scored import HEADER, LINES
+from tests.hand_scored import HEADER, LINES, csv_text
 
 
 def dunk(game_id, eventnum, margin, player_id):
@@ -81,6 +81,8 @@ def test_a_late_margin_rescores_only_its_game_and_a_stopped_load_resumes(
     assert scores(1) == {7: 0.022, 8: 0.022, 9: 0.022}
     assert scores(2) == {7: 0.022, 9: 0.022}
     assert rows_of(resumed.scores.adjustments.read_batch(2)["game_id", "player_id"]) == [(1, 8)]
+    assert rows_of(resumed.scores.versions.read_batch(2).select("player_id")) == [(8,)]
+    assert resumed.scores.versions.compact() == [] and len(scores(1)) == 3
 
 
 def test_reloading_a_season_replaces_all_its_phases_and_no_other_season(spark, tmp_path):
@@ -111,4 +113,15 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, set_conf, tmp_path
     (tmp_path / "a+b c.csv").write_bytes("\r\n".join(lines).encode())
     (tmp_path / "notes.txt").write_text("skipped")
     numbered = [("a+b c.csv", number, text) for number, text in enumerate(lines, 1)]
-    assert rows_of(read_lines(spark, [str(tmp_path)])) == numbered
+    assert rows_of(read_lines(spark, [str(tmp_path)]).drop("file_path")) == numbered
+
+
+def test_files_of_one_name_keep_their_own_lines_and_headers(spark, tmp_path):
+    headers = {"east": HEADER, "west": HEADER, "marked": f"\N{BYTE ORDER MARK}{HEADER}"}
+    for folder, header in headers.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "a.csv").write_text(csv_text(LINES[:5], header), encoding="utf-8")
+    tables = DeliveryTables(spark, str(tmp_path / "tables"))
+    tables.load(0, read_lines(spark, [str(tmp_path / folder) for folder in headers]))
+    assert tables.plays().count() == 10
+    assert rows_of(tables.quarantine()["line_no", "reason"]) == [(n, "header") for n in range(2, 7)]

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lastfive.archive.touched_games import touched_games
-from lastfive.sources.batch_tables import BatchTable, KeyedTable, PartitionedTable
+from lastfive.sources.batch_tables import BatchTable, KeyedTable, PartitionedTable, VersionedTable
 from tests.comparing import rows_of
 
 COLUMNS = {"key": "int", "value": "string"}
@@ -73,3 +73,33 @@ def test_a_batch_replaces_whole_partitions(spark, tmp_path, rows):
     table.write(0, rows((1, "a"), (1, "b"), (2, "a"), (None, "a")))
     table.write(1, rows((1, "c")))
     assert rows_of(table.current()) == [(1, "c"), (2, "a"), (None, "a")]
+
+
+def test_files_opened_stop_growing_without_compaction(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), {"game_id": "bigint"}, bucket_by="game_id")
+    game = spark.range(0, 1, numPartitions=1).toDF("game_id")
+    only, opened = touched_games(game), []
+    for batch in range(50):
+        table.write(batch, game)
+        opened.append(len(table.read(only=only).inputFiles()))
+    assert max(opened) <= 9 and opened[-1] == 5
+    assert [table.read(upto).count() for upto in (2, 17, None)] == [3, 18, 50]
+
+
+def test_merged_upserts_keep_the_newest_rows_and_every_version(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"])
+    table.write_snapshot(-9, rows((0, "start"), (7, "start")))
+    for batch in range(-2, 4):
+        table.write(batch, rows((batch % 2, str(batch))))
+    assert rows_of(table.current()) == [(0, "2"), (1, "3"), (7, "start")]
+    assert rows_of(table.current(upto=1)) == [(0, "0"), (1, "1"), (7, "start")]
+    assert rows_of(table.current(upto=-2)) == [(0, "-2"), (7, "start")]
+
+
+def test_complete_versions_are_never_compacted(spark, tmp_path, rows):
+    table = VersionedTable(spark, str(tmp_path), COLUMNS)
+    table.write(2023, rows((1, "old")))
+    table.write(2024, rows((2, "new")))
+    assert table.compact() == []
+    assert rows_of(table.read()) == [(1, "old", 2023), (2, "new", 2024)]
+    assert rows_of(table.current()) == [(2, "new")]

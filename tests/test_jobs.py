@@ -40,6 +40,8 @@ def test_realistic_games(spark, league_dir, name):
         "possessions",
         "after_timeout_outcomes",
         "lineup_stints",
+        "closing_lineups",
+        "player_game_scores",
         "player_rolling_form",
         "clutch_shot_streaks",
     ],

@@ -122,3 +122,50 @@ def test_bad_input_ends_the_command_with_a_message(command_line, tmp_path, capsy
     with pytest.raises(SystemExit, match="1"):
         command_line(["report", str(tmp_path), "--player", "Ames"])
     assert "No CSV file" in capsys.readouterr().err
+
+
+def test_a_path_alone_gives_the_leaderboards_and_counts_unreadable_margins(
+    command_line, tmp_path, capsys
+):
+    (tmp_path / "a.csv").write_text(csv_text([LINES[2].replace(",5,", ",5.0,")]))
+    command_line(["report", str(tmp_path)])
+    printed = capsys.readouterr().out
+    assert "Ignored 1 unreadable" in printed and "Ames" not in printed
+    command_line(["report", str(tmp_path), "--decimal-margins"])
+    printed = capsys.readouterr().out
+    assert "Ames" in printed and "Ignored" not in printed and "Clutch plays of" not in printed
+
+
+@pytest.mark.parametrize("infer_types", [False, True])
+def test_declared_and_inferred_types_agree(spark, tmp_path, infer_types):
+    line = "1,1,4,10,0:07:00.3,5.0,1,1,Dunk,,1.610612737E9,Ames,12.abc,,1.5,"
+    (tmp_path / "a.csv").write_text(csv_text([line]))
+    play = read_plays_csv(spark, str(tmp_path), infer_types=infer_types).first()
+    assert (play.pctimestring, play.scoremargin) == ("0:07:00.3", "5.0")
+    assert (play.player1_id, play.player2_id, play.player3_id) == (1610612737, None, None)
+
+
+def test_a_missing_file_is_not_taken_for_a_pattern(spark, tmp_path):
+    (tmp_path / "p1.csv").write_text(csv_text(LINES))
+    with pytest.raises(FileNotFoundError):
+        read_plays_csv(spark, str(tmp_path / "p[1].csv"))
+    assert read_plays_csv(spark, str(tmp_path), pattern="p[1].csv").count() == len(LINES)
+
+
+def test_a_quoted_line_break_is_read_or_refused_but_never_dropped(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(csv_text(LINES).replace("Bell Dunk", '"Bell\nDunk"'))
+    with pytest.raises(ValueError, match="Malformed CSV record"):
+        run_leaderboard(spark, str(tmp_path))
+    assert rows_of(run_leaderboard(spark, str(tmp_path), multi_line=True)) == LEADERBOARD
+
+
+def test_backslash_escapes(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(csv_text([LINES[4].replace("Ames Dunk", r'"a \"b\", c"')]))
+    play = read_plays_csv(spark, str(tmp_path), backslash_escapes=True).first()
+    assert play.homedescription == 'a "b", c'
+
+
+def test_one_file_is_read_by_several_tasks(spark, one_file, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 300)
+    plays = read_plays_csv(spark, one_file)
+    assert plays.rdd.getNumPartitions() > 3 and plays.count() == len(LINES)

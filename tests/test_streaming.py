@@ -77,8 +77,9 @@ def test_matches_whichever_side_comes_first(spark, odd_dir, tmp_path):
     assert_matches_sql(job.matches(), statement("stream_revision_match"), odd_dir)
 
 
-def test_a_feed_releases_all_rows_in_time_order(spark, odd_dir, tmp_path):
-    plays, spans = Inputs(spark, odd_dir).plays, []
+@pytest.mark.parametrize("received", ["received_at", "timestamp_ntz '2024-01-01 00:00:00'"])
+def test_a_feed_releases_all_rows_in_time_order(spark, odd_dir, tmp_path, received):
+    plays, spans = Inputs(spark, odd_dir).plays.withColumn("received_at", F.expr(received)), []
 
     def note(batch, _):
         moment = epoch_micros(F.col("received_at"))
