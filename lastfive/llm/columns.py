@@ -43,10 +43,10 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFr
     """Add as column `name` the value that a table of unique (key, value) has for each row, or null.
 
     Pass a stored table. Spark then knows its size, broadcasts it only if it is small, and can
-    otherwise split the hot keys of `rows`.
+    otherwise split the hot keys of `rows`. A column that only the key needs is not shuffled.
     """
     found_key, found = unused_name(rows, "found_key"), unused_name(rows, "found_value")
-    joined = rows.join(table.toDF(found_key, found), key == F.col(found_key), "left")
+    joined = rows.withColumn(found_key, key).join(table.toDF(found_key, found), found_key, "left")
     return joined.withColumn(name, F.col(found)).drop(found_key, found)
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastfive.llm.columns import content_key, let, look_up, text_or_empty, unused_name
+from lastfive.llm.columns import content_key, let, look_up, pick_rows, text_or_empty
 from lastfive.workspace import scratch_tables, store
 
 # An index row is 24 bytes, so a broadcast index stays near 50 MB. A larger one is shuffled.
@@ -50,16 +50,17 @@ def find_leaks(
     body = text_or_empty(text)
     with scratch_tables(docs.sparkSession) as scratch:
         items = scratch(_items(benchmark, search))
-        suspects = store(
-            _candidates(docs.select(body.alias("text")), items, search)
+        suspects = scratch(_suspects(docs.select(body.alias("text")), items, search))
+        leaks = store(
+            suspects.select("text_key", F.explode("item_nos").alias("item_no"))
             .join(items, "item_no")
             .groupBy("text_key")
             .agg(F.collect_list(F.struct("item_id", "needed", "shingles")).alias("items"))
+            .join(suspects, "text_key")
+            .select("text_key", _verified(F.col("text"), F.col("items"), search).alias("leaks"))
         )
-    name = unused_name(docs, "suspected_items")
-    suspected = look_up(docs, content_key(body), suspects, name)
-    leaks = F.when(F.col(name).isNotNull(), _verified(body, F.col(name), search))
-    return suspected.withColumn("leaks", F.coalesce(leaks, F.array())).drop(name)
+    found = look_up(docs, content_key(body), leaks, "leaks")
+    return found.withColumn("leaks", F.coalesce("leaks", F.array()))
 
 
 def drop_contaminated(
@@ -93,32 +94,37 @@ def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """The pairs of (text_key, item_no) whose signatures share a hash."""
+def _suspects(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each distinct text whose signature meets those of some items, its key and their numbers."""
     index = items.select("item_no", "needed", F.explode("signature").alias("hash"))
     index_rows, least_needed = index.agg(F.count("*"), F.min("needed")).first()
-    if index_rows <= MAX_BROADCAST_ROWS:
-        index = F.broadcast(index)
+    text = F.col("text")
 
     def depth(needed: Column) -> Column:
         """How many least hashes of a text include one of `needed` given ones, all but surely."""
         share = 1 - F.pow(F.lit(search.miss_rate), 1 / needed)
         return F.ceil(F.col("size_bound") * share).cast("int")
 
-    hashed = texts.select(
-        content_key(F.col("text")).alias("text_key"),
-        _sorted_hashes(F.col("text"), search).alias("hashes"),
-    )
-    size_bound = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.size("hashes"), F.lit(1)))))
-    signature = F.slice("hashes", 1, depth(F.lit(least_needed or 1)))
-    return (
-        hashed.withColumn("size_bound", size_bound)
-        .select("text_key", "size_bound", F.posexplode(signature).alias("place", "hash"))
-        .join(index, "hash")
-        .where(F.col("place") < depth(F.col("needed")))
-        .select("text_key", "item_no")
-        .distinct()
-    )
+    def collisions(label: Column, with_index: DataFrame) -> DataFrame:
+        # Were the bound nullable, Spark would shingle every text a second time to filter on it.
+        size_class = F.zeroifnull(F.ceil(F.log2(F.size("hashes"))))
+        signature = F.slice("hashes", 1, depth(F.lit(least_needed or 1)))
+        return (
+            texts.select(label.alias("label"), _sorted_hashes(text, search).alias("hashes"))
+            .withColumn("size_bound", F.call_function("shiftleft", F.lit(1), size_class))
+            .select("label", "size_bound", F.posexplode(signature).alias("place", "hash"))
+            .join(with_index, "hash")
+            .where(F.col("place") < depth(F.col("needed")))
+            .groupBy("label")
+            .agg(F.collect_set("item_no").alias("item_nos"))
+        )
+
+    if index_rows <= MAX_BROADCAST_ROWS:
+        # The probe runs inside the scan, so no text travels but those that collide.
+        found = collisions(text, F.broadcast(index)).withColumnRenamed("label", "text")
+    else:
+        found = pick_rows(texts, content_key(text), collisions(content_key(text), index))
+    return found.withColumn("text_key", content_key(text))
 
 
 def _verified(text: Column, items: Column, search: LeakSearch) -> Column:
