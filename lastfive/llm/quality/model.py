@@ -27,6 +27,8 @@ MAX_TRAINING_ROWS = 8_000
 _CALIBRATION_FOLDS = 4
 _RIDGE = 1e-4
 _MAX_PASSES = 25
+# Every task returns a dense gradient at every pass, so each should have many rows.
+_ROWS_PER_TASK = 2_500
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,8 @@ def fit_quality(
         calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
         if sample.where(~calibrates).select("label").distinct().count() < 2:
             return QualityModel(np.zeros(FEATURES, np.float32), 0.0)
-        return _calibrated(_regression(sample.where(~calibrates)), sample.where(calibrates))
+        fitting = sample.where(~calibrates).coalesce(max_training_rows // _ROWS_PER_TASK + 1)
+        return _calibrated(_regression(fitting), sample.where(calibrates))
 
 
 def with_quality(
