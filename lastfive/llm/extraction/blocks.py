@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 # What an element's markup says about its content.
-ARTICLE, MAIN, FURNITURE, INVISIBLE = "article", "main", "furniture", "invisible"
+ARTICLE, MAIN, FURNITURE, INVISIBLE, LINK = "article", "main", "furniture", "invisible", "link"
 
 # HTML elements by how they take part in a page's text.
 _BLOCK_TAGS = set(
@@ -92,7 +92,7 @@ class _Splitter(HTMLParser):
         self._open: list[Element] = []
         self._open_blocks = ["html"]
         self._open_tags: Counter[str] = Counter()
-        self._invisible = 0
+        self._open_kinds: Counter[str | None] = Counter()
         self._pieces: list[str] = []
         self._link_characters = 0
         self._after_line_break = False
@@ -112,7 +112,7 @@ class _Splitter(HTMLParser):
         element = Element(tag, self._kind(tag, attrs), len(self.blocks))
         self._open.append(element)
         self._open_tags[tag] += 1
-        self._invisible += element.kind == INVISIBLE
+        self._open_kinds[element.kind] += 1
         if tag in _BLOCK_TAGS:
             self._open_blocks.append(tag)
 
@@ -122,11 +122,11 @@ class _Splitter(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        if self._invisible:
+        if self._open_kinds[INVISIBLE]:
             return
         self._pieces.append(data)
         self._after_line_break &= data.isspace()
-        if self._open_tags["a"]:
+        if self._open_kinds[LINK]:
             self._link_characters += len("".join(data.split()))
 
     def close(self) -> None:
@@ -144,7 +144,7 @@ class _Splitter(HTMLParser):
             if element.end > element.start:
                 self.elements.append(element)
         self._open_tags[element.tag] -= 1
-        self._invisible -= element.kind == INVISIBLE
+        self._open_kinds[element.kind] -= 1
         return element.tag
 
     def _end_block(self) -> None:
@@ -166,10 +166,10 @@ class _Splitter(HTMLParser):
             if name in _NAMING_ATTRIBUTES and value:
                 found = _NAME_WORD.findall(_DESCRIPTION.sub("", value))
                 words.update(word.lower().rstrip("0123456789") for word in found)
-        if tag not in _BLOCK_TAGS:
-            return INVISIBLE if words & _FURNITURE_WORDS else None
         if words & _FURNITURE_WORDS:
-            return FURNITURE
+            return FURNITURE if tag in _BLOCK_TAGS else INVISIBLE
+        if tag not in _BLOCK_TAGS:
+            return LINK if tag == "a" and "href" in dict(attrs) else None
         if tag == "header" or words & _HEADER_WORDS:
             heads_article = self._open_tags["article"] or words & _ARTICLE_WORDS
             return None if heads_article else FURNITURE

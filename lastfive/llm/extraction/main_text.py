@@ -9,6 +9,7 @@ article's edges count as good neighbours, and one good neighbour is enough.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
@@ -114,6 +115,9 @@ class _Outline:
     def __init__(self, blocks: list[Block], labels: list[str], elements: list[Element]) -> None:
         self._blocks, self._labels, self._elements = blocks, labels, elements
         self._measure([False] * len(blocks))
+        declared = [one for one in elements if one.tag in ("article", "main")]
+        headed = [one for one in declared if _within(self._headlines, one)]
+        self._core = max(headed, key=partial(_within, self._text), default=None)
         marked = [one for one in elements if one.kind == FURNITURE and not self._wraps_page(one)]
         self.furniture = self._covered(marked)
         self._measure(self.furniture)
@@ -155,7 +159,9 @@ class _Outline:
         return 3 * sum(_within(totals, one) for one in elements) > totals[-1]
 
     def _wraps_page(self, element: Element) -> bool:
-        """Some sites put a whole page into a form, or leave a menu unclosed."""
+        """Sites put whole pages into forms, name layouts after sidebars, or leave menus open."""
+        if self._core and element.start <= self._core.start and self._core.end <= element.end:
+            return True
         holds_all_prose = _within(self._prose, element) == self._prose[-1] > 0
         return holds_all_prose and _within(self._headlines, element) == self._headlines[-1] > 0
 

@@ -40,6 +40,9 @@ LAYOUTS = {
     "inside the article": f"<article>{BODY}<div class='ad'>{CHATTER}</div><form>{CHATTER}</form>"
     f"{MENU}<article>{CHATTER}</article><p hidden>{CHATTER}</p></article>",
     "teasers": f"<article><h2>Other</h2><p>{CHATTER}</p></article><article>{BODY}</article>",
+    "layout named after its sidebar": f"<div class='notice'>{CHATTER}</div>"
+    f"<div class='sidebar-left'><article>{BODY}</article><aside>{CHATTER}</aside></div>",
+    "anchor that is no link": f"<article><a name='top'>{BODY}</article>",
     "page in a form": f"<form>{MENU}<div>{BODY}</div><button>Send</button></form>",
 }
 TAGS = re.findall("<[^>]*>", "".join(LAYOUTS.values()))
