@@ -21,8 +21,14 @@ from pyspark.sql import functions as F
 
 from lastfive.llm.batches import map_slices, whole_groups
 from lastfive.llm.near_duplicates.alignment import SLACK, spanning_links
-from lastfive.llm.near_duplicates.sketches import Similarity, labelled_shingles, unpacked_words
+from lastfive.llm.near_duplicates.sketches import (
+    WORD_BYTES,
+    Similarity,
+    labelled_shingles,
+    unpacked_words,
+)
 from lastfive.operators.partitions import shuffle_partitions, splittable
+from lastfive.operators.ranking import top_per_group
 from lastfive.workspace import Store
 
 MAX_GROUP_TEXTS = 64
@@ -62,30 +68,55 @@ def _among_themselves(groups: DataFrame) -> DataFrame:
 
 
 def _rarest_shingles(words: DataFrame, similarity: Similarity, scratch: Store) -> DataFrame:
-    """Each text's size, its number of common shingles, and what its prefix of rarest ones holds."""
-    hashes = partial(_shingle_lists, width=similarity.shingle_words)
-    shingles = scratch(
-        words.repartition(shuffle_partitions(words), "node")
-        .select("node", map_slices(F.col("words"), hashes, "array<long>").alias("shingles"))
-        .select("node", F.explode("shingles").alias("shingle"))
+    """Each text's size, its number of common shingles, and what its prefix of rarest ones holds.
+
+    A text whose own shingles fill its prefix has no near copy here and is left out.
+    """
+    uncommon = scratch(_uncommon_shingles(words, similarity.shingle_words))
+    holders, size, own = F.size("nodes"), F.col("size"), F.col("own")
+    windows = F.length("words") / WORD_BYTES - (similarity.shingle_words - 1)
+    sizes = words.select("node", F.greatest(windows.cast("int"), F.lit(1)).alias("size"))
+    unique = uncommon.where(holders == 1).selectExpr("nodes[0] AS node", "true AS own")
+    shared = uncommon.where(holders > 1).select(
+        F.explode("nodes").alias("node"), F.struct(holders, "shingle").alias("rare")
     )
-    shared = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    holders = F.coalesce("holders", F.lit(1)).alias("holders")
-    size = F.count("*")
-    prefix_size = size - F.ceil(size * similarity.min_shingle_similarity - SLACK) + 1
-    prefix = F.slice(F.sort_array(F.collect_list(F.struct(holders, "shingle"))), 1, prefix_size)
-    rare = F.filter("prefix", lambda entry: entry.holders.between(2, MAX_GROUP_TEXTS))
+    room = size - F.ceil(size * similarity.min_shingle_similarity - SLACK) + 1 - own
     return (
-        shingles.join(splittable(shared), "shingle", "left")
+        sizes.unionByName(unique, allowMissingColumns=True)
+        .unionByName(shared, allowMissingColumns=True)
         .groupBy("node")
         .agg(
-            size.alias("size"),
-            F.count_if(F.col("holders") > MAX_GROUP_TEXTS).alias("common"),
-            prefix.alias("prefix"),
+            F.max(size).alias("size"),
+            F.count(own).alias("own"),
+            F.sort_array(F.collect_list("rare")).alias("rare"),
         )
-        .withColumn("rare_shingles", rare.shingle)
-        .withColumn("is_stock", F.array_max("prefix.holders") > MAX_GROUP_TEXTS)
-        .drop("prefix")
+        .where(room > 0)
+        .select(
+            "node",
+            F.col("size").cast("long"),
+            (size - own - F.size("rare")).alias("common"),
+            F.slice("rare.shingle", 1, room).alias("rare_shingles"),
+            (F.size("rare") < room).alias("is_stock"),
+        )
+    )
+
+
+def _uncommon_shingles(words: DataFrame, width: int) -> DataFrame:
+    """Each shingle that at most `MAX_GROUP_TEXTS` texts hold, with their `nodes`.
+
+    One holder more proves a shingle common, so no task sends more of them than that.
+    """
+    hashes = map_slices(F.col("words"), partial(_shingle_lists, width=width), "array<long>")
+    shingles = (
+        words.repartition(shuffle_partitions(words))
+        .select("node", hashes.alias("shingles"))
+        .select("node", F.explode("shingles").alias("shingle"))
+    )
+    return (
+        top_per_group(shingles, ["shingle"], ["node"], MAX_GROUP_TEXTS + 1)
+        .groupBy("shingle")
+        .agg(F.collect_list("node").alias("nodes"))
+        .where(F.size("nodes") <= MAX_GROUP_TEXTS)
     )
 
 

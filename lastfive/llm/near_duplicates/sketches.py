@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from lastfive.llm.batches import Words, binaries_of
 from lastfive.llm.hashing import gram_hashes, mix, string_hashes
 
+WORD_BYTES = 4
+
 _RANKED_CELLS = 1 << 20
 
 
@@ -51,7 +53,7 @@ def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def packed_words(texts: pa.Array) -> pa.Array:
-    """The word codes of each text as bytes."""
+    """The word codes of each text, in `WORD_BYTES` each."""
     return binaries_of(*word_codes(texts))
 
 
