@@ -14,7 +14,6 @@ _CSV_SWITCHES = {
     "infer_types": "let Spark infer the types of number columns",
     "multi_line": "allow line breaks in quoted values; each file is then one task",
     "backslash_escapes": "inner quotes follow a backslash instead of being doubled",
-    "decimal_margins": "read a margin such as 5.0 as 5",
 }
 
 
@@ -63,8 +62,7 @@ def _report(options: argparse.Namespace) -> None:
     ]:
         print(title)
         report.show(100, truncate=False)
-    if unreadable := reports.unreadable_margins.count():
-        print(f"Ignored {unreadable} unreadable margins. For ones like 5.0, use --decimal-margins.")
+    print(f"Rows read: {reports.rows_read}. Unreadable margins: {reports.unreadable_margins}.")
     if options.export:
         write_scores_csv(reports.scores, options.export)
 

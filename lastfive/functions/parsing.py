@@ -12,7 +12,8 @@ MICROS_PER_SECOND = 1_000_000
 
 # Minutes 0-23 and seconds 0-59. Spreadsheets append a third number, which means nothing.
 _CLOCK = r"^ *(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9](?::[0-5]?[0-9])? *\z"
-_MARGIN = r"^ *[+-]?[0-9]+ *\z"
+_WHOLE_MARGIN = r"^ *[+-]?[0-9]+(?:\.[0-9]*)? *\z"
+_FRACTION_ONLY = r"^ *[+-]?\.[0-9]+ *\z"
 
 
 def clock_seconds(clock: Column) -> Column:
@@ -30,14 +31,16 @@ def clock_text(clock: Column, data_type: str) -> Column:
 
 
 def margin_value(margin: Column) -> Column:
-    """Home minus visitor for a signed integer or exactly 'TIE'; null for any other text."""
-    return F.when(margin == "TIE", 0).when(margin.rlike(_MARGIN), margin.try_cast("int"))
+    """Home minus visitor: the whole part of a signed decimal, 0 for exactly 'TIE', else null."""
+    whole_part = F.substring_index(margin, ".", 1).try_cast("int")
+    is_level = (margin == "TIE") | margin.rlike(_FRACTION_ONLY)
+    return F.when(margin.rlike(_WHOLE_MARGIN), whole_part).when(is_level, 0)
 
 
 def margin_text(margin: Column, data_type: str) -> Column:
-    """A margin of any type as text. Type inference takes a padded ' 5' for 5.0; undo that."""
+    """A margin of any type as text. A double gives its whole part, never an exponent."""
     if data_type in ("float", "double"):
-        return F.when(margin == F.rint(margin), margin.try_cast("bigint").cast("string"))
+        return margin.try_cast("bigint").cast("string")
     return margin.cast("string")
 
 

@@ -15,7 +15,11 @@ SELECT
     END AS seconds_remaining,
     CASE
         WHEN scoremargin = 'TIE' THEN 0
-        WHEN regexp_full_match(scoremargin, ' *[+-]?[0-9]+ *') THEN try_cast(scoremargin AS INT)
+        WHEN regexp_full_match(scoremargin, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *')
+        THEN try_cast(
+            regexp_extract(scoremargin, '-') || '0' || regexp_extract(scoremargin, '[ +-]*([0-9]*)', 1)
+            AS INT
+        )
     END AS margin,
     upper(replace(coalesce(homedescription, ''), 'ß', 'SS')) AS home_text,
     upper(replace(coalesce(visitordescription, ''), 'ß', 'SS')) AS visitor_text

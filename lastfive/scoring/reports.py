@@ -2,46 +2,56 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lastfive.rules import STANDARD, Rules
 from lastfive.scoring import leaderboards, ledger
-from lastfive.scoring.situations import can_matter, clutch_plays, late_plays
+from lastfive.scoring.situations import (
+    can_matter,
+    clutch_plays,
+    is_late_period,
+    with_clock_and_margin,
+)
 from lastfive.sources.csv_files import plain_scan_errors, read_plays_csv
 from lastfive.workspace import checkpoint, store
 
+_ENTRY = ("report", "place", *leaderboards.PLAYER_PHASE)
+
 
 class Reports(NamedTuple):
-    """The three reports of one run, all phase scores, and late plays with unreadable margins."""
+    """The three reports of one run, all phase scores, and counts over all rows of the files."""
 
     player: DataFrame
     phase: DataFrame
     overall: DataFrame
     scores: DataFrame
-    unreadable_margins: DataFrame
+    rows_read: int
+    unreadable_margins: int
 
     def stacked(self) -> DataFrame:
         """All three as one table, told apart by `report`. Columns a report lacks are null."""
+        drilldown = self._part("player", "ewpa")
+        return drilldown.unionByName(self._leaderboards(), allowMissingColumns=True).select(
+            *_ENTRY, "game_id", "eventnum", "event_type", "score"
+        )
 
-        def part(name: str, score: str) -> DataFrame:
-            return getattr(self, name).withColumns({"report": F.lit(name), "score": F.col(score)})
-
-        return (
-            part("player", "ewpa")
-            .unionByName(part("phase", "adjusted_ewpa"), allowMissingColumns=True)
-            .unionByName(part("overall", "total_clutchscore"), allowMissingColumns=True)
-            .select(
-                "report",
-                "place",
-                *leaderboards.PLAYER_PHASE,
-                "game_id",
-                "eventnum",
-                "event_type",
-                "score",
-            )
+    def summary(self) -> DataFrame:
+        """Both leaderboards, and one row with a `row_count` for each of the two counts."""
+        counts = [("rows read", self.rows_read), ("unreadable margins", self.unreadable_margins)]
+        counted = self.overall.sparkSession.createDataFrame(counts, "report string, row_count long")
+        return self._leaderboards().unionByName(
+            counted.withColumn("place", F.lit(1)), allowMissingColumns=True
         )
 
+    def _leaderboards(self) -> DataFrame:
+        phase = self._part("phase", "adjusted_ewpa")
+        overall = self._part("overall", "total_clutchscore")
+        return phase.unionByName(overall, allowMissingColumns=True).select(*_ENTRY, "score")
+
+    def _part(self, name: str, score: str) -> DataFrame:
+        return getattr(self, name).withColumns({"report": F.lit(name), "score": F.col(score)})
+
 
 def run_leaderboard(
     spark: SparkSession,
@@ -51,7 +61,8 @@ def run_leaderboard(
     **csv_options: str | bool,
 ) -> DataFrame:
     """The best players overall in a CSV file or folder. See `read_plays_csv` for the options."""
-    clutch = clutch_plays(_read_late_plays(spark, path, rules, csv_options), rules)
+    late, _, _ = _read_late_plays(spark, path, rules, csv_options)
+    clutch = clutch_plays(late, rules)
     return leaderboards.overall_leaderboard(ledger.clutch_credits(clutch, rules), limit)
 
 
@@ -66,7 +77,7 @@ def run_reports(
 
     The files are parsed once, before this returns, so bad input fails ahead of any report.
     """
-    late = _read_late_plays(spark, path, rules, csv_options)
+    late, rows_read, unreadable_margins = _read_late_plays(spark, path, rules, csv_options)
     clutch = checkpoint(clutch_plays(late, rules))
     totals = checkpoint(leaderboards.phase_totals(ledger.clutch_credits(clutch, rules)))
     return Reports(
@@ -74,12 +85,21 @@ def run_reports(
         phase=leaderboards.phase_leaderboard(totals),
         overall=leaderboards.overall_leaderboard(totals),
         scores=leaderboards.phase_scores(totals),
-        unreadable_margins=late.where("scoremargin IS NOT NULL AND margin IS NULL"),
+        rows_read=rows_read,
+        unreadable_margins=unreadable_margins,
     )
 
 
-def _read_late_plays(spark: SparkSession, path: str, rules: Rules, options: dict) -> DataFrame:
-    """Store the few plays that can matter, so that measuring the games parses no text again."""
-    late = late_plays(read_plays_csv(spark, path, **options), rules)
+def _read_late_plays(
+    spark: SparkSession, path: str, rules: Rules, options: dict
+) -> tuple[DataFrame, int, int]:
+    """Store the few plays that can matter, so that measuring the games parses no text again.
+
+    The same scan counts all rows, and those whose margin is given but cannot be read.
+    """
+    plays, seen = with_clock_and_margin(read_plays_csv(spark, path, **options)), Observation()
+    is_unreadable = (F.col("scoremargin") != "") & F.col("margin").isNull()
+    counted = plays.observe(seen, F.count("*").alias("rows"), F.count_if(is_unreadable).alias("bad"))
     with plain_scan_errors():
-        return store(late.where(can_matter(rules)))
+        late = store(counted.where(is_late_period(rules) & can_matter(rules)))
+    return late, seen.get.get("rows", 0), seen.get.get("bad", 0)

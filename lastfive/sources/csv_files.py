@@ -41,7 +41,6 @@ def read_plays_csv(
     infer_types: bool = False,
     multi_line: bool = False,
     backslash_escapes: bool = False,
-    decimal_margins: bool = False,
 ) -> DataFrame:
     """Read the 16 play columns from CSV files with headers.
 
@@ -51,7 +50,6 @@ def read_plays_csv(
     * `infer_types` lets Spark infer the types of the number columns, in an extra pass.
     * `multi_line` allows line breaks in quoted values. Files can then not be split over tasks.
     * `backslash_escapes` reads inner quotes that follow a backslash instead of being doubled.
-    * `decimal_margins` reads a margin such as '5.0', as data-frame tools write it, as 5.
 
     Raises FileNotFoundError if no file matches and ValueError if a column is missing. A header that
     disagrees with the others, or a record with too few or too many fields, fails the scan.
@@ -67,7 +65,7 @@ def read_plays_csv(
         enforceSchema=False,
         inferSchema=infer_types,
         multiLine=multi_line,
-        escape="\\" if backslash_escapes else '"',
+        escape=_escape(backslash_escapes),
         nullValue=_NULL_MARKER,
         mode="FAILFAST",
         # With pruning, the parser would not notice that a record lacks fields.
@@ -84,7 +82,7 @@ def read_plays_csv(
     # A glob also matches a subfolder with such a name, whose files lie one level too deep.
     depth = len([name for name in location.split("/") if name]) + (not is_file)
     own = raw.where(F.regexp_count("_metadata.file_path", F.lit("[^/]+")) == depth)
-    return conform_plays(own, decimal_margins=decimal_margins)
+    return conform_plays(own)
 
 
 @contextmanager
@@ -100,19 +98,16 @@ def plain_scan_errors() -> Iterator[None]:
         raise
 
 
-def conform_plays(raw: DataFrame, *, decimal_margins: bool = False) -> DataFrame:
+def conform_plays(raw: DataFrame) -> DataFrame:
     """Pick the 16 play columns by name, in any letter case, and bring them to their types."""
     found = {name.lower(): (name, data_type) for name, data_type in raw.dtypes}
     missing = [name for name in PLAY_COLUMNS if name not in found]
     if missing:
         raise ValueError(f"Missing play columns: {', '.join(missing)}")
-    plays = {name: _conform(name, *found[name]) for name in PLAY_COLUMNS}
-    if decimal_margins:
-        plays["scoremargin"] = F.regexp_replace(plays["scoremargin"], r"(?<=[0-9])\.0* *\z", "")
-    return raw.select(*(column.alias(name) for name, column in plays.items()))
+    return raw.select(*(_conform(name, *found[name]).alias(name) for name in PLAY_COLUMNS))
 
 
-def write_plays_csv(plays: DataFrame, folder: str) -> bool:
+def write_plays_csv(plays: DataFrame, folder: str, *, backslash_escapes: bool = False) -> bool:
     """Export plays to a new folder of CSV files with upper-case headers, one per partition.
 
     Returns whether any value spans lines, in which case readers need `multi_line`.
@@ -121,7 +116,7 @@ def write_plays_csv(plays: DataFrame, folder: str) -> bool:
     seen, spans_lines = Observation(), texts.contains("\n") | texts.contains("\r")
     watched = plays.observe(seen, F.count_if(spans_lines).alias("rows"))
     named = watched.toDF(*(name.upper() for name in plays.columns))
-    named.write.options(**_DIALECT).csv(folder, header=True)
+    named.write.options(**_DIALECT).csv(folder, header=True, escape=_escape(backslash_escapes))
     return bool(seen.get.get("rows"))
 
 
@@ -142,6 +137,10 @@ def read_scores_csv(spark: SparkSession, folder: str) -> DataFrame:
     return reader.csv(folder, multiLine=True, nullValue=_NULL_MARKER)
 
 
+def _escape(backslash_escapes: bool) -> str:
+    return "\\" if backslash_escapes else '"'
+
+
 def _text_kept_as_text(field: StructField) -> StructField:
     """Inference would take clocks for times and margins for doubles, which changes their values."""
     return StructField(field.name, StringType()) if field.name.lower() in _TEXT_COLUMNS else field

@@ -25,7 +25,9 @@ def test_clock(spark, set_conf, ansi):
 def test_margin(spark, set_conf, ansi):
     set_conf("spark.sql.ansi.enabled", ansi)
     readable = {"TIE": 0, "+5": 5, " 5": 5, "-007": -7, "-2147483648": -(2**31)}
-    unreadable = ["tie", "TIE ", "5.0", "\t5", "2147483648", "- 5", "", None]
+    readable |= {"5.0": 5, "5.": 5, " 5.9 ": 5, "-6.9": -6, ".5": 0, "-.5": 0}
+    unreadable = ["tie", "TIE ", "\t5", "2147483648", "- 5", "", None]
+    unreadable += ["5.x", "1e1", ".", "-.", "5.0.0", "5 .0", "2147483648.0"]
     cases = {**readable, **dict.fromkeys(unreadable)}
     assert evaluate(spark, parsing.margin_value, cases) == cases
 
@@ -41,7 +43,7 @@ def test_season_phase(spark):
 
 
 @pytest.mark.parametrize("clock_type", ["TIMESTAMP", "TIMESTAMP_NTZ"])
-@pytest.mark.parametrize("margin", ["-5", "-5.0D"])
+@pytest.mark.parametrize("margin", ["-5", "-5.0D", "-5.9D"])
 def test_clocks_and_margins_of_inferred_types(spark, clock_type, margin):
     plays = spark.sql(f"SELECT {clock_type} '2024-01-01 04:35' PCTIMESTRING, {margin} SCOREMARGIN")
     read = with_clock_and_margin(plays).first()

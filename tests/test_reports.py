@@ -1,6 +1,7 @@
 """The jobs on CSV files and the command line, against games that were scored by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lastfive import Rules, cli
 from lastfive.scoring.reports import run_leaderboard, run_reports
@@ -8,6 +9,7 @@ from lastfive.sources.csv_files import (
     SCORE_COLUMNS,
     read_plays_csv,
     read_scores_csv,
+    write_plays_csv,
     write_scores_csv,
 )
 from lastfive.sources.schemas import ddl
@@ -127,13 +129,12 @@ def test_bad_input_ends_the_command_with_a_message(command_line, tmp_path, capsy
 def test_a_path_alone_gives_the_leaderboards_and_counts_unreadable_margins(
     command_line, tmp_path, capsys
 ):
-    (tmp_path / "a.csv").write_text(csv_text([LINES[2].replace(",5,", ",5.0,")]))
+    first_quarter = ["9,1,1,10,5:00,n/a,1,1,Dunk,,1,Bell,0,,0,", '9,2,1,10,4:00,"",6,1,,,1,,0,,0,']
+    (tmp_path / "a.csv").write_text(csv_text([LINES[2].replace(",5,", ",5.0,"), *first_quarter]))
     command_line(["report", str(tmp_path)])
     printed = capsys.readouterr().out
-    assert "Ignored 1 unreadable" in printed and "Ames" not in printed
-    command_line(["report", str(tmp_path), "--decimal-margins"])
-    printed = capsys.readouterr().out
-    assert "Ames" in printed and "Ignored" not in printed and "Clutch plays of" not in printed
+    assert "Rows read: 3. Unreadable margins: 1." in printed
+    assert "Ames" in printed and "Clutch plays of" not in printed
 
 
 @pytest.mark.parametrize("infer_types", [False, True])
@@ -165,6 +166,15 @@ def test_backslash_escapes(spark, tmp_path):
     assert play.homedescription == 'a "b", c'
 
 
+def test_backslash_escaped_exports_keep_every_character(spark, one_file, tmp_path):
+    names = ["\\", "a\\", "a,\\", "a\\\\b", 'a\\"b', '"', '""', '"a" b', 'a "b",', " a ", "", None]
+    play = read_plays_csv(spark, one_file).limit(1)
+    plays = play.withColumn("player1_name", F.explode(F.lit(names)))
+    folder = str(tmp_path / "export")
+    assert not write_plays_csv(plays, folder, backslash_escapes=True)
+    assert rows_of(read_plays_csv(spark, folder, backslash_escapes=True)) == rows_of(plays)
+
+
 def test_one_file_is_read_by_several_tasks(spark, one_file, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", 300)
     plays = read_plays_csv(spark, one_file)
