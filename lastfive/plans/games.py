@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastfive.games import box_scores, flow, lineups, shots, timeline
+from lastfive.games import box_scores, flow, lineups, shots, timeline, usage
 from lastfive.games import possessions as ball
 from lastfive.plans.inputs import Inputs
 
@@ -98,3 +98,9 @@ def clutch_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
 def closing_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three units that each team relies on most in clutch time, and how they fare."""
     return lineups.closing_lineups(Inputs(spark, data_dir).stints(clutch_only=True))
+
+
+def clutch_usage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's share of the team's attempts while on court, in and out of clutch time."""
+    inputs = Inputs(spark, data_dir)
+    return usage.usage_rates(inputs.plays, inputs.games, inputs.table("game_rosters"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lastfive.plans.inputs import Inputs
-from lastfive.players import form, standings, summaries
+from lastfive.players import form, standings, summaries, transfers
 from lastfive.workspace import new_folder, store
 
 
@@ -74,3 +74,9 @@ def approx_clutch_participation(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a poor, a typical and a great clutch game scores in each season."""
     return summaries.score_quantiles(Inputs(spark, data_dir).game_totals())
+
+
+def player_team_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's successive spells with teams, and the clutch score earned in each."""
+    inputs = Inputs(spark, data_dir)
+    return transfers.team_spells(inputs.table("game_rosters"), inputs.games, inputs.credits())

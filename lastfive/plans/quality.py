@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lastfive.plans.inputs import Inputs
 from lastfive.quality import audits
 from lastfive.quality.lineup_repair import repair_lineups
+from lastfive.quality.participants import recover_participants
 from lastfive.quality.sequence_repair import repair_sequences, repaired_plays
 from lastfive.scoring import leaderboards, ledger
 from lastfive.scoring.classify import classify
@@ -64,3 +65,9 @@ def lineup_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides' five players in every stint, inferred where the record is incomplete."""
     inputs = Inputs(spark, data_dir)
     return repair_lineups(inputs.plays, inputs.games, inputs.table("game_rosters"))
+
+
+def participant_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing participant ids and names, recovered from their games, with the credit at stake."""
+    inputs = Inputs(spark, data_dir)
+    return recover_participants(inputs.plays, inputs.table("players"))

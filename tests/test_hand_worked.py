@@ -50,6 +50,13 @@ EXPECTED = {
         (1, 0, "1,2,3,4,5", VISITORS, True, 100, -1, 100, -3),
         (1, 1, "1,2,3,4,6", VISITORS, True, 260, 2, 260, 2),
     ],
+    "clutch_usage_rates": [
+        (1, 0, 1, 1, 1, 0.0, 1.0),
+        *[(player, 0, 1, 0, 1, 0.0, 0.0) for player in (2, 3, 4)],
+        (5, 1, 1, 0, 1, 1.0, 0.0),
+        *[(player, 1, 2, 0, 0, 0.5, None) for player in (11, 12)],
+        *[(player, 0, 2, 0, 0, 0.0, None) for player in (13, 14, 15)],
+    ],
     "player_box_scores": [
         (1, 1, False, 2, 1, 1, 0, 0, 0, 0, 0, 0, 0, 0),
         (1, 2, False, 0, 0, 0, 0, 0, 0, 1, 0, 0, 0, 0),

@@ -22,6 +22,9 @@ def test_odd_rows(spark, odd_dir, name):
         "closing_lineups",
         "clutch_season_persistence",
         "scoring_runs",
+        "clutch_usage_rates",
+        "player_team_spells",
+        "participant_recovery",
         "teammate_components",
     ],
 )
@@ -44,6 +47,7 @@ def test_realistic_games(spark, league_dir, name):
         "player_game_scores",
         "player_rolling_form",
         "clutch_shot_streaks",
+        "player_team_spells",
     ],
 )
 def test_groups_split_over_tasks(spark, odd_dir, name):
