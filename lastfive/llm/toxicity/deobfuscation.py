@@ -103,7 +103,10 @@ def lattice(points: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarr
             costs[found, :2] = _NO_IMITATION_COST
 
     repeats = (points == np.roll(points, 1)) & ~opens
-    stretches = repeats & (np.roll(repeats, 1) | np.roll(repeats, -1))
+    # Honest words double a letter here and there, but not all of them.
+    spans = np.cumsum(opens)
+    all_doubled = np.bincount(spans, ~(repeats | np.roll(repeats, -1)))[spans] == 0
+    stretches = repeats & (np.roll(repeats, 1) | np.roll(repeats, -1) | all_doubled)
     costs[repeats, 1] = np.minimum(costs[repeats, 1], _DOUBLING_DROPPED_COST)
     costs[stretches, 1] = _STRETCH_DROPPED_COST
     return readings, costs

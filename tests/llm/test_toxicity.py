@@ -39,6 +39,7 @@ def labels(spark, rows):
         ("s t u p i d  i d 1 0 t", "stupid idiot"),
         ("STUUUUPIDDD l000ser idiiot", "stupid loser idiot"),
         ("st*pid id\N{ZERO WIDTH SPACE}i\N{CYRILLIC SMALL LETTER O}t", "stupid idiot"),
+        ("ssttuuppiidd iiddiioott lloosseerr", "stupid idiot loser"),
         ("stupid,idiot", "stupid idiot"),
         ("All good books sell well: 2024.", "all good books sell well 2024"),
         ("", ""),
