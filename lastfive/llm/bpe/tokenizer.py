@@ -97,7 +97,7 @@ class BpeTokenizer:
             elif piece:
                 normal = self._normalizer.normalize_str(piece) if self._normalizer else piece
                 split = self._pre_tokenizer.pre_tokenize_str(normal)
-                words.extend((_bytes_of(word), None) for word, _ in split)
+                words.extend((token_bytes(word), None) for word, _ in split)
         return words
 
     def _word_ids(self, words: pa.StructArray) -> pa.ListArray:
@@ -113,7 +113,7 @@ class BpeTokenizer:
 
     def _decoded_token(self, token: str) -> bytes:
         is_escaped = self._decodes_bytes and token not in self._added
-        return _bytes_of(token) if is_escaped else token.encode()
+        return token_bytes(token) if is_escaped else token.encode()
 
 
 def _latin_words(chunks: pa.Array) -> pa.ListArray:
@@ -135,7 +135,8 @@ def _concatenated(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     return lists_of(_offsets(lists)[offsets], lists.flatten())
 
 
-def _bytes_of(token: str) -> bytes:
+def token_bytes(token: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
     return token.translate(_BYTE_OF_LETTER).encode("latin-1")
 
 

@@ -6,7 +6,6 @@ each text, so no token straddles the edge of a span.
 """
 
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -15,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from lastfive.llm.columns import look_up, text_or_empty
+from lastfive.llm.token_spans import span_tokenizer
 from lastfive.operators.partitions import shuffle_partitions
 from lastfive.workspace import broadcast_model, store
 
@@ -61,10 +60,7 @@ class ChatTemplate:
     def __init__(self, tokenizer_path: str, loss_roles: Iterable[str] = ("assistant",)) -> None:
         """Adds the control tokens to the tokenizer. Reading back needs a lossless one."""
         self._loss_roles = frozenset(loss_roles)
-        self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._tokenizer.add_special_tokens([START, SEPARATOR, END])
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = span_tokenizer(tokenizer_path, [START, SEPARATOR, END])
 
     def render(self, turns: Iterable[Turn]) -> tuple[str, list[tuple[int, int]]]:
         """The conversation as one text, and the sorted spans of the texts to learn from."""
@@ -80,26 +76,21 @@ class ChatTemplate:
     def encode(self, turns: Iterable[Turn]) -> tuple[str, np.ndarray, np.ndarray]:
         """The rendered text, its token ids, and which tokens count towards the loss."""
         text, spans = self.render(turns)
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        offsets = encoding.offsets
-        mask = np.zeros(len(offsets), bool)
+        tokens = self._tokenizer.encode(text)
+        mask = np.zeros(len(tokens.ids), bool)
         for start, end in spans:
-            first = bisect_right(offsets, start, key=itemgetter(1))
-            mask[first : bisect_left(offsets, end, lo=first, key=itemgetter(0))] = True
-        return text, np.array(encoding.ids, np.int32), mask
+            mask[tokens.ends.searchsorted(start, "right") : tokens.starts.searchsorted(end)] = True
+        return text, tokens.ids, mask
 
     def turns_of(self, token_ids: np.ndarray) -> list[Turn]:
         """The roles and texts that were encoded."""
-        found = _TURN.findall(self._decode(token_ids))
+        found = _TURN.findall(self._tokenizer.decode(token_ids))
         return [(unescape(role), unescape(text)) for role, text in found]
 
     def loss_texts(self, token_ids: np.ndarray, mask: np.ndarray) -> list[str]:
         """The original text of each run of tokens under the mask."""
         runs = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
-        return [unescape(self._decode(token_ids[start:end])) for start, end in runs]
-
-    def _decode(self, token_ids: np.ndarray) -> str:
-        return self._tokenizer.decode(token_ids.tolist(), skip_special_tokens=False)
+        return [unescape(self._tokenizer.decode(token_ids[start:end])) for start, end in runs]
 
 
 def format_conversations(
