@@ -44,9 +44,25 @@ def banded_distance(first: np.ndarray, second: np.ndarray, band: int) -> int:
     return corner + rises.bit_count() - falls.bit_count() + len(first) - bottom
 
 
+def one_gap_distance(first: np.ndarray, second: np.ndarray) -> int:
+    """The cost of the best alignment with at most one gap, which bounds the edit distance above.
+
+    Such an alignment follows the diagonal through the starts, then that through the ends.
+    """
+    short, long = sorted((first, second), key=len)
+    gap = len(long) - len(short)
+    from_start, from_end = offsets_of(short != long[: len(short)]), offsets_of(short != long[gap:])
+    return int(gap + from_end[-1] + (from_start - from_end).min())
+
+
 def aligns(first: np.ndarray, second: np.ndarray, min_similarity: float) -> bool:
-    """Whether the edit similarity reaches the minimum. The band widens only as far as needed."""
+    """Whether the edit similarity reaches the minimum.
+
+    The band starts as two diagonals, which settle most near copies, and widens as far as needed.
+    """
     limit = int((1 - min_similarity) * max(len(first), len(second)) + SLACK)
+    if one_gap_distance(first, second) <= limit:
+        return True
     band = min(_FIRST_BAND, limit)
     while (distance := banded_distance(first, second, band)) > band and band < limit:
         band = min(4 * band, limit)

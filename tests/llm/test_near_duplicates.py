@@ -11,7 +11,7 @@ import pytest
 
 from lastfive.llm import queries
 from lastfive.llm.near_duplicates import buckets
-from lastfive.llm.near_duplicates.alignment import banded_distance
+from lastfive.llm.near_duplicates.alignment import aligns, banded_distance, one_gap_distance
 from lastfive.llm.near_duplicates.dedup import drop_near_duplicates, with_duplicate_class
 from lastfive.llm.near_duplicates.sketches import Similarity, order_sketches
 from tests.llm.texts import documents, edited, local_table, prose
@@ -59,6 +59,17 @@ def test_banded_distance_is_exact_within_its_band(seed):
     for band in (0, max(distance - 1, 0), distance, distance + 1, 500):
         found = banded_distance(np.array(first), np.array(second), band)
         assert found == distance if distance <= band else found > band
+    assert one_gap_distance(np.array(first), np.array(second)) >= distance
+    is_close = 5 * distance <= max(len(first), len(second))
+    assert aligns(np.array(first), np.array(second), 0.8) == is_close
+
+
+@pytest.mark.parametrize("start", [0, 40, 93])
+def test_one_gap_and_replaced_words_cost_just_their_number(start):
+    first = np.arange(100)
+    second = np.delete(first, slice(start, start + 7))
+    second[[10, 70]] = -1
+    assert one_gap_distance(first, second) == one_gap_distance(second, first) == 9
 
 
 def test_sketches_notice_order_and_repetition():
