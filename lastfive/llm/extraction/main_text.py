@@ -3,9 +3,9 @@
 The first pass judges each block alone, by its length, stop-word density and link density. The
 second gives each ambiguous block the label of its nearest decided neighbours.
 
-Markup sets the burden of proof. Blocks in page furniture are bad. If the page has a recognisable
-article, so are the blocks outside it, while inside it a block needs evidence against it to go: the
-article's edges count as good neighbours, and one good neighbour is enough.
+Markup overrules the passes in two ways. Page furniture, teaser cards and a stray paragraph beside
+the article are dropped. And within the article's containers only links count against a block: their
+edges are good neighbours, and one good neighbour is enough. The passes decide all other blocks.
 """
 
 from dataclasses import dataclass
@@ -59,20 +59,25 @@ def extract(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     blocks, elements = split_page(html)
     labels = [classify(block, rules) for block in blocks]
-    outline = _Outline(blocks, labels, elements)
+    outline = _Outline(blocks, labels, elements, rules)
     if article := outline.article():
-        blocks = [blocks[at] for at in article]
-        labels = [_in_article(block, labels[at], rules) for at, block in zip(article, blocks)]
-        labels = inherit(labels, edge=GOOD)
+        outline.exclude_around(article)
+        kept = set()
+        for part in outline.parts(article):
+            own = inherit([_in_article(blocks[at], labels[at], rules) for at in part], edge=GOOD)
+            kept.update(at for at, label in zip(part, own) if label == GOOD)
+        places = [at for at, is_out in enumerate(outline.excluded) if not is_out]
+        blocks = [blocks[at] for at in places]
+        labels = [GOOD if at in kept else labels[at] for at in places]
     else:
-        labels = [BAD if excluded else label for label, excluded in zip(labels, outline.furniture)]
-        labels = inherit(labels, edge=BAD)
+        labels = [BAD if excluded else label for label, excluded in zip(labels, outline.excluded)]
+    labels = inherit(labels, edge=BAD)
     return "\n\n".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
 
 
 def classify(block: Block, rules: BlockRules) -> str:
     """The first pass: a block's label without regard to its neighbours."""
-    if block.link_density > rules.max_link_density or "©" in block.text:
+    if _is_boilerplate(block, rules):
         return BAD
     if block.tag in _HEADINGS:
         return NEAR_GOOD
@@ -102,6 +107,10 @@ def _nearest_decided(labels: list[str], edge: str) -> list[str]:
     return list(carried)[:-1]
 
 
+def _is_boilerplate(block: Block, rules: BlockRules) -> bool:
+    return block.link_density > rules.max_link_density or "©" in block.text
+
+
 def _in_article(block: Block, label: str, rules: BlockRules) -> str:
     """Articles hold tables, verse and other languages, so only links condemn a block there."""
     if block.link_density > rules.max_link_density_in_article and block.tag != "h1":
@@ -112,41 +121,138 @@ def _in_article(block: Block, label: str, rules: BlockRules) -> str:
 class _Outline:
     """Where a page's furniture and its article are."""
 
-    def __init__(self, blocks: list[Block], labels: list[str], elements: list[Element]) -> None:
-        self._blocks, self._labels, self._elements = blocks, labels, elements
-        self._measure([False] * len(blocks))
+    def __init__(
+        self, blocks: list[Block], labels: list[str], elements: list[Element], rules: BlockRules
+    ) -> None:
+        self._blocks, self._labels, self._elements, self._rules = blocks, labels, elements, rules
+        self.excluded = [False] * len(blocks)
+        self._measure()
         declared = [one for one in elements if one.tag in ("article", "main")]
         headed = [one for one in declared if _within(self._headlines, one)]
         self._core = max(headed, key=partial(_within, self._text), default=None)
         marked = [one for one in elements if one.kind == FURNITURE and not self._wraps_page(one)]
-        self.furniture = self._covered(marked)
-        self._measure(self.furniture)
-
-    def article(self) -> list[int]:
-        """The places of the article's blocks, or none if no element stands out as the article."""
-        tagged = [one for one in self._elements if one.tag == "article"]
-        named = [one for one in self._elements if one.kind == ARTICLE]
-        main = [one for one in self._elements if one.kind == MAIN]
-        tagged = [one for one in tagged if _within(self._headlines, one)] or tagged
-        if any(_within(self._text, one) for one in tagged):
-            return self._places(tagged)
+        self._exclude(self._covered(marked))
 
+    def article(self) -> list[Element]:
+        """The elements that stand out as the article, if any. It may go on outside them."""
+        filled = [one for one in self._elements if _within(self._text, one)]
+        tagged = [one for one in filled if one.tag == "article"]
+        tagged = [one for one in tagged if _within(self._headlines, one)] or tagged
+        if not tagged:
+            return self._untagged_article(filled)
+        for one in self._apart(filled, tagged):
+            if one.tag == "main" and _within(self._headlines, one) and _within(self._prose, one):
+                return [one]
+        if max(_share(self._prose, tagged), _share(self._text, tagged)) > 1 / 2:
+            return tagged
+        rival = self._untagged_article([one for one in filled if one.tag != "article"])
+        is_main = any(one.tag == "main" for one in rival) and not _share(self._headlines, tagged)
+        return rival if is_main or _share(self._headlines, rival) else rival + tagged
+
+    def exclude_around(self, article: list[Element]) -> None:
+        """Exclude teaser cards, and each side of the article on which its text does not go on."""
+        whole = article + self._declared_with(article)
+        size = sum(_within(self._text, one) for one in article)
+        others = self._apart([one for one in self._elements if one.tag == "article"], whole)
+        smaller = [one for one in others if 0 < _within(self._text, one) < size]
+        self._exclude(self._covered([one for one in smaller if len(self._paragraphs(one)) < 2]))
+
+        places = self._places(whole)
+        before = Element("body", None, 0, places[0])
+        after = Element("body", None, places[-1] + 1, len(self._blocks))
+        sides = [side for side in (before, after) if not self._goes_on(article, side)]
+        self._exclude(self._covered(sides))
+
+    def parts(self, article: list[Element]) -> list[list[int]]:
+        """The places of the article's blocks, and of those of each container that continues it."""
+        parts = [self._places(article)]
+        # Where the first pass cannot recognise the article itself, any paragraph continues it.
+        is_recognised = any(self._labels[at] == GOOD for at in parts[0])
+        if declared := self._declared_with(article):
+            parts.append(self._places(declared))
+        for box in self._boxes(article):
+            if any(self._labels[at] == GOOD or not is_recognised for at in self._paragraphs(box)):
+                parts.append(self._free(box))
+        return parts
+
+    def _untagged_article(self, elements: list[Element]) -> list[Element]:
+        named = [one for one in elements if one.kind == ARTICLE]
+        main = [one for one in elements if one.kind == MAIN]
         containers = [
             one
-            for one in self._elements
+            for one in elements
             if one.tag in _CONTAINERS and one.end - one.start > 1 and self._holds_much([one])
         ]
         headed = [one for one in containers if _within(self._headlines, one)]
         innermost_main = [one for one in main if self._holds_much([one])][:1]
         for choice in (named, headed[:1], innermost_main, containers[:1]):
             if choice and self._holds_much(choice):
-                return self._places(choice)
+                return choice
         return []
 
-    def _measure(self, excluded: list[bool]) -> None:
+    def _declared_with(self, article: list[Element]) -> list[Element]:
+        """The `main` element around an untagged article, and the sections beside a section."""
+        declared = [one for one in self._parents(article) if one.tag == "main"]
+        if any(one.tag == "section" for one in article):
+            declared += [one for one in self._boxes(article) if one.tag == "section"]
+        return declared
+
+    def _goes_on(self, article: list[Element], side: Element) -> bool:
+        """Whether a side has more text than one unheaded paragraph in an unrelated container."""
+        paragraphs = self._paragraphs(side)
+        if len(paragraphs) != 1:
+            return bool(paragraphs)
+        [only] = paragraphs
+        return (
+            any(self._blocks[at].tag in _HEADINGS for at in self._free(side) if at < only)
+            or any(one.start <= only < one.end for one in self._parents(article))
+            or not any(one.start <= only < one.end for one in self._boxes(article))
+        )
+
+    def _parents(self, article: list[Element]) -> list[Element]:
+        """The containers around an article whose own tags do not say where it ends."""
+        if all(one.tag == "article" for one in article):
+            return []
+        start, end = min(one.start for one in article), max(one.end for one in article)
+        containers = (one for one in self._elements if one.tag in _CONTAINERS)
+        return [one for one in containers if one.start <= start and end <= one.end]
+
+    def _boxes(self, article: list[Element]) -> list[Element]:
+        """The outermost containers that share no block with the article, last first."""
+        containers = [one for one in self._elements if one.tag in _CONTAINERS]
+        boxes = []
+        for one in reversed(self._apart(containers, article)):
+            if not boxes or one.end <= boxes[-1].start:
+                boxes.append(one)
+        return boxes
+
+    def _apart(self, elements: list[Element], others: list[Element]) -> list[Element]:
+        shared = [0, *accumulate(self._covered(others))]
+        return [one for one in elements if not _within(shared, one)]
+
+    def _free(self, element: Element) -> list[int]:
+        return [at for at in range(element.start, element.end) if not self.excluded[at]]
+
+    def _paragraphs(self, element: Element) -> list[int]:
+        """The places of an element's running text, in whatever language."""
+        return [
+            at
+            for at in self._free(element)
+            if self._labels[at] != SHORT
+            and self._blocks[at].tag not in _HEADINGS
+            and not _is_boilerplate(self._blocks[at], self._rules)
+        ]
+
+    def _exclude(self, covered: list[bool]) -> None:
+        excluded = [old or new for old, new in zip(self.excluded, covered)]
+        if excluded != self.excluded:
+            self.excluded = excluded
+            self._measure()
+
+    def _measure(self) -> None:
         """Running totals of unlinked text, of prose and of headlines, without excluded blocks."""
         self._text, self._prose, self._headlines = [0.0], [0.0], [0]
-        for block, label, is_excluded in zip(self._blocks, self._labels, excluded):
+        for block, label, is_excluded in zip(self._blocks, self._labels, self.excluded):
             size = 0 if is_excluded else len(block.text) * (1 - block.link_density)
             is_prose = label in (GOOD, NEAR_GOOD) and block.tag not in _HEADINGS
             self._text.append(self._text[-1] + size)
@@ -175,7 +281,7 @@ class _Outline:
     def _places(self, elements: list[Element]) -> list[int]:
         """The blocks of the elements and a headline right before them, without furniture."""
         covered = self._covered(elements)
-        free = [at for at, is_furniture in enumerate(self.furniture) if not is_furniture]
+        free = [at for at, is_excluded in enumerate(self.excluded) if not is_excluded]
         return [
             at
             for at, following in zip(free, [*free[1:], free[-1]])
@@ -185,3 +291,7 @@ class _Outline:
 
 def _within(running_totals: list[float], element: Element) -> float:
     return running_totals[element.end] - running_totals[element.start]
+
+
+def _share(running_totals: list[float], elements: list[Element]) -> float:
+    return sum(_within(running_totals, one) for one in elements) / (running_totals[-1] or 1)

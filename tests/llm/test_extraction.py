@@ -47,6 +47,24 @@ LAYOUTS = {
 }
 TAGS = re.findall("<[^>]*>", "".join(LAYOUTS.values()))
 
+A, B, C, D = (f"<p>{FIRST} Part {name}.</p>" for name in "ABCD")
+OPENING, SEQUEL = f"<h1>Late win</h1>{A}{B}", f"<h2>Overtime</h2>{C}{D}"
+FOREIGN = f"<p>{'Kotijoukkue voitti ottelun viimeisellä heitolla. ' * 4}</p>"
+SPREAD_STORIES = {
+    "sections": f"<main><section>{OPENING}</section><section>{SEQUEL}</section></main>",
+    "no common parent": f"<div>{OPENING}</div><div>{C}{D}<p>The end.</p></div>",
+    "short sequel": f"<div><div>{OPENING}{C}</div><div>{D}</div></div>",
+    "headed sequel": f"<div>{OPENING}{C}</div><div><h2>Overtime</h2>{D}</div>",
+    "a box per paragraph": f"<div>{OPENING}</div><div>{C}</div><div>{D}</div>",
+    "lead": f"<h1>Late win</h1><div>{A}</div><article>{B}{C}{D}</article>",
+    "partly named": f"<div class='story'>{OPENING}</div><div>{SEQUEL}</div>",
+    "partly tagged": f"<article>{OPENING}{A}</article><section>{SEQUEL}</section>",
+    "tagged lead": f"<article><h1>Late win</h1>{A}</article><main>{B}{C}{D}</main>",
+    "live entries": f"<main><div>{OPENING}{C}</div><article>{D}</article></main>",
+    "closing table": f"<section>{OPENING}</section><section><table><td>98<td>97</table></section>",
+    "no stop words": f"<div><h1>Voitto</h1>{FOREIGN * 2}</div><div>{FOREIGN * 2}</div>",
+}
+
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_kept(layout):
@@ -54,6 +72,31 @@ def test_only_the_article_is_kept(layout):
     assert extract(f"<!DOCTYPE html><html>{head}<body><!-- note -->{LAYOUTS[layout]}") == TEXT
 
 
+def all_blocks(page: str) -> str:
+    return "\n\n".join(filter(None, map(str.strip, re.split("<[^>]*>", page))))
+
+
+@pytest.mark.parametrize("layout", SPREAD_STORIES)
+def test_a_story_in_sibling_containers_is_kept_whole(layout):
+    story = SPREAD_STORIES[layout]
+    page = f"<body>{MENU}{story}{MENU}<p>Sign in</p><footer>{CHATTER}</footer>"
+    assert extract(story) == extract(page) == all_blocks(story)
+
+
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+@pytest.mark.parametrize(("tag", "cards"), [("main", 1), ("main", 5), ("div", 1)])
+def test_teaser_cards_do_not_replace_the_story(tag, cards, heading):
+    story = f"<{tag}>{BODY}</{tag}>"
+    teasers = f"<article><{heading}>Other</{heading}><p>{CHATTER}</p></article>" * cards
+    assert extract(story + teasers) == extract(teasers + story) == TEXT
+
+
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_a_short_article_survives_longer_prose_beside_it(heading):
+    story = f"<article><{heading}>Late win</{heading}>{A}<p>The end.</p></article>"
+    assert extract(f"{story}<div>{f'<p>{CHATTER}' * 4}</div>").startswith(all_blocks(story))
+
+
 @pytest.mark.parametrize(
     ("text", "link_density", "label"),
     [
