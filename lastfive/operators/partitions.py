@@ -1,6 +1,20 @@
 """Help Spark's adaptive execution to keep tasks evenly loaded."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lastfive.session import setting
+
+TASK_ROWS_SETTING = "spark.lastfive.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_MERGED_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+# About what a row of a few numbers takes in a compressed shuffle file.
+_SHUFFLED_ROW_BYTES = 16
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -8,7 +22,37 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
     Naming it in a `repartition` keeps Spark from merging small partitions that hold much work.
     """
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(_PARTITIONS_SETTING))
+
+
+def partitions_for(rows: DataFrame, row_count: int) -> int | None:
+    """The partitions that so many rows need, or None if they are few enough to leave to Spark.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that sorting takes,
+    and never makes more than the session's shuffle partitions. The answer is a divisor or a
+    multiple of that number, so that tasks line up with the buckets of stored tables.
+    """
+    spark, configured = rows.sparkSession, shuffle_partitions(rows)
+    needed = math.ceil(row_count / _task_rows(spark))
+    if needed > configured:
+        return configured * math.ceil(needed / configured)
+    if needed <= spark.sparkContext.defaultParallelism:
+        return None
+    return next(count for count in range(needed, configured + 1) if configured % count == 0)
+
+
+@contextmanager
+def sized_shuffles(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Run the block's joins and groupings on a number of partitions from `partitions_for`.
+
+    Unlike after a `repartition`, Spark still splits hot keys and merges very small partitions.
+    """
+    with ExitStack() as settings:
+        if partitions:
+            merged_size = _task_rows(spark) * _SHUFFLED_ROW_BYTES
+            settings.enter_context(setting(spark, _PARTITIONS_SETTING, str(partitions)))
+            settings.enter_context(setting(spark, _MERGED_SIZE_SETTING, str(merged_size)))
+        yield
 
 
 def splittable(totals: DataFrame) -> DataFrame:
@@ -18,3 +62,7 @@ def splittable(totals: DataFrame) -> DataFrame:
     it would join an aggregate where it was computed, and give all of that key's rows to one task.
     """
     return totals.hint("rebalance")
+
+
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))

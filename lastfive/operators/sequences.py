@@ -7,6 +7,8 @@ counts the rows per key first, which reads only the key column.
 * Short groups, normally all of them, are shuffled once by key, and their scans are plain windows.
 * Long groups are cut into evenly sized, ordered segments. A scan runs its window inside each
   segment and then folds in what the group's earlier segments ended with.
+
+The same count sets the number of tasks, so a larger table makes more tasks and not larger ones.
 """
 
 import math
@@ -17,7 +19,7 @@ from typing import Any, NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lastfive.operators.partitions import shuffle_partitions
+from lastfive.operators.partitions import partitions_for, shuffle_partitions
 from lastfive.workspace import checkpoint, store
 
 MAX_GROUP_ROWS_SETTING = "spark.lastfive.maxGroupRows"
@@ -83,8 +85,10 @@ class Sequences:
 
     key: str
     order: Sequence[str]
+    partitions: int | None
     _short: DataFrame
     _long: DataFrame | None = None
+    _shuffled_by: frozenset[str] = frozenset()
 
     @property
     def is_split(self) -> bool:
@@ -121,8 +125,8 @@ class Sequences:
         `within` names further columns that divide a group for this scan only. A `backward` scan
         runs from the group's end, so that `previous` finds the next value.
         """
-        scan = _Scan(folds, [self.key, *within], self.order, backward)
-        return self._apply(scan.over_groups, scan.over_segments)
+        scan = _Scan(folds, [self.key, *within], self.order, backward, self.partitions)
+        return self._gathered(scan.keys)._apply(scan.over_groups, scan.over_segments)
 
     def number_runs(self, name: str, value: Column) -> Self:
         """Number each group's unbroken stretches of an equal, non-null value, from 1."""
@@ -142,7 +146,22 @@ class Sequences:
         """Lay out rows that were made from these, measuring them only if a group here is long."""
         if self.is_split:
             return sequences(checkpoint(rows), self.key, order)
-        return Sequences(self.key, order, rows)
+        return Sequences(self.key, order, self.partitions, rows)
+
+    def _gathered(self, keys: Sequence[str]) -> Self:
+        """Do the shuffle that a window by `keys` would cause, but into enough partitions."""
+        if not self.partitions or (self._shuffled_by and self._shuffled_by.issubset(keys)):
+            return self
+        short = self._short.repartition(self.partitions, *keys)
+        return replace(self, _short=short, _shuffled_by=frozenset(keys))
+
+    def _without_short_copies(self) -> Self:
+        """Copies are neighbours in the order that the scans need anyway, which saves a shuffle."""
+        window = Window.partitionBy(self.key).orderBy(*self.order)
+        is_first = F.row_number().over(window) == F.rank().over(window)
+        gathered = self._gathered([self.key])
+        marked = gathered._short.withColumn("_is_first", is_first)
+        return replace(gathered, _short=marked.where("_is_first").drop("_is_first"))
 
     def _apply(self, to_short: _Transform, to_long: _Transform | None = None) -> Self:
         long = (to_long or to_short)(self._long) if self.is_split else None
@@ -163,27 +182,24 @@ def sequences(
     are costly to compute, name a `source` to measure instead, with at least as many rows per key.
     """
     short, long = rows, None
-    if found := _find_long_groups(rows if source is None else source, key):
-        long_keys, row_count = found
+    row_count, long_rows, long_keys = _measure_groups(rows if source is None else source, key)
+    if long_rows:
         is_long = F.col(key).eqNullSafe(F.col("_long_key"))
         short, long = rows.join(long_keys, is_long, "anti"), rows.join(long_keys, is_long, "semi")
-        long = _cut_into_segments(long.distinct() if distinct else long, key, order, row_count)
-    if distinct:
-        # Copies are neighbours in the order that the scans need anyway, which saves a shuffle.
-        window = Window.partitionBy(key).orderBy(*order)
-        is_first = F.row_number().over(window) == F.rank().over(window)
-        short = short.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
-    return Sequences(key, order, short, long)
+        long = _cut_into_segments(long.distinct() if distinct else long, key, order, long_rows)
+    laid_out = Sequences(key, order, partitions_for(rows, row_count), short, long)
+    return laid_out._without_short_copies() if distinct else laid_out
 
 
-def _find_long_groups(rows: DataFrame, key: str) -> tuple[DataFrame, int] | None:
-    """A stored table of the long groups' keys, and the number of their rows."""
+def _measure_groups(rows: DataFrame, key: str) -> tuple[int, int, DataFrame | None]:
+    """The number of all rows, of those in long groups, and a stored table of any such keys."""
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    sizes = rows.groupBy(F.col(key).alias("_long_key")).count().where(F.col("count") > limit)
-    if sizes.isEmpty():
-        return None
-    sizes = store(sizes)
-    return sizes.select("_long_key"), sizes.agg(F.sum("count")).first()[0]
+    sizes = rows.groupBy(F.col(key).alias("_long_key")).count()
+    size = F.col("count")
+    row_count, long_rows = sizes.agg(F.sum(size), F.sum(F.when(size > limit, size))).first()
+    if not long_rows:
+        return row_count or 0, 0, None
+    return row_count, long_rows, store(sizes.where(size > limit).select("_long_key"))
 
 
 def _cut_into_segments(
@@ -193,7 +209,7 @@ def _cut_into_segments(
 
     The input partition breaks ties, so that even the copies of one row can span segments.
     """
-    partitions = shuffle_partitions(rows)
+    partitions = max(shuffle_partitions(rows), partitions_for(rows, row_count) or 0)
     segment_rows = math.ceil(max(row_count, 1) / (partitions * _SEGMENTS_PER_PARTITION))
     return checkpoint(
         rows.withColumn(_SEGMENT, F.spark_partition_id())
@@ -211,6 +227,7 @@ class _Scan:
     keys: Sequence[str]
     order: Sequence[str]
     backward: bool
+    partitions: int | None
 
     def over_groups(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(self._with_defaults(self._windowed(self.keys)))
@@ -226,8 +243,9 @@ class _Scan:
             for name, local in self._windowed(span).items()
         }
         # Copies compress so well that Spark would otherwise merge their segments into one task.
+        partitions = max(shuffle_partitions(rows), self.partitions or 0)
         return (
-            rows.repartition(shuffle_partitions(rows), _SEGMENT)
+            rows.repartition(partitions, _SEGMENT)
             .join(carried, F.struct(*span) == F.col("_span"), "left")
             .withColumns(self._with_defaults(merged))
             .drop("_span", "_carried")

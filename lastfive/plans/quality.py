@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lastfive.operators.partitions import partitions_for, sized_shuffles
 from lastfive.plans.inputs import Inputs
 from lastfive.quality import audits
 from lastfive.quality.lineup_repair import repair_lineups
@@ -57,7 +58,8 @@ def repaired_clutch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     # Every mended play has a margin of its own, so earlier plays are not needed to carry one.
     closing = play_sequence_repair(spark, data_dir).where(is_late_period() & is_final_minutes())
-    mended = checkpoint(repaired_plays(inputs.plays.select(*PLAY_COLUMNS), closing))
+    with sized_shuffles(spark, partitions_for(inputs.plays, inputs.plays.count())):
+        mended = checkpoint(repaired_plays(inputs.plays.select(*PLAY_COLUMNS), closing))
     return leaderboards.phase_scores(leaderboards.phase_totals(ledger.player_credits(mended)))
 
 
