@@ -95,3 +95,11 @@ def test_mended_plays_are_joined_in_small_tasks(in_small_tasks, monkeypatch):
     monkeypatch.setattr(quality, "checkpoint", noted)
     in_small_tasks("repaired_clutch_scores")
     assert largest_share(mended[-1]) < 1 / 6
+
+
+def test_sequences_are_repaired_in_small_tasks_after_one_shuffle(in_small_tasks, capsys):
+    repairs = in_small_tasks("play_sequence_repair")
+    assert largest_share(repairs) < 1 / 6
+    repairs.select("*").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("FileScan") == 2
