@@ -14,11 +14,11 @@ from lastfive.functions.common import holds
 from lastfive.functions.events import game_time, is_somebody, is_type
 from lastfive.games import lineups
 from lastfive.games.timeline import side_sign
-from lastfive.operators.partitions import splittable
+from lastfive.operators.partitions import sized_shuffles, splittable
 from lastfive.operators.ranges import CHUNK, expand_ranges
 from lastfive.operators.ranking import top_per_group
 from lastfive.operators.sequences import Sequences, latest, previous, running_max
-from lastfive.workspace import checkpoint
+from lastfive.workspace import checkpoint, store
 
 # How much faster doubt grows towards a sighting off court than towards either end of the game.
 _CONTRADICTION_WEIGHT = 4
@@ -31,8 +31,15 @@ def repair_lineups(plays: DataFrame, games: DataFrame, rosters: DataFrame) -> Da
     """The most likely lineups of every stint, numbered as in `games.lineups.stints`.
 
     `inferred_players` counts those on court whom the roster and substitutions do not put there.
+    The result is computed and stored before this returns.
     """
     state = lineups.stint_timeline(plays, games, "player3_id")
+    # Sightings and candidates are about as many as the plays, so they need as many tasks.
+    with sized_shuffles(plays.sparkSession, state.partitions):
+        return store(_likely_lineups(state, games, rosters))
+
+
+def _likely_lineups(state: Sequences, games: DataFrame, rosters: DataFrame) -> DataFrame:
     seen = checkpoint(_sightings_in_plays(state))
     stints = seen.where("has_plays").select(*_STINT).distinct()
 

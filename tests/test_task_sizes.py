@@ -103,3 +103,7 @@ def test_sequences_are_repaired_in_small_tasks_after_one_shuffle(in_small_tasks,
     repairs.select("*").explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == plan.count("FileScan") == 2
+
+
+def test_lineups_are_repaired_in_small_tasks(in_small_tasks):
+    assert largest_share(in_small_tasks("lineup_repair"), F.input_file_name) < 1 / 6
