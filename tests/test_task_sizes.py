@@ -107,3 +107,7 @@ def test_sequences_are_repaired_in_small_tasks_after_one_shuffle(in_small_tasks,
 
 def test_lineups_are_repaired_in_small_tasks(in_small_tasks):
     assert largest_share(in_small_tasks("lineup_repair"), F.input_file_name) < 1 / 6
+
+
+def test_the_timeline_is_built_in_small_tasks(in_small_tasks):
+    assert largest_share(in_small_tasks("play_timeline")) < 1 / 6
