@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lastfive.archive.touched_games import touched_games
 from lastfive.functions.events import is_late_arrival
+from lastfive.operators.partitions import partitions_for
 from lastfive.sources.batch_tables import BatchTable
 from lastfive.sources.delivery import DeliveryTables
 from lastfive.sources.delivery_files import read_lines
@@ -36,7 +37,10 @@ class PlayIngest:
         return self.table.current()
 
     def _take_batch(self, plays: DataFrame, batch: int) -> None:
-        seen = self.table.read(batch - 1, touched_games(plays))
+        seen = self.table.read(batch - 1, touched_games(plays)).select(*PLAY_KEY)
+        if partitions := partitions_for(plays, plays.count() + seen.count()):
+            # One shuffle serves both steps below, and no task holds all the plays that it read.
+            plays, seen = (rows.repartition(partitions, *PLAY_KEY) for rows in (plays, seen))
         unseen = plays.distinct().join(seen, list(PLAY_KEY), "left_anti")
         self.table.write(batch, unseen)
 

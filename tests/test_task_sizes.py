@@ -9,6 +9,7 @@ from lastfive.operators.partitions import TASK_ROWS_SETTING, partitions_for
 from lastfive.operators.sequences import MAX_GROUP_ROWS_SETTING, running_sum, sequences
 from lastfive.plans import quality
 from lastfive.plans.catalog import jobs
+from lastfive.sources.batch_tables import BatchTable
 from lastfive.workspace import checkpoint
 from tests.comparing import rows_of
 from tests.odd_archive import write_tables
@@ -111,3 +112,19 @@ def test_lineups_are_repaired_in_small_tasks(in_small_tasks):
 
 def test_the_timeline_is_built_in_small_tasks(in_small_tasks):
     assert largest_share(in_small_tasks("play_timeline")) < 1 / 6
+
+
+def test_repeats_in_a_large_batch_are_dropped_in_small_tasks(
+    spark, many_games, set_conf, monkeypatch
+):
+    write, shares = BatchTable.write, []
+
+    def noted(table, batch, rows):
+        shares.append(largest_share(rows))
+        write(table, batch, rows)
+
+    monkeypatch.setattr(BatchTable, "write", noted)
+    set_conf(TASK_ROWS_SETTING, 80)
+    archived = jobs()["stream_play_ingest"](spark, many_games).select("game_id", "eventnum")
+    assert rows_of(archived) == [divmod(n, PLAYS_PER_GAME) for n in range(GAMES * PLAYS_PER_GAME)]
+    assert len(shares) == 3 and max(shares) < 1 / 6
