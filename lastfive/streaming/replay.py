@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lastfive.functions.parsing import epoch_micros
+from lastfive.session import setting
 from lastfive.sources.files import escape_glob, hadoop_path, make_folder, matching, move
 from lastfive.workspace import new_folder
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 16
+
 
 class Feed:
     """A table cut into evenly sized batches in time order, released one by one to a file stream.
@@ -30,7 +34,9 @@ class Feed:
         shared = sum(((moment == cut).cast("int") for cut in cuts), F.lit(0))
         step = passed + F.when(shared > 1, F.pmod(F.hash(*rows.columns), shared)).otherwise(0)
         labelled = rows.withColumn("step", F.lpad(step.cast("string"), len(str(batches)), "0"))
-        labelled.write.partitionBy("step").parquet(f"{folder}/waiting")
+        # With a file open for each batch, a task need not hold and sort all the rows that it reads.
+        with setting(self._spark, _OPEN_FILES_SETTING, str(_MAX_OPEN_FILES)):
+            labelled.write.partitionBy("step").parquet(f"{folder}/waiting")
         self._waiting = matching(self._spark, f"{escape_glob(folder)}/waiting/step=*")
 
     def stream(self) -> DataFrame:

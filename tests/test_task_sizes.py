@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lastfive.operators.partitions import TASK_ROWS_SETTING, partitions_for
@@ -10,6 +11,7 @@ from lastfive.operators.sequences import MAX_GROUP_ROWS_SETTING, running_sum, se
 from lastfive.plans import quality
 from lastfive.plans.catalog import jobs
 from lastfive.sources.batch_tables import BatchTable
+from lastfive.streaming.replay import Feed
 from lastfive.workspace import checkpoint
 from tests.comparing import rows_of
 from tests.odd_archive import write_tables
@@ -128,3 +130,16 @@ def test_repeats_in_a_large_batch_are_dropped_in_small_tasks(
     archived = jobs()["stream_play_ingest"](spark, many_games).select("game_id", "eventnum")
     assert rows_of(archived) == [divmod(n, PLAYS_PER_GAME) for n in range(GAMES * PLAYS_PER_GAME)]
     assert len(shares) == 3 and max(shares) < 1 / 6
+
+
+def test_a_feed_is_cut_into_batches_without_a_sort(spark, many_games, monkeypatch):
+    write, open_files = DataFrameWriter.parquet, []
+
+    def noted(writer, path):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    Feed(spark.read.parquet(f"{many_games}/plays.parquet"), "received_at", batches=3).discard()
+    # Spark sorts a task's rows as soon as it has as many files open as it may.
+    assert len(open_files) == 1 and open_files[0] > 3
