@@ -32,6 +32,8 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhit
 _NULL_MARKER = "\x00null\x00"
 _TEXT_COLUMNS = [name for name, data_type in PLAY_COLUMNS.items() if data_type == "string"]
 
+_ZERO_FRACTION = r"^[+-]?[0-9]+\.0*\z"
+
 
 def read_plays_csv(
     spark: SparkSession,
@@ -80,9 +82,11 @@ def read_plays_csv(
     if infer_types:
         raw = reader.schema(StructType([*map(_text_kept_as_text, raw.schema)])).csv(files)
     # A glob also matches a subfolder with such a name, whose files lie one level too deep.
-    depth = len([name for name in location.split("/") if name]) + (not is_file)
-    own = raw.where(F.regexp_count("_metadata.file_path", F.lit("[^/]+")) == depth)
-    return conform_plays(own)
+    # Spark evaluates the filter for every row, so it is added only if there are such files.
+    depth = _depth(location) + (not is_file)
+    if any(_depth(file) != depth for file in raw.inputFiles()):
+        raw = raw.where(F.regexp_count("_metadata.file_path", F.lit("[^/]+")) == depth)
+    return conform_plays(raw)
 
 
 @contextmanager
@@ -137,6 +141,10 @@ def read_scores_csv(spark: SparkSession, folder: str) -> DataFrame:
     return reader.csv(folder, multiLine=True, nullValue=_NULL_MARKER)
 
 
+def _depth(path: str) -> int:
+    return len([name for name in path.split("/") if name])
+
+
 def _escape(backslash_escapes: bool) -> str:
     return "\\" if backslash_escapes else '"'
 
@@ -160,4 +168,8 @@ def _conform(name: str, raw_name: str, raw_type: str) -> Column:
     # Data-frame tools write a column of integers with gaps as '12.0' or '1.610612737E9'.
     number = text.try_cast("decimal(38, 18)")
     whole = F.when(number == F.floor(number), number.try_cast(wanted_type))
-    return F.coalesce(text.try_cast(wanted_type), whole)
+    # Each failed cast costs an exception, so no text with a point is tried as an integer.
+    integer = F.when(~text.contains("."), text).when(
+        text.rlike(_ZERO_FRACTION), F.substring_index(text, ".", 1)
+    )
+    return F.coalesce(integer.try_cast(wanted_type), whole)

@@ -7,12 +7,13 @@ from lastfive import Rules, cli
 from lastfive.scoring.reports import run_leaderboard, run_reports
 from lastfive.sources.csv_files import (
     SCORE_COLUMNS,
+    conform_plays,
     read_plays_csv,
     read_scores_csv,
     write_plays_csv,
     write_scores_csv,
 )
-from lastfive.sources.schemas import ddl
+from lastfive.sources.schemas import PLAY_COLUMNS, ddl
 from tests.comparing import in_order, rows_of
 from tests.hand_scored import HEADER, LEADERBOARD, LINES, PHASE_SCORES, csv_text
 
@@ -179,3 +180,20 @@ def test_one_file_is_read_by_several_tasks(spark, one_file, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", 300)
     plays = read_plays_csv(spark, one_file)
     assert plays.rdd.getNumPartitions() > 3 and plays.count() == len(LINES)
+
+
+def test_decimal_ids_are_read_without_a_failed_cast(spark, set_conf, monkeypatch):
+    """Failed casts are slow. Here every cast is made strict, so that one would raise."""
+    ids = {"12": 12, "-12.00": -12, "9007199254740993.0": 2**53 + 1, "1.5E3": 1500, "1.5": None}
+    texts = spark.createDataFrame([(text,) for text in ids], "player1_id string")
+    raw = texts.withColumns({name: F.lit("1") for name in PLAY_COLUMNS if name != "player1_id"})
+    column_type = type(F.lit(1))
+    monkeypatch.setattr(column_type, "try_cast", column_type.cast)
+    set_conf("spark.sql.ansi.enabled", "true")
+    assert [play.player1_id for play in conform_plays(raw).collect()] == list(ids.values())
+
+
+def test_a_plain_folder_is_read_without_checking_each_rows_path(spark, tmp_path, capsys):
+    (tmp_path / "plays.csv").write_text(csv_text(LINES))
+    read_plays_csv(spark, str(tmp_path)).explain()
+    assert "file_path" not in capsys.readouterr().out
