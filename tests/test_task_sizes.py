@@ -143,3 +143,10 @@ def test_a_feed_is_cut_into_batches_without_a_sort(spark, many_games, monkeypatc
     Feed(spark.read.parquet(f"{many_games}/plays.parquet"), "received_at", batches=3).discard()
     # Spark sorts a task's rows as soon as it has as many files open as it may.
     assert len(open_files) == 1 and open_files[0] > 3
+
+
+def test_games_are_summarised_in_small_tasks_after_one_shuffle(in_small_tasks, capsys):
+    summary = in_small_tasks("game_flow_summary")
+    assert largest_share(summary) < 1 / 6
+    summary.select("*").explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
