@@ -19,7 +19,7 @@ from typing import Any, NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lastfive.operators.partitions import partitions_for, shuffle_partitions
+from lastfive.operators.partitions import partitions_for, shuffle_partitions, sized_shuffles
 from lastfive.workspace import checkpoint, store
 
 MAX_GROUP_ROWS_SETTING = "spark.lastfive.maxGroupRows"
@@ -112,8 +112,9 @@ class Sequences:
         """Join a table that has at most one row per key. Segments salt the long groups."""
 
         def salted(rows: DataFrame) -> DataFrame:
-            per_segment = rows.select(_SEGMENT, self.key).distinct().join(per_group, self.key)
-            return rows.join(checkpoint(per_segment), [_SEGMENT, self.key], how)
+            span = [_SEGMENT, self.key]
+            per_segment = rows.select(*span).distinct().join(per_group, self.key)
+            return _spread(rows, self.partitions, *span).join(checkpoint(per_segment), span, how)
 
         return self._apply(lambda rows: rows.join(per_group, self.key, how), salted)
 
@@ -207,16 +208,27 @@ def _cut_into_segments(
 ) -> DataFrame:
     """Number ordered segments of the rows, and checkpoint them so that retries see the same cuts.
 
-    The input partition breaks ties, so that even the copies of one row can span segments.
+    The input partition breaks ties, so that even the copies of one row can span segments. Shuffles
+    that the rows still need, such as the one that drops copies, are sized by `row_count` too.
     """
-    partitions = max(shuffle_partitions(rows), partitions_for(rows, row_count) or 0)
+    needed = partitions_for(rows, row_count)
+    partitions = max(shuffle_partitions(rows), needed or 0)
     segment_rows = math.ceil(max(row_count, 1) / (partitions * _SEGMENTS_PER_PARTITION))
-    return checkpoint(
-        rows.withColumn(_SEGMENT, F.spark_partition_id())
-        .repartitionByRange(partitions, key, *order, _SEGMENT)
-        .sortWithinPartitions(key, *order)
-        .withColumn(_SEGMENT, F.expr(f"monotonically_increasing_id() div {segment_rows}"))
-    )
+    with sized_shuffles(rows.sparkSession, needed):
+        return checkpoint(
+            rows.withColumn(_SEGMENT, F.spark_partition_id())
+            .repartitionByRange(partitions, key, *order, _SEGMENT)
+            .sortWithinPartitions(key, *order)
+            .withColumn(_SEGMENT, F.expr(f"monotonically_increasing_id() div {segment_rows}"))
+        )
+
+
+def _spread(rows: DataFrame, partitions: int | None, *columns: str) -> DataFrame:
+    """Shuffle segments into the partitions that their rows need, and the session's at least.
+
+    Copies compress so well that Spark would otherwise merge their segments into one task.
+    """
+    return rows.repartition(max(shuffle_partitions(rows), partitions or 0), *columns)
 
 
 @dataclass(frozen=True)
@@ -242,10 +254,8 @@ class _Scan:
             name: self.folds[name].reducer.merge(local, F.col("_carried")[name])
             for name, local in self._windowed(span).items()
         }
-        # Copies compress so well that Spark would otherwise merge their segments into one task.
-        partitions = max(shuffle_partitions(rows), self.partitions or 0)
         return (
-            rows.repartition(partitions, _SEGMENT)
+            _spread(rows, self.partitions, _SEGMENT)
             .join(carried, F.struct(*span) == F.col("_span"), "left")
             .withColumns(self._with_defaults(merged))
             .drop("_span", "_carried")

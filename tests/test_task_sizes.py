@@ -1,5 +1,6 @@
 """A larger table makes more tasks, not larger ones, and gives the same rows."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -64,6 +65,31 @@ def in_small_tasks(spark, many_games, set_conf):
     return run
 
 
+@pytest.fixture
+def long_game_shuffles(spark, many_games, set_conf, monkeypatch, capsys):
+    """Run a job with all games cut into segments. Returns the partitions of each shuffle of those.
+
+    The rows must be the same as with the games whole.
+    """
+    of_plays = r"Exchange\nInput .*eventnum.*\nArguments: .*(?:eventnum|_segment|_span).*, (\d+)\)"
+
+    def explained(rows):
+        rows.explain("formatted")
+        return checkpoint(rows)
+
+    def run(name):
+        expected = rows_of(jobs()[name](spark, many_games))
+        set_conf(TASK_ROWS_SETTING, TASK_ROWS)
+        set_conf(MAX_GROUP_ROWS_SETTING, 1)
+        set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+        monkeypatch.setattr("lastfive.operators.sequences.checkpoint", explained)
+        assert expected and rows_of(explained(jobs()[name](spark, many_games))) == expected
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+        return [int(count) for count in re.findall(of_plays, capsys.readouterr().out)]
+
+    return run
+
+
 def largest_share(rows, task=F.spark_partition_id):
     """The fullest task's share of the rows. With the session's partitions it is 1/4 at best."""
     counts = [count for _, count in rows.groupBy(task()).count().collect()]
@@ -150,3 +176,7 @@ def test_games_are_summarised_in_small_tasks_after_one_shuffle(in_small_tasks, c
     assert largest_share(summary) < 1 / 6
     summary.select("*").explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_long_games_are_repaired_in_small_tasks(long_game_shuffles):
+    assert min(long_game_shuffles("play_sequence_repair")) >= GAMES * PLAYS_PER_GAME / TASK_ROWS
