@@ -250,13 +250,18 @@ class _Scan:
         if len(self.keys) == 1:
             # Each cut divides at most one group, so there are fewer rows than segments.
             carried = F.broadcast(carried)
+            spread = _spread(rows, self.partitions, _SEGMENT).withColumn("_span", F.struct(*span))
+        else:
+            # The join and the window must both name the shuffled column. Otherwise Spark shuffles
+            # again for each of them, into no more than the session's partitions.
+            spread = _spread(rows.withColumn("_span", F.struct(*span)), self.partitions, "_span")
+            span = [*span, "_span"]
         merged = {
             name: self.folds[name].reducer.merge(local, F.col("_carried")[name])
             for name, local in self._windowed(span).items()
         }
         return (
-            _spread(rows, self.partitions, _SEGMENT)
-            .join(carried, F.struct(*span) == F.col("_span"), "left")
+            spread.join(carried, "_span", "left")
             .withColumns(self._with_defaults(merged))
             .drop("_span", "_carried")
         )

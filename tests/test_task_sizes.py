@@ -180,3 +180,19 @@ def test_games_are_summarised_in_small_tasks_after_one_shuffle(in_small_tasks, c
 
 def test_long_games_are_repaired_in_small_tasks(long_game_shuffles):
     assert min(long_game_shuffles("play_sequence_repair")) >= GAMES * PLAYS_PER_GAME / TASK_ROWS
+
+
+def test_the_timeline_of_long_games_is_built_in_small_tasks(long_game_shuffles):
+    assert min(long_game_shuffles("play_timeline")) >= GAMES * PLAYS_PER_GAME / TASK_ROWS
+
+
+def test_parts_of_a_long_group_are_scanned_in_small_tasks(spark, set_conf):
+    set_conf(TASK_ROWS_SETTING, TASK_ROWS)
+    set_conf(MAX_GROUP_ROWS_SETTING, 10)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = spark.range(3_000).selectExpr("7 AS key", "id AS position", "nullif(id % 3, 0) AS part")
+    ordered = sequences(table, "key", ["position"])
+    counted = ordered.scan({"number": running_sum(F.lit(1))}, within=["part"]).rows
+    numbers = checkpoint(counted.select("position", "number"))
+    assert rows_of(numbers) == [(position, position // 3 + 1) for position in range(3_000)]
+    assert largest_share(numbers) < 1 / 6
