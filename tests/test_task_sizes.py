@@ -196,3 +196,7 @@ def test_parts_of_a_long_group_are_scanned_in_small_tasks(spark, set_conf):
     numbers = checkpoint(counted.select("position", "number"))
     assert rows_of(numbers) == [(position, position // 3 + 1) for position in range(3_000)]
     assert largest_share(numbers) < 1 / 6
+
+
+def test_long_games_are_summarised_in_small_tasks(long_game_shuffles):
+    assert min(long_game_shuffles("game_flow_summary")) >= GAMES * PLAYS_PER_GAME / TASK_ROWS
