stream_play_ingest: read each batch twice and shuffle it once

Symptom: Each batch was scanned four times and the archive twice, and whole plays were shuffled up to three times: to drop copies, to skip stored keys and to bucket them.
Evidence: On 4.0 M plays it read 36,093,977 rows in 19 scan stages (52 stages in all), shuffled 875 MB and used 0.57 GB of disk, with 101 MB in the largest task.
Fix: One per-game summary names and sizes the batch, stored keys are fetched once, and one shuffle by game serves all three steps. A batch with a very long game still spreads by play.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1464 -> 1287 s, shuffle 7.21 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 7.72 -> 4.90 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 235 -> 143 MB; at 6 GB of input CPU 6332 -> 5145 s, shuffle 45.33 -> 16.99 GB, spill 2.57 -> 2.81 GB, read 46.17 -> 29.37 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1516 -> 1291 s, shuffle 7.22 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 7.71 -> 4.90 GB, longest task 20 -> 29 s, peak JVM execution memory of a task 201 -> 143 MB.

@@ -225,6 +225,13 @@ class BatchTable:
         )
 
 
+class PreshuffledTable(BatchTable):
+    """A table whose batches come shuffled by `bucket_by`, so `write` need not shuffle them."""
+
+    def _save(self, batch: int, kind: str, rows: DataFrame, is_shuffled: bool = False) -> None:
+        super()._save(batch, kind, rows, is_shuffled or kind == _ROWS)
+
+
 class VersionedTable(BatchTable):
     """A table in which each batch is a complete new version."""
 

@@ -2,17 +2,20 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lastfive.archive.touched_games import touched_games
 from lastfive.functions.events import is_late_arrival
 from lastfive.operators.partitions import partitions_for
-from lastfive.sources.batch_tables import BatchTable
+from lastfive.operators.sequences import DEFAULT_MAX_GROUP_ROWS, MAX_GROUP_ROWS_SETTING
+from lastfive.sources.batch_tables import PreshuffledTable
 from lastfive.sources.delivery import DeliveryTables
 from lastfive.sources.delivery_files import read_lines
 from lastfive.sources.schemas import PLAY_COLUMNS, PLAY_KEY
 from lastfive.streaming.sinks import start_query
+from lastfive.workspace import checkpoint
 
 
 class PlayIngest:
@@ -25,7 +28,7 @@ class PlayIngest:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         columns = {**PLAY_COLUMNS, "is_late": "boolean"}
-        self.table = BatchTable(spark, f"{path}/plays", columns, bucket_by="game_id")
+        self.table = PreshuffledTable(spark, f"{path}/plays", columns, bucket_by="game_id")
 
     def start(self, plays: DataFrame, **trigger: Any) -> StreamingQuery:
         """Follow a stream of plays."""
@@ -37,12 +40,13 @@ class PlayIngest:
         return self.table.current()
 
     def _take_batch(self, plays: DataFrame, batch: int) -> None:
-        seen = self.table.read(batch - 1, touched_games(plays)).select(*PLAY_KEY)
-        if partitions := partitions_for(plays, plays.count() + seen.count()):
-            # One shuffle serves both steps below, and no task holds all the plays that it read.
-            plays, seen = (rows.repartition(partitions, *PLAY_KEY) for rows in (plays, seen))
-        unseen = plays.distinct().join(seen, list(PLAY_KEY), "left_anti")
-        self.table.write(batch, unseen)
+        # Every pass over a micro-batch reads all its columns, so one summary names and sizes it.
+        arrived = checkpoint(plays.groupBy("game_id").count())
+        seen = checkpoint(self.table.read(batch - 1, touched_games(arrived)).select(*PLAY_KEY))
+        row_count, longest_game = _measure_games(arrived, seen)
+        limit = plays.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS))
+        unseen = _unseen_by_play if longest_game > int(limit) else _unseen_by_game
+        self.table.write(batch, unseen(plays, seen, partitions_for(plays, row_count)))
 
 
 class DeliveryWatcher:
@@ -72,3 +76,35 @@ class DeliveryWatcher:
         files = sorted({arrival.path for arrival in arrivals.collect()})
         if files:
             self.tables.load(batch, read_lines(self.spark, files))
+
+
+def _measure_games(arrived: DataFrame, seen: DataFrame) -> tuple[int, int]:
+    """How many plays, arrived and seen, there are in all and in the longest game."""
+    counts = arrived.unionByName(seen.select("game_id", F.lit(1).alias("count")))
+    games = counts.groupBy("game_id").agg(F.sum("count").alias("count"))
+    row_count, longest_game = games.agg(F.sum("count"), F.max("count")).first()
+    return row_count or 0, longest_game or 0
+
+
+def _unseen_by_game(plays: DataFrame, seen: DataFrame, partitions: int | None) -> DataFrame:
+    """The distinct plays whose keys are not in `seen`, after one shuffle that also buckets them.
+
+    A seen key sorts ahead of the plays that have it, and copies sort next to each other.
+    """
+    rows = plays.withColumn("is_new", F.lit(True)).unionByName(
+        seen.dropna().withColumn("is_new", F.lit(False)), allowMissingColumns=True
+    )
+    rows = rows.repartition(partitions, "game_id") if partitions else rows.repartition("game_id")
+    values = [column for column in plays.columns if column not in PLAY_KEY]
+    same_key = Window.partitionBy(*PLAY_KEY).orderBy("is_new", *values)
+    is_first_copy = F.row_number().over(same_key) == F.rank().over(same_key)
+    marked = rows.withColumn("is_kept", F.first("is_new").over(same_key) & is_first_copy)
+    return marked.where("is_kept").select(*plays.columns)
+
+
+def _unseen_by_play(plays: DataFrame, seen: DataFrame, partitions: int | None) -> DataFrame:
+    """The same plays when a game is too long for one task. Bucketing takes a shuffle of its own."""
+    if partitions:
+        # One shuffle serves both steps below, and no task holds all the plays that it read.
+        plays, seen = (rows.repartition(partitions, *PLAY_KEY) for rows in (plays, seen))
+    return plays.distinct().join(seen, list(PLAY_KEY), "left_anti").hint("rebalance", "game_id")
