@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lastfive.archive.touched_games import touched_games
 from lastfive.functions.common import all_of, holds
 from lastfive.operators.ranking import last_per_key
-from lastfive.scoring.situations import by_game
+from lastfive.scoring.situations import by_game, is_late_period
 from lastfive.sources.batch_tables import ALL_ROWS, KeyedTable, RowFilter
 from lastfive.sources.delivery import last_delivered
 from lastfive.sources.schemas import PLAY_COLUMNS, PLAY_KEY, TABLES
@@ -25,7 +25,9 @@ class PlayArchive:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         columns = {**TABLES["play_revisions"], "origin": "string"}
-        self.table = KeyedTable(spark, path, columns, PLAY_KEY, bucket_by="game_id")
+        # Scoring reads only the late periods. Stored together, they fill few of a file's pages.
+        late = holds(is_late_period())
+        self.table = KeyedTable(spark, path, columns, PLAY_KEY, bucket_by="game_id", sort_by=[late])
 
     def create(self, plays: DataFrame) -> None:
         """Store the distinct plays as the starting archive, unless that is done."""

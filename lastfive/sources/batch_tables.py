@@ -20,7 +20,7 @@ from dataclasses import KW_ONLY, dataclass
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastfive.functions.common import all_of
@@ -69,7 +69,8 @@ class BatchTable:
     """An append-only table.
 
     Rows are read back with the number of their `batch`, or of the last batch merged with it. A
-    table that `keeps_versions` stays readable as of every batch, even after `compact`.
+    table that `keeps_versions` stays readable as of every batch, even after `compact`. Inside a
+    bucket, rows are ordered by `sort_by` and then by `bucket_by`, so filters skip Parquet pages.
     """
 
     spark: SparkSession
@@ -78,6 +79,7 @@ class BatchTable:
     _: KW_ONLY
     partition_by: Sequence[str] = ()
     bucket_by: str | None = None
+    sort_by: Sequence[Column] = ()
     keeps_versions: bool = False
 
     def finished_batches(self) -> list[int]:
@@ -206,7 +208,7 @@ class BatchTable:
             bucket = F.concat(F.pmod(F.hash(self.bucket_by), buckets), F.lit(f"of{buckets}"))
             rows = rows.withColumn("bucket", bucket)
             rows = rows if is_shuffled else rows.hint("rebalance", "bucket")
-            rows = rows.sortWithinPartitions(*layout, self.bucket_by)
+            rows = rows.sortWithinPartitions(*layout, *self.sort_by, self.bucket_by)
         (
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*layout)

@@ -8,12 +8,14 @@ the games that it touches.
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lastfive.archive.play_archive import FIRST_BATCH, PlayArchive
 from lastfive.archive.score_store import IncrementalScorer, ScoreStore
 from lastfive.rules import STANDARD, Rules
 from lastfive.scoring.leaderboards import overall_leaderboard, phase_scores
+from lastfive.scoring.situations import is_late_period
 from lastfive.sources.batch_tables import ALL_ROWS, RowFilter, VersionedTable
 from lastfive.streaming.sinks import start_query
 
@@ -76,6 +78,16 @@ class RevisedLeaderboard:
         self._publish(batch, self.archive.merge_revisions(batch, revisions))
 
     def _publish(self, batch: int, touched: RowFilter) -> None:
-        unmerged = self.archive.table.read(batch, touched)
-        self.scores.rescore(batch, self.archive.plays(batch, touched), touched, unmerged)
+        source = self._rows_to_measure(batch, touched)
+        self.scores.rescore(batch, self.archive.plays(batch, touched), touched, source)
         self.published.write(batch, overall_leaderboard(self.scores.totals(batch), self.limit))
+
+    def _rows_to_measure(self, batch: int, touched: RowFilter) -> DataFrame:
+        """Rows that size the touched games without reading their early periods.
+
+        A late play counts for each early period too, so tasks are sized as for whole games.
+        """
+        rules = self.scores.rules
+        unmerged = self.archive.table.read(batch, touched).where(is_late_period(rules))
+        periods = F.sequence(F.lit(1), F.lit(rules.first_period))
+        return unmerged.select("game_id", F.explode(periods))

@@ -5,10 +5,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from lastfive.archive.play_archive import PlayArchive
 from lastfive.operators.partitions import TASK_ROWS_SETTING
 from lastfive.operators.sequences import MAX_GROUP_ROWS_SETTING
-from lastfive.sources.schemas import ddl
+from lastfive.scoring.situations import is_late_period
+from lastfive.sources.schemas import PLAY_COLUMNS, ddl
 from lastfive.streaming.ingest import PlayIngest
+from lastfive.streaming.scores import RevisedLeaderboard
 from tests.comparing import rows_of
 from tests.test_archive import dunk
 from tests.test_task_sizes import largest_share
@@ -93,3 +96,29 @@ def test_ingest_spreads_a_very_long_game_over_tasks(spark, tmp_path, set_conf):
     job._take_batch(spark.createDataFrame(rows, ddl(job.table.columns)), 0)
     assert job.plays().count() == 2_000
     assert largest_share(job.plays(), F.input_file_name) < 1 / 6
+
+
+def test_reading_late_periods_skips_the_rest_of_the_archive(spark, tmp_path, set_conf):
+    set_conf("parquet.page.row.count.limit", 100)
+    periods = [1, 2, 3, 4, None]
+    rows = [
+        {**dunk(game, number, None, None), "period": periods[number // 4]}
+        for game in range(200)
+        for number in range(20)
+    ]
+    archive = PlayArchive(spark, str(tmp_path))
+    archive.create(spark.createDataFrame(rows + rows[:50], ddl(PLAY_COLUMNS)))
+    late = archive.plays().where(is_late_period())
+    assert len(late.collect()) == 800 and archive.plays().count() == 4_000
+    scan = late._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 800 + 4 * 100
+
+
+def test_whole_games_are_sized_from_their_late_periods(spark, tmp_path, monkeypatch, capsys):
+    job, sources = RevisedLeaderboard(spark, str(tmp_path)), []
+    monkeypatch.setattr(job.scores, "rescore", lambda *arguments: sources.append(arguments[-1]))
+    rows = [{**dunk(1, n, "2", 7), "period": period} for n, period in enumerate([1, 4, 5, None])]
+    job.create(spark.createDataFrame(rows, ddl(PLAY_COLUMNS)).coalesce(1))
+    sources[0].explain("formatted")
+    assert "GreaterThanOrEqual(period,4)" in capsys.readouterr().out
+    assert sources[0].count() == 2 * 4
