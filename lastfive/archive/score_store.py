incremental_clutch_scores: split the plays by year in one pass

Symptom: Each yearly load scanned the whole plays table, because Spark pushes no filter on received_at into Parquet. The cost grew with years times plays.
Evidence: On 4.0 M plays over five years it read 33,881,457 rows, 24.2 M of them in six full scans of the input, and shuffled 261 MB.
Fix: When several years are waiting, one pass files the plays that can affect a score by year in a scratch folder, and each load reads only its own year.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1049 -> 998 s, shuffle 2.07 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 2.90 GB, longest task 5 -> 12 s, peak JVM execution memory of a task 268 -> 151 MB; at 6 GB of input CPU 2804 -> 2399 s, shuffle 18.35 -> 14.96 GB, spill 0.00 -> 0.00 GB, read 36.95 -> 14.17 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1109 -> 1098 s, shuffle 2.18 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 2.93 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 268 -> 151 MB.

@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 
 from lastfive.archive.touched_games import append_and_recall, touched_values
 from lastfive.functions.common import any_of
+from lastfive.functions.parsing import clock_seconds
 from lastfive.functions.weights import units_as_wins
 from lastfive.rules import STANDARD, Rules
 from lastfive.scoring.leaderboards import PLAYER_PHASE
 from lastfive.scoring.ledger import player_credits
-from lastfive.scoring.situations import is_late_period
+from lastfive.scoring.situations import can_matter, is_late_period
+from lastfive.session import setting
 from lastfive.sources.batch_tables import ALL_ROWS, BatchTable, KeyedTable, RowFilter
 from lastfive.sources.schemas import PLAY_COLUMNS
+from lastfive.workspace import scratch_folder
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 64
 
 _AMOUNTS = ("credit_count", "weight_milli", "score_units")
 _TOTAL_COLUMNS = {
@@ -130,9 +136,34 @@ class IncrementalScorer:
         """
         received = F.col("received_at")
         years = plays.select(F.year(received)).distinct().collect()
-        for (year,) in sorted(years):
-            in_year = (received >= _new_year(year)) & (received < _new_year(year + 1))
-            self.load(year, plays.where(in_year))
+        waiting = [year for (year,) in sorted(years) if not self.scores.versions.has(year)]
+        with scratch_folder(plays.sparkSession, "years") as folder:
+            if len(waiting) > 1:
+                unloaded = plays.where(F.year(received).isin(waiting))
+                plays = _filed_by_year(self._scorable(unloaded), folder)
+            for year in waiting:
+                in_year = (received >= _new_year(year)) & (received < _new_year(year + 1))
+                self.load(year, plays.where(in_year))
+
+    def _scorable(self, plays: DataFrame) -> DataFrame:
+        """The plays that may be clutch or supply a margin. No later load can make others count."""
+        rules, clock = self.scores.rules, F.col("pctimestring").cast("string")
+        timed = plays.withColumn("seconds_remaining", clock_seconds(clock))
+        return timed.where(is_late_period(rules) & can_matter(rules))
+
+
+def _filed_by_year(plays: DataFrame, folder: str) -> DataFrame:
+    """Store the plays in a folder per year, with `received_at` cut to the year's first day.
+
+    Spark pushes no filter on a `timestamp_ntz` into Parquet, so picking each year straight from
+    the plays would read all of them every time.
+    """
+    spark, columns = plays.sparkSession, [name for name in plays.columns if name in PLAY_COLUMNS]
+    filed = plays.select(*columns, F.trunc("received_at", "year").alias("received_at"))
+    # With a file open for each year, a task need not hold and sort all the rows that it reads.
+    with setting(spark, _OPEN_FILES_SETTING, str(_MAX_OPEN_FILES)):
+        filed.write.partitionBy("received_at").parquet(folder)
+    return spark.read.schema(filed.schema).parquet(folder)
 
 
 def _add(
@@ -144,5 +175,5 @@ def _add(
 
 
 def _new_year(year: int) -> Column:
-    """A constant bound lets Parquet skip the other years, as `year(...) = n` would not."""
+    """The first moment of a year, as a constant by which Spark can skip the other years."""
     return F.make_date(F.lit(year), F.lit(1), F.lit(1)).cast("timestamp_ntz")

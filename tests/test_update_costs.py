@@ -1,15 +1,18 @@
 """Updates read and shuffle their rows no more often than needed. All plays here are made up."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lastfive.archive.play_archive import PlayArchive
+from lastfive.archive.score_store import IncrementalScorer
 from lastfive.operators.partitions import TASK_ROWS_SETTING
 from lastfive.operators.sequences import MAX_GROUP_ROWS_SETTING
 from lastfive.scoring.situations import is_late_period
-from lastfive.sources.schemas import PLAY_COLUMNS, ddl
+from lastfive.sources.schemas import PLAY_COLUMNS, TABLES, ddl
 from lastfive.streaming.ingest import PlayIngest
 from lastfive.streaming.scores import RevisedLeaderboard
 from tests.comparing import rows_of
@@ -122,3 +125,29 @@ def test_whole_games_are_sized_from_their_late_periods(spark, tmp_path, monkeypa
     sources[0].explain("formatted")
     assert "GreaterThanOrEqual(period,4)" in capsys.readouterr().out
     assert sources[0].count() == 2 * 4
+
+
+def test_yearly_loads_read_odd_plays_twice_in_all(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lastfive.workspace.new_folder", lambda _, name: str(tmp_path / name))
+    unclocked = {"pctimestring": None, "homedescription": None}
+    first = [dunk(1, 1, "2", 7), dunk(1, 1, "2", 7), dunk(1, 3, None, 8), dunk(1, 4, None, None)]
+    loads = {
+        datetime(2021, 12, 31, 23, 59, 59, 999_999): [*first, dunk(1, 5, None, 9) | unclocked],
+        datetime(2022, 1, 1): [dunk(1, 2, "20", 9) | unclocked],
+        datetime(2024, 6, 1): [dunk(2, 1, "2", 9) | {"period": None}],
+    }
+    rows = [{**play, "received_at": moment} for moment, plays in loads.items() for play in plays]
+    scorer, source = IncrementalScorer(spark, str(tmp_path / "scores")), ReadCounter(spark)
+    plays = source.watch(spark.createDataFrame(rows, ddl(TABLES["plays"])).coalesce(1))
+    scorer.load_by_year(plays)
+    assert source.rows == 2 * len(rows)
+    assert scorer.late_plays.read().count() == 5 and not (tmp_path / "years").exists()
+
+    scorer.load_by_year(plays)
+    assert source.rows == 3 * len(rows)
+    assert rows_of(scorer.scores.history()["batch", "player_id", "weight_milli"]) == [
+        (2021, 7, 44),
+        (2021, 8, 22),
+        (2022, 7, 44),
+        (2024, 7, 44),
+    ]
